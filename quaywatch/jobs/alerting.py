@@ -34,7 +34,7 @@ def import_alert_log(warehouse: Warehouse, log: DataFrame) -> None:
 def _append(log: Table, rows: DataFrame) -> DataFrame:
     version = log.version
     log.append(rows)
-    return log.written_since(version)
+    return log.appended_since(version)
 
 
 def raise_alerts(
@@ -57,12 +57,12 @@ def mark_delivered(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Mark the pending alerts that have a successful receipt as notified, and return them."""
     log, version = warehouse.alert_log, warehouse.alert_log.version
     log.upsert(alerts.newly_delivered(log.read(), deliveries))
-    return log.written_since(version)
+    return log.upserted_since(version)
 
 
 def write_outbox(warehouse: Warehouse, log: DataFrame, deliveries: DataFrame, ports: DataFrame) -> DataFrame:
     """Replace the outbox with one JSON line per undelivered alert, for a sender outside Spark; return its rows."""
-    outbox = Table(warehouse.spark, f"{warehouse.folder}/outbox", OUTBOX, file_format="json")
+    outbox = warehouse.table("outbox", OUTBOX, file_format="json")
     outbox.replace(alerts.outbox(log, deliveries, ports))
     return outbox.read()
 
@@ -80,4 +80,4 @@ def dispatch_alerts(
     stamps = {"delivery_id": F.expr(f"xxhash64(alert_id, attempt, {version})"), "attempted_at": F.lit(run_time)}
     deliveries.append(attempts.withColumns(stamps))
     mark_delivered(warehouse, deliveries.read())
-    return deliveries.written_since(version)
+    return deliveries.appended_since(version)

@@ -36,7 +36,7 @@ def ingest_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     with cached(feed.parse_lines(lines.join(judged_before, line, "left_anti"))) as parsed:
         warehouse.feed_ledger.append(feed.judge_lines(parsed, warehouse.raw_events.read()))
     _follow_ledger(warehouse)
-    return warehouse.raw_events.written_since(version_before)
+    return warehouse.raw_events.appended_since(version_before)
 
 
 def _follow_ledger(warehouse: Warehouse) -> None:
@@ -44,7 +44,7 @@ def _follow_ledger(warehouse: Warehouse) -> None:
     for table, select in ((warehouse.raw_events, feed.accepted_events), (warehouse.refused_lines, feed.refused_lines)):
         followed = table.progress.get("ledger_version", 0)
         if followed < version:
-            table.append(select(ledger.written_since(followed)), ledger_version=version)
+            table.append(select(ledger.appended_since(followed)), ledger_version=version)
 
 
 def load_ports(warehouse: Warehouse, seed: DataFrame, updates: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Keeping the visit, activity, score and history tables, in full or by changes.
 
-Each incremental table stores the version of the staging table that it reflects, and works from the
-staged rows written since. So a step that is up to date does nothing, and one that was skipped or
+Each incremental table stores the versions of the tables that it was made from, and works from their
+changes since. So a step that is up to date does nothing, and one that was skipped or
 died catches up on its next run.
 """
 
@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
-from quaywatch.functions.identifiers import stable_uuid
-from quaywatch.operators.activity import ACTIVITY, hourly_activity
+from quaywatch.operators.activity import hourly_activity, restated_activity
 from quaywatch.operators.history import snapshot_changes
-from quaywatch.operators.merge import differences
+from quaywatch.operators.merge import differences, weighted
 from quaywatch.operators.scores import port_hours, score
 from quaywatch.operators.visits import VESSEL_AT_PORT, pair_visits
 from quaywatch.schemas import SCORES, VISITS
@@ -29,7 +28,7 @@ def stamp_visits(visits: DataFrame, run_time: datetime) -> DataFrame:
     """Add the id, time of computation and partition date that a stored visit has."""
     return visits.withColumns(
         {
-            "turnaround_id": stable_uuid("visit", "arrival_event_id"),
+            "turnaround_id": F.expr("arrival_event_id"),
             "computed_at": F.lit(run_time),
             "arrival_date": clock.utc_date("arrived_at"),
         }
@@ -40,65 +39,60 @@ def stamp_scores(scores: DataFrame, run_time: datetime) -> DataFrame:
     """Add the id, time of computation and partition date that a stored score has."""
     return scores.withColumns(
         {
-            "score_id": stable_uuid("score", "unix_micros(score_hour)", "port_code"),
+            "score_id": F.expr("concat(port_code, '@', unix_seconds(score_hour))"),
             "computed_at": F.lit(run_time),
             "score_date": clock.utc_date("score_hour"),
         }
     )
 
 
-def _touched(warehouse: Warehouse, follower: Table, columns: list[str]) -> DataFrame | None:
-    """The values of `columns` that events were added to or moved from since `follower` last looked.
-
-    None means that there is no telling, and the follower has to be built in full.
-    """
-    followed = follower.progress.get("staging_version")
-    changed = None if followed is None else warehouse.staged_events.written_since(followed)
-    if changed is None:
-        return None
-    now, before = ", ".join(columns), ", ".join(f"replaced_{name}" for name in columns)
-    return changed.selectExpr(f"stack(2, {now}, {before}) AS ({now})").dropna().distinct()
+def _changes(source: Table, followed: int | None) -> DataFrame | None:
+    """The weighted rows that a table gained and lost after a version; None if there is no telling."""
+    upserts = None if followed is None else source.upserted_since(followed)
+    return None if upserts is None else weighted(upserts, source.remembered)
 
 
 def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
     """Make the visit table equal a full pairing of the staging table, writing only what differs.
 
     One late event renumbers all later visits of its vessel at its port, so every vessel and port
-    with a changed event is paired again from its first event on.
+    that gained or lost an event is paired again from its first event on.
     """
-    table, version = warehouse.visits, warehouse.staged_events.version
-    if table.progress.get("staging_version") == version:
+    staged, table = warehouse.staged_events, warehouse.visits
+    followed, version = table.progress.get("staging_version"), staged.version
+    if followed == version:
         return
-    events, touched = warehouse.staged_events.read(), _touched(warehouse, table, VESSEL_AT_PORT)
-    if touched is None:
-        table.replace(stamp_visits(pair_visits(events), run_time), staging_version=version)
+    changed = _changes(staged, followed)
+    if changed is None:
+        table.replace(stamp_visits(pair_visits(staged.read()), run_time), staging_version=version)
         return
-    with cached(events.join(touched, VESSEL_AT_PORT, "left_semi")) as their_events:
+    touched = changed.select(*VESSEL_AT_PORT).distinct()
+    with cached(staged.read().join(touched, VESSEL_AT_PORT, "left_semi")) as their_events:
         their_visits = table.read().join(touched, VESSEL_AT_PORT, "left_semi")
         changes = differences(their_visits, pair_visits(their_events), table.key, VISITS)
         table.upsert(stamp_visits(changes, run_time), staging_version=version)
 
 
-def refresh_activity(warehouse: Warehouse, run_time: datetime) -> None:
-    """Bring the visits up to date, and then the hourly activity of the ports with a changed event."""
-    refresh_visits(warehouse, run_time)
-    table, version = warehouse.activity, warehouse.staged_events.version
-    if table.progress.get("staging_version") == version:
+def refresh_activity(warehouse: Warehouse) -> None:
+    """Carry the changes of the staging and visit tables into the port-hours that they touch."""
+    staged, visits, table = warehouse.staged_events, warehouse.visits, warehouse.activity
+    followed, versions = table.progress, {"staging_version": staged.version, "visits_version": visits.version}
+    if followed == versions:
         return
-    events, visits = warehouse.staged_events.read(), warehouse.visits.read()
-    touched = _touched(warehouse, table, ["port_code"])
-    if touched is None:
-        table.replace(hourly_activity(events, visits), staging_version=version)
+    events, stays = _changes(staged, followed.get("staging_version")), _changes(visits, followed.get("visits_version"))
+    if events is None or stays is None:
+        table.replace(hourly_activity(staged.read(), visits.read()), **versions)
         return
-    events, visits, stored = (rows.join(touched, "port_code", "left_semi") for rows in (events, visits, table.read()))
-    table.upsert(differences(stored, hourly_activity(events, visits), table.key, ACTIVITY), staging_version=version)
+    with cached(hourly_activity(events, stays)) as change:
+        table.upsert(restated_activity(table.read(), change, visits.read()), **versions)
 
 
 def scores_from_activity(
     warehouse: Warehouse, ports: DataFrame, as_of: datetime, since: datetime | None = None
 ) -> DataFrame:
     """The scores that the staging table gives at `as_of`, after refreshing the tables in between."""
-    refresh_activity(warehouse, as_of)
+    refresh_visits(warehouse, as_of)
+    refresh_activity(warehouse)
     return score(port_hours(warehouse.activity.read(), ports, as_of, since))
 
 

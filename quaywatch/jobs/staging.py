@@ -19,17 +19,16 @@ def _stamped(events: DataFrame, run_time: datetime) -> DataFrame:
 
 def write_staging(warehouse: Warehouse, events: DataFrame, run_time: datetime, **progress: int) -> None:
     """Replace the staging table with staged events."""
-    unreplaced = events.selectExpr("*", *(f"NULL AS {name}" for name in staging.REPLACED))
-    warehouse.staged_events.replace(_stamped(unreplaced, run_time), **progress)
+    warehouse.staged_events.replace(_stamped(events, run_time), **progress)
 
 
 def merge_into_staging(warehouse: Warehouse, raw: DataFrame, run_time: datetime, **progress: int) -> None:
     """Stage raw rows and store those that are new or newer. Neither their order nor their lateness matters."""
-    table, incoming = warehouse.staged_events, staging.stage_events(raw)
+    table = warehouse.staged_events
     if table.version:
-        table.upsert(_stamped(staging.newer_events(incoming, table.read()), run_time), **progress)
+        table.upsert(_stamped(staging.newer_events(raw, table.read()), run_time), **progress)
     else:
-        write_staging(warehouse, incoming, run_time, **progress)
+        write_staging(warehouse, staging.stage_events(raw), run_time, **progress)
 
 
 def refresh_staging(warehouse: Warehouse, as_of: datetime) -> None:
@@ -42,7 +41,7 @@ def refresh_staging(warehouse: Warehouse, as_of: datetime) -> None:
         return
 
     # Rows may have been appended with an ingestion time that an earlier refresh had already passed.
-    appended = None if seen_through is None else raw.written_since(seen["raw_version"])
+    appended = None if seen_through is None else raw.appended_since(seen["raw_version"])
     if appended is None:
         unseen = ingested_between(raw.read(), None, through)
     else:
@@ -60,11 +59,11 @@ def load_above_high_water_mark(warehouse: Warehouse, raw: DataFrame, run_time: d
     table = warehouse.staged_events
     stored = table.read()
     mark = staging.latest(stored, "event_timestamp")
-    incoming = staging.stage_events(ingested_between(raw, None, run_time).where(F.col("event_timestamp") > mark))
+    above = ingested_between(raw, None, run_time).where(F.col("event_timestamp") > mark)
     if table.version:
-        table.upsert(_stamped(staging.with_replaced(incoming, stored), run_time))
+        table.upsert(_stamped(staging.stage_against(above, stored), run_time))
     else:
-        write_staging(warehouse, incoming, run_time)
+        write_staging(warehouse, staging.stage_events(above), run_time)
 
 
 def quarantine_rejected_reports(warehouse: Warehouse, raw: DataFrame) -> None:

@@ -8,7 +8,7 @@ is, it ends as at most one row per hour.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
@@ -25,21 +25,46 @@ ACTIVITY = {
     "wait_max": "bigint",
 }
 
+# The columns of a visit that activity depends on.
+STAY_COLUMNS = ("port_code", "arrived_at", "departed_at", "actual_duration_hrs", "expected_duration_hrs")
+
+_CELL = ["port_code", "hour"]
+_SUMS = ("arrivals", "departures", "occupancy_change", "wait_count", "wait_total")
+
 
 def hourly_activity(events: DataFrame, visits: DataFrame) -> DataFrame:
-    """Traffic from the events, occupancy and waits from the visits. Silent hours have no row."""
+    """Traffic from the events, occupancy and waits from the visits. Silent hours have no row.
+
+    If the rows have a `weight`, those with -1 are taken back, and the result is a change in activity.
+    """
     movement = _mark("hour", arrivals="int(event_type = 'ARRIVAL')", departures="int(event_type = 'DEPARTURE')")
-    traffic = events.withColumn("hour", clock.hour_number("event_timestamp")).select("port_code", _marks(movement))
-    stays = _with_active_hours(visits).select("port_code", _marks(_mark("arrival_hour", wait="wait"), *_OCCUPANCY))
+    traffic = _marks(events.withColumn("hour", clock.hour_number("event_timestamp")), movement)
+    stays = _marks(_with_active_hours(visits), _mark("arrival_hour", wait="wait"), *_OCCUPANCY)
     return _add_up(traffic.union(stays))
 
 
 def activity_of_pairs(pairs: DataFrame) -> DataFrame:
     """`hourly_activity` in one pass over the rows of `pair_by_rank`, which hold each event once."""
-    arrival = _mark("arrival_hour", arrivals="1", wait="wait")
-    departure = _mark("departure_hour", departures="1")
     hours = _with_active_hours(pairs).withColumn("departure_hour", clock.hour_number("departed_at"))
-    return _add_up(hours.select("port_code", _marks(arrival, departure, *_OCCUPANCY)))
+    arrival, departure = _mark("arrival_hour", arrivals="1", wait="wait"), _mark("departure_hour", departures="1")
+    return _add_up(_marks(hours, arrival, departure, *_OCCUPANCY))
+
+
+def restated_activity(stored: DataFrame, change: DataFrame, visits: DataFrame) -> DataFrame:
+    """The new rows for the port-hours that a change in activity touches. `change` is read more than once.
+
+    Sums just take the change on. A maximum cannot be taken back, so the longest wait is looked up
+    again among the current visits of those hours.
+    """
+    waits = _with_active_hours(visits).selectExpr("port_code", "arrival_hour AS hour", "wait AS wait_max")
+    return (
+        stored.join(change, _CELL, "left_semi")
+        .unionByName(change)
+        .drop("wait_max")
+        .unionByName(waits.join(change, _CELL, "left_semi"), allowMissingColumns=True)
+        .groupBy(*_CELL)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS), F.expr("max(wait_max) AS wait_max"))
+    )
 
 
 def first_event_hour(activity: DataFrame) -> int | None:
@@ -70,8 +95,9 @@ def _mark(hour: str, arrivals: str = "0", departures: str = "0", change: int = 0
     )
 
 
-def _marks(*marks: str) -> Column:
-    return F.expr(f"inline(array({', '.join(marks)}))")
+def _marks(rows: DataFrame, *marks: str) -> DataFrame:
+    weight = "weight" if "weight" in rows.columns else "1 AS weight"
+    return rows.selectExpr("port_code", weight, f"inline(array({', '.join(marks)}))")
 
 
 _OCCUPANCY = (
@@ -83,13 +109,13 @@ _OCCUPANCY = (
 def _add_up(marks: DataFrame) -> DataFrame:
     return (
         marks.where("hour IS NOT NULL")
-        .groupBy("port_code", "hour")
+        .groupBy(*_CELL)
         .agg(
-            F.expr("sum(arrivals) AS arrivals"),
-            F.expr("sum(departures) AS departures"),
-            F.expr("sum(occupancy_change) AS occupancy_change"),
-            F.expr("count(wait) AS wait_count"),
-            F.expr("sum(wait) AS wait_total"),
+            F.expr("sum(weight * arrivals) AS arrivals"),
+            F.expr("sum(weight * departures) AS departures"),
+            F.expr("sum(weight * occupancy_change) AS occupancy_change"),
+            F.expr("sum(if(wait IS NULL, 0, weight)) AS wait_count"),
+            F.expr("sum(weight * wait) AS wait_total"),
             F.expr("max(wait) AS wait_max"),
         )
     )

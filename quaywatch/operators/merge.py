@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 DELETED = "_deleted"
 
+# A changed row remembers part of the row it replaced in this struct, which is null for an insert.
+REPLACED = "replaced"
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The first row of each key in an SQL sort order.
@@ -20,23 +23,32 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
-def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All updates, and the target rows whose key they do not hold."""
-    return target.join(updates, list(key), "left_anti").unionByName(updates)
+def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str], order: str | None = None) -> DataFrame:
+    """The target rows whose key has no update, and the updates; with `order`, only the first of each key."""
+    winners = first_per_key(updates, key, order) if order else updates
+    return target.join(updates, list(key), "left_anti").unionByName(winners, allowMissingColumns=True)
 
 
 def differences(stored: DataFrame, fresh: DataFrame, key: Sequence[str], compared: Iterable[str]) -> DataFrame:
-    """The changes that turn `stored` into `fresh`.
+    """The changes that turn `stored` into `fresh`, each with the stored values in `REPLACED`.
 
     These are the fresh rows that are new or differ in a compared column (two nulls are equal),
     and the bare keys of stored rows that are gone, marked in the column `DELETED`.
     """
     values = f"struct({', '.join(name for name in compared if name not in key)})"
-    before = stored.selectExpr(*key, f"{values} AS _before")
-    after = fresh.selectExpr("*", f"{values} AS _after")
+    before = stored.selectExpr(*key, f"{values} AS {REPLACED}")
     return (
-        after.join(before, list(key), "full")
-        .where("NOT (_after <=> _before)")
-        .withColumn(DELETED, F.expr("_after IS NULL"))
-        .drop("_before", "_after")
+        fresh.selectExpr("*", f"false AS {DELETED}")
+        .join(before, list(key), "full")
+        .withColumn(DELETED, F.expr(f"{DELETED} IS NULL"))
+        .where(f"{DELETED} OR NOT {values} <=> {REPLACED}")
     )
+
+
+def weighted(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each change as the row it wrote with `weight` 1, and the row it replaced with `weight` -1.
+
+    The first of the columns must never be null in a real row.
+    """
+    now, before = ", ".join(columns), ", ".join(f"{REPLACED}.{name}" for name in columns)
+    return changes.selectExpr(f"stack(2, 1, {now}, -1, {before}) AS (weight, {now})").where(f"{columns[0]} IS NOT NULL")

@@ -15,7 +15,10 @@ from quaywatch.functions import clock
 from quaywatch.operators.ordered import next_row, with_ordered
 from quaywatch.operators.visits import MOVEMENT_ORDER
 from quaywatch.schemas import UNNUMBERED_VESSEL
-from quaywatch.sources.scratch import materialize, materialize_measured
+from quaywatch.sources.scratch import materialize
+
+# Each step reads its state once, so several can share a plan before the state is written out.
+STEPS_PER_WRITE = 5
 
 
 def sailings(events: DataFrame, ports: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -51,25 +54,47 @@ def lanes(legs: DataFrame) -> DataFrame:
 def port_importance(lanes: DataFrame, ports: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each port over the lanes, weighted by their legs, and the legs that enter it.
 
-    What lanes do not carry (the undamped share, and the value of ports with no way out) goes to all
-    ports equally. So the state is what each port received, and one number for that equal share.
+    A port's value is what lanes brought it plus a share that is equal for all: the undamped part, and
+    the value of ports with no way out. That share is kept as one more node, which makes each
+    iteration a single join and sum, with no total to fetch in between.
     """
     lanes = materialize(lanes.select("origin", "destination", "legs"))
-    outbound = lanes.groupBy("origin").agg(F.expr("sum(legs) AS outbound_legs"))
-    # A link of no weight from each port to itself keeps every port in the state without a second join.
-    links = materialize(
-        lanes.join(outbound, "origin")
-        .selectExpr("origin AS port_code", "destination", "legs", "legs / outbound_legs AS share")
-        .union(ports.selectExpr("port_code", "port_code", "0", "0"))
-    )
     port_count = max(ports.count(), 1)
-    state, equal_share = ports.selectExpr("port_code", "0D AS received", "0L AS inbound_legs"), 1 / port_count
-    for _ in range(iterations):
-        handed_on = links.join(state, "port_code").groupBy(F.expr("destination AS port_code"))
-        received = F.expr(f"{damping!r}D * sum(share * (received + {equal_share!r}D)) AS received")
-        state, total = materialize_measured(handed_on.agg(received, F.expr("sum(legs) AS inbound_legs")), "sum(received)")
-        equal_share = (1 - (total or 0)) / port_count
-    return state.selectExpr("port_code", f"received + {equal_share!r}D AS importance", "inbound_legs")
+    links = materialize(_links_with_equal_share(lanes, ports, port_count, damping))
+    state = ports.sparkSession.range(1).selectExpr("string(NULL) AS node", f"1 / {port_count} AS value")
+    for iteration in range(1, iterations + 1):
+        handed_on = links.join(state, F.expr("origin <=> node")).groupBy(F.expr("destination AS node"))
+        state = handed_on.agg(F.expr("sum(value * weight) AS value"))
+        if iteration % STEPS_PER_WRITE == 0 or iteration == iterations:
+            state = materialize(state)
+
+    equal_share = state.where("node IS NULL").selectExpr("sum(value)").scalar()
+    inbound = lanes.groupBy(F.expr("destination AS port_code")).agg(F.expr("sum(legs) AS inbound_legs"))
+    return (
+        ports.select("port_code")
+        .join(state.withColumnRenamed("node", "port_code"), "port_code", "left")
+        .join(inbound, "port_code", "left")
+        .fillna(0)
+        .select("port_code", (F.col("value") + equal_share).alias("importance"), "inbound_legs")
+    )
+
+
+def _links_with_equal_share(lanes: DataFrame, ports: DataFrame, port_count: int, damping: float) -> DataFrame:
+    """The `weight` with which each `origin` hands its value to each `destination`; null is the equal share."""
+    outbound = lanes.groupBy("origin").agg(F.expr("sum(legs) AS outbound"))
+    along_lanes = lanes.join(outbound, "origin").selectExpr("origin", "destination", f"{damping}D * legs / outbound AS weight")
+    to_everyone = (
+        ports.selectExpr("port_code AS origin")
+        .join(outbound, "origin", "left")
+        .selectExpr("origin", "NULL", f"if(outbound IS NULL, 1, 1 - {damping}D) / {port_count}")
+    )
+    # Every port holds the equal share too, so that node hands on along all the links of all ports.
+    return (
+        along_lanes.union(to_everyone)
+        .withColumn("origin", F.expr("explode(array(origin, NULL))"))
+        .groupBy("origin", "destination")
+        .agg(F.expr("sum(weight) AS weight"))
+    )
 
 
 def trade_ties(lanes: DataFrame, least_share_pct: int = 10) -> DataFrame:
@@ -110,8 +135,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy(F.expr("if(other = smallest, node, other) AS node"), F.expr("smallest AS other"))
             .agg(F.expr("bool_or(moved OR other != smallest) AS moved"))
         )
-        edges, any_moved = materialize_measured(small_star, "bool_or(moved)")
-        if not any_moved:
+        edges = materialize(small_star)
+        if edges.where("moved").isEmpty():
             return edges.drop("moved")
 
 
@@ -126,34 +151,35 @@ def trade_groups(lanes: DataFrame, ports: DataFrame) -> DataFrame:
 def earliest_reach(legs: DataFrame, sources: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """When each port is first reached by a chain of legs that leaves a source port at or after `start`.
 
-    Each pass follows legs only from the ports whose time improved in the pass before, and the
-    passes go on until none does.
+    Each step follows legs only from the ports whose time improved in the step before, and the steps
+    go on until none does.
     """
+    seeds = sources.select("port_code", F.lit(start).alias("reached_at"))
+    reached = materialize(seeds.selectExpr("*", "true AS is_source", "true AS improved"))
+    # A leg without times from each port to itself carries that port's state through the join.
     timetable = materialize(
-        legs.where((F.col("left_at") >= start) & (F.col("arrived_at") <= end)).selectExpr(
-            "origin AS port_code", "destination", "left_at", "arrived_at"
+        legs.where((F.col("left_at") >= start) & (F.col("arrived_at") <= end))
+        .selectExpr(
+            "stack(2, origin, left_at, arrived_at, destination, NULL, NULL) AS (port_code, left_at, arrived_at)",
+            "destination",
         )
+        .union(reached.selectExpr("port_code", "NULL", "NULL", "port_code"))
+        .distinct()
     )
-    seeds = sources.select("port_code", F.lit(start).alias("reached_at"))
-    reached, any_improved = materialize_measured(
-        seeds.selectExpr("*", "true AS is_source", "true AS improved"), "bool_or(improved)"
-    )
-    while any_improved:
-        offers = (
-            timetable.join(reached.where("improved"), "port_code")
-            .where("left_at >= reached_at")
-            .selectExpr("destination AS port_code", "arrived_at AS offered_at")
-        )
-        best = (
-            reached.unionByName(offers, allowMissingColumns=True)
-            .groupBy("port_code")
-            .agg(
-                F.expr("least(min(reached_at), min(offered_at)) AS reached_at"),
-                F.expr("bool_or(is_source) IS TRUE AS is_source"),
-                F.expr("min(reached_at) IS NULL OR min(offered_at) < min(reached_at) AS improved"),
+    held = "min(reached_at) FILTER (WHERE left_at IS NULL)"
+    while not reached.where("improved").isEmpty():
+        for _ in range(STEPS_PER_WRITE):
+            reached = (
+                timetable.join(reached, "port_code")
+                .where("left_at IS NULL OR (improved AND left_at >= reached_at)")
+                .groupBy(F.expr("destination AS port_code"))
+                .agg(
+                    F.expr(f"least({held}, min(arrived_at)) AS reached_at"),
+                    F.expr("bool_or(is_source AND left_at IS NULL) AS is_source"),
+                    F.expr(f"{held} IS NULL OR min(arrived_at) < {held} AS improved"),
+                )
             )
-        )
-        reached, any_improved = materialize_measured(best, "bool_or(improved)")
+        reached = materialize(reached)
     hours_after = f"(unix_micros(reached_at) - {clock.to_micros(start)}) / {clock.HOUR_US} AS hours_after"
     return reached.selectExpr("port_code", "reached_at", hours_after, "is_source")
 

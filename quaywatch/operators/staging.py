@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
 from quaywatch.operators import rules
-from quaywatch.operators.merge import first_per_key
+from quaywatch.operators.merge import REPLACED, first_per_key
 from quaywatch.schemas import EVENT_POSITIVES, EVENT_VALUES, STAGED_EVENTS, VESSEL_EVENTS, one_of
 
 # What a raw row needs to be usable. Each rule is named after its column.
@@ -20,9 +20,8 @@ GATE = {
     "event_timestamp": "event_timestamp IS NOT NULL",
 }
 
-# What a stored event remembers of the version it replaced, so that later models can repair the
-# vessel and port that a correction moved it away from.
-REPLACED = {"replaced_ingested_at": "timestamp", "replaced_imo_number": "string", "replaced_port_code": "string"}
+# What a stored event remembers of the version it replaced, so that later models can take that back.
+REMEMBERED_OF_EVENT = ("port_code", "imo_number", "event_type", "event_timestamp", "ingested_at")
 
 
 def latest(rows: DataFrame, timestamp: str) -> datetime:
@@ -63,18 +62,18 @@ def stage_events(raw: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     return with_local_time(newest, zone).selectExpr(*STAGED_EVENTS)
 
 
-def with_replaced(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add the `REPLACED` columns from the stored version of each incoming event; null if it is new."""
-    # The semi join can broadcast a small batch, which spares the stored table a shuffle.
-    held = stored.join(incoming, "event_id", "left_semi").selectExpr(
-        "event_id", *(f"{name.removeprefix('replaced_')} AS {name}" for name in REPLACED)
-    )
-    return incoming.join(held, "event_id", "left")
+def stage_against(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged events of `raw`, each with its stored version in `REPLACED`.
+
+    Narrowing the stored table to the batch's ids first spares it a shuffle whenever Spark can broadcast them.
+    """
+    held = stored.join(raw.select("event_id").distinct(), "event_id", "left_semi")
+    return stage_events(raw).join(held.select("event_id", F.struct(*REMEMBERED_OF_EVENT).alias(REPLACED)), "event_id", "left")
 
 
-def newer_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming events that the stored table lacks, or holds only from an earlier sending."""
-    return with_replaced(incoming, stored).where("replaced_ingested_at IS NULL OR ingested_at > replaced_ingested_at")
+def newer_events(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged events of `raw` that the stored table lacks, or holds only from an earlier sending."""
+    return stage_against(raw, stored).where(f"{REPLACED} IS NULL OR ingested_at > {REPLACED}.ingested_at")
 
 
 def rejected_reports(raw: DataFrame) -> DataFrame:

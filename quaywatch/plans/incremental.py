@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
 from quaywatch.jobs import marts, staging
+from quaywatch.operators.merge import REPLACED
 from quaywatch.operators.staging import present_time
 from quaywatch.plans.common import derive, result, seeded_warehouse
 from quaywatch.schemas import SCORES, STAGED_EVENTS, VISITS
@@ -54,8 +54,11 @@ def staging_late_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _staged_by_mark(inputs, run_times)
     version = warehouse.staged_events.version
     staging.merge_into_staging(warehouse, inputs.vessel_events, run_times[-1])
-    action = F.expr("if(replaced_ingested_at IS NULL, 'insert', 'replace')")
-    written = warehouse.staged_events.written_since(version).withColumn("action", action)
+    written = warehouse.staged_events.upserted_since(version).selectExpr(
+        "*",
+        f"if({REPLACED}.ingested_at IS NULL, 'insert', 'replace') AS action",
+        f"{REPLACED}.ingested_at AS replaced_ingested_at",
+    )
     return result(written, [*STAGED_EVENTS, "action", "replaced_ingested_at"])
 
 

@@ -29,7 +29,7 @@ def stream_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = seeded_warehouse(inputs)
     version = warehouse.raw_events.version
     play(partial(models.start_feed_ingest, warehouse=warehouse), Replay(inputs.event_feed, "received_at"))
-    return result(warehouse.raw_events.written_since(version))
+    return result(warehouse.raw_events.appended_since(version))
 
 
 def stream_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     hour = clock.truncate(as_of, clock.HOUR)
     key = ["port_code", "alert_type"]
     final = breaches(scores_from_activity(warehouse, ports, as_of, hour), ports)
-    raised = since(warehouse.alert_log.written_since(version), "triggered_at", hour)
+    raised = since(warehouse.alert_log.appended_since(version), "triggered_at", hour)
     return result(
         final.selectExpr(*key, "score_hour", "congestion_score AS final_score").join(
             raised.selectExpr(*key, "threshold_value", "congestion_score AS logged_score"), key

@@ -20,28 +20,26 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.operators.merge import DELETED, first_per_key, upsert
+from quaywatch.operators.merge import DELETED, REPLACED, upsert
 from quaywatch.schemas import Columns, conform, ddl, empty
 from quaywatch.sources.folders import Folder
 
 # Upserts are applied on reading until this many are pending: a day of 15-minute runs.
 MAX_PENDING_UPSERTS = 96
 
-_CHANGE_COLUMNS = {DELETED: "boolean", "_version": "bigint"}
-
 # By default JSON would keep only milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """One state of a table. `written` names the folders that this step added; None if it rebuilt."""
+    """One state of a table, and the name of the method that led to it."""
 
     version: int = 0
+    operation: str | None = None
     seed: str | None = None
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
-    written: Sequence[str] | None = None
     progress: dict[str, int] = field(default_factory=dict)
 
 
@@ -49,6 +47,7 @@ class Table:
     """A stored table with declared columns, an optional unique key and an optional partition column.
 
     Every writing method takes progress markers as keyword arguments and stores them with the rows.
+    Upserts keep the `remembered` columns of the rows they replace, for the tables downstream.
     """
 
     def __init__(
@@ -58,6 +57,7 @@ class Table:
         columns: Columns,
         key: Sequence[str] = (),
         partition: str | None = None,
+        remembered: Sequence[str] = (),
         file_format: str = "parquet",
     ):
         self.spark = spark
@@ -65,6 +65,7 @@ class Table:
         self.columns = columns
         self.key = key
         self.partition = partition
+        self.remembered = remembered
         self._format = {"format": file_format, **_FORMAT_OPTIONS.get(file_format, {})}
 
     @property
@@ -85,35 +86,33 @@ class Table:
             rows = self.spark.read.schema(ddl(self.columns)).parquet(commit.seed).select(*self.columns).union(rows)
         if not commit.upserts:
             return rows
-        changes = self._scan(commit.upserts, {**self.columns, **_CHANGE_COLUMNS})
-        if len(commit.upserts) > 1:
-            changes = first_per_key(changes, self.key, "_version DESC")
-        merged = upsert(rows.withColumn(DELETED, F.lit(False)), changes.drop("_version"), self.key)
-        return merged.where(f"NOT {DELETED}").selectExpr(*self.columns)
-
-    def written_since(self, version: int) -> DataFrame | None:
-        """The rows appended or upserted after a version; None if rows were replaced wholesale since."""
-        steps = [self._load(number).written for number in range(version + 1, self.version + 1)]
-        if None in steps:
-            return None
-        names = [name for step in steps for name in step]
-        upserted = [name for name in names if name.startswith("upsert")]
-        appended = [name for name in names if name not in upserted]
-        return self._scan(appended, self.columns, bool(self.partition)).union(self._scan(upserted, self.columns))
+        changes = self._scan(commit.upserts, self._upsert_columns)
+        merged = upsert(rows, changes, self.key, order="_version DESC" if len(commit.upserts) > 1 else None)
+        return merged.where(f"{DELETED} IS NOT TRUE").selectExpr(*self.columns)
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows appended after a version; None if the table has also changed in another way."""
+        folders = self._written_since(version, "append")
+        return None if folders is None else self._scan(folders, self.columns, bool(self.partition))
+
+    def upserted_since(self, version: int) -> DataFrame | None:
+        """The upserts after a version, with what they replaced; None if the table has also changed in another way."""
+        folders = self._written_since(version, "upsert")
+        return None if folders is None else self._scan(folders, self._upsert_columns)
 
     def seed(self, path: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
         if not self.version:
-            self._commit(_Commit(), seed=Folder(self.spark, path).path)
+            self._commit("seed", _Commit(), {}, seed=Folder(self.spark, path).path)
 
     def replace(self, rows: DataFrame, **progress: int) -> None:
         """Make `rows` the whole table, and forget earlier progress."""
-        self._commit(_Commit(self.version), progress, folders=[self._write(rows)])
+        self._commit("replace", _Commit(self.version), progress, folders=[self._write(rows)])
 
     def append(self, rows: DataFrame, **progress: int) -> None:
         """Add rows. If the table has a key, they must bring only keys it has never held."""
         before, folder = self._latest(), self._write(rows)
-        self._commit(before, progress, folders=[*before.folders, folder], written=[folder])
+        self._commit("append", before, progress, folders=[*before.folders, folder])
 
     def upsert(self, rows: DataFrame, **progress: int) -> None:
         """Insert or replace one row per key, or remove the key if its row is marked in `DELETED`.
@@ -125,9 +124,12 @@ class Table:
             raise ValueError(f"{self.path} has no key to upsert by")
         before, folder = self._latest(), f"upsert-{uuid.uuid4().hex}"
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        marked = rows.withColumns({DELETED: deleted, "_version": F.lit(before.version + 1)})
-        conform(marked, {**self.columns, **_CHANGE_COLUMNS}).write.save(f"{self.path}/{folder}", **self._format)
-        self._commit(before, progress, upserts=[*before.upserts, folder], written=[folder])
+        marks = {DELETED: deleted, "_version": F.lit(before.version + 1)}
+        if self.remembered:
+            marks[REPLACED] = F.expr(f"struct({', '.join(f'{REPLACED}.{name}' for name in self.remembered)})")
+        marked = rows.withColumns(marks)
+        conform(marked, self._upsert_columns).write.save(f"{self.path}/{folder}", **self._format)
+        self._commit("upsert", before, progress, upserts=[*before.upserts, folder])
         if len(before.upserts) + 1 >= MAX_PENDING_UPSERTS:
             self.compact()
 
@@ -138,12 +140,12 @@ class Table:
         before, fresh = self._latest(), self._partitions([self._write(rows)])
         replaced = {f"{self.partition}={value}" for value in values} | {name.split("/")[1] for name in fresh}
         kept = [name for name in self._partitions(before.folders) if name.split("/")[1] not in replaced]
-        self._commit(before, progress, folders=kept + fresh)
+        self._commit("replace_partitions", before, progress, folders=kept + fresh)
 
     def compact(self) -> None:
         """Rewrite the same rows as one folder, with all upserts applied."""
         before = self._latest()
-        self._commit(before, seed=None, folders=[self._write(self.read())], upserts=[], written=[])
+        self._commit("compact", before, {}, seed=None, folders=[self._write(self.read())], upserts=[])
 
     def superseded_folders(self) -> list[str]:
         """Folders the table no longer uses. A retention job may drop them while no job is running."""
@@ -155,6 +157,13 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _upsert_columns(self) -> Columns:
+        columns = {**self.columns, DELETED: "boolean", "_version": "bigint"}
+        if self.remembered:
+            columns[REPLACED] = f"struct<{ddl({name: self.columns[name] for name in self.remembered})}>"
+        return columns
+
     def _load(self, version: int) -> _Commit:
         return _Commit(**json.loads(self._folder.read_text(f"_commit.{version:010d}.json")))
 
@@ -162,9 +171,17 @@ class Table:
         name = self._folder.last_name("_commit.*.json")
         return self._load(int(name.split(".")[1])) if name else _Commit()
 
-    def _commit(self, before: _Commit, progress: dict[str, int] | None = None, **changes) -> None:
-        step = {"version": before.version + 1, "written": None, "progress": {**before.progress, **(progress or {})}}
-        commit = dataclasses.replace(before, **{**step, **changes})
+    def _written_since(self, version: int, operation: str) -> list[str] | None:
+        commits = (self._load(number) for number in range(version + 1, self.version + 1))
+        changes = [commit for commit in commits if commit.operation != "compact"]
+        if any(commit.operation != operation for commit in changes):
+            return None
+        return [(commit.upserts if operation == "upsert" else commit.folders)[-1] for commit in changes]
+
+    def _commit(self, operation: str, before: _Commit, progress: dict[str, int], **changes) -> None:
+        commit = dataclasses.replace(
+            before, version=before.version + 1, operation=operation, progress=before.progress | progress, **changes
+        )
         self._folder.publish_text(f"_commit.{commit.version:010d}.json", json.dumps(dataclasses.asdict(commit)))
 
     def _write(self, rows: DataFrame) -> str:

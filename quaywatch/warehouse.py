@@ -6,15 +6,15 @@ from pyspark.sql import SparkSession
 
 from quaywatch import schemas
 from quaywatch.functions.levels import register_sql_functions
-from quaywatch.operators.activity import ACTIVITY
+from quaywatch.operators.activity import ACTIVITY, STAY_COLUMNS
 from quaywatch.operators.feed import JUDGED_LINES, REFUSED_LINES
 from quaywatch.operators.ports import PORT_DIMENSION
 from quaywatch.operators.quality import TEST_RESULTS
-from quaywatch.operators.staging import REPLACED
+from quaywatch.operators.staging import REMEMBERED_OF_EVENT
 from quaywatch.sources.scratch import scratch_folder
 from quaywatch.sources.table import Table
 
-_STORED_EVENTS = {**schemas.STAGED_EVENTS, **REPLACED, "updated_at": "timestamp"}
+_STORED_EVENTS = {**schemas.STAGED_EVENTS, "updated_at": "timestamp"}
 _STORED_VISITS = {"turnaround_id": "string", **schemas.VISITS, "computed_at": "timestamp", "arrival_date": "date"}
 _STORED_SCORES = {"score_id": "string", **schemas.SCORES, "computed_at": "timestamp", "score_date": "date"}
 _ARCHIVED_EVENTS = {**schemas.VESSEL_EVENTS, "event_day": "string"}
@@ -41,9 +41,13 @@ class Warehouse:
         self.ports = table("raw/ports", PORT_DIMENSION, "port_code")
         self.alert_deliveries = table("raw/alert_deliveries", schemas.ALERT_DELIVERIES)
 
-        self.staged_events = table("staging/vessel_events", _STORED_EVENTS, "event_id", partition="event_date")
+        self.staged_events = table(
+            "staging/vessel_events", _STORED_EVENTS, "event_id", partition="event_date", remembered=REMEMBERED_OF_EVENT
+        )
 
-        self.visits = table("marts/vessel_turnaround", _STORED_VISITS, "arrival_event_id", partition="arrival_date")
+        self.visits = table(
+            "marts/vessel_turnaround", _STORED_VISITS, "arrival_event_id", partition="arrival_date", remembered=STAY_COLUMNS
+        )
         self.activity = table("marts/hourly_activity", ACTIVITY, "port_code", "hour")
         self.scores = table("marts/congestion_scores", _STORED_SCORES, "port_code", "score_hour", partition="score_date")
         self.alert_log = table("marts/alert_log", schemas.ALERT_LOG, "alert_id")
@@ -68,9 +72,9 @@ class Warehouse:
         """An empty warehouse in the cluster's shared checkpoint folder, for this application only."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, columns: schemas.Columns, *key: str, partition: str | None = None) -> Table:
-        """The table at a path inside the warehouse."""
-        return Table(self.spark, f"{self.folder}/{name}", columns, key, partition)
+    def table(self, name: str, columns: schemas.Columns, *key: str, **layout) -> Table:
+        """The table at a path inside the warehouse. `layout` goes to `Table`."""
+        return Table(self.spark, f"{self.folder}/{name}", columns, key, **layout)
 
     def register_views(self) -> None:
         """Expose every table as it is now to Spark SQL, under its attribute's name, with `score_to_level`."""
