@@ -37,20 +37,6 @@ def rounded_hours(microseconds: str, places: int) -> Column:
     return F.expr(_decimal(_quotient(microseconds, str(HOUR_US // 10**places)), places))
 
 
-def rounded_sum(first: tuple[str, str], second: tuple[str, str]) -> Column:
-    """The whole number nearest to the sum of two fractions.
-
-    Each fraction is the names of its numerator column and its positive denominator column. Whole
-    parts are split off before the fractions are put on one denominator, so the products stay
-    within 64 bits even for a port with 10^12 arrivals.
-    """
-    (a, b), (c, d) = first, second
-    whole = f"(({a} - pmod({a}, {b})) div {b} + ({c} - pmod({c}, {d})) div {d})"
-    rest = f"(pmod({a}, {b}) * {d} + pmod({c}, {d}) * {b})"
-    is_negative = f"int({whole} + {rest} div ({b} * {d}) < 0)"
-    return F.expr(f"{whole} + (2 * {rest} + {b} * {d} - {is_negative}) div (2 * {b} * {d})")
-
-
 def from_hundredths(hundredths: str) -> Column:
     """A whole number of hundredths as a decimal."""
     return F.expr(_decimal(hundredths, 2))

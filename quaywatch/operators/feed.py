@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.operators import rules
 from quaywatch.schemas import EVENT_FEED, EVENT_LENGTHS, EVENT_POSITIVES, EVENT_VALUES, VESSEL_EVENTS, one_of
+from quaywatch.session import shuffle_width
 
 MESSAGE_FIELDS = {name: kind for name, kind in VESSEL_EVENTS.items() if name != "ingested_at"}
 OPTIONAL_FIELDS = ("shipping_line", "source")
@@ -40,19 +41,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     seal = "xxhash64(payload)"
     wrapped = F.expr(f"""concat('[', payload, ',{{"seal":', {seal}, '}}]')""")
     item = ", ".join(f"{name}: variant" for name in (*MESSAGE_FIELDS, "seal"))
-    is_whole = f"size(items) = 2 AND try_cast(get(items, 1).seal AS bigint) = {seal}"
-    messages = lines.withColumn("items", F.from_json(wrapped, f"array<struct<{item}>>", _STRICT_JSON)).selectExpr(
-        *EVENT_FEED, f"if({is_whole}, get(items, 0), NULL) AS message"
+    is_object = f"size(items) = 2 AND get(items, 0) IS NOT NULL AND try_cast(get(items, 1).seal AS bigint) = {seal}"
+    # Parsing costs far more than a shuffle, and a batch often arrives as a single file.
+    messages = (
+        lines.repartition(shuffle_width(lines.sparkSession), "line_id")
+        .withColumn("items", F.from_json(wrapped, f"array<struct<{item}>>", _STRICT_JSON))
+        .selectExpr(*EVENT_FEED, f"({is_object}) IS TRUE AS is_object", "slice(items, 1, 1) AS message")
+        .selectExpr("*", f"inline_outer(message) AS ({', '.join(f'sent_{name}' for name in MESSAGE_FIELDS)}, seal)")
     )
     typed = messages.selectExpr("*", *(f"{_typed(name, kind)} AS {name}" for name, kind in MESSAGE_FIELDS.items()))
-    checked = typed.withColumn("field", F.when(F.expr("message IS NOT NULL"), rules.first_broken(_field_rules())))
-    reason = F.expr("CASE WHEN message IS NULL THEN 'malformed' WHEN field IS NOT NULL THEN 'invalid' END")
+    checked = typed.withColumn("field", F.when(F.col("is_object"), rules.first_broken(_field_rules())))
+    reason = F.expr("CASE WHEN NOT is_object THEN 'malformed' WHEN field IS NOT NULL THEN 'invalid' END")
     return checked.withColumn("reason", reason).selectExpr(*JUDGED_LINES)
 
 
 def _typed(name: str, kind: str) -> str:
     """SQL for a message's field as its column's type; null unless that type holds the value exactly."""
-    value = f"message.{name}"
+    value = f"sent_{name}"
     text = f"if(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
     if kind == "string":
         return f"lower({text})" if name == "event_id" else text
@@ -71,27 +76,29 @@ def _field_rules() -> rules.Rules:
     checks |= {name: one_of(name, values) for name, values in EVENT_VALUES.items()}
     checks |= {name: f"{name} > 0" for name in EVENT_POSITIVES}
     for name in OPTIONAL_FIELDS:
-        checks[name] += f" OR message.{name} IS NULL OR is_variant_null(message.{name})"
+        checks[name] += f" OR sent_{name} IS NULL OR is_variant_null(sent_{name})"
     return checks
 
 
 def judge_lines(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Refuse the valid lines whose event is 'already_stored' or 'repeated' from an earlier line.
 
-    `parsed` is read more than once, so callers cache or store it.
+    Accepted lines lose their payload. `parsed` is read more than once, so callers cache or store it.
     """
     firsts = (
         parsed.where("reason IS NULL")
         .groupBy("event_id")
-        .agg(F.expr("min(struct(received_at, line_id)) AS first_line"))
+        .agg(F.expr("min(struct(received_at, line_id)) AS first_line"), F.expr("count(*) AS lines"))
     )
     known = stored.join(firsts, "event_id", "left_semi").selectExpr("event_id", "true AS is_stored").distinct()
     reason = """CASE WHEN reason IS NOT NULL THEN reason
                      WHEN is_stored THEN 'already_stored'
                      WHEN first_line < struct(received_at, line_id) THEN 'repeated' END"""
+    contested = firsts.join(known, "event_id", "left").where("lines > 1 OR is_stored")
     return (
-        parsed.join(firsts.join(known, "event_id", "left"), "event_id", "left")
+        parsed.join(contested, "event_id", "left")
         .withColumn("reason", F.expr(reason))
+        .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
         .selectExpr(*JUDGED_LINES)
     )
 

@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaywatch.session import shuffle_width
+
 MIN_SLICE_ROWS_SETTING = "spark.quaywatch.minSliceRows"
 MIN_SLICE_ROWS = 100_000
 
@@ -109,7 +111,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
     """The sorted places at which to cut each large group, and the most cuts in one group."""
     spark = rows.sparkSession
     total = rows.count()
-    slices = min(MAX_CUTS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = min(MAX_CUTS, 4 * shuffle_width(spark))
     slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), math.ceil(total / slices))
     if total < 2 * slice_rows:
         return None, 0

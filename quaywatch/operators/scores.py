@@ -30,6 +30,14 @@ RATE_WINDOW_HOURS = 168
 
 _FULL_WAIT = FULL_WAIT_HOURS * 100
 
+# The three parts as whole numbers, in hundredths of a point times _SCALE. Surge is also times `rate_arrivals`.
+_BERTHS = "bigint(greatest(abs(berth_capacity), 1))"
+_SCALE = f"({FULL_WAIT_HOURS} * {_BERTHS})"
+_FILL = f"""({FILL_POINTS * _FULL_WAIT} * CASE WHEN berth_capacity > 0 THEN least(active_vessels, berth_capacity)
+                                               WHEN berth_capacity = 0 THEN 1 ELSE -active_vessels END)"""
+_WAIT = f"({WAIT_POINTS} * least(wait_mean, {_FULL_WAIT}) * {_BERTHS})"
+_SURGE_PER_BERTH = f"({SURGE_POINTS * _FULL_WAIT} * least(arrivals_count * rate_hours, rate_arrivals))"
+
 
 def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: datetime | None = None) -> DataFrame:
     """One row per port and hour, from the first event through `as_of`, with all that a score needs.
@@ -44,62 +52,51 @@ def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: da
     if since is not None:
         first = max(first, clock.ceil_hour(since))
 
-    whole_port = "OVER (PARTITION BY port_code ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    so_far = "OVER (PARTITION BY port_code ORDER BY hour ROWS UNBOUNDED PRECEDING)"
-    eventful = _eventful_hours(activity, ports, first, as_of).selectExpr(
-        "port_code",
-        "hour AS eventful_hour",
-        "arrivals",
-        "departures",
-        "wait_mean",
-        "wait_max",
-        f"max(berth_capacity) {whole_port} AS berth_capacity",
-        f"sum(rate_arrivals) {whole_port} AS rate_arrivals",
-        f"sum(rate_hours) {whole_port} AS rate_hours",
-        f"coalesce(sum(occupancy_change) {so_far}, 0) AS active_vessels",
-        f"least(lead(hour) OVER (PARTITION BY port_code ORDER BY hour) - 1, {last}) AS quiet_until",
+    own = {"arrivals_count": "arrivals", "departures_count": "departures", "wait_mean": "wait_mean", "wait_max": "wait_max"}
+    constant = ("berth_capacity", "rate_arrivals", "rate_hours")
+    in_order = "PARTITION BY port_code ORDER BY hour, berth_capacity NULLS LAST"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    eventful = (
+        activity.withColumn("wait_mean", exact.rounded_quotient("wait_total", "wait_count"))
+        .unionByName(_openings(activity, ports, first, as_of), allowMissingColumns=True)
+        .where(f"hour BETWEEN {first} AND {last}")
+        .selectExpr(
+            "port_code",
+            "hour AS eventful_hour",
+            *own.values(),
+            *(f"first({name}) {so_far} AS {name}" for name in constant),
+            f"sum(occupancy_change) {so_far} AS active_vessels",
+            f"lead(hour, 1, {last + 1}) OVER ({in_order}) AS next_hour",
+        )
     )
     # Each eventful hour also yields the silent hours after it, so those never pass through a shuffle.
-    every_hour = eventful.where(f"berth_capacity IS NOT NULL AND eventful_hour <= {last}").withColumn(
-        "hour", F.expr("explode(sequence(eventful_hour, quiet_until))")
-    )
-    own = {"arrivals_count": "arrivals", "departures_count": "departures", "wait_mean": "wait_mean", "wait_max": "wait_max"}
-    hours = every_hour.selectExpr(
-        "port_code",
-        "hour",
-        "berth_capacity",
-        "active_vessels",
-        *(f"coalesce(if(hour = eventful_hour, {source}, NULL), 0) AS {name}" for name, source in own.items()),
-        "rate_arrivals",
-        "rate_hours",
+    return (
+        eventful.where("berth_capacity IS NOT NULL AND eventful_hour < next_hour")
+        .withColumn("hour", F.expr("explode(sequence(eventful_hour, next_hour - 1))"))
+        .selectExpr(
+            "port_code",
+            "hour",
+            "active_vessels",
+            *constant,
+            *(f"if(hour = eventful_hour, coalesce({source}, 0), 0) AS {name}" for name, source in own.items()),
+        )
     )
-    return _with_rate_floor(hours)
 
 
-def _eventful_hours(activity: DataFrame, ports: DataFrame, first: int, as_of: datetime) -> DataFrame:
-    """The activity from hour `first` on, plus a row in that hour for every port, with its capacity.
-
-    Earlier hours fold into `first`, where they count toward occupancy and the rate only.
-    """
-    counts_for_rate = f"hour >= {clock.ceil_hour(as_of) - RATE_WINDOW_HOURS} AND arrivals + departures > 0"
-    own = ("arrivals", "departures", "wait_mean", "wait_max")
-    folded = activity.withColumn("wait_mean", exact.rounded_quotient("wait_total", "wait_count")).selectExpr(
-        "port_code",
-        f"greatest(hour, {first}) AS hour",
-        "occupancy_change",
-        f"if({counts_for_rate}, arrivals, 0) AS rate_arrivals",
-        f"if({counts_for_rate}, 1, 0) AS rate_hours",
-        *(f"if(hour >= {first}, {name}, NULL) AS {name}" for name in own),
-    )
-    starts = ports.selectExpr("port_code", f"bigint({first}) AS hour", "int(berth_count) AS berth_capacity")
-    return (
-        folded.unionByName(starts, allowMissingColumns=True)
-        .repartition("port_code")
-        .groupBy("port_code", "hour")
+def _openings(activity: DataFrame, ports: DataFrame, first: int, as_of: datetime) -> DataFrame:
+    """One row per port, in hour `first`, with its capacity, its rate and the vessels that earlier hours left in it."""
+    in_rate = f"hour >= {clock.ceil_hour(as_of) - RATE_WINDOW_HOURS} AND arrivals + departures > 0"
+    return _with_rate_floor(
+        activity.unionByName(ports.selectExpr("port_code", "int(berth_count) AS berths"), allowMissingColumns=True)
+        .groupBy("port_code")
         .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in ("occupancy_change", "rate_arrivals", "rate_hours")),
-            *(F.expr(f"max({name}) AS {name}") for name in ("berth_capacity", *own)),
+            F.expr("max(berths) AS berth_capacity"),
+            F.expr(f"sum(if(hour < {first}, occupancy_change, 0)) AS occupancy_change"),
+            F.expr(f"sum(if({in_rate}, arrivals, 0)) AS rate_arrivals"),
+            F.expr(f"count_if({in_rate}) AS rate_hours"),
         )
+        .where("berth_capacity IS NOT NULL")
+        .withColumn("hour", F.lit(first))
     )
 
 
@@ -111,32 +108,27 @@ def _with_rate_floor(hours: DataFrame) -> DataFrame:
 def with_score(hours: DataFrame) -> DataFrame:
     """Add the score table's columns to rows of `port_hours`, and `unclamped_score`, which may be negative.
 
-    The three parts are fractions of whole numbers, counted in hundredths of a point. Fill and wait
-    share `part_scale` as their denominator, and surge has `rate_arrivals`. A port without berths
-    counts as full.
+    The arithmetic is on whole numbers. Halves of a hundredth are whole in the scale of the parts, so
+    rounding surge toward zero's side of the total first never changes where the total rounds to.
+    A port without berths counts as full.
     """
-    berths = "bigint(greatest(abs(berth_capacity), 1))"
-    filled = """CASE WHEN berth_capacity > 0 THEN least(active_vessels, berth_capacity)
-                     WHEN berth_capacity = 0 THEN 1 ELSE -active_vessels END"""
-    fill = f"{FILL_POINTS * _FULL_WAIT} * {filled}"
-    wait = f"{WAIT_POINTS} * least(wait_mean, {_FULL_WAIT}) * {berths}"
-    parts = hours.selectExpr(
-        "*",
-        f"{fill} AS fill_part",
-        f"{wait} AS wait_part",
-        f"{fill} + {wait} AS fill_and_wait",
-        f"{FULL_WAIT_HOURS} * {berths} AS part_scale",
-        f"{SURGE_POINTS * 100} * least(arrivals_count * rate_hours, rate_arrivals) AS surge_part",
-    )
-    points = exact.rounded_sum(("fill_and_wait", "part_scale"), ("surge_part", "rate_arrivals"))
-    scored = parts.withColumn("points", points).withColumns(
+
+    def total(surge_up: bool) -> str:
+        # Dividing before multiplying by the berths keeps this within 64 bits up to 10^13 arrivals a week.
+        whole = f"{_SURGE_PER_BERTH} div rate_arrivals * {_BERTHS}"
+        rest = f"{_SURGE_PER_BERTH} % rate_arrivals * {_BERTHS}" + (" + rate_arrivals - 1" if surge_up else "")
+        return f"({_FILL} + {_WAIT} + {whole} + ({rest}) div rate_arrivals)"
+
+    above_zero = f"greatest(({total(False)} + {_SCALE} div 2) div {_SCALE}, 0)"
+    below_zero = f"least(({total(True)} - {_SCALE} div 2) div {_SCALE}, 0)"
+    scored = hours.withColumns(
         {
             "score_hour": clock.hour_start("hour"),
             "avg_wait_hours": exact.from_hundredths("wait_mean"),
             "max_wait_hours": exact.from_hundredths("wait_max"),
             "berth_utilisation_pct": exact.rounded_ratio("100 * active_vessels", "berth_capacity", 2),
-            "unclamped_score": exact.from_hundredths("points"),
-            "congestion_score": exact.from_hundredths("greatest(points, 0)").cast(SCORES["congestion_score"]),
+            "unclamped_score": exact.from_hundredths(f"{above_zero} + {below_zero}"),
+            "congestion_score": exact.from_hundredths(above_zero).cast(SCORES["congestion_score"]),
         }
     )
     return scored.withColumn("congestion_level", score_to_level("congestion_score"))
@@ -149,20 +141,17 @@ def score(hours: DataFrame) -> DataFrame:
 
 def explain_scores(hours: DataFrame) -> DataFrame:
     """Each score's three parts as shares of their weights, and the part that gave the most points."""
-    fill, wait, surge = (
-        f"CAST({part} AS decimal(38,0)) * {scale}"
-        for part, scale in (("fill_part", "rate_arrivals"), ("wait_part", "rate_arrivals"), ("surge_part", "part_scale"))
-    )
+    best_other = f"greatest({_FILL}, {_WAIT}, 0)"
+    surge_leads = f"CAST({_SURGE_PER_BERTH} AS decimal(38)) * {_BERTHS} > CAST({best_other} AS decimal(38)) * rate_arrivals"
     return with_score(hours).selectExpr(
         "port_code",
         "score_hour",
         "rate_arrivals / rate_hours AS avg_rate",
-        f"fill_part / ({FILL_POINTS * 100} * part_scale) AS c_berth_fill",
-        f"wait_part / ({WAIT_POINTS * 100} * part_scale) AS c_wait",
-        f"surge_part / ({SURGE_POINTS * 100} * rate_arrivals) AS c_surge",
-        f"""CASE WHEN greatest(fill_part, wait_part, surge_part) <= 0 THEN 'none'
-                 WHEN fill_part >= wait_part THEN if({fill} >= {surge}, 'berth_fill', 'surge')
-                 ELSE if({wait} >= {surge}, 'wait', 'surge') END AS main_driver""",
+        f"{_FILL} / ({FILL_POINTS * 100} * {_SCALE}) AS c_berth_fill",
+        f"least(wait_mean / {_FULL_WAIT}, 1) AS c_wait",
+        "least(arrivals_count * rate_hours / rate_arrivals, 1) AS c_surge",
+        f"""CASE WHEN {surge_leads} THEN 'surge' WHEN {best_other} = 0 THEN 'none'
+                 WHEN {_FILL} >= {_WAIT} THEN 'berth_fill' ELSE 'wait' END AS main_driver""",
         "congestion_score",
     )
 

@@ -41,9 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lost blocks are recomputed from their lineage."""
+    """Compute rows and cache them for the length of a block. What an executor takes with it is recomputed.
+
+    Computing them first lets Spark plan the joins inside the block on their true size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
