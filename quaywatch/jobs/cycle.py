@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from quaywatch.jobs import alerting, marts
 from quaywatch.jobs.checks import run_data_tests
-from quaywatch.jobs.ingest import ingest_feed, ingested_between
+from quaywatch.jobs.ingest import current_ports, ingest_feed, ingested_by
 from quaywatch.jobs.staging import refresh_staging, write_staging
 from quaywatch.operators import quality
 from quaywatch.operators.activity import hourly_activity
@@ -71,13 +71,14 @@ def _stages(
     yield Outcome("ingest", "done", ingest_feed(warehouse, inputs.event_feed))
 
     as_of = as_of or present_time(warehouse.raw_events.read())
+    ports = current_ports(warehouse, inputs.ports)
     build_models = _rebuild_without_failures if quarantine else _refresh_models
-    yield from build_models(warehouse, inputs.ports, as_of)
+    yield from build_models(warehouse, ports, as_of)
 
-    report = run_data_tests(warehouse, inputs.ports)
+    report = run_data_tests(warehouse, ports)
     if report.passed():
         yield Outcome("tests", "done", report.failed)
-        raised = alerting.raise_alerts(warehouse, warehouse.scores.read(), inputs.ports, as_of, threshold)
+        raised = alerting.raise_alerts(warehouse, warehouse.scores.read(), ports, as_of, threshold)
         yield Outcome("alerts", "done", raised)
     else:
         yield Outcome("tests", "failed", report.failed)
@@ -95,7 +96,7 @@ def _refresh_models(warehouse: Warehouse, ports: DataFrame, as_of: datetime) ->
 
 def _rebuild_without_failures(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> Iterator[Outcome]:
     """Build the models in full, so that rows leave quarantine once their port is added or their report corrected."""
-    raw = ingested_between(warehouse.raw_events.read(), None, as_of)
+    raw = ingested_by(warehouse.raw_events.read(), as_of)
     events = materialize(quality.flag_unknown_ports(stage_events(raw), ports))
     warehouse.quarantined_events.replace(events.where("failed_test IS NOT NULL"))
     write_staging(warehouse, events.where("failed_test IS NULL"), as_of)

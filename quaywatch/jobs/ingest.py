@@ -11,15 +11,36 @@ from quaywatch.functions import clock
 from quaywatch.operators import feed
 from quaywatch.operators.ports import refused_updates, seed_dimension, winning_updates
 from quaywatch.sources.scratch import cached
+from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
 UNDATED = "undated"
 
 
-def ingested_between(raw: DataFrame, after_us: int | None, through: datetime) -> DataFrame:
-    """The raw rows stored after a progress marker, if there is one, and up to an instant."""
-    rows = raw.where(f"ingested_at <= timestamp_micros({clock.to_micros(through)})")
-    return rows if after_us is None else rows.where(f"ingested_at > timestamp_micros({after_us})")
+def ingested_by(raw: DataFrame, instant: datetime) -> DataFrame:
+    """The raw rows that had been stored at an instant."""
+    return raw.where(F.col("ingested_at") <= instant)
+
+
+def unseen_rows(raw: Table, follower: Table, as_of: datetime) -> tuple[DataFrame | None, dict[str, int]]:
+    """The raw rows ingested by `as_of` that a table has not taken yet, and the progress to store with them.
+
+    Every raw row is handed out exactly once, even if it is appended with an ingestion time that the
+    follower has already passed. The rows are None if the follower is up to date.
+    """
+    seen = follower.progress
+    progress = {"raw_version": raw.version, "ingested_through": clock.to_micros(as_of)}
+    if "raw_version" not in seen:
+        return ingested_by(raw.read(), as_of), progress
+
+    progress["ingested_through"] = max(progress["ingested_through"], seen["ingested_through"])
+    if progress.items() <= seen.items():
+        return None, progress
+    appended, passed = raw.appended_since(seen["raw_version"]), clock.from_micros(seen["ingested_through"])
+    if appended is None:
+        raise RuntimeError(f"{raw.path} may only be appended to, but was changed in another way")
+    newer = ingested_by(raw.read(), as_of).where(F.col("ingested_at") > passed)
+    return newer.union(ingested_by(appended, passed)), progress
 
 
 def ingest_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -59,16 +80,22 @@ def load_ports(warehouse: Warehouse, seed: DataFrame, updates: DataFrame) -> Non
     warehouse.ports.upsert(winning_updates(warehouse.ports.read(), updates))
 
 
-def archive_events(warehouse: Warehouse, raw: DataFrame, through: datetime) -> None:
-    """Fold the raw rows stored since the last load, up to `through`, into the archive's folder for their date.
+def current_ports(warehouse: Warehouse, seed: DataFrame) -> DataFrame:
+    """The stored port dimension, or the seed rows as long as `load_ports` has not run."""
+    return warehouse.ports.read() if warehouse.ports.version else seed
+
+
+def archive_events(warehouse: Warehouse, as_of: datetime) -> None:
+    """Fold the raw rows ingested by `as_of` that the archive lacks into its folder for their date.
 
     Each date that gains rows is rewritten as a few large files; the other dates are not touched.
     """
     archive = warehouse.archive
-    archived_through = archive.progress.get("ingested_through")
-    if archived_through is not None and clock.to_micros(through) <= archived_through:
+    unseen, progress = unseen_rows(warehouse.raw_events, archive, as_of)
+    if unseen is None:
         return
-    day = F.coalesce(clock.utc_date("event_timestamp").cast("string"), F.lit(UNDATED))
-    added = ingested_between(raw, archived_through, through).withColumn("event_day", day)
-    same_days = archive.read().join(added.select("event_day").distinct(), "event_day", "left_semi")
-    archive.replace_partitions(added.unionByName(same_days), ingested_through=clock.to_micros(through))
+    added = unseen.withColumn("event_day", F.coalesce(clock.utc_date("event_timestamp").cast("string"), F.lit(UNDATED)))
+    # The calendar bounds the number of days, and broadcasting them lets Spark skip the other folders.
+    days = F.broadcast(added.select("event_day").distinct())
+    same_days = archive.read().join(days, "event_day", "left_semi")
+    archive.replace_partitions(added.unionByName(same_days), **progress)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
-from quaywatch.jobs.ingest import ingested_between
+from quaywatch.jobs.ingest import ingested_by, unseen_rows
 from quaywatch.operators import staging
 from quaywatch.warehouse import Warehouse
 
@@ -33,21 +33,9 @@ def merge_into_staging(warehouse: Warehouse, raw: DataFrame, run_time: datetime,
 
 def refresh_staging(warehouse: Warehouse, as_of: datetime) -> None:
     """Merge in every row of the raw table, ingested up to `as_of`, that no earlier refresh has seen."""
-    raw, seen = warehouse.raw_events, warehouse.staged_events.progress
-    seen_through = seen.get("ingested_through")
-    through = as_of if seen_through is None else max(as_of, clock.from_micros(seen_through))
-    progress = {"raw_version": raw.version, "ingested_through": clock.to_micros(through)}
-    if progress.items() <= seen.items():
-        return
-
-    # Rows may have been appended with an ingestion time that an earlier refresh had already passed.
-    appended = None if seen_through is None else raw.appended_since(seen["raw_version"])
-    if appended is None:
-        unseen = ingested_between(raw.read(), None, through)
-    else:
-        backdated = ingested_between(appended, None, clock.from_micros(seen_through))
-        unseen = ingested_between(raw.read(), seen_through, through).union(backdated)
-    merge_into_staging(warehouse, unseen, as_of, **progress)
+    unseen, progress = unseen_rows(warehouse.raw_events, warehouse.staged_events, as_of)
+    if unseen is not None:
+        merge_into_staging(warehouse, unseen, as_of, **progress)
 
 
 def load_above_high_water_mark(warehouse: Warehouse, raw: DataFrame, run_time: datetime) -> None:
@@ -59,7 +47,7 @@ def load_above_high_water_mark(warehouse: Warehouse, raw: DataFrame, run_time: d
     table = warehouse.staged_events
     stored = table.read()
     mark = staging.latest(stored, "event_timestamp")
-    above = ingested_between(raw, None, run_time).where(F.col("event_timestamp") > mark)
+    above = ingested_by(raw, run_time).where(F.col("event_timestamp") > mark)
     if table.version:
         table.upsert(_stamped(staging.stage_against(above, stored), run_time))
     else:

@@ -8,18 +8,11 @@ from quaywatch.functions import clock
 from quaywatch.jobs import alerting
 from quaywatch.operators import alerts
 from quaywatch.operators.alerts import DEFAULT_THRESHOLD
-from quaywatch.plans.common import derive, result
+from quaywatch.plans.common import derive, result, warehouse_with_log
 from quaywatch.sources.inputs import Inputs
 from quaywatch.warehouse import Warehouse
 
 
-def warehouse_with_log(spark: SparkSession, folder: str) -> Warehouse:
-    """A scratch warehouse whose alert log starts as a copy of the input's."""
-    warehouse = Warehouse.scratch(spark)
-    alerting.import_alert_log(warehouse, Inputs(spark, folder).alert_log)
-    return warehouse
-
-
 def alert_check(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The alerts newly logged for the ports at or over the threshold this hour."""
     models = derive(spark, folder)

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.derived import Derived
+from quaywatch.jobs.alerting import import_alert_log
 from quaywatch.sources.inputs import Inputs
 from quaywatch.warehouse import Warehouse
 
@@ -25,6 +26,13 @@ def seeded_warehouse(inputs: Inputs) -> Warehouse:
     return warehouse
 
 
+def warehouse_with_log(spark: SparkSession, folder: str) -> Warehouse:
+    """A scratch warehouse whose alert log starts as a copy of the input's."""
+    warehouse = Warehouse.scratch(spark)
+    import_alert_log(warehouse, Inputs(spark, folder).alert_log)
+    return warehouse
+
+
 def result(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """The given columns, or all, in types that every client reads: decimals as doubles, smallints as ints."""
     kinds = dict(rows.dtypes)

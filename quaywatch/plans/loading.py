@@ -37,11 +37,11 @@ def port_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_events_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """What each date's archive folder holds once the last day's rows are folded into the earlier load."""
-    raw, warehouse = Inputs(spark, folder).vessel_events, Warehouse.scratch(spark)
-    as_of = present_time(raw)
+    inputs = Inputs(spark, folder)
+    warehouse, as_of = seeded_warehouse(inputs), present_time(inputs.vessel_events)
     day_before = as_of - clock.DAY
-    archive_events(warehouse, raw, through=day_before)
-    archive_events(warehouse, raw, through=as_of)
+    archive_events(warehouse, day_before)
+    archive_events(warehouse, as_of)
     return (
         warehouse.archive.read()
         .groupBy("event_day")

@@ -10,8 +10,7 @@ from quaywatch.functions import clock
 from quaywatch.jobs.marts import scores_from_activity
 from quaywatch.operators.alerts import breaches
 from quaywatch.operators.panels import since
-from quaywatch.plans.alerts import warehouse_with_log
-from quaywatch.plans.common import result, seeded_warehouse
+from quaywatch.plans.common import result, seeded_warehouse, warehouse_with_log
 from quaywatch.schemas import SCORES, STAGED_EVENTS, VISITS
 from quaywatch.sources.inputs import Inputs
 from quaywatch.streaming import live, models

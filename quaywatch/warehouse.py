@@ -76,9 +76,12 @@ class Warehouse:
         """The table at a path inside the warehouse. `layout` goes to `Table`."""
         return Table(self.spark, f"{self.folder}/{name}", columns, key, **layout)
 
+    def tables(self) -> dict[str, Table]:
+        """The tables above, by the names of their attributes."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+
     def register_views(self) -> None:
-        """Expose every table as it is now to Spark SQL, under its attribute's name, with `score_to_level`."""
+        """Expose every table as it is now to Spark SQL, and `score_to_level` with them."""
         register_sql_functions(self.spark)
-        for name, table in vars(self).items():
-            if isinstance(table, Table):
-                table.read().createOrReplaceTempView(name)
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)

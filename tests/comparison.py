@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quaywatch.plans import definitions
-
-INPUT_TABLES = ("vessel_events", "event_feed", "ports", "port_updates", "alert_log", "alert_deliveries")
+from tests.rows import INPUT_TABLES
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
