@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions import clock
 from quaywatch.operators.activity import hourly_activity, restated_activity
 from quaywatch.operators.history import snapshot_changes
+from quaywatch.operators.joins import fingerprints, narrow_to
 from quaywatch.operators.merge import differences, weighted
 from quaywatch.operators.scores import port_hours, score
 from quaywatch.operators.visits import VESSEL_AT_PORT, pair_visits
@@ -66,9 +67,11 @@ def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
     if changed is None:
         table.replace(stamp_visits(pair_visits(staged.read()), run_time), staging_version=version)
         return
-    touched = changed.select(*VESSEL_AT_PORT).distinct()
-    with cached(staged.read().join(touched, VESSEL_AT_PORT, "left_semi")) as their_events:
-        their_visits = table.read().join(touched, VESSEL_AT_PORT, "left_semi")
+    with (
+        cached(fingerprints(changed, VESSEL_AT_PORT)) as touched,
+        cached(narrow_to(staged.read(), touched, VESSEL_AT_PORT)) as their_events,
+    ):
+        their_visits = narrow_to(table.read(), touched, VESSEL_AT_PORT)
         changes = differences(their_visits, pair_visits(their_events), table.key, VISITS)
         table.upsert(stamp_visits(changes, run_time), staging_version=version)
 

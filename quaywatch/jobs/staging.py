@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.functions import clock
 from quaywatch.jobs.ingest import ingested_by, unseen_rows
 from quaywatch.operators import staging
+from quaywatch.operators.joins import fingerprints, narrow_to
+from quaywatch.sources.scratch import cached
 from quaywatch.warehouse import Warehouse
 
 
@@ -22,13 +24,25 @@ def write_staging(warehouse: Warehouse, events: DataFrame, run_time: datetime, *
     warehouse.staged_events.replace(_stamped(events, run_time), **progress)
 
 
+def _load(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    choose: Callable[[DataFrame, DataFrame], DataFrame],
+    run_time: datetime,
+    **progress: int,
+) -> None:
+    """Stage raw rows and upsert those that `choose` picks, given their stored versions."""
+    table, events = warehouse.staged_events, staging.stage_events(raw)
+    if not table.version:
+        write_staging(warehouse, events, run_time, **progress)
+        return
+    with cached(fingerprints(raw, table.key)) as batch:
+        table.upsert(_stamped(choose(events, narrow_to(table.read(), batch, table.key)), run_time), **progress)
+
+
 def merge_into_staging(warehouse: Warehouse, raw: DataFrame, run_time: datetime, **progress: int) -> None:
     """Stage raw rows and store those that are new or newer. Neither their order nor their lateness matters."""
-    table = warehouse.staged_events
-    if table.version:
-        table.upsert(_stamped(staging.newer_events(raw, table.read()), run_time), **progress)
-    else:
-        write_staging(warehouse, staging.stage_events(raw), run_time, **progress)
+    _load(warehouse, raw, staging.newer_events, run_time, **progress)
 
 
 def refresh_staging(warehouse: Warehouse, as_of: datetime) -> None:
@@ -44,14 +58,8 @@ def load_above_high_water_mark(warehouse: Warehouse, raw: DataFrame, run_time: d
     This is the cheapest load, as both bounds reach the scan, but it passes over late events and
     corrections for good. `merge_into_staging` repairs that, and `refresh_staging` avoids it.
     """
-    table = warehouse.staged_events
-    stored = table.read()
-    mark = staging.latest(stored, "event_timestamp")
-    above = ingested_by(raw, run_time).where(F.col("event_timestamp") > mark)
-    if table.version:
-        table.upsert(_stamped(staging.stage_against(above, stored), run_time))
-    else:
-        write_staging(warehouse, staging.stage_events(above), run_time)
+    mark = staging.latest(warehouse.staged_events.read(), "event_timestamp")
+    _load(warehouse, ingested_by(raw, run_time).where(F.col("event_timestamp") > mark), staging.with_replaced, run_time)
 
 
 def quarantine_rejected_reports(warehouse: Warehouse, raw: DataFrame) -> None:

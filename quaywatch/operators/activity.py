@@ -56,7 +56,11 @@ def restated_activity(stored: DataFrame, change: DataFrame, visits: DataFrame) -
     Sums just take the change on. A maximum cannot be taken back, so the longest wait is looked up
     again among the current visits of those hours.
     """
-    waits = _with_active_hours(visits).selectExpr("port_code", "arrival_hour AS hour", "wait AS wait_max")
+    waits = (
+        _with_active_hours(visits)
+        .groupBy("port_code", F.expr("arrival_hour AS hour"))
+        .agg(F.expr("max(wait) AS wait_max"))
+    )
     return (
         stored.join(change, _CELL, "left_semi")
         .unionByName(change)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
 from quaywatch.functions.identifiers import stable_uuid
-from quaywatch.operators.ordered import total_before, with_ordered
+from quaywatch.operators.ordered import group_total, total_before, with_ordered
 from quaywatch.schemas import ALERT_LOG, conform
 
 DEFAULT_THRESHOLD = 75.0
@@ -166,21 +166,17 @@ def delivery_report(log: DataFrame, deliveries: DataFrame) -> DataFrame:
         "attempts",
         clock.micros_between("triggered_at", "delivered_at").alias("latency_us"),
     )
-    totals = alerts.groupBy(*group).agg(
-        F.expr("count(*) AS alerts"),
-        F.expr("coalesce(sum(attempts), 0) AS attempts"),
-        F.expr("count_if(attempts IS NULL) AS never_attempted"),
-        F.expr("count(latency_us) AS delivered_alerts"),
-        F.expr("max(latency_us) / 1e6 AS max_latency_s"),
-    )
-    delivered = alerts.where("latency_us IS NOT NULL").drop("attempts")
-    medians = (
-        with_ordered(delivered, group, ["latency_us", "alert_id"], {"faster": total_before("1")})
-        .join(totals, group)
-        .where("faster IN ((delivered_alerts - 1) div 2, delivered_alerts div 2)")
+    delivered = "int(latency_us IS NOT NULL)"
+    places = {"faster": total_before(delivered), "delivered": group_total(delivered)}
+    return (
+        with_ordered(alerts, group, ["latency_us", "alert_id"], places)
         .groupBy(*group)
-        .agg(F.expr("avg(latency_us) / 1e6 AS median_latency_s"))
-    )
-    return totals.join(medians, group, "left").selectExpr(
-        *group, "alerts", "attempts", "never_attempted", "delivered_alerts", "median_latency_s", "max_latency_s"
+        .agg(
+            F.expr("count(*) AS alerts"),
+            F.expr("coalesce(sum(attempts), 0) AS attempts"),
+            F.expr("count_if(attempts IS NULL) AS never_attempted"),
+            F.expr("count(latency_us) AS delivered_alerts"),
+            F.expr("avg(latency_us) FILTER (WHERE abs(2 * faster + 1 - delivered) <= 1) / 1e6 AS median_latency_s"),
+            F.expr("max(latency_us) / 1e6 AS max_latency_s"),
+        )
     )

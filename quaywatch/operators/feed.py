@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.operators import rules
+from quaywatch.operators.joins import fingerprints, join_salted, narrow_to
 from quaywatch.schemas import EVENT_FEED, EVENT_LENGTHS, EVENT_POSITIVES, EVENT_VALUES, VESSEL_EVENTS, one_of
 from quaywatch.session import shuffle_width
 
@@ -90,13 +91,15 @@ def judge_lines(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(F.expr("min(struct(received_at, line_id)) AS first_line"), F.expr("count(*) AS lines"))
     )
-    known = stored.join(firsts, "event_id", "left_semi").selectExpr("event_id", "true AS is_stored").distinct()
+    # Spark moves the narrowing ahead of the distinct whenever it can broadcast the batch's fingerprints.
+    stored_ids = stored.selectExpr("event_id", "true AS is_stored").distinct()
+    known = narrow_to(stored_ids, fingerprints(firsts, ["event_id"]), ["event_id"])
     reason = """CASE WHEN reason IS NOT NULL THEN reason
                      WHEN is_stored THEN 'already_stored'
                      WHEN first_line < struct(received_at, line_id) THEN 'repeated' END"""
     contested = firsts.join(known, "event_id", "left").where("lines > 1 OR is_stored")
     return (
-        parsed.join(contested, "event_id", "left")
+        join_salted(parsed, contested, "event_id", spread_by="line_id", how="left")
         .withColumn("reason", F.expr(reason))
         .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
         .selectExpr(*JUDGED_LINES)

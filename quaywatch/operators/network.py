@@ -1,7 +1,8 @@
 """The network that sailings form between ports: lanes, importance, trade groups and knock-on delays.
 
 The iterative algorithms are joins and aggregations whose state stays in DataFrames. They write that
-state to the shared folder as they go, which keeps plans short and survives lost executors.
+state to the shared folder as they go, which keeps plans short and survives lost executors. They
+join it with `<=>`, which gives both sides a shuffle of their own, so that Spark can split a hub's rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
+from quaywatch.operators.joins import join_salted
 from quaywatch.operators.ordered import next_row, with_ordered
 from quaywatch.operators.visits import MOVEMENT_ORDER
 from quaywatch.schemas import UNNUMBERED_VESSEL
@@ -21,8 +23,8 @@ from quaywatch.sources.scratch import materialize
 STEPS_PER_WRITE = 5
 
 
-def sailings(events: DataFrame, ports: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """One row per leg: a departure from a known port, directly followed by an arrival at another."""
+def sailings(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """One row per leg: a departure that is directly followed by an arrival at another port."""
     numbered = f"imo_number != {UNNUMBERED_VESSEL!r}"
     following = {"following": next_row("event_type", "port_code", "event_timestamp")}
     stand_in = None if like is None else like.where(numbered)
@@ -36,11 +38,16 @@ def sailings(events: DataFrame, ports: DataFrame, like: DataFrame | None = None)
             "event_timestamp AS left_at",
             "following.event_timestamp AS arrived_at",
         )
-        .join(ports.selectExpr("port_code AS origin"), "origin", "left_semi")
-        .join(ports.selectExpr("port_code AS destination"), "destination", "left_semi")
     )
 
 
+def between_known_ports(routes: DataFrame, ports: DataFrame) -> DataFrame:
+    """The legs or lanes whose origin and destination are both in the dimension."""
+    for end in ("origin", "destination"):
+        routes = routes.join(ports, F.col(end) == F.col("port_code"), "left_semi")
+    return routes
+
+
 def lanes(legs: DataFrame) -> DataFrame:
     """Per origin and destination: the legs, the vessels that sailed them and the mean transit time."""
     transit = "double(unix_micros(arrived_at) - unix_micros(left_at))"
@@ -61,12 +68,14 @@ def port_importance(lanes: DataFrame, ports: DataFrame, iterations: int = 20, da
     lanes = materialize(lanes.select("origin", "destination", "legs"))
     port_count = max(ports.count(), 1)
     links = materialize(_links_with_equal_share(lanes, ports, port_count, damping))
-    state = ports.sparkSession.range(1).selectExpr("string(NULL) AS node", f"1 / {port_count} AS value")
-    for iteration in range(1, iterations + 1):
+    # At the start every port has only the equal share, so the first iteration needs no join.
+    state = links.where("origin IS NULL").selectExpr("destination AS node", f"weight / {port_count} AS value")
+    for done in range(1, iterations):
+        if done % STEPS_PER_WRITE == 0:
+            state = materialize(state)
         handed_on = links.join(state, F.expr("origin <=> node")).groupBy(F.expr("destination AS node"))
         state = handed_on.agg(F.expr("sum(value * weight) AS value"))
-        if iteration % STEPS_PER_WRITE == 0 or iteration == iterations:
-            state = materialize(state)
+    state = materialize(state)
 
     equal_share = state.where("node IS NULL").selectExpr("sum(value)").scalar()
     inbound = lanes.groupBy(F.expr("destination AS port_code")).agg(F.expr("sum(legs) AS inbound_legs"))
@@ -82,7 +91,9 @@ def port_importance(lanes: DataFrame, ports: DataFrame, iterations: int = 20, da
 def _links_with_equal_share(lanes: DataFrame, ports: DataFrame, port_count: int, damping: float) -> DataFrame:
     """The `weight` with which each `origin` hands its value to each `destination`; null is the equal share."""
     outbound = lanes.groupBy("origin").agg(F.expr("sum(legs) AS outbound"))
-    along_lanes = lanes.join(outbound, "origin").selectExpr("origin", "destination", f"{damping}D * legs / outbound AS weight")
+    along_lanes = join_salted(lanes, outbound, "origin", spread_by="destination").selectExpr(
+        "origin", "destination", f"{damping}D * legs / outbound AS weight"
+    )
     to_everyone = (
         ports.selectExpr("port_code AS origin")
         .join(outbound, "origin", "left")
@@ -102,8 +113,12 @@ def trade_ties(lanes: DataFrame, least_share_pct: int = 10) -> DataFrame:
     ends = lanes.selectExpr("stack(2, origin, destination, destination, origin) AS (port_code, partner)", "legs")
     mutual = materialize(ends.groupBy("port_code", "partner").agg(F.expr("sum(legs) AS legs")))
     traffic = mutual.groupBy("port_code").agg(F.expr("sum(legs) AS traffic"))
+    # Only so many partners can each hold the share, so a hub's others need not reach the join.
+    place = "row_number() OVER (PARTITION BY port_code ORDER BY legs DESC, partner) AS place"
     return (
-        mutual.join(traffic, "port_code")
+        mutual.selectExpr("*", place)
+        .where(f"place <= {100 // least_share_pct}")
+        .join(traffic, "port_code")
         .where(f"100 * legs >= {least_share_pct} * traffic")
         .groupBy(F.expr("greatest(port_code, partner) AS node"), F.expr("least(port_code, partner) AS other"))
         .count()
@@ -121,7 +136,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def with_smallest_neighbour(links: DataFrame) -> DataFrame:
-        return links.join(links.groupBy("node").agg(F.expr("min(least(node, other)) AS smallest")), "node")
+        smallest = links.groupBy("node").agg(F.expr("min(least(node, other)) AS smallest"))
+        return join_salted(links, smallest, "node", spread_by="other")
 
     while True:
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
@@ -160,7 +176,7 @@ def earliest_reach(legs: DataFrame, sources: DataFrame, start: datetime, end: da
     timetable = materialize(
         legs.where((F.col("left_at") >= start) & (F.col("arrived_at") <= end))
         .selectExpr(
-            "stack(2, origin, left_at, arrived_at, destination, NULL, NULL) AS (port_code, left_at, arrived_at)",
+            "stack(2, origin, left_at, arrived_at, destination, NULL, NULL) AS (origin, left_at, arrived_at)",
             "destination",
         )
         .union(reached.selectExpr("port_code", "NULL", "NULL", "port_code"))
@@ -170,7 +186,7 @@ def earliest_reach(legs: DataFrame, sources: DataFrame, start: datetime, end: da
     while not reached.where("improved").isEmpty():
         for _ in range(STEPS_PER_WRITE):
             reached = (
-                timetable.join(reached, "port_code")
+                timetable.join(reached, F.expr("origin <=> port_code"))
                 .where("left_at IS NULL OR (improved AND left_at >= reached_at)")
                 .groupBy(F.expr("destination AS port_code"))
                 .agg(

@@ -30,6 +30,7 @@ MAX_CUTS = 20_000
 SAMPLES_PER_SLICE = 50
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,11 @@ def total_before(value: str) -> Lookup:
     return Lookup(value, window, "sum({value})", "{inside} + coalesce({outside}, 0)")
 
 
+def group_total(value: str) -> Lookup:
+    """The sum of a value over the whole group."""
+    return Lookup(value, f"sum({{value}}) OVER ({{spec}} {_ALL_ROWS})", "sum({value})", "coalesce({outside}, {inside})")
+
+
 def max_before(value: str) -> Lookup:
     """The greatest value among the earlier rows; null for the first row."""
     window = f"max({{value}}) OVER ({{spec}} {_EARLIER_ROWS})"

@@ -122,12 +122,15 @@ def run_tests(
 
 
 def repeated_event_ids(raw: DataFrame) -> DataFrame:
-    """Each event id with several raw rows, and whether these differ in more than when they came."""
-    content = f"struct({', '.join(name for name in VESSEL_EVENTS if name not in ('event_id', 'ingested_at'))})"
-    repeated = raw.groupBy("event_id").count().where("count > 1")
+    """Each event id with several raw rows, and whether these differ in more than when they came.
+
+    Rows are compared by a 64-bit hash, which keeps their text out of the shuffle. Only rows of the
+    same id meet, so the chance of missing a conflict stays at 2^-64 per id however large the table is.
+    """
+    others = (name for name in VESSEL_EVENTS if name not in ("event_id", "ingested_at"))
+    content = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in others)}) AS content"
     return (
-        raw.join(repeated, "event_id", "left_semi")
-        .groupBy("event_id", "ingested_at", F.expr(f"{content} AS content"))
+        raw.groupBy("event_id", "ingested_at", F.expr(content))
         .count()
         .groupBy("event_id")
         .agg(

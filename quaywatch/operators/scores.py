@@ -21,6 +21,7 @@ from quaywatch.functions import clock, exact
 from quaywatch.functions.levels import score_to_level
 from quaywatch.operators.activity import first_event_hour
 from quaywatch.schemas import SCORES
+from quaywatch.session import shuffle_width
 
 FILL_POINTS = 40
 WAIT_POINTS = 35
@@ -60,6 +61,8 @@ def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: da
         activity.withColumn("wait_mean", exact.rounded_quotient("wait_total", "wait_count"))
         .unionByName(_openings(activity, ports, first, as_of), allowMissingColumns=True)
         .where(f"hour BETWEEN {first} AND {last}")
+        # The rows multiply after this shuffle, so Spark must not merge its partitions by their size before.
+        .repartition(shuffle_width(activity.sparkSession), "port_code")
         .selectExpr(
             "port_code",
             "hour AS eventful_hour",

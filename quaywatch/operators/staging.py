@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
 from quaywatch.operators import rules
+from quaywatch.operators.joins import join_salted
 from quaywatch.operators.merge import REPLACED, first_per_key
 from quaywatch.schemas import EVENT_POSITIVES, EVENT_VALUES, STAGED_EVENTS, VESSEL_EVENTS, one_of
+from quaywatch.sources.scratch import materialize
 
 # What a raw row needs to be usable. Each rule is named after its column.
 GATE = {
@@ -62,18 +64,14 @@ def stage_events(raw: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     return with_local_time(newest, zone).selectExpr(*STAGED_EVENTS)
 
 
-def stage_against(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """The staged events of `raw`, each with its stored version in `REPLACED`.
+def with_replaced(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `REPLACED`, the stored version of each staged event; null if it is new."""
+    return events.join(stored.select("event_id", F.struct(*REMEMBERED_OF_EVENT).alias(REPLACED)), "event_id", "left")
 
-    Narrowing the stored table to the batch's ids first spares it a shuffle whenever Spark can broadcast them.
-    """
-    held = stored.join(raw.select("event_id").distinct(), "event_id", "left_semi")
-    return stage_events(raw).join(held.select("event_id", F.struct(*REMEMBERED_OF_EVENT).alias(REPLACED)), "event_id", "left")
 
-
-def newer_events(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """The staged events of `raw` that the stored table lacks, or holds only from an earlier sending."""
-    return stage_against(raw, stored).where(f"{REPLACED} IS NULL OR ingested_at > {REPLACED}.ingested_at")
+def newer_events(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged events that the stored table lacks, or holds only from an earlier sending."""
+    return with_replaced(events, stored).where(f"{REPLACED} IS NULL OR ingested_at > {REPLACED}.ingested_at")
 
 
 def rejected_reports(raw: DataFrame) -> DataFrame:
@@ -84,13 +82,8 @@ def rejected_reports(raw: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS copies"))
         .withColumns({"first_failed_rule": rules.first_broken(GATE), "failed_rules": rules.broken_count(GATE)})
     )
-    recovered = (
-        usable_reports(raw)
-        .join(rejected, "event_id", "left_semi")
-        .selectExpr("event_id", "true AS recovered")
-        .distinct()
-    )
-    return rejected.join(recovered, "event_id", "left").fillna({"recovered": False})
+    usable_ids = usable_reports(raw).selectExpr("event_id", "true AS recovered").distinct()
+    return join_salted(rejected, usable_ids, "event_id", spread_by="ingested_at", how="left").fillna({"recovered": False})
 
 
 def missed_by_high_water_mark(raw: DataFrame) -> DataFrame:
@@ -98,8 +91,9 @@ def missed_by_high_water_mark(raw: DataFrame) -> DataFrame:
     sendings = usable_reports(raw).select(
         "event_id", "ingested_at", "event_timestamp", clock.round_up("ingested_at", clock.CYCLE_US).alias("run_time")
     )
-    # This window sees one row per run, 96 a day, however much traffic there is.
-    marks = (
+    # This window sees one row per run, 96 a day, however much traffic there is. Once the marks are
+    # stored, Spark can see that they are few and broadcast them.
+    marks = materialize(
         sendings.groupBy("run_time")
         .agg(F.expr("max(event_timestamp) AS newest"))
         .selectExpr(

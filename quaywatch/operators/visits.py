@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions import clock, exact
+from quaywatch.operators.joins import join_salted
 from quaywatch.operators.ordered import next_row, previous_row, total_before, with_ordered
 from quaywatch.schemas import VISITS
 
@@ -148,4 +149,5 @@ def with_seen_elsewhere(visits: DataFrame, events: DataFrame) -> DataFrame:
         )
     )
     elsewhere = F.expr("(if(port_code = last_port, at_port_before, at_last_port) > arrived_at) IS TRUE")
-    return visits.join(sightings, "imo_number", "left").select(*visits.columns, elsewhere.alias("seen_elsewhere"))
+    joined = join_salted(visits, sightings, "imo_number", spread_by="arrival_event_id", how="left")
+    return joined.select(*visits.columns, elsewhere.alias("seen_elsewhere"))

@@ -10,29 +10,30 @@ from quaywatch.operators import network
 from quaywatch.plans.common import derive
 
 
-def _legs(models: Derived) -> DataFrame:
-    return network.sailings(models.events, models.ports, models.like_events)
+def _lanes(models: Derived) -> DataFrame:
+    return network.between_known_ports(network.lanes(network.sailings(models.events, models.like_events)), models.ports)
 
 
 def voyage_lanes(spark: SparkSession, folder: str) -> DataFrame:
-    """The legs, vessels and mean transit time from each port to each other."""
-    return network.lanes(_legs(derive(spark, folder)))
+    """The legs, vessels and mean transit time from each known port to each other."""
+    return _lanes(derive(spark, folder))
 
 
 def port_network_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each port's importance in the sailing network, by PageRank."""
     models = derive(spark, folder)
-    return network.port_importance(network.lanes(_legs(models)), models.ports)
+    return network.port_importance(_lanes(models), models.ports)
 
 
 def port_trade_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of ports that heavy mutual traffic ties together."""
     models = derive(spark, folder)
-    return network.trade_groups(network.lanes(_legs(models)), models.ports)
+    return network.trade_groups(_lanes(models), models.ports)
 
 
 def congestion_knock_on(spark: SparkSession, folder: str) -> DataFrame:
     """How soon sailings from the three most congested ports of a week ago reached each other port."""
     models = derive(spark, folder)
     week_ago = clock.truncate(models.as_of, clock.HOUR) - clock.WEEK
-    return network.knock_on(_legs(models), models.scores(week_ago), week_ago, models.as_of)
+    legs = network.between_known_ports(network.sailings(models.events, models.like_events), models.ports)
+    return network.knock_on(legs, models.scores(week_ago), week_ago, models.as_of)
