@@ -129,7 +129,7 @@ def _dispatch(spark: SparkSession, options: Options) -> None:
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Apply pending upserts to all tables, and list the folders that no table uses any more."""
+    """Fold the upserts and appends of all tables together, and list the folders that no table uses any more."""
     for table in Warehouse(spark, options.warehouse).tables().values():
         table.compact()
         for folder in table.superseded_folders():

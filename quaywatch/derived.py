@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from quaywatch.operators import scores, staging
-from quaywatch.operators.activity import activity_of_pairs
+from quaywatch.operators.activity import STAY_COLUMNS, activity_of_pairs
 from quaywatch.operators.visits import pair_by_rank, visits_of_pairs
 from quaywatch.sources.scratch import materialize
 
@@ -17,14 +17,13 @@ class Derived:
     """The three models over a table of raw events. Each is built when it is first asked for.
 
     The events flow through to the hourly activity in one pass. A caller that needs both visits and
-    scores, or reads the visits twice, sets `store_visits` so that the pairing still runs only once.
+    scores, or reads the visits twice, first calls `store_visits` so that the pairing still runs only once.
     """
 
-    def __init__(self, raw: DataFrame, ports: DataFrame, as_of: datetime | None = None, store_visits: bool = False):
+    def __init__(self, raw: DataFrame, ports: DataFrame, as_of: datetime | None = None):
         self.raw = raw
         self.ports = ports
         self._as_of = as_of
-        self._store_visits = store_visits
 
     @cached_property
     def as_of(self) -> datetime:
@@ -44,10 +43,14 @@ class Derived:
     @cached_property
     def pairs(self) -> DataFrame:
         """Arrivals and departures paired by rank, surplus departures included."""
-        pairs = pair_by_rank(self.events, self.like_events)
-        return materialize(pairs) if self._store_visits else pairs
+        return pair_by_rank(self.events, self.like_events)
 
-    @cached_property
+    def store_visits(self, *columns: str) -> Derived:
+        """Pair the events now, and keep of each visit only these columns and those that scores need."""
+        self.pairs = materialize(self.pairs.selectExpr(*dict.fromkeys((*columns, *STAY_COLUMNS))))
+        return self
+
+    @property
     def visits(self) -> DataFrame:
         """One visit per arrival."""
         return visits_of_pairs(self.pairs)

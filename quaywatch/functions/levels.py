@@ -20,6 +20,10 @@ class Scale:
         """Every label, lowest first."""
         return (self.base, *(label for _, label in self.steps))
 
+    def start_of(self, label: str) -> int:
+        """The least value with one of the steps' labels."""
+        return {name: start for start, name in self.steps}[label]
+
     def sql(self, value: str) -> str:
         """SQL for the label of the SQL expression `value`."""
         cases = " ".join(f"WHEN {value} >= {start} THEN {label!r}" for start, label in reversed(self.steps))

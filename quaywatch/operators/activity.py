@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.functions import clock
+from quaywatch.functions import clock, exact
 
 # `hour` is an hour number, and waits are whole hundredths of an hour.
 ACTIVITY = {
@@ -71,6 +71,18 @@ def restated_activity(stored: DataFrame, change: DataFrame, visits: DataFrame) -
     )
 
 
+def traffic_and_waits(activity: DataFrame) -> DataFrame:
+    """The hours with any event, in readable form: their movements, and their waits if a vessel arrived."""
+    return activity.where("arrivals + departures > 0").select(
+        "port_code",
+        clock.hour_start("hour").alias("event_hour_start"),
+        "arrivals",
+        "departures",
+        exact.rounded_ratio("wait_total", "100 * wait_count", 2).alias("avg_wait_hours"),
+        exact.from_hundredths("wait_max").alias("max_wait_hours"),
+    )
+
+
 def first_event_hour(activity: DataFrame) -> int | None:
     """The number of the earliest hour with an event at any port, where the scores begin."""
     return activity.where("arrivals + departures > 0").selectExpr("min(hour)").first()[0]

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
-from quaywatch.schemas import LEVEL_HISTORY, one_of
+from quaywatch.functions.levels import LEVELS
+from quaywatch.schemas import LEVEL_HISTORY
 
 # A change in these opens a new version; the carried columns are only recorded with it.
 TRACKED = ("congestion_score", "congestion_level")
 CARRIED = ("berth_utilisation_pct", "active_vessels")
 
-CONGESTED_LEVELS = ("HIGH", "CRITICAL")
-
 _STATE = f"struct({', '.join(TRACKED)})"
 _BY_HOUR = "OVER (PARTITION BY port_code ORDER BY score_hour)"
 
@@ -81,11 +80,11 @@ def level_durations(scores: DataFrame, start: datetime, end: datetime) -> DataFr
     )
 
 
-def episodes(scores: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
-    """Each unbroken run of a port's hours at a congested level, with its peak and the alerts logged in it."""
+def episodes(scores: DataFrame, log: DataFrame, as_of: datetime, level: str = "HIGH") -> DataFrame:
+    """Each unbroken run of a port's hours at a level or above it, with its peak and the alerts logged in it."""
     alerts = log.groupBy("port_code", clock.hour_number("triggered_at").alias("hour")).agg(F.expr("count(*) AS alerts"))
     congested = (
-        scores.where(one_of("congestion_level", CONGESTED_LEVELS))
+        scores.where(f"congestion_score >= {LEVELS.start_of(level)}")
         .withColumn("hour", clock.hour_number("score_hour"))
         .join(alerts, ["port_code", "hour"], "left")
     )

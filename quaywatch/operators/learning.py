@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
 from quaywatch.functions.levels import score_to_level
+from quaywatch.operators.scores import FILL_POINTS
 from quaywatch.operators.visits import plausible_stays
 from quaywatch.sources.scratch import cached, materialize
 
@@ -33,6 +34,7 @@ PRIOR_VISITS = 5
 LOG_RATIO_LIMIT = 1.0
 
 _HOURS_OF_DAY = range(24)
+_PREDICTORS = ("usual_traffic", "rhythm", "smooth_rhythm", "weeks_fill", "days_fill", "fading_fill")
 
 
 def split_visits(visits: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -95,45 +97,59 @@ def _vector(values: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(values)})"))
 
 
-def forecast_last_day(scores: DataFrame, as_of: datetime) -> DataFrame:
-    """Forecast each port's 24 scores up to `as_of` from its earlier ones, beside what they really were.
-
-    Time is cut into days that end with `as_of`'s hour. One linear model for all ports learns, from
-    every earlier day, how to weigh what was known when that day began: the port's usual score, its
-    usual score at that hour, its last week, its last day, and its last score, which fades.
-    """
+def _with_predictors(scores: DataFrame, as_of: datetime) -> DataFrame:
+    """Each score with its `day`, 0 for the last, and the `_PREDICTORS` as they stood when that day began."""
 
-    def before_today(aggregate: str, days: str = "UNBOUNDED", per: str = "port_code") -> str:
+    def earlier(aggregate: str, days: str = "UNBOUNDED", per: str = "port_code") -> str:
         return f"{aggregate} OVER (PARTITION BY {per} ORDER BY day RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
 
-    usual = before_today("avg(label)")
-    predictors = [
-        usual,
-        f"coalesce({before_today('avg(label)', per='port_code, horizon_hours')}, {usual})",
-        before_today("avg(label)", days="7"),
-        before_today("avg(label)", days="1"),
-        f"({before_today('max_by(label, score_hour)')} - {usual}) * exp(-horizon_hours / 8)",
-    ]
-    hours = scores.withColumn("age", clock.floor_hour(as_of) - clock.hour_number("score_hour")).selectExpr(
-        "port_code",
-        "score_hour",
-        "congestion_score AS actual_score",
-        "-(age div 24) AS day",
-        "int(24 - age % 24) AS horizon_hours",
-        "if(age >= 24, double(congestion_score), NULL) AS label",
+    nearby_hours = "PARTITION BY port_code, day ORDER BY horizon_hours ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING"
+    return (
+        scores.withColumn("age", clock.floor_hour(as_of) - clock.hour_number("score_hour"))
+        .selectExpr(
+            "port_code",
+            "score_hour",
+            "-(age div 24) AS day",
+            "int(24 - age % 24) AS horizon_hours",
+            "double(congestion_score) AS actual_score",
+            f"{FILL_POINTS} * least(double(berth_utilisation_pct) / 100, 1) AS fill",
+        )
+        .selectExpr(
+            "*",
+            f"{earlier('avg(actual_score - fill)')} AS usual_traffic",
+            f"{earlier('avg(actual_score)', per='port_code, horizon_hours')} - {earlier('avg(actual_score)')} AS rhythm",
+            f"{earlier('avg(fill)', days='7')} AS weeks_fill",
+            f"{earlier('avg(fill)', days='1')} AS days_fill",
+            f"{earlier('max_by(fill, score_hour)')} AS last_fill",
+        )
+        .selectExpr(
+            "*",
+            f"avg(rhythm) OVER ({nearby_hours}) AS smooth_rhythm",
+            "(last_fill - weeks_fill) * exp(-horizon_hours / 12) AS fading_fill",
+        )
     )
-    names = [f"predictor_{place}" for place in range(len(predictors))]
-    table = materialize(hours.selectExpr("*", *(f"{value} AS {name}" for name, value in zip(names, predictors))))
-    table = table.withColumn("features", _vector([f"coalesce({name}, 0)" for name in names]))
 
-    examples, last_day = table.where(f"day < 0 AND {names[0]} IS NOT NULL"), table.where("day = 0")
-    if examples.selectExpr("min(label) < max(label)").first()[0]:
-        predicted = LinearRegression(solver="normal", regParam=0.01).fit(examples).transform(last_day)
+
+def forecast_last_day(scores: DataFrame, as_of: datetime) -> DataFrame:
+    """Forecast each port's 24 scores up to `as_of` from its earlier ones, beside what they really were.
+
+    Time is cut into days that end with `as_of`'s hour. Berth fill carries over from one day to the next,
+    while the rest of the score follows the port's daily rhythm. One linear model for all ports learns
+    from every earlier day how to weigh the two.
+    """
+    table = materialize(_with_predictors(scores, as_of))
+    table = table.withColumn("features", _vector([f"coalesce({name}, 0)" for name in _PREDICTORS]))
+    examples, last_day = table.where("day < 0 AND usual_traffic IS NOT NULL"), table.where("day = 0")
+    if examples.selectExpr("min(actual_score) < max(actual_score)").first()[0]:
+        model = LinearRegression(labelCol="actual_score", solver="normal", regParam=0.01).fit(examples)
+        predicted = model.transform(last_day)
     else:
-        predicted = last_day.withColumn("prediction", F.expr(f"coalesce({names[0]}, 0)"))
-    return predicted.selectExpr(
-        "port_code", "score_hour", "horizon_hours", "actual_score", "greatest(least(prediction, 100), 0) AS predicted_score"
-    ).withColumn("predicted_level", score_to_level("predicted_score"))
+        predicted = last_day.withColumn("prediction", F.expr("coalesce(usual_traffic + weeks_fill, 0)"))
+    return (
+        predicted.withColumn("predicted_score", F.expr("greatest(least(prediction, 100), 0)"))
+        .select("port_code", "score_hour", "horizon_hours", "actual_score", "predicted_score")
+        .withColumn("predicted_level", score_to_level("predicted_score"))
+    )
 
 
 def rhythm_clusters(events: DataFrame, ports: DataFrame, clusters: int = 4, least_arrivals: int = 20) -> DataFrame:

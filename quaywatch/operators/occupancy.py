@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
 from quaywatch.operators.ordered import max_before, next_row, total_before, with_ordered
+from quaywatch.operators.visits import PLANNED_US
 
 
 def daily_peaks(visits: DataFrame, ports: DataFrame, start: datetime, as_of: datetime) -> DataFrame:
@@ -46,6 +47,23 @@ def daily_peaks(visits: DataFrame, ports: DataFrame, start: datetime, as_of: dat
     )
 
 
+def departure_outlook(open_visits: DataFrame, ports: DataFrame, as_of: datetime) -> DataFrame:
+    """Per port, for rows of `still_in_port`: the vessels there now, those overdue, and when the others are due out."""
+    due = f"timestamp_micros(unix_micros(arrived_at) + {PLANNED_US})"
+    waiting = (
+        open_visits.where(F.col("arrived_at") <= as_of)
+        .withColumn("due_at", F.expr(f"if(is_overdue, NULL, {due})"))
+        .groupBy("port_code")
+        .agg(
+            F.expr("count(*) AS in_port"),
+            F.expr("count_if(is_overdue) AS overdue"),
+            *(F.count_if(F.col("due_at") <= as_of + hours * clock.HOUR).alias(f"due_in_{hours}h") for hours in (6, 24)),
+            F.expr("min(due_at) AS next_due_at"),
+        )
+    )
+    return ports.select("port_code", "berth_count").join(waiting, "port_code", "left").fillna(0)
+
+
 def berth_overlaps(visits: DataFrame) -> DataFrame:
     """The closed visits that found their berth occupied: by how many others, and until when.
 

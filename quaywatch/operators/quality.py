@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions.levels import LEVELS
+from quaywatch.operators.ordered import previous_row, with_ordered
 from quaywatch.schemas import EVENT_LENGTHS, EVENT_POSITIVES, EVENT_VALUES, VESSEL_EVENTS, one_of
 
 TEST_RESULTS = {
@@ -143,6 +144,26 @@ def repeated_event_ids(raw: DataFrame) -> DataFrame:
     )
 
 
+def corrections(raw: DataFrame) -> DataFrame:
+    """Per source and column: how often a re-sending changed the value, and how long after the sending before."""
+    fields = [name for name in VESSEL_EVENTS if name not in ("event_id", "source", "ingested_at")]
+    changed = ", ".join(f"if({name} <=> earlier.{name}, NULL, {name!r})" for name in fields)
+    earlier = {"earlier": previous_row("ingested_at", *fields)}
+    return (
+        with_ordered(raw.distinct(), ["event_id"], ["ingested_at"], earlier, like=raw)
+        .where("earlier IS NOT NULL")
+        .withColumn("after_s", clock.seconds_between("earlier.ingested_at", "ingested_at"))
+        .selectExpr("source", "after_s", f"explode(array({changed})) AS column_name")
+        .where("column_name IS NOT NULL")
+        .groupBy("source", "column_name")
+        .agg(
+            F.expr("count(*) AS corrections"),
+            F.expr("avg(after_s) / 3600 AS avg_after_hrs"),
+            F.expr("max(after_s) / 3600 AS max_after_hrs"),
+        )
+    )
+
+
 def unaccepted_values(rows: DataFrame, tests: Sequence[DataTest] = tuple(_TYPE_TESTS)) -> DataFrame:
     """Each value that an `accepted_values` test refuses, with its number of rows."""
     names = ", ".join(repr(test.column) for test in tests)
@@ -154,12 +175,10 @@ def unaccepted_values(rows: DataFrame, tests: Sequence[DataTest] = tuple(_TYPE_T
     )
 
 
-def unknown_ports(models: Mapping[str, DataFrame], ports: DataFrame) -> DataFrame:
-    """Per model, each port code that the dimension lacks, with its number of rows."""
-    codes = (rows.selectExpr(f"{model!r} AS model", "port_code") for model, rows in models.items())
+def unknown_ports(rows: DataFrame, ports: DataFrame) -> DataFrame:
+    """Per `model`, each `port_code` that the dimension lacks, with its number of rows."""
     return (
-        reduce(DataFrame.union, codes)
-        .where(KNOWN_PORT.suspect)
+        rows.where(KNOWN_PORT.suspect)
         .groupBy("model", "port_code")
         .count()
         .join(ports, "port_code", "left_anti")

@@ -6,7 +6,7 @@ find oversized groups; see `quaywatch.operators.ordered`.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,8 @@ def pair_by_rank(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
         for name, source in _FROM_ARRIVAL.items()
     ]
     departure = F.expr("max(event_timestamp) FILTER (WHERE event_type = 'DEPARTURE') AS departed_at")
-    return with_stay(rank_movements(events, like).groupBy(*VESSEL_AT_PORT, "visit_rank").agg(*arrival, departure))
+    pairs = rank_movements(events, like).groupBy(*VESSEL_AT_PORT, "visit_rank").agg(*arrival, departure)
+    return with_stay(pairs).selectExpr(*VISITS)
 
 
 def with_stay(visits: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def with_stay(visits: DataFrame) -> DataFrame:
 
 def visits_of_pairs(pairs: DataFrame) -> DataFrame:
     """The visits among the rows of `pair_by_rank`: a surplus departure is none."""
-    return pairs.where("arrived_at IS NOT NULL").selectExpr(*VISITS)
+    return pairs.where("arrived_at IS NOT NULL")
 
 
 def pair_visits(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -118,6 +119,21 @@ def sequence_faults(events: DataFrame, like: DataFrame | None = None) -> DataFra
     )
 
 
+def double_reports(events: DataFrame, within: timedelta, like: DataFrame | None = None) -> DataFrame:
+    """The events that follow one of the same vessel, port and type so closely that both must be one movement.
+
+    Removing repeats by id cannot catch these, and each shifts the pairing of all later visits.
+    """
+    movement = [*VESSEL_AT_PORT, "event_type"]
+    preceding = {"preceding": previous_row("event_id", "event_timestamp")}
+    return (
+        with_ordered(events, movement, ["event_timestamp", "event_id"], preceding, like)
+        .withColumn("gap_s", clock.seconds_between("preceding.event_timestamp", "event_timestamp"))
+        .where(F.col("gap_s") <= within.total_seconds())
+        .selectExpr("event_id", *movement, "event_timestamp", "preceding.event_id AS earlier_event_id", "gap_s")
+    )
+
+
 def still_in_port(visits: DataFrame, as_of: datetime) -> DataFrame:
     """The open visits, with the hours they have lasted and how far they are beyond their plan."""
     elapsed = f"{clock.to_micros(as_of)} - unix_micros(arrived_at)"

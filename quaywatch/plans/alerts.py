@@ -13,6 +13,14 @@ from quaywatch.sources.inputs import Inputs
 from quaywatch.warehouse import Warehouse
 
 
+def current_breaches(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The ports at or over the threshold this hour, worst first, whether or not they have had their alert."""
+    models = derive(spark, folder)
+    found = alerts.breaches(models.scores(clock.truncate(models.as_of, clock.HOUR)), models.ports, threshold)
+    columns = ["port_code", "port_name", "alert_type", "congestion_score", "berth_utilisation_pct", "avg_wait_hours"]
+    return result(found, columns).orderBy("congestion_score", ascending=False)
+
+
 def alert_check(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The alerts newly logged for the ports at or over the threshold this hour."""
     models = derive(spark, folder)

@@ -13,10 +13,10 @@ from quaywatch.sources.inputs import Inputs
 from quaywatch.warehouse import Warehouse
 
 
-def derive(spark: SparkSession, folder: str, as_of: datetime | None = None, store_visits: bool = False) -> Derived:
+def derive(spark: SparkSession, folder: str, as_of: datetime | None = None) -> Derived:
     """The models over a folder's raw events and ports."""
     inputs = Inputs(spark, folder)
-    return Derived(inputs.vessel_events, inputs.ports, as_of, store_visits)
+    return Derived(inputs.vessel_events, inputs.ports, as_of)
 
 
 def seeded_warehouse(inputs: Inputs) -> Warehouse:

@@ -14,6 +14,7 @@ from quaywatch.operators import panels
 from quaywatch.operators.staging import present_time
 from quaywatch.operators.visits import still_in_port
 from quaywatch.plans.common import derive, result
+from quaywatch.schemas import VISITS
 from quaywatch.sources.inputs import Inputs
 from quaywatch.sources.scratch import materialize
 from quaywatch.warehouse import Warehouse
@@ -24,7 +25,7 @@ EXAMPLE_SELECTION = ("VRAX", "ZZZZZ")
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in each of the eleven panel tables, all published from one state."""
-    models = derive(spark, folder, store_visits=True)
+    models = derive(spark, folder).store_visits(*VISITS)
     scores = materialize(models.scores(since=models.as_of - clock.WEEK))
     log = Inputs(spark, folder).alert_log
     state = DashboardState(models.as_of, models.raw, models.visits, scores, models.ports, log)
@@ -61,7 +62,7 @@ def active_vessels_longest(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_tiles_today(spark: SparkSession, folder: str) -> DataFrame:
     """Today's mean score, movements, mean delay and delay rate, with their colours."""
-    models = derive(spark, folder, store_visits=True)
+    models = derive(spark, folder).store_visits("delay_hrs", "is_delayed")
     scores = models.scores(clock.truncate(models.as_of, clock.DAY))
     return result(panels.headline_figures(scores, models.raw, models.visits, models.as_of))
 

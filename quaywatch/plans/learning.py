@@ -10,7 +10,7 @@ from quaywatch.plans.common import derive, result
 
 
 def _before_and_in_last_week(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    models = derive(spark, folder, store_visits=True)
+    models = derive(spark, folder).store_visits("arrival_event_id", "cargo_type", "shipping_line", "is_delayed")
     return learning.split_visits(models.visits, models.as_of - clock.WEEK)
 
 

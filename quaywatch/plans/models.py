@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaywatch.jobs.marts import stamp_scores, stamp_visits
 from quaywatch.jobs.staging import write_staging
 from quaywatch.operators import scores, visits
+from quaywatch.operators.activity import activity_of_pairs, traffic_and_waits
 from quaywatch.operators.ports import capacity_changes
 from quaywatch.plans.common import derive, result
 from quaywatch.schemas import SCORES, STAGED_EVENTS, VISITS
@@ -37,6 +38,11 @@ def congestion_scores(spark: SparkSession, folder: str, as_of: datetime | None =
     return result(table.read(), SCORES)
 
 
+def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """The arrivals, departures and waits of each port-hour with events, also at unknown ports and in the future."""
+    return result(traffic_and_waits(activity_of_pairs(derive(spark, folder).pairs)))
+
+
 def pair_visits_next(spark: SparkSession, folder: str) -> DataFrame:
     """Visits under the safer pairing, where only the very next movement can close an arrival."""
     models = derive(spark, folder)
@@ -45,7 +51,7 @@ def pair_visits_next(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The visits without a departure, their running delay, and whether the vessel has since been seen elsewhere."""
-    models = derive(spark, folder, store_visits=True)
+    models = derive(spark, folder).store_visits("arrival_event_id", "imo_number")
     sightings = models.pairs.selectExpr(*visits.VESSEL_AT_PORT, "greatest(arrived_at, departed_at) AS event_timestamp")
     found = visits.with_seen_elsewhere(visits.still_in_port(models.visits, models.as_of), sightings)
     visit = ["arrival_event_id", "imo_number", "port_code", "arrived_at", "expected_duration_hrs"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.jobs import marts, staging
@@ -9,11 +11,13 @@ from quaywatch.jobs.checks import run_data_tests
 from quaywatch.operators import quality
 from quaywatch.operators.scores import with_score
 from quaywatch.operators.staging import missed_by_high_water_mark, present_time
-from quaywatch.operators.visits import sequence_faults
+from quaywatch.operators.visits import double_reports, sequence_faults
 from quaywatch.plans.common import derive, result, seeded_warehouse
 from quaywatch.sources.inputs import Inputs
 from quaywatch.warehouse import Warehouse
 
+DOUBLE_REPORT_GAP = timedelta(minutes=15)
+
 
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
     """The failures of every declared data test, on the two sources and the three stored models."""
@@ -46,17 +50,14 @@ def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """The port codes that the dimension lacks, in the raw events, the staged events and the visits."""
     models = derive(spark, folder)
     # Every staged arrival is one visit at the same port, so counting visits needs no pairing.
-    layers = {
-        "vessel_events": models.raw,
-        "stg_vessel_events": models.events,
-        "vessel_turnaround": models.events.where("event_type = 'ARRIVAL'"),
-    }
-    return quality.unknown_ports(layers, models.ports)
+    layers = "if(event_type = 'ARRIVAL', array('stg_vessel_events', 'vessel_turnaround'), array('stg_vessel_events'))"
+    staged = models.events.selectExpr(f"explode({layers}) AS model", "port_code")
+    return quality.unknown_ports(staged.union(models.raw.selectExpr("'vessel_events'", "port_code")), models.ports)
 
 
 def dq_score_in_range(spark: SparkSession, folder: str) -> DataFrame:
     """The port-hours whose score would lie outside 0 to 100 without the floor at 0."""
-    outside = with_score(derive(spark, folder).hours()).where("unclamped_score NOT BETWEEN 0 AND 100")
+    outside = with_score(derive(spark, folder).hours()).where("abs(unclamped_score - 50) > 50")
     columns = ["port_code", "score_hour", "active_vessels", "arrivals_count", "avg_wait_hours", "unclamped_score"]
     return result(outside, columns)
 
@@ -82,3 +83,14 @@ def event_sequence_faults(spark: SparkSession, folder: str) -> DataFrame:
     """The arrivals that lack a departure and the departures that lack an arrival."""
     models = derive(spark, folder)
     return sequence_faults(models.events, models.like_events)
+
+
+def double_reported_movements(spark: SparkSession, folder: str, within: timedelta = DOUBLE_REPORT_GAP) -> DataFrame:
+    """The events that repeat, under another id, a movement of the same vessel from at most 15 minutes before."""
+    models = derive(spark, folder)
+    return double_reports(models.events, within, models.like_events)
+
+
+def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns each kind of sender corrects by re-sending, how often and how much later."""
+    return quality.corrections(Inputs(spark, folder).vessel_events)

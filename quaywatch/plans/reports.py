@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.functions import clock
 from quaywatch.operators import history, occupancy, reports, sketches
+from quaywatch.operators.visits import still_in_port
 from quaywatch.plans.common import derive, result
 from quaywatch.sources.inputs import Inputs
 
@@ -35,7 +36,7 @@ def congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The most vessels in each port at one instant on each UTC day, and whether that exceeded its berths."""
-    models = derive(spark, folder, store_visits=True)
+    models = derive(spark, folder).store_visits()
     first = models.pairs.selectExpr("unix_micros(min(least(arrived_at, departed_at)))").first()[0]
     start = models.as_of + clock.HOUR if first is None else clock.truncate(clock.from_micros(first), clock.HOUR)
     return occupancy.daily_peaks(models.visits, models.ports, start, models.as_of)
@@ -43,12 +44,19 @@ def peak_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def berth_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """The visits that arrived at an occupied berth, with the number of occupants and when it came free."""
-    return result(occupancy.berth_overlaps(derive(spark, folder, store_visits=True).visits))
+    models = derive(spark, folder).store_visits("arrival_event_id", "imo_number", "berth_id")
+    return result(occupancy.berth_overlaps(models.visits))
+
+
+def departure_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Per port: the vessels in it now, how many are overdue, and how many plan to leave within 6 and 24 hours."""
+    models = derive(spark, folder)
+    return result(occupancy.departure_outlook(still_in_port(models.visits, models.as_of), models.ports, models.as_of))
 
 
 def port_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One record per port and local date with its scores, traffic, vessels, delays and alerts."""
-    models = derive(spark, folder, store_visits=True)
+    models = derive(spark, folder).store_visits("imo_number", "is_delayed")
     return result(reports.daily_summary(models.scores(), models.visits, Inputs(spark, folder).alert_log))
 
 
@@ -65,7 +73,7 @@ def delay_by_line_and_cargo(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_by_prior_level(spark: SparkSession, folder: str) -> DataFrame:
     """Delays by cargo type and by how congested the port was an hour before the vessel came."""
-    models = derive(spark, folder, store_visits=True)
+    models = derive(spark, folder).store_visits("cargo_type", "delay_hrs", "is_delayed")
     return reports.delays_by_prior_level(models.visits, models.scores(), models.as_of)
 
 

@@ -135,17 +135,21 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object] = (), **progress: int) -> None:
         """Replace the partitions that `rows` holds and those listed; leave the others' files alone."""
-        self.compact()
+        if self._latest().upserts:
+            self.compact()
         before, fresh = self._latest(), self._partitions([self._write(rows)])
         replaced = {f"{self.partition}={value}" for value in values} | {name.split("/")[1] for name in fresh}
         kept = [name for name in self._partitions(before.folders) if name.split("/")[1] not in replaced]
         self._commit("replace_partitions", before, progress, folders=kept + fresh)
 
     def compact(self) -> None:
-        """If upserts are pending, rewrite the same rows as one folder with those applied."""
+        """Rewrite the same rows as one folder, if upserts are pending or several appends have piled up."""
         before = self._latest()
         if before.upserts:
             self._commit("compact", before, {}, seed=None, folders=[self._write(self.read())], upserts=[])
+        elif sum("/" not in folder for folder in before.folders) > 1:
+            appended = self._scan(before.folders, self.columns, bool(self.partition))
+            self._commit("compact", before, {}, folders=[self._write(appended)])
 
     def superseded_folders(self) -> list[str]:
         """Folders the table no longer uses. A retention job may drop them while no job is running."""

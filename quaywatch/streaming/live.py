@@ -17,7 +17,8 @@ from quaywatch.operators.staging import usable_reports
 from quaywatch.operators.visits import PLANNED_US
 from quaywatch.schemas import UNNUMBERED_VESSEL
 from quaywatch.sources.scratch import cached
-from quaywatch.streaming.runner import append_once, discard, is_new_batch, start
+from quaywatch.sources.table import Table
+from quaywatch.streaming.runner import discard, is_new_batch, start
 from quaywatch.warehouse import Warehouse
 
 # Reports equal in these columns are one movement.
@@ -70,21 +71,23 @@ def start_closed_hours(
 
     A report is set aside as 'late' if it was ingested `lateness` or more after its hour ended, and
     as 'early' if it is dated over `earliness` after its ingestion: one wrong year would otherwise
-    close every hour to come. The watermark trails by both allowances together, so it never passes the
-    hour of a report that was on time, provided that reports are read in the order of their ingestion.
+    close every hour to come. The watermark trails by both allowances together, so while reports are read
+    in the order of their ingestion, the counts do not depend on the batches. A report that is read
+    out of order, after its hour has closed, is set aside as 'late' too.
     """
-    late_us, early_us = (allowance // timedelta(microseconds=1) for allowance in (lateness, earliness))
-    reason = f"""CASE WHEN unix_micros(ingested_at) >= unix_micros(hour_start) + {clock.HOUR_US + late_us} THEN 'late'
+    late_us, early_us = (allowance // timedelta(seconds=1) * 1_000_000 for allowance in (lateness, earliness))
+    reason = f"""CASE WHEN unix_micros(ingested_at) >= hour_end_us + {late_us} THEN 'late'
                       WHEN unix_micros(event_timestamp) > unix_micros(ingested_at) + {early_us} THEN 'early' END"""
     reports = (
         usable_reports(raw)
-        .withColumn("hour_start", clock.round_down("event_timestamp", clock.HOUR_US))
+        .withColumn("hour_end_us", (clock.hour_number("event_timestamp") + 1) * clock.HOUR_US)
         .withColumn("reason", F.expr(reason))
     )
     closed = (
         reports.where("reason IS NULL")
+        .selectExpr("event_timestamp", "port_code", "event_type", f"struct({', '.join(MOVEMENT)}) AS movement")
         .withWatermark("event_timestamp", f"{late_us + early_us} microseconds")
-        .groupBy(F.window("event_timestamp", "1 hour"), *MOVEMENT[:-1], F.unix_micros("event_timestamp"))
+        .groupBy(F.window("event_timestamp", "1 hour"), "port_code", "event_type", "movement")
         .count()
         .groupBy("window", "port_code")
         .agg(*_counts_by_type())
@@ -93,11 +96,32 @@ def start_closed_hours(
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            append_once(warehouse.closed_hours, batch.where("reason IS NULL"), batch_id)
-            append_once(warehouse.untimely_reports, batch.where("reason IS NOT NULL"), batch_id)
+            counts, read = batch.where("event_id IS NULL"), batch.where("event_id IS NOT NULL")
+            if is_new_batch(warehouse.closed_hours, batch_id):
+                warehouse.closed_hours.append(counts, batch_id=batch_id)
+            if is_new_batch(warehouse.untimely_reports, batch_id):
+                _set_aside(warehouse.untimely_reports, read, batch_id, delay_us=late_us + early_us)
 
-    both = closed.unionByName(reports.where("reason IS NOT NULL"), allowMissingColumns=True)
-    return start(both, warehouse, "closed_hours", write_both, every)
+    return start(closed.unionByName(reports, allowMissingColumns=True), warehouse, "closed_hours", write_both, every)
+
+
+def _set_aside(table: Table, reports: DataFrame, batch_id: int, delay_us: int) -> None:
+    """Append the reports of a batch that the closed hours will never count.
+
+    Spark drops rows behind its watermark without handing them over, so the table's progress follows
+    that watermark: a batch closes hours by the event times of the batches before it, and the rows of
+    those hours are dropped from the next batch on.
+    """
+    progress = table.progress
+    closed_through, newest = progress.get("closed_through", 0), progress.get("newest_event", 0)
+    newest_here = reports.where("reason IS NULL").selectExpr("max(unix_micros(event_timestamp))").first()[0]
+    reason = F.expr(f"coalesce(reason, if(hour_end_us <= {closed_through}, 'late', NULL))")
+    table.append(
+        reports.withColumn("reason", reason).where("reason IS NOT NULL"),
+        batch_id=batch_id,
+        closed_through=max(0, newest - delay_us),
+        newest_event=max(newest, newest_here or 0),
+    )
 
 
 def start_vessel_status(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywatch.schemas import Columns, ddl
+from quaywatch.session import default_settings
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
+# Some streams remember every movement. Spark's default store would hold all of that on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_landing(spark: SparkSession, folder: str, columns: Columns, bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder. `bytes_per_batch` paces the work on a backlog."""
@@ -35,7 +44,8 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.folder}/checkpoints/{name}").start()
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{warehouse.folder}/checkpoints/{name}").start()
 
 
 def is_new_batch(table: Table, batch_id: int) -> bool:
@@ -43,14 +53,6 @@ def is_new_batch(table: Table, batch_id: int) -> bool:
     return batch_id > table.progress.get("batch_id", -1)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows to a table, unless an earlier offer of that batch did."""
-    if is_new_batch(table, batch_id):
-        table.append(rows, batch_id=batch_id)
-    else:
-        discard(rows)
-
-
 def discard(batch: DataFrame) -> None:
     """Compute a batch without keeping it. A stateful stream saves its state only when its batch is computed."""
     batch.write.format("noop").mode("append").save()

@@ -14,6 +14,7 @@ from quaywatch.operators import learning, sketches
 from quaywatch.plans import learning as learnt
 from quaywatch.plans import reports
 from quaywatch.plans.common import derive
+from quaywatch.schemas import VISITS
 from tests.comparison import assert_same_table, defined_rows, run_sql
 from tests.rows import at
 
@@ -92,7 +93,7 @@ def test_delay_risks_beat_the_overall_share_by_a_tenth(spark, request, data):
 
 @pytest.mark.parametrize("training", ["true", "false", "is_delayed", "actual_duration_hrs > 100 AND expected_duration_hrs < 1"])
 def test_every_arrival_gets_a_prediction_however_little_there_is_to_learn(spark, awkward_data, training):
-    past, arrivals = learning.split_visits(derive(spark, awkward_data, store_visits=True).visits, at(150))
+    past, arrivals = learning.split_visits(derive(spark, awkward_data).store_visits(*VISITS).visits, at(150))
     assert past.where(F.col("departed_at") > at(150)).isEmpty()
     found = learning.predict_delay_risk(past.where(training), learning.predict_stays(past.where(training), arrivals)).toPandas()
     assert len(found) == arrivals.count() > 0
@@ -115,7 +116,9 @@ def test_the_held_out_day_does_not_inform_its_forecast(spark, awkward_data, hour
     models = derive(spark, awkward_data)
     scores = models.scores(since=models.as_of - timedelta(hours=hours))
     held_out = F.col("score_hour") > models.as_of - timedelta(1)
-    altered = scores.withColumn("congestion_score", F.when(held_out, 0).otherwise(F.col("congestion_score")))
+    altered = scores.withColumns(
+        {name: F.when(held_out, 0).otherwise(F.col(name)) for name in ("congestion_score", "berth_utilisation_pct")}
+    )
     assert_same_table(*(learning.forecast_last_day(rows, models.as_of).drop("actual_score") for rows in (scores, altered)))
 
 

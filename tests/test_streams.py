@@ -23,10 +23,10 @@ from tests.rows import INPUT_TABLES, arrival, arrow_table, at, departure, port,
 class Landing:
     """The folder in which one table's files arrive."""
 
-    def __init__(self, spark, parent, table: str):
+    def __init__(self, spark, parent, table: str, **options):
         self._folder, self._columns = parent / "landing" / table, INPUT_TABLES[table]
         self._folder.mkdir(parents=True)
-        self.stream = read_landing(spark, self._folder, self._columns)
+        self.stream = read_landing(spark, self._folder, self._columns, **options)
 
     def deliver(self, *rows: dict) -> None:
         pq.write_table(arrow_table(self._columns, rows), self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
@@ -110,6 +110,20 @@ def test_hours_close_once_state_stays_small_and_untimely_reports_are_set_aside(s
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
 
 
+def test_every_report_is_counted_or_set_aside_even_when_read_out_of_order(spark, tmp_path, warehouse):
+    landing, chance = Landing(spark, tmp_path, "vessel_events", bytes_per_batch=1), random.Random(0)
+    for batch in range(4):
+        landing.deliver(*(arrival(100 * batch + n, chance.randrange(60 + 20 * batch) / 2) for n in range(100)))
+    live.start_closed_hours(landing.stream, warehouse).awaitTermination()
+    landing.deliver(arrival(998, 1), arrival(999, 500))
+    run_with_a_crash_at_every_table(lambda: live.start_closed_hours(landing.stream, warehouse).awaitTermination())
+
+    closed = values(warehouse.closed_hours.read(), "event_hour_start", "arrivals")
+    set_aside = warehouse.untimely_reports.read().count()
+    assert len(dict(closed)) == len(closed)
+    assert 1 < set_aside == 401 - sum(dict(closed).values())
+
+
 def test_the_stream_alerts_once_per_port_level_and_hour_across_crashes(spark, tmp_path, warehouse):
     landing, ports = Landing(spark, tmp_path, "vessel_events"), ports_frame(spark, port("AAA", 1))
     for number, hours in enumerate([0.1, 0.2, 1.1]):

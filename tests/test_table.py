@@ -88,7 +88,10 @@ def test_a_seed_is_read_in_place_and_only_once(spark, tmp_path, rows):
     table.seed(tmp_path / "seed")
     table.append(rows((2, "b", 2)))
     table.seed(tmp_path / "seed")
-    assert content(table) == [(1, "a", 1), (2, "b", 2)]
+    table.append(rows((3, "c", 3)))
+    table.compact()
+    assert content(table) == [(1, "a", 1), (2, "b", 2), (3, "c", 3)]
+    assert (len(table.superseded_folders()), values(table.appended_since(2), "id")) == (2, [3])
     assert sorted((tmp_path / "seed").iterdir()) == files
 
 
