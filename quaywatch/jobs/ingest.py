@@ -46,16 +46,16 @@ def unseen_rows(raw: Table, follower: Table, as_of: datetime) -> tuple[DataFrame
 def ingest_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Append the new events among feed lines to the raw table, quarantine the rest, and return those appended.
 
-    Each line is judged once, and the verdict goes into a ledger in a single write. The raw table and
+    Each line is classified once, and the outcome goes into a ledger in a single write. The raw table and
     the quarantine then follow the ledger. So lines can be offered again, and the job can die at any
     point, without an event being doubled or a line being refused for its own earlier success.
     """
     version_before = warehouse.raw_events.version
     _follow_ledger(warehouse)
     line = ["line_id", "received_at"]
-    judged_before = warehouse.feed_ledger.read().join(lines, line, "left_semi")
-    with cached(feed.parse_lines(lines.join(judged_before, line, "left_anti"))) as parsed:
-        warehouse.feed_ledger.append(feed.judge_lines(parsed, warehouse.raw_events.read()))
+    classified_before = warehouse.feed_ledger.read().join(lines, line, "left_semi")
+    with cached(feed.parse_lines(lines.join(classified_before, line, "left_anti"))) as parsed:
+        warehouse.feed_ledger.append(feed.classify_lines(parsed, warehouse.raw_events.read()))
     _follow_ledger(warehouse)
     return warehouse.raw_events.appended_since(version_before)
 

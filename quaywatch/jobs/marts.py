@@ -16,7 +16,7 @@ from quaywatch.functions import clock
 from quaywatch.operators.activity import hourly_activity, restated_activity
 from quaywatch.operators.history import snapshot_changes
 from quaywatch.operators.joins import fingerprints, narrow_to
-from quaywatch.operators.merge import differences, weighted
+from quaywatch.operators.merge import REPLACED, differences, weighted, with_replaced
 from quaywatch.operators.scores import port_hours, score
 from quaywatch.operators.visits import VESSEL_AT_PORT, pair_visits
 from quaywatch.schemas import SCORES, VISITS
@@ -122,28 +122,32 @@ def extend_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> No
     last_stored = table.read().selectExpr("unix_micros(max(score_hour))").first()[0]
     if last_stored is None:
         table.replace(stamp_scores(scores_from_activity(warehouse, ports, as_of), as_of))
-    else:
-        table.upsert(stamp_scores(scores_from_activity(warehouse, ports, as_of, clock.from_micros(last_stored)), as_of))
+        return
+    restart = clock.from_micros(last_stored)
+    last_hour = table.read().where((F.col("score_date") == restart.date()) & (F.col("score_hour") == restart))
+    fresh = scores_from_activity(warehouse, ports, as_of, since=restart)
+    table.upsert(stamp_scores(with_replaced(fresh, last_hour, table.key), as_of))
 
 
 def rebuild_days(warehouse: Warehouse, ports: DataFrame, first: date, last: date, as_of: datetime) -> DataFrame:
     """Replace the scores of the UTC days `first` to `last`, and return the hours whose score or occupancy moved."""
-    table = warehouse.scores
-    in_range = F.col("score_date").between(first, last)
-    before = table.read().where(in_range)
+    table, version = warehouse.scores, warehouse.scores.version
     fresh = scores_from_activity(warehouse, ports, as_of, since=datetime.combine(first, time(), UTC))
-    days = [first + offset * clock.DAY for offset in range((last - first).days + 1)]
-    table.replace_partitions(stamp_scores(fresh, as_of).where(in_range), days)
-
-    shown = {"active_vessels": "active_vessels", "score": "congestion_score", "level": "congestion_level"}
-    old, new = (
-        rows.selectExpr(*table.key, *(f"{column} AS {age}_{name}" for name, column in shown.items()))
-        for age, rows in (("old", before), ("new", table.read().where(in_range)))
-    )
+    stored = table.read().where(F.col("score_date").between(first, last))
+    changes = differences(stored, fresh.where(clock.utc_date("score_hour") <= last), table.key, SCORES)
+    table.upsert(stamp_scores(changes, as_of))
     return (
-        new.join(old, list(table.key), "left")
-        .where("NOT (old_active_vessels <=> new_active_vessels AND old_score <=> new_score)")
-        .selectExpr(*table.key, *(f"{age}_{name}" for name in shown for age in ("old", "new")))
+        table.upserted_since(version)
+        .selectExpr(
+            *table.key,
+            f"{REPLACED}.active_vessels AS old_active_vessels",
+            "active_vessels AS new_active_vessels",
+            f"{REPLACED}.congestion_score AS old_score",
+            "congestion_score AS new_score",
+            f"{REPLACED}.congestion_level AS old_level",
+            "congestion_level AS new_level",
+        )
+        .where("new_score IS NOT NULL AND NOT (old_active_vessels <=> new_active_vessels AND old_score <=> new_score)")
     )
 
 

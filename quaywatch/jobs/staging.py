@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from quaywatch.jobs.ingest import ingested_by, unseen_rows
 from quaywatch.operators import staging
 from quaywatch.operators.joins import fingerprints, narrow_to
+from quaywatch.operators.merge import REPLACED, with_replaced
 from quaywatch.sources.scratch import cached
 from quaywatch.warehouse import Warehouse
 
@@ -24,25 +24,21 @@ def write_staging(warehouse: Warehouse, events: DataFrame, run_time: datetime, *
     warehouse.staged_events.replace(_stamped(events, run_time), **progress)
 
 
-def _load(
-    warehouse: Warehouse,
-    raw: DataFrame,
-    choose: Callable[[DataFrame, DataFrame], DataFrame],
-    run_time: datetime,
-    **progress: int,
-) -> None:
-    """Stage raw rows and upsert those that `choose` picks, given their stored versions."""
+def _load(warehouse: Warehouse, raw: DataFrame, run_time: datetime, replaces: str, **progress: int) -> None:
+    """Stage raw rows, insert the new events, and replace the stored ones for which the SQL `replaces` holds."""
     table, events = warehouse.staged_events, staging.stage_events(raw)
     if not table.version:
         write_staging(warehouse, events, run_time, **progress)
         return
     with cached(fingerprints(raw, table.key)) as batch:
-        table.upsert(_stamped(choose(events, narrow_to(table.read(), batch, table.key)), run_time), **progress)
+        held = narrow_to(table.read(), batch, table.key).select(*table.key, *table.remembered)
+        chosen = with_replaced(events, held, table.key).where(f"{REPLACED} IS NULL OR {replaces}")
+        table.upsert(_stamped(chosen, run_time), **progress)
 
 
 def merge_into_staging(warehouse: Warehouse, raw: DataFrame, run_time: datetime, **progress: int) -> None:
     """Stage raw rows and store those that are new or newer. Neither their order nor their lateness matters."""
-    _load(warehouse, raw, staging.newer_events, run_time, **progress)
+    _load(warehouse, raw, run_time, replaces=f"ingested_at > {REPLACED}.ingested_at", **progress)
 
 
 def refresh_staging(warehouse: Warehouse, as_of: datetime) -> None:
@@ -59,7 +55,7 @@ def load_above_high_water_mark(warehouse: Warehouse, raw: DataFrame, run_time: d
     corrections for good. `merge_into_staging` repairs that, and `refresh_staging` avoids it.
     """
     mark = staging.latest(warehouse.staged_events.read(), "event_timestamp")
-    _load(warehouse, ingested_by(raw, run_time).where(F.col("event_timestamp") > mark), staging.with_replaced, run_time)
+    _load(warehouse, ingested_by(raw, run_time).where(F.col("event_timestamp") > mark), run_time, replaces="true")
 
 
 def quarantine_rejected_reports(warehouse: Warehouse, raw: DataFrame) -> None:

@@ -22,7 +22,7 @@ REFUSED_LINES = {
     "field": "string",
     "payload": "string",
 }
-JUDGED_LINES = {**REFUSED_LINES, **MESSAGE_FIELDS}
+CLASSIFIED_LINES = {**REFUSED_LINES, **MESSAGE_FIELDS}
 
 _UUID = r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 _ISO_8601 = (
@@ -53,7 +53,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = messages.selectExpr("*", *(f"{_typed(name, kind)} AS {name}" for name, kind in MESSAGE_FIELDS.items()))
     checked = typed.withColumn("field", F.when(F.col("is_object"), rules.first_broken(_field_rules())))
     reason = F.expr("CASE WHEN NOT is_object THEN 'malformed' WHEN field IS NOT NULL THEN 'invalid' END")
-    return checked.withColumn("reason", reason).selectExpr(*JUDGED_LINES)
+    return checked.withColumn("reason", reason).selectExpr(*CLASSIFIED_LINES)
 
 
 def _typed(name: str, kind: str) -> str:
@@ -81,7 +81,7 @@ def _field_rules() -> rules.Rules:
     return checks
 
 
-def judge_lines(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+def classify_lines(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Refuse the valid lines whose event is 'already_stored' or 'repeated' from an earlier line.
 
     Accepted lines lose their payload. `parsed` is read more than once, so callers cache or store it.
@@ -102,16 +102,16 @@ def judge_lines(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         join_salted(parsed, contested, "event_id", spread_by="line_id", how="left")
         .withColumn("reason", F.expr(reason))
         .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
-        .selectExpr(*JUDGED_LINES)
+        .selectExpr(*CLASSIFIED_LINES)
     )
 
 
-def accepted_events(judged: DataFrame) -> DataFrame:
+def accepted_events(classified: DataFrame) -> DataFrame:
     """The raw events of the lines that were not refused."""
     defaults = {"source": F.expr(f"coalesce(source, {DEFAULT_SOURCE!r})"), "ingested_at": F.expr("received_at")}
-    return judged.where("reason IS NULL").withColumns(defaults).selectExpr(*VESSEL_EVENTS)
+    return classified.where("reason IS NULL").withColumns(defaults).selectExpr(*VESSEL_EVENTS)
 
 
-def refused_lines(judged: DataFrame) -> DataFrame:
+def refused_lines(classified: DataFrame) -> DataFrame:
     """The refused lines, with their reason and payload."""
-    return judged.where("reason IS NOT NULL").selectExpr(*REFUSED_LINES)
+    return classified.where("reason IS NOT NULL").selectExpr(*REFUSED_LINES)

@@ -103,6 +103,7 @@ def _with_predictors(scores: DataFrame, as_of: datetime) -> DataFrame:
     def earlier(aggregate: str, days: str = "UNBOUNDED", per: str = "port_code") -> str:
         return f"{aggregate} OVER (PARTITION BY {per} ORDER BY day RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
 
+    at_this_hour = earlier("avg(actual_score)", per="port_code, horizon_hours")
     nearby_hours = "PARTITION BY port_code, day ORDER BY horizon_hours ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING"
     return (
         scores.withColumn("age", clock.floor_hour(as_of) - clock.hour_number("score_hour"))
@@ -117,7 +118,7 @@ def _with_predictors(scores: DataFrame, as_of: datetime) -> DataFrame:
         .selectExpr(
             "*",
             f"{earlier('avg(actual_score - fill)')} AS usual_traffic",
-            f"{earlier('avg(actual_score)', per='port_code, horizon_hours')} - {earlier('avg(actual_score)')} AS rhythm",
+            f"{at_this_hour} - {earlier('avg(actual_score)')} AS rhythm",
             f"{earlier('avg(fill)', days='7')} AS weeks_fill",
             f"{earlier('avg(fill)', days='1')} AS days_fill",
             f"{earlier('max_by(fill, score_hour)')} AS last_fill",
@@ -173,7 +174,9 @@ def rhythm_clusters(events: DataFrame, ports: DataFrame, clusters: int = 4, leas
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
-        assigned = KMeans(k=clusters, seed=0, maxIter=100, tol=1e-6, predictionCol="cluster").fit(profiles).transform(profiles)
+        # The default solver fails when there are fewer distinct profiles than clusters.
+        model = KMeans(k=clusters, seed=0, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster").fit(profiles)
+        assigned = model.transform(profiles)
     centres = assigned.groupBy("cluster").agg(*(F.expr(f"avg({share}) AS mean_{share}") for share in shares))
     distance = f"sqrt({' + '.join(f'pow({share} - mean_{share}, 2)' for share in shares)}) AS distance"
     # There is one centre per cluster, so broadcasting them is safe.

@@ -29,6 +29,11 @@ def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str], order: str
     return target.join(updates, list(key), "left_anti").unionByName(winners, allowMissingColumns=True)
 
 
+def with_replaced(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `REPLACED`, the stored row of the same key; null if there is none."""
+    return rows.join(stored.selectExpr(*key, f"struct(*) AS {REPLACED}"), list(key), "left")
+
+
 def differences(stored: DataFrame, fresh: DataFrame, key: Sequence[str], compared: Iterable[str]) -> DataFrame:
     """The changes that turn `stored` into `fresh`, each with the stored values in `REPLACED`.
 

@@ -160,8 +160,11 @@ def trade_groups(lanes: DataFrame, ports: DataFrame) -> DataFrame:
     """Each port's group of ports linked by chains of trade ties, named after its smallest code."""
     roots = connected_components(materialize(trade_ties(lanes))).selectExpr("node AS port_code", "other")
     members = ports.join(roots, "port_code", "left").withColumn("group_id", F.expr("coalesce(other, port_code)"))
-    groups = members.groupBy("group_id").agg(F.expr("count(*) AS group_size"), F.expr("sum(berth_count) AS group_berths"))
-    return members.join(groups, "group_id").select("port_code", "group_id", "group_size", "group_berths")
+    groups = members.groupBy("group_id").agg(
+        F.expr("count(*) AS group_size"), F.expr("sum(berth_count) AS group_berths")
+    )
+    joined = join_salted(members, groups, "group_id", spread_by="port_code")
+    return joined.select("port_code", "group_id", "group_size", "group_berths")
 
 
 def earliest_reach(legs: DataFrame, sources: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
 from quaywatch.operators.ordered import max_before, next_row, total_before, with_ordered
-from quaywatch.operators.visits import PLANNED_US
+from quaywatch.operators.visits import due_at
 
 
 def daily_peaks(visits: DataFrame, ports: DataFrame, start: datetime, as_of: datetime) -> DataFrame:
@@ -49,10 +49,9 @@ def daily_peaks(visits: DataFrame, ports: DataFrame, start: datetime, as_of: dat
 
 def departure_outlook(open_visits: DataFrame, ports: DataFrame, as_of: datetime) -> DataFrame:
     """Per port, for rows of `still_in_port`: the vessels there now, those overdue, and when the others are due out."""
-    due = f"timestamp_micros(unix_micros(arrived_at) + {PLANNED_US})"
     waiting = (
         open_visits.where(F.col("arrived_at") <= as_of)
-        .withColumn("due_at", F.expr(f"if(is_overdue, NULL, {due})"))
+        .withColumn("due_at", F.expr(f"if(is_overdue, NULL, {due_at('arrived_at')})"))
         .groupBy("port_code")
         .agg(
             F.expr("count(*) AS in_port"),

@@ -35,7 +35,8 @@ def valid_updates(updates: DataFrame) -> DataFrame:
 
 def refused_updates(updates: DataFrame) -> DataFrame:
     """Each distinct update that breaks a constraint, with the first that it breaks."""
-    return updates.withColumn("failed_rule", rules.first_broken(UPDATE_RULES)).where("failed_rule IS NOT NULL").distinct()
+    checked = updates.withColumn("failed_rule", rules.first_broken(UPDATE_RULES))
+    return checked.where("failed_rule IS NOT NULL").distinct()
 
 
 def winning_updates(dimension: DataFrame, updates: DataFrame) -> DataFrame:

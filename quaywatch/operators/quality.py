@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaywatch.functions import clock
 from quaywatch.functions.levels import LEVELS
 from quaywatch.operators.ordered import previous_row, with_ordered
 from quaywatch.schemas import EVENT_LENGTHS, EVENT_POSITIVES, EVENT_VALUES, VESSEL_EVENTS, one_of
@@ -141,6 +142,7 @@ def repeated_event_ids(raw: DataFrame) -> DataFrame:
             F.expr("max(ingested_at) AS last_ingested_at"),
             F.expr("min(content) != max(content) AS conflicting"),
         )
+        .where("row_count > 1")
     )
 
 

@@ -47,7 +47,9 @@ def daily_summary(
         "max(congestion_score) AS peak_score",
         f"count_if(congestion_score >= {float(threshold)}) AS breach_hours",
     )
-    calls = by_day(visits, "arrived_at", "count(DISTINCT imo_number) AS vessels", "count_if(is_delayed) AS delayed_visits")
+    calls = by_day(
+        visits, "arrived_at", "count(DISTINCT imo_number) AS vessels", "count_if(is_delayed) AS delayed_visits"
+    )
     alerts = by_day(log, "triggered_at", "count(*) AS alerts")
     key = ["port_code", "local_date"]
     return hours.join(calls, key, "left").join(alerts, key, "left").fillna(0, ["vessels", "delayed_visits", "alerts"])
@@ -103,7 +105,8 @@ def delays_by_prior_level(visits: DataFrame, scores: DataFrame, as_of: datetime)
     range join. The last scored hour stays in force for arrivals dated after it.
     """
     prior_hour = F.least(clock.hour_number("arrived_at", shift_us=-clock.HOUR_US), F.lit(clock.floor_hour(as_of)))
-    arrivals = plausible_stays(visits).groupBy("port_code", prior_hour.alias("hour"), "cargo_type").agg(*_delay_totals())
+    stays = plausible_stays(visits).withColumn("hour", prior_hour)
+    arrivals = stays.groupBy("port_code", "hour", "cargo_type").agg(*_delay_totals())
     levels = scores.select("port_code", clock.hour_number("score_hour").alias("hour"), "congestion_level")
     return (
         arrivals.join(levels, ["port_code", "hour"], "left")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions import clock, exact
@@ -31,14 +31,19 @@ RATE_WINDOW_HOURS = 168
 
 _FULL_WAIT = FULL_WAIT_HOURS * 100
 
-# The three parts as whole numbers, in hundredths of a point times _SCALE. Surge is also times `rate_arrivals`.
+# The parts are SQL for whole numbers of a unit that fits _SCALE times into a hundredth of a point. Fill and
+# wait are exact in that unit. Surge is _SURGE_PER_BERTH * _BERTHS / rate_arrivals, which need not be whole.
 _BERTHS = "bigint(greatest(abs(berth_capacity), 1))"
 _SCALE = f"({FULL_WAIT_HOURS} * {_BERTHS})"
-_FILL = f"""({FILL_POINTS * _FULL_WAIT} * CASE WHEN berth_capacity > 0 THEN least(active_vessels, berth_capacity)
-                                               WHEN berth_capacity = 0 THEN 1 ELSE -active_vessels END)"""
+_FILLED = "if(berth_capacity = 0, 1, if(berth_capacity > 0, least(active_vessels, berth_capacity), -active_vessels))"
+_FILL = f"({FILL_POINTS * _FULL_WAIT} * {_FILLED})"
 _WAIT = f"({WAIT_POINTS} * least(wait_mean, {_FULL_WAIT}) * {_BERTHS})"
 _SURGE_PER_BERTH = f"({SURGE_POINTS * _FULL_WAIT} * least(arrivals_count * rate_hours, rate_arrivals))"
 
+# What is the same in all hours of a port, and what belongs to one hour and is 0 in a silent one.
+_OF_PORT = ("berth_capacity", "rate_arrivals", "rate_hours")
+_OF_HOUR = ("arrivals_count", "departures_count", "wait_mean", "wait_max")
+
 
 def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: datetime | None = None) -> DataFrame:
     """One row per port and hour, from the first event through `as_of`, with all that a score needs.
@@ -53,12 +58,12 @@ def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: da
     if since is not None:
         first = max(first, clock.ceil_hour(since))
 
-    own = {"arrivals_count": "arrivals", "departures_count": "departures", "wait_mean": "wait_mean", "wait_max": "wait_max"}
-    constant = ("berth_capacity", "rate_arrivals", "rate_hours")
+    # A port's opening row sorts first. Unknown ports have none, and so no capacity.
     in_order = "PARTITION BY port_code ORDER BY hour, berth_capacity NULLS LAST"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     eventful = (
         activity.withColumn("wait_mean", exact.rounded_quotient("wait_total", "wait_count"))
+        .withColumnsRenamed({"arrivals": "arrivals_count", "departures": "departures_count"})
         .unionByName(_openings(activity, ports, first, as_of), allowMissingColumns=True)
         .where(f"hour BETWEEN {first} AND {last}")
         # The rows multiply after this shuffle, so Spark must not merge its partitions by their size before.
@@ -66,8 +71,8 @@ def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: da
         .selectExpr(
             "port_code",
             "hour AS eventful_hour",
-            *own.values(),
-            *(f"first({name}) {so_far} AS {name}" for name in constant),
+            *_OF_HOUR,
+            *(f"first({name}) {so_far} AS {name}" for name in _OF_PORT),
             f"sum(occupancy_change) {so_far} AS active_vessels",
             f"lead(hour, 1, {last + 1}) OVER ({in_order}) AS next_hour",
         )
@@ -80,8 +85,8 @@ def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: da
             "port_code",
             "hour",
             "active_vessels",
-            *constant,
-            *(f"if(hour = eventful_hour, coalesce({source}, 0), 0) AS {name}" for name, source in own.items()),
+            *_OF_PORT,
+            *(f"if(hour = eventful_hour, coalesce({name}, 0), 0) AS {name}" for name in _OF_HOUR),
         )
     )
 
@@ -111,9 +116,9 @@ def _with_rate_floor(hours: DataFrame) -> DataFrame:
 def with_score(hours: DataFrame) -> DataFrame:
     """Add the score table's columns to rows of `port_hours`, and `unclamped_score`, which may be negative.
 
-    The arithmetic is on whole numbers. Halves of a hundredth are whole in the scale of the parts, so
-    rounding surge toward zero's side of the total first never changes where the total rounds to.
-    A port without berths counts as full.
+    A port without berths counts as full. The result is exact although surge is first cut to whole
+    units: half a hundredth is a whole number of units, so cutting a total toward zero (surge down for
+    a positive one, up for a negative one) never takes it across a half.
     """
 
     def total(surge_up: bool) -> str:
@@ -145,7 +150,8 @@ def score(hours: DataFrame) -> DataFrame:
 def explain_scores(hours: DataFrame) -> DataFrame:
     """Each score's three parts as shares of their weights, and the part that gave the most points."""
     best_other = f"greatest({_FILL}, {_WAIT}, 0)"
-    surge_leads = f"CAST({_SURGE_PER_BERTH} AS decimal(38)) * {_BERTHS} > CAST({best_other} AS decimal(38)) * rate_arrivals"
+    wide = "CAST({} AS decimal(38))".format
+    surge_leads = f"{wide(_SURGE_PER_BERTH)} * {_BERTHS} > {wide(best_other)} * rate_arrivals"
     return with_score(hours).selectExpr(
         "port_code",
         "score_hour",
@@ -161,11 +167,15 @@ def explain_scores(hours: DataFrame) -> DataFrame:
 
 def with_rolling_rate(hours: DataFrame) -> DataFrame:
     """Give every row of `port_hours` the rate of the week that ends with it, in place of today's."""
-    week = f"OVER (PARTITION BY port_code ORDER BY hour RANGE {RATE_WINDOW_HOURS - 1} PRECEDING)"
-    rates = {
-        "rate_arrivals": F.expr(f"sum(arrivals_count) {week}"),
-        "rate_hours": F.expr(f"count_if(arrivals_count + departures_count > 0) {week}"),
-    }
+    in_order = "PARTITION BY port_code ORDER BY hour"
+
+    def weekly_sum(value: str) -> Column:
+        # A running sum of what enters the week less what leaves it; a sliding frame would add up 168 rows each time.
+        leaving = f"lag({value}, {RATE_WINDOW_HOURS}, 0) OVER ({in_order})"
+        return F.expr(f"sum({value} - {leaving}) OVER ({in_order} ROWS UNBOUNDED PRECEDING)")
+
+    has_events = "int(arrivals_count + departures_count > 0)"
+    rates = {"rate_arrivals": weekly_sum("arrivals_count"), "rate_hours": weekly_sum(has_events)}
     return _with_rate_floor(hours.withColumns(rates))
 
 

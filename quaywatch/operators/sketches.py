@@ -27,7 +27,8 @@ def stay_quantiles(visits: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile stay per port and cargo type, and per port for 'ALL' types."""
     return (
         plausible_stays(visits)
-        .selectExpr("port_code", "explode(array(cargo_type, 'ALL')) AS cargo_type", "double(actual_duration_hrs) AS stay")
+        .withColumn("stay", F.expr("double(actual_duration_hrs)"))
+        .withColumn("cargo_type", F.expr("explode(array(cargo_type, 'ALL'))"))
         .groupBy("port_code", "cargo_type")
         .agg(F.expr("count(*) AS visits"), *_quantiles("stay", {"p50_hrs": 0.5, "p90_hrs": 0.9, "p99_hrs": 0.99}))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions import clock
 from quaywatch.operators import rules
 from quaywatch.operators.joins import join_salted
-from quaywatch.operators.merge import REPLACED, first_per_key
+from quaywatch.operators.merge import first_per_key
 from quaywatch.schemas import EVENT_POSITIVES, EVENT_VALUES, STAGED_EVENTS, VESSEL_EVENTS, one_of
 from quaywatch.sources.scratch import materialize
 
@@ -64,16 +64,6 @@ def stage_events(raw: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     return with_local_time(newest, zone).selectExpr(*STAGED_EVENTS)
 
 
-def with_replaced(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add `REPLACED`, the stored version of each staged event; null if it is new."""
-    return events.join(stored.select("event_id", F.struct(*REMEMBERED_OF_EVENT).alias(REPLACED)), "event_id", "left")
-
-
-def newer_events(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The staged events that the stored table lacks, or holds only from an earlier sending."""
-    return with_replaced(events, stored).where(f"{REPLACED} IS NULL OR ingested_at > {REPLACED}.ingested_at")
-
-
 def rejected_reports(raw: DataFrame) -> DataFrame:
     """Each distinct raw row that fails the gate: why, how often it came, and whether its event got in."""
     rejected = (
@@ -83,7 +73,8 @@ def rejected_reports(raw: DataFrame) -> DataFrame:
         .withColumns({"first_failed_rule": rules.first_broken(GATE), "failed_rules": rules.broken_count(GATE)})
     )
     usable_ids = usable_reports(raw).selectExpr("event_id", "true AS recovered").distinct()
-    return join_salted(rejected, usable_ids, "event_id", spread_by="ingested_at", how="left").fillna({"recovered": False})
+    joined = join_salted(rejected, usable_ids, "event_id", spread_by="ingested_at", how="left")
+    return joined.fillna({"recovered": False})
 
 
 def missed_by_high_water_mark(raw: DataFrame) -> DataFrame:

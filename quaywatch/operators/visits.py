@@ -21,7 +21,7 @@ VESSEL_AT_PORT = ["imo_number", "port_code"]
 # The order in which movements happened. On a tie, ARRIVAL sorts before DEPARTURE.
 MOVEMENT_ORDER = ["event_timestamp", "event_type", "event_id"]
 
-PLANNED_US = f"bigint(expected_duration_hrs * 10) * {clock.HOUR_US // 10}"
+_PLANNED_US = f"bigint(expected_duration_hrs * 10) * {clock.HOUR_US // 10}"
 
 # The columns that a visit takes from its arrival, and their names there.
 _FROM_ARRIVAL = {
@@ -56,14 +56,19 @@ def pair_by_rank(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return with_stay(pairs).selectExpr(*VISITS)
 
 
+def due_at(arrival: str) -> str:
+    """SQL for the instant at which a stay is planned to end, given the column with its start."""
+    return f"timestamp_micros(unix_micros({arrival}) + {_PLANNED_US})"
+
+
 def with_stay(visits: DataFrame) -> DataFrame:
     """Add the length of each stay, its delay against the plan and whether it overran; null while open."""
     stay = "unix_micros(departed_at) - unix_micros(arrived_at)"
     return visits.withColumns(
         {
             "actual_duration_hrs": exact.rounded_hours(stay, 2),
-            "delay_hrs": exact.rounded_hours(f"{stay} - {PLANNED_US}", 2),
-            "is_delayed": F.expr(f"{stay} > {PLANNED_US}"),
+            "delay_hrs": exact.rounded_hours(f"{stay} - {_PLANNED_US}", 2),
+            "is_delayed": F.expr(f"{stay} > {_PLANNED_US}"),
         }
     )
 
@@ -140,8 +145,8 @@ def still_in_port(visits: DataFrame, as_of: datetime) -> DataFrame:
     return visits.where("departed_at IS NULL").withColumns(
         {
             "hours_in_port": exact.rounded_hours(elapsed, 1),
-            "running_delay_hrs": exact.rounded_hours(f"{elapsed} - {PLANNED_US}", 1),
-            "is_overdue": F.expr(f"{elapsed} > {PLANNED_US}"),
+            "running_delay_hrs": exact.rounded_hours(f"{elapsed} - {_PLANNED_US}", 1),
+            "is_overdue": F.expr(f"{elapsed} > {_PLANNED_US}"),
         }
     )
 

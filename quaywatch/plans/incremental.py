@@ -1,4 +1,4 @@
-"""Queries that keep a table run by run. Each plays the last three daily runs, which see only what was ingested by then."""
+"""Queries that keep a table run by run: three runs a day apart, each seeing what was ingested by then."""
 
 from __future__ import annotations
 

@@ -25,7 +25,8 @@ def ingest_event_feed(spark: SparkSession, folder: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed line that adds no event, and why: malformed, invalid in some field, already stored or repeated."""
     inputs = Inputs(spark, folder)
-    return feed.refused_lines(feed.judge_lines(materialize(feed.parse_lines(inputs.event_feed)), inputs.vessel_events))
+    parsed = materialize(feed.parse_lines(inputs.event_feed))
+    return feed.refused_lines(feed.classify_lines(parsed, inputs.vessel_events))
 
 
 def port_dimension_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'congestion_scores', * FROM (
-        SELECT score_hour || port_code AS score_id, port_code, congestion_score::VARCHAR AS congestion_score, congestion_level
+        SELECT score_hour || port_code AS score_id, port_code, congestion_score::VARCHAR AS congestion_score,
+               congestion_level
         FROM scores
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ), tests AS (

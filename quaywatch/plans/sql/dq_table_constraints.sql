@@ -13,7 +13,8 @@ WITH cells AS (
                WHEN rule = 'not_null' THEN value IS NULL
                WHEN rule = 'max_length' THEN length(value) > longest
                WHEN r.column_name = 'event_type' THEN value NOT IN ('ARRIVAL', 'DEPARTURE')
-               WHEN r.column_name = 'cargo_type' THEN value NOT IN ('CONTAINER', 'RORO', 'BULK', 'TANKER', 'PASSENGER', 'GENERAL')
+               WHEN r.column_name = 'cargo_type'
+                   THEN value NOT IN ('CONTAINER', 'RORO', 'BULK', 'TANKER', 'PASSENGER', 'GENERAL')
                ELSE try_cast(value AS DOUBLE) <= 0 END) AS violations
     FROM rules r LEFT JOIN cells c ON r.column_name = c.column_name GROUP BY ALL
     UNION ALL

@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT line_id, received_at, reason, field, payload FROM judged_lines WHERE reason IS NOT NULL
+-- uses: classified_lines
+SELECT line_id, received_at, reason, field, payload FROM classified_lines WHERE reason IS NOT NULL

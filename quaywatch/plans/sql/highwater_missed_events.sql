@@ -6,7 +6,8 @@ WITH sendings AS (
 ), newest AS (
     SELECT run_time, max(event_timestamp) AS newest_event FROM sendings GROUP BY ALL
 ), marks AS (
-    SELECT run_time, (SELECT max(newest_event) FROM newest earlier WHERE earlier.run_time < n.run_time) AS high_water_mark
+    SELECT run_time, (SELECT max(newest_event) FROM newest earlier WHERE earlier.run_time < n.run_time)
+        AS high_water_mark
     FROM newest n
 )
 SELECT run_time, high_water_mark, count(*) AS passing_rows,

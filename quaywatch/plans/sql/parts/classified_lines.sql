@@ -26,8 +26,10 @@ WITH messages AS (
         WHEN name = 'event_type' THEN text IN ('ARRIVAL', 'DEPARTURE')
         WHEN name = 'cargo_type' THEN text IN ('CONTAINER', 'RORO', 'BULK', 'TANKER', 'PASSENGER', 'GENERAL')
         WHEN name = 'event_timestamp' THEN
-            regexp_full_match(text, '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)') AND try_cast(text AS TIMESTAMPTZ) IS NOT NULL
-        ELSE length(text) <= MAP {'vessel_name': 120, 'imo_number': 20, 'port_code': 5, 'shipping_line': 80, 'source': 20}[name]
+            regexp_full_match(text, '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)')
+                AND try_cast(text AS TIMESTAMPTZ) IS NOT NULL
+        ELSE length(text) <=
+            MAP {'vessel_name': 120, 'imo_number': 20, 'port_code': 5, 'shipping_line': 80, 'source': 20}[name]
     END IS NOT TRUE
     GROUP BY line_id
 )

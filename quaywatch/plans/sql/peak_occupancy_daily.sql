@@ -9,7 +9,8 @@ WITH days AS (
 ), counted AS (
     SELECT i.port_code, instant, instant::DATE AS utc_date, count(arrived_at) AS vessels
     FROM instants i
-    LEFT JOIN visits v ON v.port_code = i.port_code AND arrived_at <= instant AND instant < coalesce(departed_at, 'infinity')
+    LEFT JOIN visits v ON v.port_code = i.port_code AND arrived_at <= instant
+        AND instant < coalesce(departed_at, 'infinity')
     GROUP BY ALL
 )
 SELECT port_code, utc_date, max(vessels) AS peak_vessels, first(instant ORDER BY vessels DESC, instant) AS peak_at,

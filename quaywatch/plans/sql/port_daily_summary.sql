@@ -7,7 +7,8 @@ WITH days AS (
     FROM congestion_scores GROUP BY ALL
 )
 SELECT *,
-       (SELECT count(DISTINCT imo_number) FROM visits v WHERE v.port_code = d.port_code AND event_date = local_date) AS vessels,
+       (SELECT count(DISTINCT imo_number) FROM visits v WHERE v.port_code = d.port_code AND event_date = local_date)
+           AS vessels,
        (SELECT count(*) FROM visits v WHERE v.port_code = d.port_code AND event_date = local_date AND is_delayed)
            AS delayed_visits,
        (SELECT count(*) FROM logged_alerts a

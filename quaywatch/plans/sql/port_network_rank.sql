@@ -3,7 +3,8 @@ WITH RECURSIVE size AS (
     SELECT count(*) AS n FROM ports
 ), transitions AS (
     SELECT a.port_code AS origin, b.port_code AS destination,
-           0.15 / n + 0.85 * coalesce(coalesce(l.legs, 0) / sum(l.legs) OVER (PARTITION BY a.port_code), 1 / n) AS chance
+           0.15 / n + 0.85 * coalesce(coalesce(l.legs, 0) / sum(l.legs) OVER (PARTITION BY a.port_code), 1 / n)
+               AS chance
     FROM size CROSS JOIN ports a CROSS JOIN ports b
     LEFT JOIN voyage_lanes l ON l.origin = a.port_code AND l.destination = b.port_code
 ), steps AS (

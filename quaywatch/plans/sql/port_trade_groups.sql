@@ -8,7 +8,8 @@ WITH RECURSIVE mutual AS (
 ), reachable AS (
     SELECT port_code, port_code AS member FROM ports
     UNION
-    SELECT port_code, there FROM reachable JOIN mutual ON here = member AND 10 * n >= greatest(traffic_here, traffic_there)
+    SELECT port_code, there FROM reachable JOIN mutual ON here = member
+        AND 10 * n >= greatest(traffic_here, traffic_there)
 )
 SELECT r.port_code, min(member) AS group_id, count(*) AS group_size, sum(berth_count)::BIGINT AS group_berths
 FROM reachable r JOIN ports ON ports.port_code = member GROUP BY r.port_code

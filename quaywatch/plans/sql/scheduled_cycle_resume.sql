@@ -7,6 +7,7 @@ SELECT port_code,
        (SELECT count(*) FROM scores t WHERE t.port_code = p.port_code) AS score_rows,
        (SELECT coalesce(sum(congestion_score), 0)::DOUBLE FROM scores t WHERE t.port_code = p.port_code) AS score_sum,
        (SELECT count(*) FROM alert_log t WHERE t.port_code = p.port_code)
-           + (SELECT count(*) FROM new_alerts t WHERE t.port_code = p.port_code AND NOT EXISTS (FROM failed_model_tests))
+           + (SELECT count(*) FROM new_alerts t WHERE t.port_code = p.port_code
+               AND NOT EXISTS (FROM failed_model_tests))
            AS alerts
 FROM ports p

@@ -5,5 +5,5 @@ SELECT port_code, score_hour, berth_capacity, active_vessels, arrivals_count, de
        berth_utilisation_pct::DOUBLE AS berth_utilisation_pct, congestion_score::DOUBLE AS congestion_score,
        congestion_level, as_of AS computed_at
 FROM scores s
-WHERE score_hour >= coalesce((SELECT max(earlier.score_hour) FROM scores earlier WHERE earlier.as_of < s.as_of), score_hour)
+WHERE score_hour >= coalesce((SELECT max(e.score_hour) FROM scores e WHERE e.as_of < s.as_of), score_hour)
 QUALIFY row_number() OVER (PARTITION BY port_code, score_hour ORDER BY as_of DESC) = 1

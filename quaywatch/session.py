@@ -44,6 +44,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

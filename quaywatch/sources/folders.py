@@ -19,6 +19,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        return self._files.exists(self._at(name))
+
     def names(self, pattern: str) -> list[str]:
         """The last part of every path that matches a glob pattern, in ascending order."""
         return [found.getPath().getName() for found in self._files.globStatus(self._at(pattern)) or ()]
@@ -44,7 +48,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._at(name)) or not self._files.rename(draft, self._at(name)):
+        if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def make(self, name: str) -> str:

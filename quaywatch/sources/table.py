@@ -3,8 +3,9 @@
 Overwriting a Parquet folder in place destroys it if the job dies, and a job cannot overwrite what it
 is reading. So Spark writes each change to a new folder, and only then a small numbered JSON file
 lists the folders that now make up the table. The same file holds the job's progress (a stream's
-batch number, a high-water mark), so rows and progress always move together.
+batch number, the last version read upstream), so rows and progress always move together.
 
+This is the least that plain Parquet needs in place of a table format with transactions and MERGE.
 A table has one writer at a time. Nothing here deletes data: see `Table.superseded_folders`.
 """
 
@@ -13,9 +14,11 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +46,10 @@ class _Commit:
     progress: dict[str, int] = field(default_factory=dict)
 
 
+def _commit_name(version: int) -> str:
+    return f"_commit.{version:010d}.json"
+
+
 class Table:
     """A stored table with declared columns, an optional unique key and an optional partition column.
 
@@ -67,6 +74,7 @@ class Table:
         self.partition = partition
         self.remembered = remembered
         self._format = {"format": file_format, **_FORMAT_OPTIONS.get(file_format, {})}
+        self._known = _Commit()
 
     @property
     def version(self) -> int:
@@ -76,7 +84,7 @@ class Table:
     @property
     def progress(self) -> dict[str, int]:
         """The markers stored since the table was last replaced."""
-        return self._latest().progress
+        return dict(self._latest().progress)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
@@ -133,14 +141,13 @@ class Table:
         if len(before.upserts) + 1 >= MAX_PENDING_UPSERTS:
             self.compact()
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = (), **progress: int) -> None:
-        """Replace the partitions that `rows` holds and those listed; leave the others' files alone."""
-        if self._latest().upserts:
-            self.compact()
+    def replace_partitions(self, rows: DataFrame, **progress: int) -> None:
+        """Replace the partitions that `rows` holds, and leave the others' files alone."""
+        if self.key:
+            raise ValueError(f"{self.path} has a key, so it is changed by upserts")
         before, fresh = self._latest(), self._partitions([self._write(rows)])
-        replaced = {f"{self.partition}={value}" for value in values} | {name.split("/")[1] for name in fresh}
-        kept = [name for name in self._partitions(before.folders) if name.split("/")[1] not in replaced]
-        self._commit("replace_partitions", before, progress, folders=kept + fresh)
+        folders = self._partitions(before.folders) | fresh
+        self._commit("replace_partitions", before, progress, folders=list(chain(*folders.values())))
 
     def compact(self) -> None:
         """Rewrite the same rows as one folder, if upserts are pending or several appends have piled up."""
@@ -152,7 +159,10 @@ class Table:
             self._commit("compact", before, {}, folders=[self._write(appended)])
 
     def superseded_folders(self) -> list[str]:
-        """Folders the table no longer uses. A retention job may drop them while no job is running."""
+        """Folders the table no longer uses.
+
+        A retention job may drop them while no job is running, once the tables downstream have caught up.
+        """
         commit = self._latest()
         live = {name.split("/")[0] for name in (*commit.folders, *commit.upserts)}
         return [f"{self.path}/{name}" for name in self._folder.names("{write=,upsert-}*") if name not in live]
@@ -168,15 +178,16 @@ class Table:
             columns[REPLACED] = f"struct<{ddl({name: self.columns[name] for name in self.remembered})}>"
         return columns
 
-    def _load(self, version: int) -> _Commit:
-        return _Commit(**json.loads(self._folder.read_text(f"_commit.{version:010d}.json")))
+    def _load(self, name: str) -> _Commit:
+        return _Commit(**json.loads(self._folder.read_text(name)))
 
     def _latest(self) -> _Commit:
-        name = self._folder.last_name("_commit.*.json")
-        return self._load(int(name.split(".")[1])) if name else _Commit()
+        if self._folder.exists(_commit_name(self._known.version + 1)):
+            self._known = self._load(self._folder.last_name("_commit.*.json"))
+        return self._known
 
     def _written_since(self, version: int, operation: str) -> list[str] | None:
-        commits = (self._load(number) for number in range(version + 1, self.version + 1))
+        commits = (self._load(_commit_name(number)) for number in range(version + 1, self.version + 1))
         changes = [commit for commit in commits if commit.operation != "compact"]
         if any(commit.operation != operation for commit in changes):
             return None
@@ -186,7 +197,8 @@ class Table:
         commit = dataclasses.replace(
             before, version=before.version + 1, operation=operation, progress=before.progress | progress, **changes
         )
-        self._folder.publish_text(f"_commit.{commit.version:010d}.json", json.dumps(dataclasses.asdict(commit)))
+        self._folder.publish_text(_commit_name(commit.version), json.dumps(dataclasses.asdict(commit)))
+        self._known = commit
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"write={uuid.uuid4()}"
@@ -197,13 +209,13 @@ class Table:
         rows.write.save(f"{self.path}/{folder}", partitionBy=self.partition, **self._format)
         return folder
 
-    def _partitions(self, folders: Iterable[str]) -> list[str]:
-        found = []
+    def _partitions(self, folders: Iterable[str]) -> dict[str, list[str]]:
+        """The folders of each partition, given folders of whole writes or of single partitions."""
+        found = defaultdict(list)
         for folder in folders:
-            if "/" in folder:
-                found.append(folder)
-            else:
-                found += [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{self.partition}=*")]
+            write, _, partition = folder.partition("/")
+            for name in [partition] if partition else self._folder.names(f"{write}/{self.partition}=*"):
+                found[name].append(f"{write}/{name}")
         return found
 
     def _scan(self, folders: Sequence[str], columns: Columns, partitioned: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaywatch.functions import clock
 from quaywatch.operators.staging import usable_reports
-from quaywatch.operators.visits import PLANNED_US
+from quaywatch.operators.visits import due_at
 from quaywatch.schemas import UNNUMBERED_VESSEL
 from quaywatch.sources.scratch import cached
 from quaywatch.sources.table import Table
@@ -139,7 +139,7 @@ def start_vessel_status(raw: DataFrame, warehouse: Warehouse, every: str | None
             "*",
             "event_timestamp AS last_event_at",
             "event_type = 'ARRIVAL' AS in_port",
-            f"if(event_type = 'ARRIVAL', timestamp_micros(unix_micros(event_timestamp) + {PLANNED_US}), NULL) AS due_at",
+            f"if(event_type = 'ARRIVAL', {due_at('event_timestamp')}, NULL) AS due_at",
         )
     )
     table = warehouse.vessel_status
@@ -157,7 +157,11 @@ def start_receipt_matching(
     table = warehouse.confirmed_deliveries
     raised = alerts.selectExpr("alert_id", "port_code", "triggered_at", f"explode(sequence(0, {salts - 1})) AS salt")
     successes = receipts.where("delivered AND attempted_at IS NOT NULL").selectExpr(
-        "delivery_id", "alert_id", "channel", "attempted_at", f"pmod(hash(delivery_id, spark_partition_id()), {salts}) AS salt"
+        "delivery_id",
+        "alert_id",
+        "channel",
+        "attempted_at",
+        f"pmod(hash(delivery_id, spark_partition_id()), {salts}) AS salt",
     )
     matches = (
         raised.join(successes, ["alert_id", "salt"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywatch.schemas import Columns, ddl
-from quaywatch.session import default_settings
+from quaywatch.session import default_settings, is_local
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
@@ -44,10 +44,16 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    with default_settings(stream.sparkSession, STATE_SETTINGS):
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", f"{warehouse.folder}/checkpoints/{name}").start()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition has a store of its own, so on one machine the default of 200 is only overhead."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_SETTINGS | (one_per_core if is_local(spark) else {})
+
+
 def is_new_batch(table: Table, batch_id: int) -> bool:
     """Whether a table has yet to see a batch. The writer passes `batch_id` as progress along with the rows."""
     return batch_id > table.progress.get("batch_id", -1)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from quaywatch import schemas
 from quaywatch.functions.levels import register_sql_functions
 from quaywatch.operators.activity import ACTIVITY, STAY_COLUMNS
-from quaywatch.operators.feed import JUDGED_LINES, REFUSED_LINES
+from quaywatch.operators.feed import CLASSIFIED_LINES, REFUSED_LINES
 from quaywatch.operators.ports import PORT_DIMENSION
 from quaywatch.operators.quality import TEST_RESULTS
 from quaywatch.operators.staging import REMEMBERED_OF_EVENT
@@ -35,7 +35,7 @@ class Warehouse:
         self.folder = str(folder)
         table = self.table
 
-        self.feed_ledger = table("raw/feed_ledger", JUDGED_LINES)
+        self.feed_ledger = table("raw/feed_ledger", CLASSIFIED_LINES)
         self.raw_events = table("raw/vessel_events", schemas.VESSEL_EVENTS)
         self.archive = table("raw/archive", _ARCHIVED_EVENTS, partition="event_day")
         self.ports = table("raw/ports", PORT_DIMENSION, "port_code")
@@ -46,10 +46,21 @@ class Warehouse:
         )
 
         self.visits = table(
-            "marts/vessel_turnaround", _STORED_VISITS, "arrival_event_id", partition="arrival_date", remembered=STAY_COLUMNS
+            "marts/vessel_turnaround",
+            _STORED_VISITS,
+            "arrival_event_id",
+            partition="arrival_date",
+            remembered=STAY_COLUMNS,
         )
         self.activity = table("marts/hourly_activity", ACTIVITY, "port_code", "hour")
-        self.scores = table("marts/congestion_scores", _STORED_SCORES, "port_code", "score_hour", partition="score_date")
+        self.scores = table(
+            "marts/congestion_scores",
+            _STORED_SCORES,
+            "port_code",
+            "score_hour",
+            partition="score_date",
+            remembered=("congestion_score", "congestion_level", "active_vessels"),
+        )
         self.alert_log = table("marts/alert_log", schemas.ALERT_LOG, "alert_id")
         self.test_results = table("marts/test_results", TEST_RESULTS)
 

@@ -34,7 +34,11 @@ FAULTS = [
 
 
 def _report(chance: random.Random, number: int, hours: float) -> dict:
-    place = {"imo_number": chance.choice(VESSELS), "port_code": chance.choice(PORT_CODES), "berth_id": chance.randint(1, 2)}
+    place = {
+        "imo_number": chance.choice(VESSELS),
+        "port_code": chance.choice(PORT_CODES),
+        "berth_id": chance.randint(1, 2),
+    }
     if chance.random() < 1 / 3:
         place = {"imo_number": "IMO7777777", "port_code": "VRAX", "berth_id": 1}
     return arrival(
@@ -80,7 +84,8 @@ def write_awkward_inputs(folder: Path, seed: int = 1) -> str:
         )
         for number in range(-20, 40)
     ]
-    payloads = [message(_report(chance, chance.randrange(480, 560), HOURS + chance.randrange(-40, 9))) for _ in range(90)]
+    sent = (_report(chance, chance.randrange(480, 560), HOURS + chance.randrange(-40, 9)) for _ in range(90))
+    payloads = [message(report) for report in sent]
     payloads += [None, "", "null", "[]", "{}", payloads[0][:-1], payloads[1] + "}"]
     alerts = [
         alert(

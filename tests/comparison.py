@@ -28,7 +28,8 @@ def defined_rows(folder: str, query: str) -> pa.Table:
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    naive = pa.timestamp("us")
+    fields = [(field.name, naive if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
     return table.cast(pa.schema(fields))
 
 
@@ -45,7 +46,8 @@ def _is_close(left, right) -> bool:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Floats may differ in their last bits."""
     actual, expected = (
-        _in_order(_without_zones(rows.toArrow() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
+        _in_order(_without_zones(rows.toArrow() if isinstance(rows, DataFrame) else rows))
+        for rows in (actual, expected)
     )
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"

@@ -27,7 +27,8 @@ def reading(hour: int, score: float, level: str, **more) -> dict:
 
 
 def test_the_message_rounds_halves_to_even_and_shows_nulls(spark, warehouse, ports):
-    scores = frame(spark, SCORES, reading(0, 82.25, "CRITICAL", active_vessels=1200, berth_capacity=0, avg_wait_hours=1000.35))
+    crowded = reading(0, 82.25, "CRITICAL", active_vessels=1200, berth_capacity=0, avg_wait_hours=1000.35)
+    scores = frame(spark, SCORES, crowded)
     assert values(alerting.raise_alerts(warehouse, scores, ports, at(0.5)), "message") == [
         "🔴 PORT CONGESTION ALERT — Écume 100% (AAA)\n"
         "Level: CRITICAL | Score: 82.2/100\n"
@@ -66,7 +67,8 @@ def test_the_outbox_is_json_lines_whose_body_decodes_to_the_message(spark, wareh
     text, no_receipts = 'two "lines"\n\\ 🔴 \x01', frame(spark, ALERT_DELIVERIES)
     alerting.write_outbox(warehouse, frame(spark, ALERT_LOG, alert(1)), no_receipts, ports)
     outbox = alerting.write_outbox(warehouse, frame(spark, ALERT_LOG, alert(2, message=text)), no_receipts, ports)
-    (entry,) = (entry for name in outbox.inputFiles() for entry in Path(name.removeprefix("file:")).read_bytes().splitlines())
+    files = [Path(name.removeprefix("file:")) for name in outbox.inputFiles()]
+    (entry,) = (entry for file in files for entry in file.read_bytes().splitlines())
     assert json.loads(json.loads(entry)["webhook_body"]) == {"text": text}
 
 
@@ -87,7 +89,8 @@ def test_dispatch_falls_back_marks_and_retries_only_the_undelivered(spark, wareh
         (event_id(3), "email", "timed out"),
         (event_id(3), "webhook", "timed out"),
     ]
-    assert values(alerting.dispatch_alerts(warehouse, ports, [channel("email", "alert 3")], at(2)), "alert_id") == [event_id(3)]
+    retried = alerting.dispatch_alerts(warehouse, ports, [channel("email", "alert 3")], at(2))
+    assert values(retried, "alert_id") == [event_id(3)]
     assert values(warehouse.alert_log.read().where("notified"), "notified_at") == [at(1), at(1), at(2), None]
 
 
@@ -101,7 +104,8 @@ def test_the_webhook_posts_json_with_the_alerts_id():
 
 def test_mail_logs_in_only_over_tls_and_a_port_name_cannot_add_headers():
     connect = MagicMock()
-    Email("mail.invalid", "a@ports.invalid", "b@ports.invalid", login=("user", "made-up"), connect=connect).send(OUTGOING)
+    email = Email("mail.invalid", "a@ports.invalid", "b@ports.invalid", login=("user", "made-up"), connect=connect)
+    email.send(OUTGOING)
     relay = connect.return_value.__enter__.return_value
     assert [call[0] for call in relay.method_calls] == ["starttls", "login", "send_message"]
     (mail,) = relay.send_message.call_args.args

@@ -38,7 +38,8 @@ def test_a_clean_run_alerts_once_and_the_next_run_builds_on_it(inputs, warehouse
     assert report(run_cycle(first, warehouse.folder)) == [("done", count) for count in (0, 2, 2, 3, 0, 0)]
 
     second = inputs("later", feed=[line(1, message(departure(3, 2.9)), 4)])
-    assert report(run_cycle(second, warehouse.folder, threshold=20)) == [("done", count) for count in (1, 3, 2, 5, 0, 1)]
+    outcomes = report(run_cycle(second, warehouse.folder, threshold=20))
+    assert outcomes == [("done", count) for count in (1, 3, 2, 5, 0, 1)]
     alerts = values(warehouse.alert_log.read(), "triggered_at", "congestion_score", "threshold_value")
     assert alerts == [(at(1), None, None), (at(2.3), 82.5, 75), (at(4), 20, 20)]
 
@@ -50,9 +51,11 @@ def test_a_failed_test_stops_the_alerts_but_not_the_models(inputs, warehouse):
 
 
 def test_quarantine_lets_alerts_through_and_releases_rows_once_their_port_is_known(inputs, warehouse):
-    assert report(run_cycle(inputs(faulty=FAULTY), warehouse.folder, quarantine=True))[-2:] == [("done", 0), ("done", 1)]
-    assert values(warehouse.quarantined_events.read(), "port_code", "failed_test") == [("NONE", "relationships:port_code")]
-    assert values(warehouse.quarantined_visits.read(), "imo_number", "failed_test") == [("IMO8", "positive:actual_duration_hrs")]
+    outcomes = report(run_cycle(inputs(faulty=FAULTY), warehouse.folder, quarantine=True))
+    assert outcomes[-2:] == [("done", 0), ("done", 1)]
+    events, visits = warehouse.quarantined_events.read(), warehouse.quarantined_visits.read()
+    assert values(events, "port_code", "failed_test") == [("NONE", "relationships:port_code")]
+    assert values(visits, "imo_number", "failed_test") == [("IMO8", "positive:actual_duration_hrs")]
 
     run_cycle(inputs("later", ports=[port(), port("NONE")]), warehouse.folder, quarantine=True)
     assert warehouse.quarantined_events.read().isEmpty()
@@ -81,18 +84,21 @@ def test_panels_show_the_state_they_were_given_and_a_refresh_replaces_them(input
     run_cycle(source, warehouse.folder)
     state = DashboardState.of(warehouse, source.ports)
     run_cycle(inputs("later", feed=[line(3, message(departure(3, 0.9)), 4)]), warehouse.folder)
-    assert values(publish_panels(warehouse, state)["current_scores"].read(), "congestion_score", "band") == [(82.5, "red")]
+    panels = publish_panels(warehouse, state)
+    assert values(panels["current_scores"].read(), "congestion_score", "band") == [(82.5, "red")]
     panels = publish_panels(warehouse, DashboardState.of(warehouse, source.ports))
     assert values(panels["current_scores"].read(), "congestion_score", "band") == [(20, "green")]
 
 
 def test_the_commands_run_a_warehouse_from_end_to_end(inputs, warehouse, capsys):
     source = inputs(port_updates=[port("AAA", 8, update_id=1)], alert_deliveries=[receipt(1, 1, 1)])
-    for command, *more in (["ports"], ["cycle"], ["test"], ["snapshot"], ["archive"], ["receipts"], ["backfill", *["2025-03-03"] * 2]):
+    for text in ("ports", "cycle", "test", "snapshot", "archive", "receipts", "backfill 2025-03-03 2025-03-03"):
+        command, *more = text.split()
         assert main([command, source.folder, warehouse.folder, *more]) == 0
     assert main(["compact", warehouse.folder]) == 0
     capsys.readouterr()
-    main(["sql", warehouse.folder, "SELECT concat(congestion_score, score_to_level(congestion_score)) FROM level_history"])
+    statement = "SELECT concat(congestion_score, score_to_level(congestion_score)) FROM level_history"
+    main(["sql", warehouse.folder, statement])
     assert "52.50MODERATE" in capsys.readouterr().out
 
 

@@ -27,6 +27,6 @@ ROWS_WITHOUT_TRAFFIC = {
 def test_every_query_runs_without_any_events(spark, tmp_path):
     folder = write_inputs(tmp_path, ports=[port()])
     with ThreadPoolExecutor(4) as pool:
-        runs = {name: pool.submit(lambda query: query(spark, folder).collect(), query) for name, query in QUERIES.items()}
+        runs = {name: pool.submit(lambda run: run(spark, folder).collect(), query) for name, query in QUERIES.items()}
     found = {name: run.exception() or len(run.result()) for name, run in runs.items()}
     assert {name: rows for name, rows in found.items() if rows} == ROWS_WITHOUT_TRAFFIC

@@ -16,7 +16,7 @@ from quaywatch.plans import reports
 from quaywatch.plans.common import derive
 from quaywatch.schemas import VISITS
 from tests.comparison import assert_same_table, defined_rows, run_sql
-from tests.rows import at
+from tests.rows import at, port, ports_frame, values
 
 
 def assert_near_quantiles(estimates: dict[float, float], population: pd.Series) -> None:
@@ -34,7 +34,8 @@ def folder(request) -> str:
 
 def test_stay_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
     stays = defined_rows(folder, "vessel_turnaround").to_pandas().query("actual_duration_hrs > 0")
-    groups = dict(iter(pd.concat([stays, stays.assign(cargo_type="ALL")]).groupby(["port_code", "cargo_type"]).actual_duration_hrs))
+    with_totals = pd.concat([stays, stays.assign(cargo_type="ALL")])
+    groups = dict(iter(with_totals.groupby(["port_code", "cargo_type"]).actual_duration_hrs))
     found = reports.approx_stay_quantiles(spark, folder).collect()
     assert {row[:2]: row.visits for row in found} == {key: len(group) for key, group in groups.items()}
     for row in found:
@@ -61,13 +62,16 @@ def test_distinct_vessels_are_within_a_tenth(spark, request, data):
     for row in found:
         seen = ports[row.port_code]
         for days_before, estimate in ((0, row.vessels_day), (6, row.vessels_7d), (9999, row.vessels_to_date)):
-            exact = seen.imo_number[seen.event_date.between(row.event_date - timedelta(days_before), row.event_date)].nunique()
+            in_period = seen.event_date.between(row.event_date - timedelta(days_before), row.event_date)
+            exact = seen.imo_number[in_period].nunique()
             assert estimate >= 1 and abs(estimate - exact) <= max(3, exact / 10)
 
 
 def test_a_vessel_seen_on_many_days_counts_once_in_a_large_port(spark):
     events = spark.range(900_000).selectExpr(
-        "'HUB' AS port_code", "date_from_unix_date(int(id div 100000)) AS event_date", "string(id % 250000) AS imo_number"
+        "'HUB' AS port_code",
+        "date_from_unix_date(int(id div 100000)) AS event_date",
+        "string(id % 250000) AS imo_number",
     )
     last = sketches.distinct_vessels(events).orderBy(F.desc("event_date")).first()
     assert last[3:] == pytest.approx((100_000, 250_000, 250_000), rel=0.1)
@@ -75,7 +79,8 @@ def test_a_vessel_seen_on_many_days_counts_once_in_a_large_port(spark):
 
 @pytest.mark.parametrize("data", ["medium_data", "large_data"])
 def test_predicted_stays_beat_the_plan_by_a_tenth(spark, request, data):
-    held_out = learnt.stay_duration_model(spark, request.getfixturevalue(data)).toPandas().query("actual_duration_hrs > 0")
+    found = learnt.stay_duration_model(spark, request.getfixturevalue(data)).toPandas()
+    held_out = found.query("actual_duration_hrs > 0")
     errors = held_out[["predicted_hrs", "expected_duration_hrs"]].sub(held_out.actual_duration_hrs, axis=0).abs().mean()
     assert len(held_out) >= 1000
     assert errors.predicted_hrs <= 0.9 * errors.expected_duration_hrs
@@ -91,11 +96,14 @@ def test_delay_risks_beat_the_overall_share_by_a_tenth(spark, request, data):
     assert ((held_out.delay_probability - delayed) ** 2).mean() <= 0.9 * delayed.var(ddof=0)
 
 
-@pytest.mark.parametrize("training", ["true", "false", "is_delayed", "actual_duration_hrs > 100 AND expected_duration_hrs < 1"])
+@pytest.mark.parametrize(
+    "training", ["true", "false", "is_delayed", "actual_duration_hrs > 100 AND expected_duration_hrs < 1"]
+)
 def test_every_arrival_gets_a_prediction_however_little_there_is_to_learn(spark, awkward_data, training):
     past, arrivals = learning.split_visits(derive(spark, awkward_data).store_visits(*VISITS).visits, at(150))
     assert past.where(F.col("departed_at") > at(150)).isEmpty()
-    found = learning.predict_delay_risk(past.where(training), learning.predict_stays(past.where(training), arrivals)).toPandas()
+    examples = past.where(training)
+    found = learning.predict_delay_risk(examples, learning.predict_stays(examples, arrivals)).toPandas()
     assert len(found) == arrivals.count() > 0
     assert found.predicted_hrs.between(1e-3, 1e6).all() and found.delay_probability.between(0, 1).all()
 
@@ -104,11 +112,13 @@ def test_every_arrival_gets_a_prediction_however_little_there_is_to_learn(spark,
 def test_the_forecast_beats_each_ports_mean(spark, request, data):
     folder = request.getfixturevalue(data)
     scores = defined_rows(folder, "congestion_scores").to_pandas()
-    means = scores[scores.score_hour <= scores.score_hour.max() - timedelta(1)].groupby("port_code").congestion_score.mean()
+    earlier = scores[scores.score_hour <= scores.score_hour.max() - timedelta(1)]
+    means = earlier.groupby("port_code").congestion_score.mean()
     found = learnt.congestion_forecast(spark, folder).toPandas()
     assert found.horizon_hours.value_counts().to_dict() == dict.fromkeys(range(1, 25), len(means))
     assert found.predicted_score.between(0, 100).all()
-    assert ((found.predicted_score - found.actual_score) ** 2).sum() < ((found.port_code.map(means) - found.actual_score) ** 2).sum()
+    errors, mean_errors = (guess - found.actual_score for guess in (found.predicted_score, found.port_code.map(means)))
+    assert (errors**2).sum() < (mean_errors**2).sum()
 
 
 @pytest.mark.parametrize("hours", [10, 30, 216])
@@ -119,20 +129,30 @@ def test_the_held_out_day_does_not_inform_its_forecast(spark, awkward_data, hour
     altered = scores.withColumns(
         {name: F.when(held_out, 0).otherwise(F.col(name)) for name in ("congestion_score", "berth_utilisation_pct")}
     )
-    assert_same_table(*(learning.forecast_last_day(rows, models.as_of).drop("actual_score") for rows in (scores, altered)))
+    forecasts = (learning.forecast_last_day(rows, models.as_of).drop("actual_score") for rows in (scores, altered))
+    assert_same_table(*forecasts)
 
 
 def test_clusters_are_tight_and_ports_lie_nearest_their_own_centre(spark, folder):
-    arrivals = defined_rows(folder, "traffic_by_local_hour").to_pandas().pivot(index="port_code", columns="event_hour").arrivals
+    traffic = defined_rows(folder, "traffic_by_local_hour").to_pandas()
+    arrivals = traffic.pivot(index="port_code", columns="event_hour", values="arrivals")
     arrivals = arrivals[arrivals.sum(axis=1) >= 20]
     profiles = arrivals.div(arrivals.sum(axis=1), axis=0)
     found = learnt.port_rhythm_clusters(spark, folder).toPandas().set_index("port_code").sort_index()
     assert found.arrivals.to_dict() == arrivals.sum(axis=1).to_dict()
 
     centres = profiles.groupby(found.cluster).mean()
-    assert found.distance.tolist() == pytest.approx(np.linalg.norm(profiles.values - centres.loc[found.cluster].values, axis=1))
+    own = np.linalg.norm(profiles.values - centres.loc[found.cluster].values, axis=1)
+    assert found.distance.tolist() == pytest.approx(own)
     nearest = np.linalg.norm(profiles.values[:, None] - centres.values[None], axis=2).min(axis=1)
     assert (found.distance <= nearest + 1e-12).mean() >= 0.95
     if len(found) >= 100:
         assert set(found.cluster) == {0, 1, 2, 3}
         assert (found.distance**2).sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).values.sum()
+
+
+def test_fewer_distinct_rhythms_than_clusters_give_fewer_clusters(spark):
+    events = spark.range(90).selectExpr("'ARRIVAL' event_type", "string(id % 3) port_code", "id % 3 div 2 event_hour")
+    found = learning.rhythm_clusters(events, ports_frame(spark, *map(port, "012")))
+    assert len(set(values(found, "cluster"))) == 2
+    assert values(found, "distance") == [0, 0, 0]

@@ -22,7 +22,8 @@ def test_ratios_round_halves_away_from_zero(spark, places):
 
 
 def test_a_ratio_over_zero_is_null(spark):
-    assert spark.range(1).select(exact.rounded_ratio("1", "id", 2), exact.rounded_quotient("1", "id")).first() == (None, None)
+    ratios = spark.range(1).select(exact.rounded_ratio("1", "id", 2), exact.rounded_quotient("1", "id"))
+    assert ratios.first() == (None, None)
 
 
 def test_eighteen_seconds_are_half_of_a_hundredth_of_an_hour(spark):
@@ -46,10 +47,11 @@ def test_dates_and_hours_ignore_the_sessions_zone(strict_spark, instant, utc, lo
 
 
 def test_levels_start_at_their_bounds_in_python_and_in_sql(spark):
-    expected = {None: "LOW", 39.99: "LOW", 40: "MODERATE", 59.99: "MODERATE", 60: "HIGH", 80: "CRITICAL", 100: "CRITICAL"}
-    rows = frame(spark, {"score": "decimal(5,2)", "level": "string"}, *({"score": s, "level": v} for s, v in expected.items()))
+    expected = {"LOW": [None, 39.99], "MODERATE": [40, 59.99], "HIGH": [60, 79.99], "CRITICAL": [80, 100]}
+    cases = ({"score": score, "level": level} for level, scores in expected.items() for score in scores)
+    rows = frame(spark, {"score": "decimal(5,2)", "level": "string"}, *cases)
     levels.register_sql_functions(spark)
-    found = rows.withColumn("by_python", levels.score_to_level("score")).selectExpr("*", "score_to_level(score) AS by_sql")
+    found = rows.selectExpr("*", "score_to_level(score) by_sql").withColumn("by_python", levels.score_to_level("score"))
     assert all(row.level == row.by_python == row.by_sql for row in found.collect())
 
 

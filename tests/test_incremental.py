@@ -83,7 +83,8 @@ def test_snapshots_open_versions_only_for_tracked_changes_and_may_be_repeated(sp
     scores = frame(spark, SCORES, *rows)
     for hour in (0, 1, 2, 2, 0):
         marts.take_snapshot(warehouse, scores, at(hour))
-    assert values(warehouse.level_history.read(), "port_code", "valid_from", "valid_to", "is_current", "active_vessels") == [
+    history = warehouse.level_history.read()
+    assert values(history, "port_code", "valid_from", "valid_to", "is_current", "active_vessels") == [
         ("AAA", at(0), at(2), False, 1),
         ("AAA", at(2), None, True, 3),
         ("BBB", at(0), None, True, 1),

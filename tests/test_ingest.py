@@ -30,7 +30,10 @@ INVALID = {
     "gross_tonnage": [0, 2**31, "n/a", 1e300],
     "draft_meters": [0, 1000, 5.55, "5.5"],
     "expected_duration_hrs": [-1, 10000, []],
-    "event_timestamp": ["2025-03-03T00:00:00", "2025-03-03", "2025-02-30T00:00:00Z", "2025-03-03T25:00:00Z", 1741000000],
+    "event_timestamp": [
+        *("2025-03-03T00:00:00", "2025-03-03", 1741000000),
+        *("2025-02-30T00:00:00Z", "2025-03-03T25:00:00Z"),
+    ],
     "source": ["x" * 21],
 }
 
@@ -84,7 +87,8 @@ def test_each_line_is_appended_or_quarantined_once(spark, warehouse):
     assert ingest_feed(warehouse, lines).isEmpty()
     assert warehouse.raw_events.read().count() == 2
     refused = warehouse.refused_lines.read()
-    assert values(refused, "line_id", "reason") == [(1, "invalid"), (2, "repeated"), (4, "repeated"), (5, "already_stored")]
+    reasons = dict(values(refused, "line_id", "reason"))
+    assert (refused.count(), reasons) == (4, {1: "invalid", 2: "repeated", 4: "repeated", 5: "already_stored"})
     assert refused.select(*EVENT_FEED).exceptAll(lines).isEmpty()
 
 

@@ -15,7 +15,8 @@ def derive(spark, *events, berths=2, as_of=None) -> Derived:
 def scored(spark, *hours):
     """`with_score` for rows that differ from an idle hour at a port with two berths."""
     idle = dict.fromkeys(["active_vessels", "arrivals_count", "departures_count", "wait_mean", "wait_max"], 0)
-    rows = [idle | {"hour": number, "berth_capacity": 2, "rate_arrivals": 1, "rate_hours": 1} | row for number, row in enumerate(hours)]
+    idle |= {"berth_capacity": 2, "rate_arrivals": 1, "rate_hours": 1}
+    rows = [idle | {"hour": number} | row for number, row in enumerate(hours)]
     return scores.with_score(frame(spark, dict.fromkeys(rows[0], "bigint"), *rows))
 
 
@@ -65,7 +66,8 @@ def test_the_rate_skips_silent_and_old_hours_but_counts_hours_of_departures_and_
 def test_scores_round_exact_halves_away_from_zero(spark):
     tiny_surge = {"arrivals_count": 1, "rate_arrivals": 10**9}
     found = scored(spark, {"wait_mean": 12}, {"wait_mean": -12}, {"wait_mean": -12, **tiny_surge})
-    assert values(found, "hour", "unclamped_score", "congestion_score") == [(0, 0.18, 0.18), (1, -0.18, 0), (2, -0.17, 0)]
+    expected = [(0, 0.18, 0.18), (1, -0.18, 0), (2, -0.17, 0)]
+    assert values(found, "hour", "unclamped_score", "congestion_score") == expected
 
 
 def test_a_port_without_berths_counts_as_full(spark):

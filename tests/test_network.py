@@ -27,7 +27,8 @@ def test_components_follow_long_chains_stars_and_tangles(spark):
         component |= dict.fromkeys(joined, joined)
     expected = sorted((node, min(members)) for node, members in component.items() if node != min(members))
 
-    edges = frame(spark, {"node": "string", "other": "string"}, *({"node": max(pair), "other": min(pair)} for pair in pairs))
+    rows = ({"node": max(pair), "other": min(pair)} for pair in pairs)
+    edges = frame(spark, {"node": "string", "other": "string"}, *rows)
     assert values(network.connected_components(edges.distinct()), "node", "other") == expected
 
 
@@ -44,8 +45,10 @@ def test_importance_equals_powers_of_the_transition_matrix(spark, iterations):
 
 def test_reach_takes_a_long_chain_over_a_slow_leg_and_never_a_leg_that_has_left(spark):
     chain = [(f"P{step:02}", f"P{step + 1:02}", step, step + 1) for step in range(12)]
-    others = [("P00", "P12", 0, 40), ("P12", "END", 20, 21), ("P05", "GONE", 4.9, 6), ("P01", "FAR", 2, 99), ("P03", "P00", 4, 5)]
-    legs = frame(spark, LEGS, *(dict(zip(LEGS, (a, b, at(left), at(arrived)))) for a, b, left, arrived in chain + others))
+    others = [("P00", "P12", 0, 40), ("P12", "END", 20, 21), ("P03", "P00", 4, 5)]
+    unusable = [("P05", "GONE", 4.9, 6), ("P01", "FAR", 2, 99)]
+    rows = (dict(zip(LEGS, (*ends, at(left), at(arrived)))) for *ends, left, arrived in chain + others + unusable)
+    legs = frame(spark, LEGS, *rows)
     found = network.earliest_reach(legs, ports_frame(spark, port("P00"), port("ALONE")), at(0), at(50))
     expected = [("ALONE", 0, True), ("END", 21, False), *((f"P{step:02}", step, step == 0) for step in range(13))]
     assert values(found, "port_code", "hours_after", "is_source") == expected

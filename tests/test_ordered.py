@@ -37,7 +37,8 @@ def test_lookups_equal_a_walk_through_each_sorted_group(request, session, times)
 
     expected = {}
     for key in {row["key"] for row in rows}:
-        group = sorted((row for row in rows if row["key"] == key), key=lambda row: -1 if row["time"] is None else row["time"])
+        group = [row for row in rows if row["key"] == key]
+        group.sort(key=lambda row: -1 if row["time"] is None else row["time"])
         ids = [None, *((row["id"],) for row in group), None]
         for place, row in enumerate(group):
             amounts = [earlier["amount"] for earlier in group[:place] if earlier["amount"] is not None]
@@ -53,13 +54,15 @@ def test_no_task_gets_a_group_that_holds_half_of_the_rows(spark, time):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     rows = session.range(200_000).selectExpr("if(id % 2 = 0, -1, id div 10) AS key", f"{time} AS time", "id")
     numbered = with_ordered(rows, ["key"], ["time", "id"], {"earlier": total_before("1")})
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("earlier").alias("last")).collect()
+    per_task = numbered.groupBy(F.spark_partition_id())
+    tasks = per_task.agg(F.count("*").alias("rows"), F.max("earlier").alias("last")).collect()
     assert max(task.last for task in tasks) == 99_999
     assert max(task.rows for task in tasks) < 200_000 / 10
 
 
-def test_small_groups_cost_one_shuffle_and_no_join(strict_spark):
+def test_small_groups_cost_one_shuffle_and_no_join(strict_spark, capsys):
     rows = strict_spark.range(50_000).selectExpr("id div 5 AS key", "id")
-    plan = with_ordered(rows, ["key"], ["id"], {"earlier": total_before("1")})._jdf.queryExecution().executedPlan().toString()
+    with_ordered(rows, ["key"], ["id"], {"earlier": total_before("1")}).explain()
+    plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1
     assert "Join" not in plan

@@ -57,8 +57,10 @@ def play_roughly(spark, tmp_path, awkward_data):
 
 
 def test_the_models_do_not_depend_on_order_or_crashes(spark, play_roughly, warehouse, awkward_data):
-    play_roughly(partial(models.start_scores, warehouse=warehouse, ports=Inputs(spark, awkward_data).ports), "vessel_events")
-    assert_same_table(result(warehouse.staged_events.read(), STAGED_EVENTS), defined_rows(awkward_data, "stg_vessel_events"))
+    ports = Inputs(spark, awkward_data).ports
+    play_roughly(partial(models.start_scores, warehouse=warehouse, ports=ports), "vessel_events")
+    staged = result(warehouse.staged_events.read(), STAGED_EVENTS)
+    assert_same_table(staged, defined_rows(awkward_data, "stg_vessel_events"))
     assert_same_table(result(warehouse.visits.read(), VISITS), defined_rows(awkward_data, "vessel_turnaround"))
     assert_same_table(result(warehouse.scores.read(), SCORES), defined_rows(awkward_data, "congestion_scores"))
 
@@ -68,10 +70,17 @@ def test_the_models_do_not_depend_on_order_or_crashes(spark, play_roughly, wareh
     [
         (live.start_hourly_counts, ["vessel_events"], "hourly_counts", "stream_hourly_counts"),
         (live.start_vessel_status, ["vessel_events"], "vessel_status", "stream_vessel_status"),
-        (live.start_receipt_matching, ["alert_log", "alert_deliveries"], "confirmed_deliveries", "stream_alert_receipts"),
+        (
+            live.start_receipt_matching,
+            ["alert_log", "alert_deliveries"],
+            "confirmed_deliveries",
+            "stream_alert_receipts",
+        ),
     ],
 )
-def test_live_tables_do_not_depend_on_order_or_crashes(play_roughly, warehouse, awkward_data, start, tables, stored, query):
+def test_live_tables_do_not_depend_on_order_or_crashes(
+    play_roughly, warehouse, awkward_data, start, tables, stored, query
+):
     play_roughly(partial(start, warehouse=warehouse), *tables)
     assert_same_table(result(warehouse.tables()[stored].read()), defined_rows(awkward_data, query))
 
@@ -106,7 +115,8 @@ def test_hours_close_once_state_stays_small_and_untimely_reports_are_set_aside(s
         query = live.start_closed_hours(landing.stream, warehouse)
         query.awaitTermination()
         assert values(warehouse.closed_hours.read(), "event_hour_start", "arrivals", "departures") == closed
-    assert values(warehouse.untimely_reports.read(), "event_timestamp", "reason") == [(at(0.5), "late"), (at(9000), "early")]
+    set_aside = values(warehouse.untimely_reports.read(), "event_timestamp", "reason")
+    assert set_aside == [(at(0.5), "late"), (at(9000), "early")]
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
 
 
@@ -128,7 +138,8 @@ def test_the_stream_alerts_once_per_port_level_and_hour_across_crashes(spark, tm
     landing, ports = Landing(spark, tmp_path, "vessel_events"), ports_frame(spark, port("AAA", 1))
     for number, hours in enumerate([0.1, 0.2, 1.1]):
         landing.deliver(arrival(number, hours, expected_duration_hrs=24))
-        run_with_a_crash_at_every_table(lambda: models.start_alerts(landing.stream, warehouse, ports).awaitTermination())
+        start = partial(models.start_alerts, landing.stream, warehouse, ports)
+        run_with_a_crash_at_every_table(lambda: start().awaitTermination())
     assert values(warehouse.alert_log.read(), "triggered_at") == [at(0.1), at(1.1)]
 
 

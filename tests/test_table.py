@@ -64,11 +64,14 @@ def test_upserted_differences_lead_to_each_new_state_and_add_up_to_the_change(ta
     assert differences(table.read(), rows(*state), table.key, COLUMNS).isEmpty()
 
 
-def test_replacing_partitions_leaves_the_files_of_the_others(table, rows):
-    table.replace(rows((1, "a", 1), (2, "b", 2), (3, "c", 3)))
+def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path, rows):
+    table = Table(spark, tmp_path, COLUMNS, partition="day")
+    table.replace(rows((1, "a", 1), (2, "b", 2)))
+    table.append(rows((3, "b", 3)))
     kept = [name for name in table.read().inputFiles() if "day=a" in name]
-    table.replace_partitions(rows((4, "b", 4), (5, "d", 5)), ["c"])
-    assert content(table) == [(1, "a", 1), (4, "b", 4), (5, "d", 5)]
+    table.replace_partitions(rows((4, "b", 4), (5, "d", 5)))
+    table.replace_partitions(rows((6, "d", 6)))
+    assert content(table) == [(1, "a", 1), (4, "b", 4), (6, "d", 6)]
     assert kept and set(kept) <= set(table.read().inputFiles())
 
 
