@@ -92,7 +92,8 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 def _snapshot(spark: SparkSession, options: Options) -> None:
     """Merge the current hour's scores into the level history."""
     job = _Job(spark, options)
-    marts.take_snapshot(job.warehouse, job.warehouse.scores.read(), clock.truncate(job.as_of, clock.HOUR))
+    hour = clock.truncate(job.as_of, clock.HOUR)
+    marts.take_snapshot(job.warehouse, marts.stored_scores(job.warehouse, since=hour), hour)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:

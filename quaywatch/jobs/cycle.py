@@ -78,7 +78,7 @@ def _stages(
     report = run_data_tests(warehouse, ports)
     if report.passed():
         yield Outcome("tests", "done", report.failed)
-        raised = alerting.raise_alerts(warehouse, warehouse.scores.read(), ports, as_of, threshold)
+        raised = alerting.raise_alerts(warehouse, marts.stored_scores(warehouse, since=as_of), ports, as_of, threshold)
         yield Outcome("alerts", "done", raised)
     else:
         yield Outcome("tests", "failed", report.failed)

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from quaywatch.functions import clock
+from quaywatch.jobs.marts import stored_scores
 from quaywatch.operators import panels
 from quaywatch.operators.staging import present_time
 from quaywatch.operators.visits import still_in_port
@@ -32,8 +33,9 @@ class DashboardState:
     def of(cls, warehouse: Warehouse, ports: DataFrame, as_of: datetime | None = None) -> DashboardState:
         """The warehouse as it is now. Jobs that write to it afterwards do not change this state."""
         raw = warehouse.raw_events.read()
-        visits, scores, log = warehouse.visits.read(), warehouse.scores.read(), warehouse.alert_log.read()
-        return cls(as_of or present_time(raw), raw, visits, scores, ports, log)
+        as_of = as_of or present_time(raw)
+        scores = stored_scores(warehouse, since=as_of - clock.WEEK)
+        return cls(as_of, raw, warehouse.visits.read(), scores, ports, warehouse.alert_log.read())
 
     def panels(self) -> dict[str, DataFrame]:
         """Each panel's rows, by its name."""

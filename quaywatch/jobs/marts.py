@@ -47,6 +47,11 @@ def stamp_scores(scores: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def stored_scores(warehouse: Warehouse, since: datetime) -> DataFrame:
+    """The stored scores from the start of an instant's UTC day on. Earlier days' folders are not opened."""
+    return warehouse.scores.read().where(F.col("score_date") >= since.astimezone(UTC).date())
+
+
 def _changes(source: Table, followed: int | None) -> DataFrame | None:
     """The weighted rows that a table gained and lost after a version; None if there is no telling."""
     upserts = None if followed is None else source.upserted_since(followed)
@@ -124,7 +129,7 @@ def extend_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> No
         table.replace(stamp_scores(scores_from_activity(warehouse, ports, as_of), as_of))
         return
     restart = clock.from_micros(last_stored)
-    last_hour = table.read().where((F.col("score_date") == restart.date()) & (F.col("score_hour") == restart))
+    last_hour = stored_scores(warehouse, since=restart).where(F.col("score_hour") == restart)
     fresh = scores_from_activity(warehouse, ports, as_of, since=restart)
     table.upsert(stamp_scores(with_replaced(fresh, last_hour, table.key), as_of))
 

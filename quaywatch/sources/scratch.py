@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaywatch.session import is_local
+from quaywatch.session import default_settings, is_local
 from quaywatch.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,7 +46,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     Computing them first lets Spark plan the joins inside the block on their true size.
     """
-    rows.persist()
+    # Without this, even a few cached rows would keep all the partitions of their last shuffle.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         rows.count()
         yield rows

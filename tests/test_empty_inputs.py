@@ -10,6 +10,7 @@ from tests.rows import port, write_inputs
 ROWS_WITHOUT_TRAFFIC = {
     "alert_threshold_sweep": 11,
     "dashboard_refresh": 11,
+    "departure_outlook": 1,
     "dq_report": 33,
     "dq_table_constraints": 26,
     "kpi_tiles_today": 1,
