@@ -16,6 +16,7 @@ from quaywatch.jobs import alerting, exchange, ingest, marts
 from quaywatch.jobs.checks import run_data_tests
 from quaywatch.jobs.cycle import STAGES, run_cycle
 from quaywatch.jobs.dashboard import DashboardState, publish_panels
+from quaywatch.jobs.staging import rebuild_staging
 from quaywatch.operators.alerts import DEFAULT_THRESHOLD
 from quaywatch.operators.staging import present_time
 from quaywatch.plans.catalog import QUERIES
@@ -61,7 +62,10 @@ class _Job:
 
     @property
     def as_of(self) -> datetime:
-        return self._as_of or max(present_time(self.warehouse.raw_events.read()), models.stream_time(self.warehouse))
+        raw = self.warehouse.raw_events
+        if not raw.version and not self.warehouse.staged_events.version:
+            raise SystemExit(f"{self.warehouse.folder} holds no events; run 'cycle' or 'rebuild' on it first")
+        return self._as_of or max(present_time(raw.read()), models.stream_time(self.warehouse))
 
 
 def _cycle(spark: SparkSession, options: Options) -> int:
@@ -96,6 +100,15 @@ def _snapshot(spark: SparkSession, options: Options) -> None:
     marts.take_snapshot(job.warehouse, marts.stored_scores(job.warehouse, since=hour), hour)
 
 
+def _rebuild(spark: SparkSession, options: Options) -> None:
+    """Build staging, visits and scores from the raw table again, as is needed after a rule has changed."""
+    job = _Job(spark, options)
+    job.warehouse.raw_events.seed(job.inputs.path("vessel_events"))
+    as_of = job.as_of
+    rebuild_staging(job.warehouse, as_of)
+    marts.refresh_scores(job.warehouse, job.ports, as_of)
+
+
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Rebuild the scores of a range of UTC days."""
     job = _Job(spark, options)
@@ -228,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_query, "input", "--output", names=list(QUERIES))
     add(_cycle, *job, "--threshold", "--quarantine", "--stop-after")
     add(_test, *job, "--sources")
-    for run in (_dashboard, _snapshot, _ports, _archive, _receipts):
+    for run in (_dashboard, _snapshot, _rebuild, _ports, _archive, _receipts):
         add(run, *job)
     add(_backfill, *job, "first", "last")
     add(_dispatch, *job, "channels")

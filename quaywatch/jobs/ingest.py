@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,13 +23,12 @@ def ingested_by(raw: DataFrame, instant: datetime) -> DataFrame:
     return raw.where(F.col("ingested_at") <= instant)
 
 
-def unseen_rows(raw: Table, follower: Table, as_of: datetime) -> tuple[DataFrame | None, dict[str, int]]:
-    """The raw rows ingested by `as_of` that a table has not taken yet, and the progress to store with them.
+def unseen_rows(raw: Table, seen: Mapping[str, int], as_of: datetime) -> tuple[DataFrame | None, dict[str, int]]:
+    """The raw rows ingested by `as_of` that are new since the progress `seen`, and the progress to store next.
 
-    Every raw row is handed out exactly once, even if it is appended with an ingestion time that the
-    follower has already passed. The rows are None if the follower is up to date.
+    Every raw row is handed out exactly once, even if it is appended with an ingestion time that has
+    already been passed. The rows are None if there can be none.
     """
-    seen = follower.progress
     progress = {"raw_version": raw.version, "ingested_through": clock.to_micros(as_of)}
     if "raw_version" not in seen:
         return ingested_by(raw.read(), as_of), progress
@@ -91,7 +91,7 @@ def archive_events(warehouse: Warehouse, as_of: datetime) -> None:
     Each date that gains rows is rewritten as a few large files; the other dates are not touched.
     """
     archive = warehouse.archive
-    unseen, progress = unseen_rows(warehouse.raw_events, archive, as_of)
+    unseen, progress = unseen_rows(warehouse.raw_events, archive.progress, as_of)
     if unseen is None:
         return
     added = unseen.withColumn("event_day", F.coalesce(clock.utc_date("event_timestamp").cast("string"), F.lit(UNDATED)))

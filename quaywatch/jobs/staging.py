@@ -43,11 +43,17 @@ def merge_into_staging(warehouse: Warehouse, raw: DataFrame, run_time: datetime,
 
 def refresh_staging(warehouse: Warehouse, as_of: datetime) -> None:
     """Merge in every row of the raw table, ingested up to `as_of`, that no earlier refresh has seen."""
-    unseen, progress = unseen_rows(warehouse.raw_events, warehouse.staged_events, as_of)
+    unseen, progress = unseen_rows(warehouse.raw_events, warehouse.staged_events.progress, as_of)
     if unseen is not None:
         merge_into_staging(warehouse, unseen, as_of, **progress)
 
 
+def rebuild_staging(warehouse: Warehouse, as_of: datetime) -> None:
+    """Stage the raw table up to `as_of` from scratch. The tables downstream follow on their next refresh."""
+    raw, progress = unseen_rows(warehouse.raw_events, {}, as_of)
+    write_staging(warehouse, staging.stage_events(raw), as_of, **progress)
+
+
 def load_above_high_water_mark(warehouse: Warehouse, raw: DataFrame, run_time: datetime) -> None:
     """Stage only the raw rows dated after the newest stored event, replacing stored rows by event id.
 

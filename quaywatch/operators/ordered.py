@@ -4,7 +4,7 @@ A window sorts each of its groups in a single task. That suits one vessel's call
 not the number that all unnumbered craft share, nor a hub that sees a third of the traffic.
 
 `with_ordered` first looks for such groups in a sample of bounded size and cuts them, along their
-sort order, into slices that each fit a task. The window then runs per slice, and what a slice
+sort order, into slices that spread over the tasks. The window then runs per slice, and what a slice
 inherits from its neighbours (a count so far, the next row) comes from one summary row per slice.
 The sample decides only where the cuts fall: results are exact wherever that is. If no group is
 large, the plan is one ordinary window.
@@ -12,7 +12,6 @@ large, the plan is one ordinary window.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,13 +20,17 @@ from pyspark.sql import functions as F
 
 from quaywatch.session import shuffle_width
 
-MIN_SLICE_ROWS_SETTING = "spark.quaywatch.minSliceRows"
-MIN_SLICE_ROWS = 100_000
+# A group is cut if it would fill half of an average task, and has at least this many rows.
+MIN_CUT_ROWS = 100_000
+MIN_CUT_ROWS_SETTING = "spark.quaywatch.minCutRows"
+
+# The smallest such group gives this many slices, so that hashing spreads them evenly over the tasks.
+MIN_SLICES = 8
 
 # Slices grow with the table so that there are about this many cuts at most, whatever its size. That
 # bounds the sample, and the cuts and slice summaries, which are collected and broadcast.
-MAX_CUTS = 20_000
-SAMPLES_PER_SLICE = 50
+MAX_CUTS = 100_000
+SAMPLES_PER_SLICE = 10
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -92,10 +95,12 @@ def with_ordered(
     if cuts is None:
         return rows.selectExpr("*", *_windows(lookups, keys, order))
 
-    sliced = _assign_slices(rows, keys, order, cuts, most_cuts)
+    def sliced(how: str) -> DataFrame:
+        return _with_slice(rows.join(F.broadcast(cuts), list(keys), how), order, most_cuts)
+
     slice_keys = [*keys, "_slice"]
-    inside = sliced.selectExpr("*", *_windows(lookups, slice_keys, order))
-    outside = _inherited(sliced.where("_slice IS NOT NULL"), keys, order, lookups)
+    inside = sliced("left").selectExpr("*", *_windows(lookups, slice_keys, order))
+    outside = _inherited(sliced("inner"), keys, order, lookups)
     merged = {name: F.expr(lookup.merge.format(inside=name, outside=f"_{name}")) for name, lookup in lookups.items()}
     return inside.join(F.broadcast(outside), slice_keys, "left").withColumns(merged).select(*rows.columns, *lookups)
 
@@ -117,17 +122,21 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
     """The sorted places at which to cut each large group, and the most cuts in one group."""
     spark = rows.sparkSession
     total = rows.count()
-    slices = min(MAX_CUTS, 4 * shuffle_width(spark))
-    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), math.ceil(total / slices))
-    if total < 2 * slice_rows:
+    large = max(
+        int(spark.conf.get(MIN_CUT_ROWS_SETTING, str(MIN_CUT_ROWS))),
+        total / (2 * shuffle_width(spark)),
+        total * MIN_SLICES / MAX_CUTS,
+    )
+    if total < 2 * large:
         return None, 0
 
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.selectExpr(*keys, f"{_place(order)} AS _cut").sample(step / slice_rows, seed=0).distinct()
+    fraction = min(1.0, SAMPLES_PER_SLICE * MIN_SLICES / large)
+    sample = rows.selectExpr(*keys, f"{_place(order)} AS _cut").sample(fraction, seed=0).distinct()
+    spec = _spec(keys, ["_cut"])
     # Collecting fixes the cuts, so a task that is recomputed puts its rows in the same slices.
     cuts = (
-        sample.selectExpr("*", f"row_number() OVER ({_spec(keys, ['_cut'])}) AS _position")
-        .where(f"_position % {step} = 0")
+        sample.selectExpr("*", f"row_number() OVER ({spec}) AS _nth", f"count(*) OVER ({spec} {_ALL_ROWS}) AS _sampled")
+        .where(f"_sampled >= {large * fraction} AND _nth % {SAMPLES_PER_SLICE} = 0")
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
         .toArrow()
@@ -137,11 +146,13 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
     return spark.createDataFrame(cuts), max(len(places) for places in cuts["_cuts"])
 
 
-def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Add `_slice`, the number of cuts at or before the row, by bisection; null in uncut groups."""
-    sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_slice", F.expr("if(_cuts IS NULL, NULL, 0)"))
+def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Replace `_cuts` with `_slice`, the number of cuts at or before the row, found by bisection.
+
+    `_slice` must stay free of nulls and filters: Spark would push a filter down through the steps,
+    and each step would double its size.
+    """
+    sliced = rows.withColumn("_slice", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         reached = f"get(_cuts, _slice + {2**bit - 1}) <= {_place(order)}"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({reached}, {2**bit}, 0)"))

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from quaywatch.operators.ordered import MIN_SLICE_ROWS_SETTING
+from quaywatch.operators.ordered import MIN_CUT_ROWS_SETTING
 from quaywatch.session import build_session
 from quaywatch.warehouse import Warehouse
 from tests.awkward import write_awkward_inputs
@@ -27,7 +27,7 @@ def strict_spark(spark: SparkSession) -> SparkSession:
     """A session far from UTC in which even small groups are cut into slices."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    session.conf.set(MIN_CUT_ROWS_SETTING, "3")
     return session
 
 

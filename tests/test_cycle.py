@@ -104,3 +104,8 @@ def test_the_commands_run_a_warehouse_from_end_to_end(inputs, warehouse, capsys)
 
 def test_the_cycle_command_exits_with_one_when_a_test_fails(inputs, warehouse):
     assert main(["cycle", inputs(faulty=FAULTY).folder, warehouse.folder]) == 1
+
+
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(inputs, warehouse):
+    with pytest.raises(SystemExit, match="holds no events"):
+        main(["dashboard", inputs().folder, warehouse.folder])

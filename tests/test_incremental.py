@@ -89,3 +89,13 @@ def test_snapshots_open_versions_only_for_tracked_changes_and_may_be_repeated(sp
         ("AAA", at(2), None, True, 3),
         ("BBB", at(0), None, True, 1),
     ]
+
+
+def test_a_rebuild_can_go_back_in_time_and_later_refreshes_build_on_it(spark, warehouse):
+    warehouse.raw_events.append(raw_frame(spark, arrival(1, 0.5), departure(2, 2.5)))
+    steps = [(staging.refresh_staging, 3, at(2.5)), (staging.rebuild_staging, 1, None)]
+    for stage, hour, departed_at in [*steps, steps[0]]:
+        stage(warehouse, at(hour))
+        marts.refresh_scores(warehouse, ports_frame(spark, port()), at(hour))
+        assert values(warehouse.visits.read(), "departed_at") == [departed_at]
+        assert warehouse.scores.read().count() == hour + 1

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaywatch.operators import ordered
-from quaywatch.operators.ordered import max_before, next_row, previous_row, total_before, with_ordered
+from quaywatch.operators.ordered import group_total, max_before, next_row, previous_row, total_before, with_ordered
 from tests.rows import frame
 
 COLUMNS = {"key": "string", "time": "int", "id": "int", "amount": "int"}
@@ -17,6 +17,7 @@ LOOKUPS = {
     "most": max_before("amount"),
     "before": previous_row("id"),
     "after": next_row("id"),
+    "size": group_total("1"),
 }
 
 
@@ -42,14 +43,14 @@ def test_lookups_equal_a_walk_through_each_sorted_group(request, session, times)
         ids = [None, *((row["id"],) for row in group), None]
         for place, row in enumerate(group):
             amounts = [earlier["amount"] for earlier in group[:place] if earlier["amount"] is not None]
-            expected[row["id"]] = (sum(amounts), max(amounts, default=None), ids[place], ids[place + 2])
-    assert sorted((row.id, row[-4:]) for row in found.collect()) == sorted(expected.items())
+            expected[row["id"]] = (sum(amounts), max(amounts, default=None), ids[place], ids[place + 2], len(group))
+    assert sorted((row.id, row[-5:]) for row in found.collect()) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("time", ["id", "0"])
 def test_no_task_gets_a_group_that_holds_half_of_the_rows(spark, time):
     session = spark.newSession()
-    session.conf.set(ordered.MIN_SLICE_ROWS_SETTING, "1000")
+    session.conf.set(ordered.MIN_CUT_ROWS_SETTING, "1000")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     rows = session.range(200_000).selectExpr("if(id % 2 = 0, -1, id div 10) AS key", f"{time} AS time", "id")
@@ -60,6 +61,18 @@ def test_no_task_gets_a_group_that_holds_half_of_the_rows(spark, time):
     assert max(task.rows for task in tasks) < 200_000 / 10
 
 
+def test_the_plan_stays_small_with_the_many_cuts_of_a_large_cluster(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(ordered.MIN_CUT_ROWS_SETTING, "1")
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = session.range(400_000).selectExpr("id % 2 AS key", "id")
+    numbered = with_ordered(rows, ["key"], ["id"], {"earlier": total_before("1")})
+    wrong = numbered.where("earlier != id div 2")
+    wrong.explain()
+    assert len(capsys.readouterr().out) < 30_000
+    assert wrong.isEmpty()
+
+
 def test_small_groups_cost_one_shuffle_and_no_join(strict_spark, capsys):
     rows = strict_spark.range(50_000).selectExpr("id div 5 AS key", "id")
     with_ordered(rows, ["key"], ["id"], {"earlier": total_before("1")}).explain()
