@@ -108,8 +108,9 @@ def delays_by_prior_level(visits: DataFrame, scores: DataFrame, as_of: datetime)
     stays = plausible_stays(visits).withColumn("hour", prior_hour)
     arrivals = stays.groupBy("port_code", "hour", "cargo_type").agg(*_delay_totals())
     levels = scores.select("port_code", clock.hour_number("score_hour").alias("hour"), "congestion_level")
+    # Spark sizes unstored scores by their eventful hours alone, and might broadcast far more than it thinks.
     return (
-        arrivals.join(levels, ["port_code", "hour"], "left")
+        arrivals.join(levels.hint("merge"), ["port_code", "hour"], "left")
         .groupBy(F.expr("coalesce(congestion_level, 'UNKNOWN') AS prior_level"), "cargo_type")
         .agg(*_add_up_delays())
         .drop("avg_stay_hrs")
