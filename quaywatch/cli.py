@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch import schemas
 from quaywatch.functions import clock
-from quaywatch.jobs import alerting, exchange, ingest, marts
+from quaywatch.jobs import alerting, exchange, ingest, marts, staging
 from quaywatch.jobs.checks import run_data_tests
 from quaywatch.jobs.cycle import STAGES, run_cycle
 from quaywatch.jobs.dashboard import DashboardState, publish_panels
-from quaywatch.jobs.staging import rebuild_staging
 from quaywatch.operators.alerts import DEFAULT_THRESHOLD
 from quaywatch.operators.staging import present_time
 from quaywatch.plans.catalog import QUERIES
@@ -105,7 +104,10 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
     job = _Job(spark, options)
     job.warehouse.raw_events.seed(job.inputs.path("vessel_events"))
     as_of = job.as_of
-    rebuild_staging(job.warehouse, as_of)
+    if staging.is_screened(job.warehouse):
+        staging.rebuild_screened_staging(job.warehouse, job.ports, as_of)
+    else:
+        staging.rebuild_staging(job.warehouse, as_of)
     marts.refresh_scores(job.warehouse, job.ports, as_of)
 
 

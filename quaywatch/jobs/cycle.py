@@ -10,16 +10,11 @@ from pyspark.sql import DataFrame
 
 from quaywatch.jobs import alerting, marts
 from quaywatch.jobs.checks import run_data_tests
-from quaywatch.jobs.ingest import current_ports, ingest_feed, ingested_by
-from quaywatch.jobs.staging import refresh_staging, write_staging
-from quaywatch.operators import quality
-from quaywatch.operators.activity import hourly_activity
+from quaywatch.jobs.ingest import current_ports, ingest_feed
+from quaywatch.jobs.staging import refresh_screened_staging, refresh_staging
 from quaywatch.operators.alerts import DEFAULT_THRESHOLD
-from quaywatch.operators.scores import port_hours, score
-from quaywatch.operators.staging import present_time, stage_events
-from quaywatch.operators.visits import pair_visits
+from quaywatch.operators.staging import present_time
 from quaywatch.sources.inputs import Inputs
-from quaywatch.sources.scratch import materialize
 from quaywatch.warehouse import Warehouse
 
 STAGES = ("ingest", "staging", "turnaround", "scores", "tests", "alerts")
@@ -52,6 +47,7 @@ def run_cycle(
 
     Alerts are raised only if all tests of the three models pass. With `quarantine`, events at unknown
     ports and visits of impossible length are set aside first, so that they silence no alerts.
+    The models are built in full on the first run and when `quarantine` is switched, and by changes otherwise.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
@@ -72,8 +68,17 @@ def _stages(
 
     as_of = as_of or present_time(warehouse.raw_events.read())
     ports = current_ports(warehouse, inputs.ports)
-    build_models = _rebuild_without_failures if quarantine else _refresh_models
-    yield from build_models(warehouse, ports, as_of)
+    if quarantine:
+        refresh_screened_staging(warehouse, ports, as_of)
+    else:
+        refresh_staging(warehouse, as_of)
+    yield Outcome("staging", "done", warehouse.staged_events.read())
+
+    marts.refresh_visits(warehouse, as_of)
+    yield Outcome("turnaround", "done", warehouse.visits.read())
+
+    marts.refresh_scores(warehouse, ports, as_of)
+    yield Outcome("scores", "done", warehouse.scores.read())
 
     report = run_data_tests(warehouse, ports)
     if report.passed():
@@ -83,30 +88,3 @@ def _stages(
     else:
         yield Outcome("tests", "failed", report.failed)
         yield Outcome("alerts", "skipped", warehouse.alert_log.read().where("false"))
-
-
-def _refresh_models(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> Iterator[Outcome]:
-    refresh_staging(warehouse, as_of)
-    yield Outcome("staging", "done", warehouse.staged_events.read())
-    marts.refresh_visits(warehouse, as_of)
-    yield Outcome("turnaround", "done", warehouse.visits.read())
-    marts.refresh_scores(warehouse, ports, as_of)
-    yield Outcome("scores", "done", warehouse.scores.read())
-
-
-def _rebuild_without_failures(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> Iterator[Outcome]:
-    """Build the models in full, so that rows leave quarantine once their port is added or their report corrected."""
-    raw = ingested_by(warehouse.raw_events.read(), as_of)
-    events = materialize(quality.flag_unknown_ports(stage_events(raw), ports))
-    warehouse.quarantined_events.replace(events.where("failed_test IS NOT NULL"))
-    write_staging(warehouse, events.where("failed_test IS NULL"), as_of)
-    yield Outcome("staging", "done", warehouse.staged_events.read())
-
-    visits = materialize(quality.flag_impossible_stays(pair_visits(warehouse.staged_events.read())))
-    warehouse.quarantined_visits.replace(visits.where("failed_test IS NOT NULL"))
-    warehouse.visits.replace(marts.stamp_visits(visits.where("failed_test IS NULL"), as_of))
-    yield Outcome("turnaround", "done", warehouse.visits.read())
-
-    warehouse.activity.replace(hourly_activity(warehouse.staged_events.read(), warehouse.visits.read()))
-    warehouse.scores.replace(marts.stamp_scores(score(port_hours(warehouse.activity.read(), ports, as_of)), as_of))
-    yield Outcome("scores", "done", warehouse.scores.read())

@@ -23,19 +23,17 @@ def ingested_by(raw: DataFrame, instant: datetime) -> DataFrame:
     return raw.where(F.col("ingested_at") <= instant)
 
 
-def unseen_rows(raw: Table, seen: Mapping[str, int], as_of: datetime) -> tuple[DataFrame | None, dict[str, int]]:
+def unseen_rows(raw: Table, seen: Mapping[str, int], as_of: datetime) -> tuple[DataFrame, dict[str, int]]:
     """The raw rows ingested by `as_of` that are new since the progress `seen`, and the progress to store next.
 
     Every raw row is handed out exactly once, even if it is appended with an ingestion time that has
-    already been passed. The rows are None if there can be none.
+    already been passed.
     """
     progress = {"raw_version": raw.version, "ingested_through": clock.to_micros(as_of)}
     if "raw_version" not in seen:
         return ingested_by(raw.read(), as_of), progress
 
     progress["ingested_through"] = max(progress["ingested_through"], seen["ingested_through"])
-    if progress.items() <= seen.items():
-        return None, progress
     appended, passed = raw.appended_since(seen["raw_version"]), clock.from_micros(seen["ingested_through"])
     if appended is None:
         raise RuntimeError(f"{raw.path} may only be appended to, but was changed in another way")
@@ -92,7 +90,7 @@ def archive_events(warehouse: Warehouse, as_of: datetime) -> None:
     """
     archive = warehouse.archive
     unseen, progress = unseen_rows(warehouse.raw_events, archive.progress, as_of)
-    if unseen is None:
+    if progress == archive.progress:
         return
     added = unseen.withColumn("event_day", F.coalesce(clock.utc_date("event_timestamp").cast("string"), F.lit(UNDATED)))
     # The calendar bounds the number of days, and broadcasting them lets Spark skip the other folders.

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
+from quaywatch.jobs.staging import is_screened
 from quaywatch.operators.activity import hourly_activity, restated_activity
 from quaywatch.operators.history import snapshot_changes
 from quaywatch.operators.joins import fingerprints, narrow_to
 from quaywatch.operators.merge import REPLACED, differences, weighted, with_replaced
+from quaywatch.operators.quality import flag_impossible_stays
 from quaywatch.operators.scores import port_hours, score
 from quaywatch.operators.visits import VESSEL_AT_PORT, pair_visits
 from quaywatch.schemas import SCORES, VISITS
@@ -64,21 +66,37 @@ def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
     One late event renumbers all later visits of its vessel at its port, so every vessel and port
     that gained or lost an event is paired again from its first event on.
     """
-    staged, table = warehouse.staged_events, warehouse.visits
-    followed, version = table.progress.get("staging_version"), staged.version
-    if followed == version:
+    staged, followed = warehouse.staged_events, warehouse.visits.progress.get("staging_version")
+    if followed == staged.version:
         return
     changed = _changes(staged, followed)
     if changed is None:
-        table.replace(stamp_visits(pair_visits(staged.read()), run_time), staging_version=version)
+        _store_visits(warehouse, pair_visits(staged.read()), None, run_time)
         return
     with (
         cached(fingerprints(changed, VESSEL_AT_PORT)) as touched,
         cached(narrow_to(staged.read(), touched, VESSEL_AT_PORT)) as their_events,
     ):
-        their_visits = narrow_to(table.read(), touched, VESSEL_AT_PORT)
-        changes = differences(their_visits, pair_visits(their_events), table.key, VISITS)
-        table.upsert(stamp_visits(changes, run_time), staging_version=version)
+        _store_visits(warehouse, pair_visits(their_events), touched, run_time)
+
+
+def _store_visits(warehouse: Warehouse, visits: DataFrame, touched: DataFrame | None, run_time: datetime) -> None:
+    """Store visits in place of those of the touched vessels and ports, or of all if that is None."""
+
+    def store(table: Table, rows: DataFrame) -> None:
+        version = warehouse.staged_events.version
+        if touched is None:
+            table.replace(stamp_visits(rows, run_time), staging_version=version)
+        else:
+            changes = differences(narrow_to(table.read(), touched, VESSEL_AT_PORT), rows, table.key, VISITS)
+            table.upsert(stamp_visits(changes, run_time), staging_version=version)
+
+    if not is_screened(warehouse):
+        store(warehouse.visits, visits)
+        return
+    with cached(flag_impossible_stays(visits)) as flagged:
+        store(warehouse.quarantined_visits, flagged.where("failed_test IS NOT NULL"))
+        store(warehouse.visits, flagged.where("failed_test IS NULL"))
 
 
 def refresh_activity(warehouse: Warehouse) -> None:

@@ -1,7 +1,9 @@
-"""Keeping the staging table: in full, from a high-water mark, or by merging whatever is newer."""
+"""Keeping the staging table: in full, by merging whatever is newer, or from a high-water mark."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,48 +12,99 @@ from pyspark.sql import functions as F
 from quaywatch.jobs.ingest import ingested_by, unseen_rows
 from quaywatch.operators import staging
 from quaywatch.operators.joins import fingerprints, narrow_to
-from quaywatch.operators.merge import REPLACED, with_replaced
+from quaywatch.operators.merge import DELETED, REPLACED, with_replaced
+from quaywatch.operators.quality import flag_unknown_ports
 from quaywatch.sources.scratch import cached
+from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
+_IS_NEWER = f"{REPLACED} IS NULL OR ingested_at > {REPLACED}.ingested_at"
+
 
 def _stamped(events: DataFrame, run_time: datetime) -> DataFrame:
     return events.withColumn("updated_at", F.lit(run_time))
 
 
+@contextmanager
+def _staged_against(table: Table, raw: DataFrame) -> Iterator[DataFrame]:
+    """The staged events of raw rows, each with the version that the table holds of it."""
+    with cached(fingerprints(raw, table.key)) as batch:
+        held = narrow_to(table.read(), batch, table.key).select(*table.key, *table.remembered)
+        yield with_replaced(staging.stage_events(raw), held, table.key)
+
+
 def write_staging(warehouse: Warehouse, events: DataFrame, run_time: datetime, **progress: int) -> None:
     """Replace the staging table with staged events."""
     warehouse.staged_events.replace(_stamped(events, run_time), **progress)
 
 
-def _load(warehouse: Warehouse, raw: DataFrame, run_time: datetime, replaces: str, **progress: int) -> None:
-    """Stage raw rows, insert the new events, and replace the stored ones for which the SQL `replaces` holds."""
-    table, events = warehouse.staged_events, staging.stage_events(raw)
+def merge_into_staging(warehouse: Warehouse, raw: DataFrame, run_time: datetime, **progress: int) -> None:
+    """Stage raw rows and store those that are new or newer. Neither their order nor their lateness matters."""
+    table = warehouse.staged_events
     if not table.version:
-        write_staging(warehouse, events, run_time, **progress)
+        write_staging(warehouse, staging.stage_events(raw), run_time, **progress)
         return
-    with cached(fingerprints(raw, table.key)) as batch:
-        held = narrow_to(table.read(), batch, table.key).select(*table.key, *table.remembered)
-        chosen = with_replaced(events, held, table.key).where(f"{REPLACED} IS NULL OR {replaces}")
-        table.upsert(_stamped(chosen, run_time), **progress)
+    with _staged_against(table, raw) as events:
+        table.upsert(_stamped(events.where(_IS_NEWER), run_time), **progress)
 
 
-def merge_into_staging(warehouse: Warehouse, raw: DataFrame, run_time: datetime, **progress: int) -> None:
-    """Stage raw rows and store those that are new or newer. Neither their order nor their lateness matters."""
-    _load(warehouse, raw, run_time, replaces=f"ingested_at > {REPLACED}.ingested_at", **progress)
+def rebuild_staging(warehouse: Warehouse, as_of: datetime) -> None:
+    """Stage the raw table up to `as_of` from scratch. The tables downstream follow on their next refresh."""
+    raw, progress = unseen_rows(warehouse.raw_events, {}, as_of)
+    write_staging(warehouse, staging.stage_events(raw), as_of, **progress)
+    for quarantine in (warehouse.quarantined_events, warehouse.quarantined_visits):
+        if quarantine.version:
+            quarantine.replace(quarantine.read().where("false"))
 
 
 def refresh_staging(warehouse: Warehouse, as_of: datetime) -> None:
     """Merge in every row of the raw table, ingested up to `as_of`, that no earlier refresh has seen."""
-    unseen, progress = unseen_rows(warehouse.raw_events, warehouse.staged_events.progress, as_of)
-    if unseen is not None:
+    if is_screened(warehouse):
+        rebuild_staging(warehouse, as_of)
+    seen = warehouse.staged_events.progress
+    unseen, progress = unseen_rows(warehouse.raw_events, seen, as_of)
+    if not progress.items() <= seen.items():
         merge_into_staging(warehouse, unseen, as_of, **progress)
 
 
-def rebuild_staging(warehouse: Warehouse, as_of: datetime) -> None:
-    """Stage the raw table up to `as_of` from scratch. The tables downstream follow on their next refresh."""
+def is_screened(warehouse: Warehouse) -> bool:
+    """Whether the models were last built with the rows that fail their tests set aside."""
+    return "quarantine_version" in warehouse.staged_events.progress
+
+
+@contextmanager
+def _screened(warehouse: Warehouse, events: DataFrame, ports: DataFrame) -> Iterator[DataFrame]:
+    """Make the events at unknown ports the quarantine, and give all events with those marked as `DELETED`."""
+    with cached(flag_unknown_ports(events, ports)) as flagged:
+        warehouse.quarantined_events.replace(flagged.where("failed_test IS NOT NULL"))
+        yield flagged.withColumn(DELETED, F.expr("failed_test IS NOT NULL"))
+
+
+def rebuild_screened_staging(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> None:
+    """`rebuild_staging`, but events at unknown ports go to quarantine, as impossible visits then will too.
+
+    The staging table records which version of the quarantine goes with it, in case a run dies between the two.
+    """
     raw, progress = unseen_rows(warehouse.raw_events, {}, as_of)
-    write_staging(warehouse, staging.stage_events(raw), as_of, **progress)
+    with _screened(warehouse, staging.stage_events(raw), ports) as events:
+        progress["quarantine_version"] = warehouse.quarantined_events.version
+        write_staging(warehouse, events.where(f"NOT {DELETED}"), as_of, **progress)
+
+
+def refresh_screened_staging(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> None:
+    """Reach the result of `rebuild_screened_staging` by changes, unless a port with events has been removed.
+
+    Quarantined events are offered again on every run, so they are released once their port is added.
+    """
+    table, quarantine = warehouse.staged_events, warehouse.quarantined_events
+    if not is_screened(warehouse) or not table.read().join(ports, "port_code", "left_anti").isEmpty():
+        rebuild_screened_staging(warehouse, ports, as_of)
+        return
+    unseen, progress = unseen_rows(warehouse.raw_events, table.progress, as_of)
+    offered = unseen.unionByName(quarantine.read(table.progress["quarantine_version"]), allowMissingColumns=True)
+    with _staged_against(table, offered) as staged, _screened(warehouse, staged.where(_IS_NEWER), ports) as events:
+        changes = events.where(f"NOT {DELETED} OR {REPLACED} IS NOT NULL")
+        table.upsert(_stamped(changes, as_of), quarantine_version=quarantine.version, **progress)
 
 
 def load_above_high_water_mark(warehouse: Warehouse, raw: DataFrame, run_time: datetime) -> None:
@@ -60,8 +113,13 @@ def load_above_high_water_mark(warehouse: Warehouse, raw: DataFrame, run_time: d
     This is the cheapest load, as both bounds reach the scan, but it passes over late events and
     corrections for good. `merge_into_staging` repairs that, and `refresh_staging` avoids it.
     """
-    mark = staging.latest(warehouse.staged_events.read(), "event_timestamp")
-    _load(warehouse, ingested_by(raw, run_time).where(F.col("event_timestamp") > mark), run_time, replaces="true")
+    table = warehouse.staged_events
+    above = ingested_by(raw, run_time).where(F.col("event_timestamp") > staging.latest(table.read(), "event_timestamp"))
+    if not table.version:
+        write_staging(warehouse, staging.stage_events(above), run_time)
+        return
+    with _staged_against(table, above) as events:
+        table.upsert(_stamped(events, run_time))
 
 
 def quarantine_rejected_reports(warehouse: Warehouse, raw: DataFrame) -> None:

@@ -56,4 +56,5 @@ def weighted(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     The first of the columns must never be null in a real row.
     """
     now, before = ", ".join(columns), ", ".join(f"{REPLACED}.{name}" for name in columns)
-    return changes.selectExpr(f"stack(2, 1, {now}, -1, {before}) AS (weight, {now})").where(f"{columns[0]} IS NOT NULL")
+    both = f"stack(2, int(NOT {DELETED}), {now}, -1, {before}) AS (weight, {now})"
+    return changes.selectExpr(both).where(f"weight != 0 AND {columns[0]} IS NOT NULL")

@@ -86,9 +86,9 @@ class Table:
         """The markers stored since the table was last replaced."""
         return dict(self._latest().progress)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not affect the returned DataFrame."""
-        commit = self._latest()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were at a version. Later writes do not affect the result."""
+        commit = self._latest() if version is None else self._load(_commit_name(version))
         rows = self._scan(commit.folders, self.columns, partitioned=bool(self.partition))
         if commit.seed:
             rows = self.spark.read.schema(ddl(self.columns)).parquet(commit.seed).select(*self.columns).union(rows)

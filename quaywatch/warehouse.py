@@ -18,6 +18,7 @@ _STORED_EVENTS = {**schemas.STAGED_EVENTS, "updated_at": "timestamp"}
 _STORED_VISITS = {"turnaround_id": "string", **schemas.VISITS, "computed_at": "timestamp", "arrival_date": "date"}
 _STORED_SCORES = {"score_id": "string", **schemas.SCORES, "computed_at": "timestamp", "score_date": "date"}
 _ARCHIVED_EVENTS = {**schemas.VESSEL_EVENTS, "event_day": "string"}
+_FAILED_TEST = {"failed_test": "string"}
 _REJECTED_REPORTS = {
     **schemas.VESSEL_EVENTS,
     "first_failed_rule": "string",
@@ -74,8 +75,8 @@ class Warehouse:
         self.refused_lines = table("quarantine/feed_lines", REFUSED_LINES)
         self.refused_updates = table("quarantine/port_updates", {**schemas.PORT_UPDATES, "failed_rule": "string"})
         self.rejected_reports = table("quarantine/raw_events", _REJECTED_REPORTS)
-        self.quarantined_events = table("quarantine/staged_events", {**schemas.STAGED_EVENTS, "failed_test": "string"})
-        self.quarantined_visits = table("quarantine/visits", {**schemas.VISITS, "failed_test": "string"})
+        self.quarantined_events = table("quarantine/staged_events", {**schemas.STAGED_EVENTS, **_FAILED_TEST})
+        self.quarantined_visits = table("quarantine/visits", {**schemas.VISITS, **_FAILED_TEST}, "arrival_event_id")
         self.untimely_reports = table("quarantine/untimely_reports", {**schemas.VESSEL_EVENTS, "reason": "string"})
 
     @classmethod

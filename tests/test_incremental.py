@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import random
 from datetime import date
+from functools import partial
+
+from pyspark.sql import functions as F
 
 from quaywatch.derived import Derived
 from quaywatch.jobs import marts, staging
 from quaywatch.jobs.ingest import ingested_by
+from quaywatch.operators.activity import hourly_activity
+from quaywatch.operators.scores import port_hours, score
 from quaywatch.schemas import SCORES, STAGED_EVENTS, VISITS
 from tests.awkward import BERTHS, awkward_events
 from tests.comparison import assert_same_table
+from tests.crashes import run_with_a_crash_at_every_table
 from tests.rows import arrival, at, departure, event_id, frame, port, ports_frame, raw_frame, values
 
 
@@ -31,6 +37,32 @@ def test_every_refresh_leaves_the_tables_as_a_full_build_would(spark, warehouse,
         assert_same_table(warehouse.scores.read().select(*SCORES), full.scores())
 
 
+def test_screened_refreshes_follow_corrections_and_ports_that_come_and_go(spark, warehouse):
+    warehouse.raw_events.append(raw_frame(spark, *awkward_events(random.Random(3), 300)))
+    for as_of, codes in [(at(100), ["VRAX", "BIG"]), (at(160), ["VRAX", "BIG", "AAA"]), (at(216), ["VRAX", "AAA"])]:
+        ports = ports_frame(spark, *map(port, codes))
+        run_with_a_crash_at_every_table(partial(staging.refresh_screened_staging, warehouse, ports, as_of))
+        marts.refresh_scores(warehouse, ports, as_of)
+
+    full, known = Derived(warehouse.raw_events.read(), ports), F.col("port_code").isin(codes)
+    events, visits = full.events.where(known), full.visits.where(known)
+    kept = visits.where("departed_at IS NULL OR actual_duration_hrs > 0")
+    expected = {
+        warehouse.staged_events: events,
+        warehouse.quarantined_events: full.events.where(~known),
+        warehouse.visits: kept,
+        warehouse.quarantined_visits: visits.where("actual_duration_hrs <= 0"),
+        warehouse.scores: score(port_hours(hourly_activity(events, kept), ports, as_of)),
+    }
+    for table, rows in expected.items():
+        assert_same_table(table.read().select(*rows.columns), rows)
+
+    staging.refresh_staging(warehouse, as_of)
+    marts.refresh_visits(warehouse, as_of)
+    assert_same_table(warehouse.visits.read().select(*VISITS), full.visits)
+    assert warehouse.quarantined_events.read().isEmpty() and warehouse.quarantined_visits.read().isEmpty()
+
+
 def test_corrections_take_back_visits_waits_and_the_first_hours(spark, warehouse):
     other = {"imo_number": "IMO2000002", "expected_duration_hrs": 40}
     reports = [arrival(1, 0.5), arrival(2, 3.5, **other), arrival(3, 3.6, imo_number="IMO3000003")]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from fractions import Fraction
+
 from quaywatch.derived import Derived
 from quaywatch.operators import occupancy, scores, visits
 from quaywatch.operators.staging import stage_events
@@ -70,6 +74,25 @@ def test_scores_round_exact_halves_away_from_zero(spark):
     assert values(found, "hour", "unclamped_score", "congestion_score") == expected
 
 
+def test_scores_equal_the_formula_in_exact_fractions(spark):
+    chance = random.Random(0)
+    ranges = {
+        "berth_capacity": (1, 64),
+        "active_vessels": (0, 30),
+        "wait_mean": (-2500, 2500),
+        "arrivals_count": (0, 6),
+        "rate_hours": (1, 9),
+        "rate_arrivals": (9, 48),
+    }
+    hours = [{name: chance.randint(*ends) for name, ends in ranges.items()} for _ in range(20_000)]
+
+    for hour, (_, found) in zip(hours, values(scored(spark, *hours), "hour", "unclamped_score"), strict=True):
+        fill = min(Fraction(hour["active_vessels"], hour["berth_capacity"]), 1)
+        surge = min(Fraction(hour["arrivals_count"] * hour["rate_hours"], hour["rate_arrivals"]), 1)
+        total = 40 * fill + 35 * min(Fraction(hour["wait_mean"], 2400), 1) + 25 * surge
+        assert found == math.copysign(math.floor(abs(total) * 100 + Fraction(1, 2)), total) / 100
+
+
 def test_a_port_without_berths_counts_as_full(spark):
     assert values(scored(spark, {"berth_capacity": 0}), "berth_utilisation_pct", "congestion_score") == [(None, 40)]
 
