@@ -1,8 +1,8 @@
 """Keeping the visit, activity, score and history tables, in full or by changes.
 
 Each incremental table stores the versions of the tables that it was made from, and works from their
-changes since. So a step that is up to date does nothing, and one that was skipped or
-died catches up on its next run.
+changes since. So a step that is up to date does nothing, and one that was skipped or died catches up
+on its next run.
 """
 
 from __future__ import annotations

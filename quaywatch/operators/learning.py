@@ -33,6 +33,9 @@ PRIOR_VISITS = 5
 # Stays beyond e times their plan, or under 1/e of it, are mostly mispaired. They count as at that limit.
 LOG_RATIO_LIMIT = 1.0
 
+# In training the forecast, a day counts half as much as one that is this much more recent.
+HALF_LIFE_DAYS = 3.5
+
 _HOURS_OF_DAY = range(24)
 _PREDICTORS = ("usual_traffic", "rhythm", "smooth_rhythm", "weeks_fill", "days_fill", "fading_fill")
 
@@ -142,8 +145,9 @@ def forecast_last_day(scores: DataFrame, as_of: datetime) -> DataFrame:
     table = table.withColumn("features", _vector([f"coalesce({name}, 0)" for name in _PREDICTORS]))
     examples, last_day = table.where("day < 0 AND usual_traffic IS NOT NULL"), table.where("day = 0")
     if examples.selectExpr("min(actual_score) < max(actual_score)").first()[0]:
-        model = LinearRegression(labelCol="actual_score", solver="normal", regParam=0.01).fit(examples)
-        predicted = model.transform(last_day)
+        regression = LinearRegression(labelCol="actual_score", weightCol="weight", solver="normal", regParam=0.01)
+        weighted = examples.withColumn("weight", F.expr(f"pow(2, day / {HALF_LIFE_DAYS})"))
+        predicted = regression.fit(weighted).transform(last_day)
     else:
         predicted = last_day.withColumn("prediction", F.expr("coalesce(usual_traffic + weeks_fill, 0)"))
     return (

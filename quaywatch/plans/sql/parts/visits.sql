@@ -1,19 +1,19 @@
--- The visits as each run sees them: the n-th arrival takes the n-th of the sorted departure times.
+-- The visits as each run sees them: an arrival takes the time of the departure with the same number.
 -- uses: staged
-WITH calls AS (
-    SELECT as_of, imo_number, port_code,
-           list(event_id ORDER BY event_timestamp, event_id) FILTER (event_type = 'ARRIVAL') AS arrival_ids,
-           list(event_timestamp ORDER BY event_timestamp) FILTER (event_type = 'DEPARTURE') AS departure_times
-    FROM staged GROUP BY ALL
+WITH numbered AS (
+    SELECT *, count(*) OVER (PARTITION BY as_of, imo_number, port_code, event_type ORDER BY event_timestamp, event_id)
+                  AS visit_rank
+    FROM staged
+), matched AS (
+    SELECT *, lead(event_timestamp) OVER (PARTITION BY as_of, imo_number, port_code, visit_rank ORDER BY event_type)
+                  AS departed_at
+    FROM numbered
 )
-SELECT as_of, event_id AS arrival_event_id, imo_number, port_code, vessel_name, berth_id::INT AS berth_id,
-       cargo_type, shipping_line, expected_duration_hrs, event_timestamp AS arrived_at, event_date,
-       list_position(arrival_ids, event_id)::BIGINT AS visit_rank,
-       departure_times[visit_rank] AS departed_at,
+SELECT as_of, event_id AS arrival_event_id, imo_number, port_code, visit_rank, vessel_name, berth_id::INT AS berth_id,
+       cargo_type, shipping_line, expected_duration_hrs, event_date, event_timestamp AS arrived_at, departed_at,
        (expected_duration_hrs * 10)::BIGINT * 360000000 AS plan_us,
        epoch_us(departed_at) - epoch_us(arrived_at) AS stay_us,
        sign(stay_us) * ((abs(stay_us) + 18000000) // 36000000) * 0.01 AS actual_duration_hrs,
        sign(stay_us - plan_us) * ((abs(stay_us - plan_us) + 18000000) // 36000000) * 0.01 AS delay_hrs,
        stay_us > plan_us AS is_delayed
-FROM staged JOIN calls USING (as_of, imo_number, port_code)
-WHERE event_type = 'ARRIVAL'
+FROM matched WHERE event_type = 'ARRIVAL'

@@ -47,7 +47,8 @@ def start_hourly_counts(raw: DataFrame, warehouse: Warehouse, every: str | None
 
     def add_new_movements(batch: DataFrame, batch_id: int) -> None:
         if not is_new_batch(table, batch_id):
-            return discard(batch)
+            discard(batch)
+            return
         hour = clock.round_down("event_timestamp", clock.HOUR_US).alias("event_hour_start")
         with cached(batch.where("is_new").groupBy("port_code", hour).agg(*_counts_by_type())) as added:
             totals = (

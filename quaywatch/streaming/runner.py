@@ -56,7 +56,10 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 
 def is_new_batch(table: Table, batch_id: int) -> bool:
     """Whether a table has yet to see a batch. The writer passes `batch_id` as progress along with the rows."""
-    return batch_id > table.progress.get("batch_id", -1)
+    last = table.progress.get("batch_id", -1)
+    if batch_id < last:
+        raise RuntimeError(f"{table.path} has seen batch {last} but is offered {batch_id}; was the checkpoint lost?")
+    return batch_id > last
 
 
 def discard(batch: DataFrame) -> None:

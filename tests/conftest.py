@@ -24,9 +24,10 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def strict_spark(spark: SparkSession) -> SparkSession:
-    """A session far from UTC in which even small groups are cut into slices."""
+    """A session far from UTC that refuses cross joins, and in which even small groups are cut into slices."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set(MIN_CUT_ROWS_SETTING, "3")
     return session
 

@@ -14,7 +14,7 @@ from quaywatch.plans.common import result
 from quaywatch.schemas import SCORES, STAGED_EVENTS, VISITS
 from quaywatch.sources.inputs import Inputs
 from quaywatch.streaming import live, models
-from quaywatch.streaming.runner import read_landing
+from quaywatch.streaming.runner import is_new_batch, read_landing
 from tests.comparison import assert_same_table, defined_rows
 from tests.crashes import run_with_a_crash_at_every_table
 from tests.rows import INPUT_TABLES, arrival, arrow_table, at, departure, port, ports_frame, values
@@ -102,6 +102,14 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_pat
     assert values(table.read(), "arrivals") == [2]
 
 
+def test_a_stream_that_starts_over_does_not_silently_skip_its_batches(warehouse):
+    table = warehouse.closed_hours
+    table.append(table.read(), batch_id=5)
+    assert (is_new_batch(table, 5), is_new_batch(table, 6)) == (False, True)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        is_new_batch(table, 0)
+
+
 def test_hours_close_once_state_stays_small_and_untimely_reports_are_set_aside(spark, tmp_path, warehouse):
     landing = Landing(spark, tmp_path, "vessel_events")
     deliveries = [
