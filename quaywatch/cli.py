@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -139,6 +140,8 @@ def _receipts(spark: SparkSession, options: Options) -> None:
 def _dispatch(spark: SparkSession, options: Options) -> None:
     """Send the pending alerts, by webhook or else by e-mail."""
     job, kinds = _Job(spark, options), {"webhook": Webhook, "email": Email}
+    if not options.channels or not options.channels.keys() <= kinds.keys():
+        raise SystemExit(f"the channels must be among {', '.join(kinds)}, but are {list(options.channels)}")
     channels = [kind(**options.channels[name]) for name, kind in kinds.items() if name in options.channels]
     receipts = alerting.dispatch_alerts(job.warehouse, job.ports, channels, options.as_of or datetime.now(UTC))
     receipts.groupBy("channel", "delivered").count().show()
@@ -258,7 +261,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     if options.run is None:
-        for name, query in QUERIES.items():
-            print(f"{name:<30}{query.__doc__.splitlines()[0]}")
+        sys.stdout.write("".join(f"{name:<30}{query.__doc__.splitlines()[0]}\n" for name, query in QUERIES.items()))
         return 0
     return options.run(build_session(options.master), options) or 0

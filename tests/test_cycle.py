@@ -7,6 +7,7 @@ import pytest
 from quaywatch.cli import main
 from quaywatch.jobs.cycle import run_cycle
 from quaywatch.jobs.dashboard import DashboardState, publish_panels
+from quaywatch.plans.catalog import QUERIES
 from quaywatch.sources.inputs import Inputs
 from quaywatch.warehouse import Warehouse
 from tests.comparison import assert_same_table
@@ -109,3 +110,15 @@ def test_the_cycle_command_exits_with_one_when_a_test_fails(inputs, warehouse):
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(inputs, warehouse):
     with pytest.raises(SystemExit, match="holds no events"):
         main(["dashboard", inputs().folder, warehouse.folder])
+
+
+def test_a_mistyped_channel_is_not_passed_over(inputs, warehouse, tmp_path):
+    (tmp_path / "channels.json").write_text('{"webhok": {}}')
+    with pytest.raises(SystemExit, match="webhok"):
+        main(["dispatch", inputs().folder, warehouse.folder, str(tmp_path / "channels.json")])
+
+
+def test_every_query_is_listed_with_what_it_returns(capsys):
+    assert main(["list"]) == 0
+    described = dict(entry.split(maxsplit=1) for entry in capsys.readouterr().out.splitlines())
+    assert list(described) == list(QUERIES)
