@@ -12,10 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quaywatch.llm import files
+from quaywatch.llm.rows import TEXT
 from quaywatch.sources.scratch import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -46,15 +48,34 @@ def map_texts(
     return map_partitions(rows, lambda batches: map(work, text_slices(batches, slice_bytes)), schema)
 
 
-def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+def filter_by_text(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The whole rows for which `keep`, given a batch of texts without nulls, says true."""
+    _supply_package(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_kept(column: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch([column], ["text"])])
+        return pa.chunked_array([keep(part["text"]) for part in slices], pa.bool_()).combine_chunks()
+
+    return docs.where(is_kept(F.expr(TEXT)))
+
+
+def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice exceeds `slice_bytes` by less than its last text."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy()
+        sizes = pc.binary_length(batch["text"]).to_numpy()
         _, firsts, counts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True, return_counts=True)
         for first, count in zip(firsts, counts):
             yield batch.slice(first, count)
 
 
+def each_row(batches: Batches) -> Iterator[dict]:
+    """The rows as dictionaries, converted a few at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), 256):
+            yield from batch.slice(first, 256).to_pylist()
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Hand the package's source to the executors, once per application, so they need not have it installed."""
     package = Path(__file__).parents[1]

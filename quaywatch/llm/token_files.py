@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quaywatch.llm import files, range_coder
 from quaywatch.llm.arrays import bounds_of, cut_bytes
 from quaywatch.llm.rows import texts
-from quaywatch.llm.tasks import Batches, Columns, map_partitions, text_slices
+from quaywatch.llm.tasks import Batches, Columns, each_row, map_partitions, text_slices
 from quaywatch.llm.tokenizing import ID, SLICE_BYTES, Encoder, shared_encoder
 from quaywatch.operators.ordered import total_before, with_ordered
 from quaywatch.session import shuffle_width
@@ -130,7 +130,7 @@ def _list_blocks(batches: Batches) -> Iterator[Columns]:
 
 
 def _read_blocks(batches: Batches) -> Iterator[Columns]:
-    for path, offset, start in (row.values() for batch in batches for row in batch.to_pylist()):
+    for path, offset, start in (row.values() for row in each_row(batches)):
         with files.open_file(path) as stream:
             stream.seek(offset)
             header = _read_header(stream, path)
