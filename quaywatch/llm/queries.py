@@ -8,20 +8,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaywatch.llm.decontamination import find_benchmark_overlaps
+from quaywatch.llm.language_id import fit_language_model, identify_languages
 from quaywatch.llm.packing import cut_pieces, pack_pieces
+from quaywatch.llm.pii import find_personal_data
+from quaywatch.llm.pii_labelers import CERTAIN
+from quaywatch.llm.quality_classifier import THRESHOLD, fit_quality_model, score_quality
+from quaywatch.llm.quality_rules import apply_quality_rules
+from quaywatch.llm.rows import in_fold
+from quaywatch.llm.simhash import near_duplicate_groups
 from quaywatch.llm.substring_dedup import remove_repeated_passages
 from quaywatch.llm.token_files import read_token_files, write_token_files
 from quaywatch.llm.tokenizing import tokenizer_file
+from quaywatch.llm.warc import page_index, read_warc, write_warc
 from quaywatch.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 1024
 
+# The documents that the two models never learn from, so that their accuracy can be measured.
+QUALITY_HELD_OUT = in_fold(0, 5)
+LANGUAGE_HELD_OUT = in_fold(2, 4)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables `documents`, `labels`, `benchmark` and `pages`."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality labels outside the held-out fifth."""
+    return read_table(spark, folder, "labels").where(f"NOT ({QUALITY_HELD_OUT})")
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of these documents lies in sequences of 1,024 byte-level tokens, with a CRC of its ids."""
     pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=SEQUENCE_TOKENS)
@@ -29,6 +47,66 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return pack_pieces(digests, SEQUENCE_TOKENS)
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether the cascade of rules keeps it."""
+    return apply_quality_rules(read_table(spark, folder, "documents")).drop("rejected_by")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and digest of certain personal data, and all its spans as `kind:start:end`."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return find_personal_data(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in CERTAIN),
+        f"sha2({listed('filter(spans, span -> span.certain)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, from a network that has not seen the held-out fifth's labels."""
+    docs = read_table(spark, folder, "documents")
+    return score_quality(docs, fit_quality_model(docs, training_labels(spark, folder))).selectExpr(
+        "doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}D) AS predicted"
+    )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint in hex, and the smallest id in its group of near duplicates."""
+    return near_duplicate_groups(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document covers half of a benchmark item, of how many, and which it covers best."""
+    found = find_benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "size(items) > 0 AS contaminated",
+        "bigint(size(items)) AS n_items",
+        "get(items, 0).item_id AS item_id",
+        "coalesce(get(items, 0).coverage, 0) AS coverage",
+    )
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives; then each page's payload size, digest and original as read from those."""
+    target = scratch_folder(spark, "archives")
+    write_warc(read_table(spark, folder, "pages"), target)
+    return page_index(read_warc(spark, target))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and its share of the words, from a model that has not seen the held-out fourth."""
+    docs = read_table(spark, folder, "documents")
+    labelled = identify_languages(docs, fit_language_model(docs.where(f"NOT ({LANGUAGE_HELD_OUT})")))
+    return labelled.selectExpr("doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score")
+
+
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The packing layout of all documents."""
     return packing_layout(read_table(spark, folder, "documents"))
