@@ -83,18 +83,20 @@ IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT SE"
 MAIL_ENDINGS = "com de edu es fr gov io net org uk"
 
 _NAME = r"\p{Lu}\p{Ll}{1,24}+"
+_NO_TITLE = rf"(?=\p{{Lu}})(?!(?:{'|'.join(TITLES.split())})\b)"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 
 # Earlier kinds win where several match at one place.
 CANDIDATES = {
-    "person": rf"(?!(?:{'|'.join(TITLES.split())})\b){_NAME} {_NAME}(?! {_NAME})",
+    "person": rf"{_NO_TITLE}{_NAME} {_NO_TITLE}{_NAME}(?! {_NAME})",
     "address": rf"[0-9]{{1,5}}(?: {_NAME}){{2,4}}",
     "account": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     "number": r"\(?[0-9](?:[ )./-]{0,2}+[0-9]){6,30}+",
     "contact": rf"[\w.]{{1,64}}+ ?[\[(]at[\])] ?[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}",
     "secret": r"(?=[A-Za-z_+/-]{0,64}+[0-9])(?=[0-9_+/-]{0,64}+[A-Za-z])[\w+/-]{6,}+",
 }
-CANDIDATE = rf"(?<![\w+/-]|\p{{L}})(?:{'|'.join(CANDIDATES.values())})(?![\w\p{{L}}])"
+# Most words are passed over by the second condition: no candidate is a lower-case word followed by another.
+CANDIDATE = rf"(?<![\w+/\p{{L}}-])(?!\p{{Ll}}++[,.]? \p{{L}})(?:{'|'.join(CANDIDATES.values())})(?![\w\p{{L}}])"
 
 _FIRST_WORD = "substring_index(span.value, ' ', 1)"
 _LAST_WORD = "substring_index(span.value, ' ', -1)"

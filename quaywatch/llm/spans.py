@@ -16,7 +16,7 @@ def matches(text: str, pattern: str) -> str:
     """The leftmost non-overlapping matches as structs of `start`, `end`, `value` and the text just `before`."""
     span = (
         "named_struct('start', ends[place] - length(own), 'end', ends[place], 'value', own,"
-        f" 'before', right(gaps[place], {CONTEXT_CHARACTERS}))"
+        f" 'before', right(concat_ws('', get(found, place - 1), gaps[place]), {CONTEXT_CHARACTERS}))"
     )
     placed = let(
         f"transform(found, (own, place) -> {span})",
