@@ -129,7 +129,7 @@ def _telling_seeds(item_seeds: DataFrame, doc_seeds: DataFrame, min_match: int,
     rest = let(
         f"slice(shared.seed, int((array_position(covered, decisive) - 1) DIV {min_match}) + 1, size(shared))",
         covered=f"flatten(transform(shared, own -> sequence(own.place, own.place + {min_match - 1})))",
-        decisive=f"get(filter(array_distinct(covered), (own, earlier) -> (earlier + 1) / n_words >= {min_coverage}D), 0)",
+        decisive=f"get(filter(array_distinct(covered), (own, nth) -> (nth + 1) / n_words >= {min_coverage}D), 0)",
     )
     return (
         join_salted(item_seeds, doc_seeds.groupBy("seed").count(), "seed", spread_by="item")

@@ -93,7 +93,8 @@ def test_empty_tables_give_no_overlaps(spark):
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_data):
     quotes = [" ".join(tokens(row.text)) for row in queries.read_table(spark, medium_data, "benchmark").collect()]
-    texts = {row.doc_id: " ".join(tokens(row.text)) for row in queries.read_table(spark, medium_data, "documents").collect()}
+    rows = queries.read_table(spark, medium_data, "documents").collect()
+    texts = {row.doc_id: " ".join(tokens(row.text)) for row in rows}
     quoting = {doc_id for doc_id, text in texts.items() if any(quote in text for quote in quotes)}
     found = queries.benchmark_contamination(spark, medium_data).collect()
     flagged = {row.doc_id for row in found if row.contaminated}

@@ -39,7 +39,8 @@ def test_forward_backward_equals_a_sum_over_all_paths():
 
 def test_switches_of_language_are_found_and_odd_rows_get_an_answer(spark):
     training = [(seed, prose(seed, 150, parts), name) for name, parts in SYLLABLES.items() for seed in range(20)]
-    model = fit_language_model(labelled(spark, [*training, (None, "x", None), (1, None, "aa"), (2, "42", "zz")]), steps=60)
+    unusable = [(None, "x", None), (1, None, "aa"), (2, "42", "zz")]
+    model = fit_language_model(labelled(spark, training + unusable), steps=60)
     assert model.languages == list(SYLLABLES)
 
     mixed = f"{prose(50, 30, SYLLABLES['aa'])} mine zurbek ka {prose(51, 7, SYLLABLES['bb'])} bekön sulo ka nemi"

@@ -42,8 +42,8 @@ def test_the_gradient_equals_finite_differences():
 def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark):
     # Deliberately spoiled text, made up for the test.
     rows = [(seed, prose(seed, 60).replace(" ", " " if seed % 2 else "$$ ")) for seed in range(60)]
-    odd_labels = [(None, 1), (900, 0), (901, None), (903, 0), (903, 1), (5000, 1)]
-    labels = table(spark, [*((seed, seed % 2) for seed in range(60)), *odd_labels], doc_id=pa.int64(), quality=pa.int32())
+    marks = [(seed, seed % 2) for seed in range(60)] + [(None, 1), (900, 0), (901, None), (903, 0), (903, 1), (5000, 1)]
+    labels = table(spark, marks, doc_id=pa.int64(), quality=pa.int32())
     model = fit_quality_model(documents(spark, rows + ODD_ROWS), labels, steps=80)
 
     long_texts = [(1, prose(99, 200_000)), (2, prose(99, 2000) + prose(98, 200_000).replace(" ", "$$ "))]

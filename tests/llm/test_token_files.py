@@ -24,7 +24,7 @@ UNSPLIT = {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True,
 
 
 @pytest.mark.parametrize(
-    ("name", "changes"), [(VOCABULARY, {}), ("byte_bpe_50k.json", {}), ("byte_bpe_50k.json", {"pre_tokenizer": UNSPLIT})]
+    "name, changes", [(VOCABULARY, {}), ("byte_bpe_50k.json", {}), ("byte_bpe_50k.json", {"pre_tokenizer": UNSPLIT})]
 )
 def test_the_encoder_gives_the_ids_of_the_library(name, changes):
     definition = json.dumps(json.loads(Path(tokenizer_file(name)).read_text("utf-8")) | changes)

@@ -72,4 +72,5 @@ def test_an_empty_table_gives_an_empty_folder(spark, tmp_path):
 
 
 def test_the_query_equals_its_sql(spark, medium_data):
-    assert_same_table(queries.warc_round_trip(spark, medium_data), run_sql(medium_data, "pages", definitions.PAGE_INDEX))
+    expected = run_sql(medium_data, "pages", definitions.PAGE_INDEX)
+    assert_same_table(queries.warc_round_trip(spark, medium_data), expected)
