@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaywatch.functions.messages import EXACT_NUMBER, is_plain, made_plain
 from quaywatch.operators import rules
 from quaywatch.operators.joins import fingerprints, join_salted, narrow_to
 from quaywatch.schemas import EVENT_FEED, EVENT_LENGTHS, EVENT_POSITIVES, EVENT_VALUES, VESSEL_EVENTS, one_of
@@ -35,17 +36,22 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of each message, and a `reason` if it is 'malformed' or 'invalid'.
 
-    Fields are read as variants, which keeps the number 7 apart from the text "7" and never fails.
+    Fields are read as variants, which keeps the number 7 apart from the text "7". The rare messages that
+    Spark's reader might not take in exactly are first rewritten in Python; all others stay in the JVM.
     """
+    plain = is_plain("payload", [*MESSAGE_FIELDS, "seal"])
+    rewritten = lines.where(~plain).withColumn("rewritten", F.ifnull(made_plain("payload", MESSAGE_FIELDS), F.lit("")))
     # Spark's reader ignores whatever follows the first JSON value. So the payload is read as the first
     # item of a list whose second holds the payload's hash: only one whole value lets the reader get there.
     seal = "xxhash64(payload)"
-    wrapped = F.expr(f"""concat('[', payload, ',{{"seal":', {seal}, '}}]')""")
+    wrapped = F.expr(f"""concat('[', coalesce(rewritten, payload), ',{{"seal":', {seal}, '}}]')""")
     item = ", ".join(f"{name}: variant" for name in (*MESSAGE_FIELDS, "seal"))
     is_object = f"size(items) = 2 AND get(items, 0) IS NOT NULL AND try_cast(get(items, 1).seal AS bigint) = {seal}"
     # Parsing costs far more than a shuffle, and a batch often arrives as a single file.
     messages = (
-        lines.repartition(shuffle_width(lines.sparkSession), "line_id")
+        lines.where(plain)
+        .unionByName(rewritten, allowMissingColumns=True)
+        .repartition(shuffle_width(lines.sparkSession), "line_id")
         .withColumn("items", F.from_json(wrapped, f"array<struct<{item}>>", _STRICT_JSON))
         .selectExpr(*EVENT_FEED, f"({is_object}) IS TRUE AS is_object", "slice(items, 1, 1) AS message")
         .selectExpr("*", f"inline_outer(message) AS ({', '.join(f'sent_{name}' for name in MESSAGE_FIELDS)}, seal)")
@@ -57,7 +63,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _typed(name: str, kind: str) -> str:
-    """SQL for a message's field as its column's type; null unless that type holds the value exactly."""
+    """SQL for a message's field as its column's type; null unless that type holds it. Only decimals round."""
     value = f"sent_{name}"
     text = f"if(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
     if kind == "string":
@@ -66,8 +72,9 @@ def _typed(name: str, kind: str) -> str:
         extended = f"regexp_replace({text}, r'{_ISO_8601}', '$1-$2-$3T$4:$5:$6.$70$8')"
         return f"if({text} RLIKE r'{_ISO_8601}', try_cast(replace({extended}, ':.', ':00.') AS timestamp), NULL)"
     is_number = f"schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN')"
-    number = f"try_cast({value} AS {kind})"
-    return f"if({is_number} AND {number} = try_cast({value} AS double), {number}, NULL)"
+    number = f"try_cast({value} AS {EXACT_NUMBER})"
+    fits = is_number if kind.startswith("decimal") else f"{is_number} AND {number} = floor({number})"
+    return f"if({fits}, try_cast({number} AS {kind}), NULL)"
 
 
 def _field_rules() -> rules.Rules:
@@ -91,9 +98,8 @@ def classify_lines(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(F.expr("min(struct(received_at, line_id)) AS first_line"), F.expr("count(*) AS lines"))
     )
-    # Spark moves the narrowing ahead of the distinct whenever it can broadcast the batch's fingerprints.
-    stored_ids = stored.selectExpr("event_id", "true AS is_stored").distinct()
-    known = narrow_to(stored_ids, fingerprints(firsts, ["event_id"]), ["event_id"])
+    stored_ids = stored.selectExpr("event_id", "true AS is_stored")
+    known = narrow_to(stored_ids, fingerprints(parsed, ["event_id"]), ["event_id"]).distinct()
     reason = """CASE WHEN reason IS NOT NULL THEN reason
                      WHEN is_stored THEN 'already_stored'
                      WHEN first_line < struct(received_at, line_id) THEN 'repeated' END"""

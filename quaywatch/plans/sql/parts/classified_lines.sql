@@ -19,8 +19,8 @@ WITH messages AS (
         WHEN kind = 'NULL' THEN name IN ('shipping_line', 'source')
         WHEN name = 'berth_id' THEN number = round(number) AND number BETWEEN -32768 AND 32767
         WHEN name = 'gross_tonnage' THEN number = round(number) AND number BETWEEN 1 AND 2147483647
-        WHEN name = 'draft_meters' THEN number = round(number, 1) AND number BETWEEN 0.1 AND 999.9
-        WHEN name = 'expected_duration_hrs' THEN number = round(number, 1) AND number BETWEEN 0.1 AND 9999.9
+        WHEN name = 'draft_meters' THEN round(number, 1) BETWEEN 0.1 AND 999.9
+        WHEN name = 'expected_duration_hrs' THEN round(number, 1) BETWEEN 0.1 AND 9999.9
         WHEN kind != 'VARCHAR' THEN false
         WHEN name = 'event_id' THEN try_cast(text AS UUID)::VARCHAR = lower(text)
         WHEN name = 'event_type' THEN text IN ('ARRIVAL', 'DEPARTURE')
