@@ -6,9 +6,11 @@ the coefficients, whose number is fixed, leave the executors.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
@@ -25,7 +27,10 @@ from quaywatch.sources.scratch import cached, materialize
 
 # Ports and lines are hashed into this many coefficients, so an unseen one is simply without effect.
 HASHED_FEATURES = 2**16
-TRAINING_PASSES = 15
+
+# A fit ends when its loss and gradient have settled to this relative tolerance. The passes are only a safety net.
+TOLERANCE = 1e-4
+MAX_PASSES = 2000
 
 # A category's effect is pulled toward none as if it had this many more visits, all average.
 PRIOR_VISITS = 5
@@ -58,7 +63,14 @@ def _with_arrival_features(visits: DataFrame) -> DataFrame:
     return hasher.transform(visits.withColumns(inputs)).drop(*inputs)
 
 
-def predict_stays(training: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _fit(regression: LinearRegression | LogisticRegression, examples: DataFrame, tolerance: float) -> Model:
+    model = regression.setStandardization(False).setTol(tolerance).setMaxIter(MAX_PASSES).fit(examples)
+    if model.summary.totalIterations >= MAX_PASSES:
+        warnings.warn(f"the fit did not reach a tolerance of {tolerance} in {MAX_PASSES} passes", stacklevel=3)
+    return model
+
+
+def predict_stays(training: DataFrame, arrivals: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Add `predicted_hrs` to the arrivals: their plan, times a factor learnt from the training visits.
 
     Ports, lines and cargo types each stretch the plan by a factor of their own, so this is a ridge
@@ -72,27 +84,23 @@ def predict_stays(training: DataFrame, arrivals: DataFrame) -> DataFrame:
     with cached(_with_arrival_features(training).selectExpr("features", label)) as examples:
         if count := examples.count():
             # Spark scales the penalty by the label's spread, which is about a third here.
-            ridge = LinearRegression(
-                regParam=PRIOR_VISITS / count / 3, standardization=False, solver="l-bfgs", maxIter=TRAINING_PASSES
-            )
-            predicted = ridge.fit(examples).transform(_with_arrival_features(arrivals))
+            ridge = LinearRegression(regParam=PRIOR_VISITS / count / 3, solver="l-bfgs")
+            predicted = _fit(ridge, examples, tolerance).transform(_with_arrival_features(arrivals))
         else:
             predicted = arrivals.withColumn("prediction", F.lit(0.0))
     stay = f"expected_duration_hrs * exp({limited('prediction')}) AS predicted_hrs"
     return predicted.selectExpr(*arrivals.columns, stay)
 
 
-def predict_delay_risk(training: DataFrame, arrivals: DataFrame) -> DataFrame:
+def predict_delay_risk(training: DataFrame, arrivals: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Add `delay_probability` to the arrivals, by logistic regression; one half without training visits."""
     with cached(_with_arrival_features(training).selectExpr("features", "double(is_delayed) AS label")) as examples:
         count = examples.count()
         if not count:
             return arrivals.withColumn("delay_probability", F.lit(0.5))
         # A visit with even odds adds a quarter to the curvature of the loss.
-        logistic = LogisticRegression(
-            family="binomial", regParam=PRIOR_VISITS / count / 4, standardization=False, maxIter=TRAINING_PASSES
-        )
-        predicted = logistic.fit(examples).transform(_with_arrival_features(arrivals))
+        logistic = LogisticRegression(family="binomial", regParam=PRIOR_VISITS / count / 4)
+        predicted = _fit(logistic, examples, tolerance).transform(_with_arrival_features(arrivals))
     return predicted.select(*arrivals.columns, vector_to_array("probability")[1].alias("delay_probability"))
 
 

@@ -77,6 +77,13 @@ def test_a_vessel_seen_on_many_days_counts_once_in_a_large_port(spark):
     assert last[3:] == pytest.approx((100_000, 250_000, 250_000), rel=0.1)
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(spark, small_data, monkeypatch):
+    monkeypatch.setattr(learning, "MAX_PASSES", 2)
+    with pytest.warns(UserWarning, match="did not reach a tolerance"):
+        learnt.delay_risk_model(spark, small_data)
+
+
+@pytest.mark.filterwarnings("error:the fit did not reach")
 @pytest.mark.parametrize("data", ["medium_data", "large_data"])
 def test_predicted_stays_beat_the_plan_by_a_tenth(spark, request, data):
     found = learnt.stay_duration_model(spark, request.getfixturevalue(data)).toPandas()
@@ -86,6 +93,7 @@ def test_predicted_stays_beat_the_plan_by_a_tenth(spark, request, data):
     assert errors.predicted_hrs <= 0.9 * errors.expected_duration_hrs
 
 
+@pytest.mark.filterwarnings("error:the fit did not reach")
 @pytest.mark.parametrize("data", ["medium_data", "large_data"])
 def test_delay_risks_beat_the_overall_share_by_a_tenth(spark, request, data):
     folder = request.getfixturevalue(data)
