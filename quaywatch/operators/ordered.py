@@ -6,13 +6,13 @@ not the number that all unnumbered craft share, nor a hub that sees a third of t
 `with_ordered` first looks for such groups in a sample of bounded size and cuts them, along their
 sort order, into slices that spread over the tasks. The window then runs per slice, and what a slice
 inherits from its neighbours (a count so far, the next row) comes from one summary row per slice.
-The sample decides only where the cuts fall: results are exact wherever that is. If no group is
-large, the plan is one ordinary window.
+The sample decides only where the cuts fall: results are exact wherever that is. All other groups
+go through one ordinary window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -85,24 +85,28 @@ def with_ordered(
     order: Sequence[str],
     lookups: Mapping[str, Lookup],
     like: DataFrame | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add a column per lookup, over the groups of `keys` sorted ascending by `order`.
 
     Finding large groups costs a count and a sample. If `rows` is expensive to compute, pass as
     `like` a cheap table with the same key and order columns and a similar spread of them.
+
+    `then` is a further step that treats each group by itself. It is applied to the small and the large
+    groups separately, so that the small ones keep the partitioning of their window.
     """
     cuts, most_cuts = _find_cuts(rows if like is None else like, keys, order)
     if cuts is None:
-        return rows.selectExpr("*", *_windows(lookups, keys, order))
-
-    def sliced(how: str) -> DataFrame:
-        return _with_slice(rows.join(F.broadcast(cuts), list(keys), how), order, most_cuts)
+        return then(rows.selectExpr("*", *_windows(lookups, keys, order)))
 
+    small = rows.join(F.broadcast(cuts), list(keys), "left_anti").select(*rows.columns)
+    sliced = _with_slice(rows.join(F.broadcast(cuts), list(keys)), order, most_cuts)
     slice_keys = [*keys, "_slice"]
-    inside = sliced("left").selectExpr("*", *_windows(lookups, slice_keys, order))
-    outside = _inherited(sliced("inner"), keys, order, lookups)
+    inside = sliced.selectExpr("*", *_windows(lookups, slice_keys, order))
+    outside = _inherited(sliced, keys, order, lookups)
     merged = {name: F.expr(lookup.merge.format(inside=name, outside=f"_{name}")) for name, lookup in lookups.items()}
-    return inside.join(F.broadcast(outside), slice_keys, "left").withColumns(merged).select(*rows.columns, *lookups)
+    large = inside.join(F.broadcast(outside), slice_keys, "left").withColumns(merged).select(*rows.columns, *lookups)
+    return then(small.selectExpr("*", *_windows(lookups, keys, order))).union(then(large))
 
 
 def _spec(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -6,6 +6,7 @@ find oversized groups; see `quaywatch.operators.ordered`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -31,15 +32,20 @@ _FROM_ARRIVAL = {
 }
 
 
-def rank_movements(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def rank_movements(
+    events: DataFrame, like: DataFrame | None = None, then: Callable[[DataFrame], DataFrame] = lambda ranked: ranked
+) -> DataFrame:
     """Add `visit_rank`, which numbers a vessel's arrivals at a port from 1, and likewise its departures."""
     earlier = {
         "earlier_arrivals": total_before("int(event_type = 'ARRIVAL')"),
         "earlier_departures": total_before("int(event_type = 'DEPARTURE')"),
     }
-    counted = with_ordered(events, VESSEL_AT_PORT, ["event_timestamp", "event_id"], earlier, like)
-    rank = F.expr("1 + if(event_type = 'ARRIVAL', earlier_arrivals, earlier_departures)")
-    return counted.withColumn("visit_rank", rank).drop(*earlier)
+
+    def ranked(counted: DataFrame) -> DataFrame:
+        rank = F.expr("1 + if(event_type = 'ARRIVAL', earlier_arrivals, earlier_departures)")
+        return then(counted.withColumn("visit_rank", rank).drop(*earlier))
+
+    return with_ordered(events, VESSEL_AT_PORT, ["event_timestamp", "event_id"], earlier, like, ranked)
 
 
 def pair_by_rank(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -52,7 +58,8 @@ def pair_by_rank(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
         for name, source in _FROM_ARRIVAL.items()
     ]
     departure = F.expr("max(event_timestamp) FILTER (WHERE event_type = 'DEPARTURE') AS departed_at")
-    pairs = rank_movements(events, like).groupBy(*VESSEL_AT_PORT, "visit_rank").agg(*arrival, departure)
+    visit = [*VESSEL_AT_PORT, "visit_rank"]
+    pairs = rank_movements(events, like, then=lambda ranked: ranked.groupBy(*visit).agg(*arrival, departure))
     return with_stay(pairs).selectExpr(*VISITS)
 
 
