@@ -45,6 +45,11 @@ class Derived:
         """Arrivals and departures paired by rank, surplus departures included."""
         return pair_by_rank(self.events, self.like_events)
 
+    def store_events(self) -> Derived:
+        """Stage the events now, for a caller that needs them besides the visits or scores."""
+        self.events = self.like_events = materialize(self.events)
+        return self
+
     def store_visits(self, *columns: str) -> Derived:
         """Pair the events now, and keep of each visit only these columns and those that scores need."""
         self.pairs = materialize(self.pairs.selectExpr(*dict.fromkeys((*columns, *STAY_COLUMNS))))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import clock, exact, levels
 
+ALL_PORTS = "All"
+
 
 def since(rows: DataFrame, timestamp: str, start: datetime) -> DataFrame:
     """The rows at or after an instant. The bound is a literal, so it reaches the Parquet scan."""
@@ -26,9 +28,11 @@ def current_hour(scores: DataFrame, as_of: datetime) -> DataFrame:
     return scores.where(F.col("score_hour") == clock.truncate(as_of, clock.HOUR))
 
 
-def select_ports(rows: DataFrame, selection: Iterable[str] | None = None) -> DataFrame:
-    """The rows of the selected ports; all rows if there is no selection."""
-    return rows if selection is None else rows.where(F.col("port_code").isin(list(selection)))
+def select_ports(rows: DataFrame, selection: str | Iterable[str] | None = ALL_PORTS) -> DataFrame:
+    """The rows of one port or of a list of ports; all rows for "All" or None."""
+    if selection is None or selection == ALL_PORTS:
+        return rows
+    return rows.where(F.col("port_code").isin([selection] if isinstance(selection, str) else list(selection)))
 
 
 def port_choices(ports: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def port_trade_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def congestion_knock_on(spark: SparkSession, folder: str) -> DataFrame:
     """How soon sailings from the three most congested ports of a week ago reached each other port."""
-    models = derive(spark, folder)
+    models = derive(spark, folder).store_events()
     week_ago = clock.truncate(models.as_of, clock.HOUR) - clock.WEEK
     legs = network.between_known_ports(network.sailings(models.events, models.like_events), models.ports)
     return network.knock_on(legs, models.scores(week_ago), week_ago, models.as_of)
