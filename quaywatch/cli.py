@@ -18,22 +18,23 @@ from quaywatch.jobs.checks import run_data_tests
 from quaywatch.jobs.cycle import STAGES, run_cycle
 from quaywatch.jobs.dashboard import DashboardState, publish_panels
 from quaywatch.operators.alerts import DEFAULT_THRESHOLD
-from quaywatch.operators.staging import present_time
 from quaywatch.plans.catalog import QUERIES
 from quaywatch.session import build_session
-from quaywatch.sources.channels import Email, Webhook
+from quaywatch.sources.channels import Channel, Email, Webhook
 from quaywatch.sources.database import Database
 from quaywatch.sources.inputs import Inputs
 from quaywatch.streaming import live, models
-from quaywatch.streaming.runner import read_landing
+from quaywatch.streaming.runner import BYTES_PER_BATCH, read_landing
 from quaywatch.warehouse import Warehouse
 
 Options = argparse.Namespace
 
 # Each stream's job, and the landing folders that it reads with their columns.
 _RAW_EVENTS = {"vessel_events": schemas.VESSEL_EVENTS}
+_FEED = {"event_feed": schemas.EVENT_FEED}
 _STREAMS = {
-    "feed": (models.start_feed_ingest, {"event_feed": schemas.EVENT_FEED}),
+    "live": (models.start_live_warehouse, _FEED),
+    "feed": (models.start_feed_ingest, _FEED),
     "staging": (models.start_staging, _RAW_EVENTS),
     "visits": (models.start_visits, _RAW_EVENTS),
     "scores": (models.start_scores, _RAW_EVENTS),
@@ -63,16 +64,25 @@ class _Job:
     @property
     def as_of(self) -> datetime:
         raw = self.warehouse.raw_events
-        if not raw.version and not self.warehouse.staged_events.version:
+        if not raw.version:
             raise SystemExit(f"{self.warehouse.folder} holds no events; run 'cycle' or 'rebuild' on it first")
-        return self._as_of or max(present_time(raw.read()), models.stream_time(self.warehouse))
+        return self._as_of or ingest.newest_ingestion(raw)
+
+
+def _channels(settings: dict | None) -> list[Channel]:
+    kinds = {"webhook": Webhook, "email": Email}
+    if settings is None:
+        return []
+    if not settings or not settings.keys() <= kinds.keys():
+        raise SystemExit(f"the channels must be among {', '.join(kinds)}, but are {list(settings)}")
+    return [kind(**settings[name]) for name, kind in kinds.items() if name in settings]
 
 
 def _cycle(spark: SparkSession, options: Options) -> int:
     """Ingest, stage, pair, score, test and alert; exits with 1 if a test fails."""
-    inputs = Inputs(spark, options.input)
+    inputs, channels = Inputs(spark, options.input), _channels(options.channels)
     outcomes = run_cycle(
-        inputs, options.warehouse, options.as_of, options.threshold, options.quarantine, options.stop_after
+        inputs, options.warehouse, options.as_of, options.threshold, options.quarantine, options.stop_after, channels
     )
     for stage, status, rows in outcomes:
         print(f"{stage:<12}{status:<9}{rows.count():>15,} rows")
@@ -139,34 +149,38 @@ def _receipts(spark: SparkSession, options: Options) -> None:
 
 def _dispatch(spark: SparkSession, options: Options) -> None:
     """Send the pending alerts, by webhook or else by e-mail."""
-    job, kinds = _Job(spark, options), {"webhook": Webhook, "email": Email}
-    if not options.channels or not options.channels.keys() <= kinds.keys():
-        raise SystemExit(f"the channels must be among {', '.join(kinds)}, but are {list(options.channels)}")
-    channels = [kind(**options.channels[name]) for name, kind in kinds.items() if name in options.channels]
+    job, channels = _Job(spark, options), _channels(options.channels)
     receipts = alerting.dispatch_alerts(job.warehouse, job.ports, channels, options.as_of or datetime.now(UTC))
     receipts.groupBy("channel", "delivered").count().show()
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Fold the upserts and appends of all tables together, and list the folders that no table uses any more."""
-    for table in Warehouse(spark, options.warehouse).tables().values():
-        table.compact()
-        for folder in table.superseded_folders():
-            print(folder)
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.compact()
+    for folder in warehouse.superseded_folders():
+        print(folder)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the Parquet files that arrive in LANDING/<table name>/."""
     job, (start, sources) = _Job(spark, options), _STREAMS[options.name]
-    streams = [read_landing(spark, f"{options.landing}/{name}", columns) for name, columns in sources.items()]
+    streams = [
+        read_landing(spark, f"{options.landing}/{name}", columns, options.bytes_per_batch)
+        for name, columns in sources.items()
+    ]
     settings = {"warehouse": job.warehouse, "every": options.every}
-    if options.name in ("scores", "alerts"):
+    if options.name in ("scores", "alerts", "live"):
         settings["ports"] = job.ports
-    if options.name == "alerts":
+    if options.name in ("alerts", "live"):
         settings["threshold"] = options.threshold
         alerting.import_alert_log(job.warehouse, job.inputs.alert_log)
-    if options.name == "feed":
+    if options.name in ("feed", "live"):
         job.warehouse.raw_events.seed(job.inputs.path("vessel_events"))
+    if options.name == "live":
+        settings["channels"] = _channels(options.channels)
+    if options.name == "receipts":
+        settings["salts"] = options.salts
     start(*streams, **settings).awaitTermination()
 
 
@@ -223,6 +237,9 @@ _ARGUMENTS = {
     "--stop-after": {"choices": STAGES, "help": "last stage to run"},
     "--sources": {"action": "store_true", "help": "test the raw events and the ports too"},
     "--every": {"help": "time between batches, such as '15 minutes' (default: handle what is there and end)"},
+    "--channels": {"type": _json_file, "help": "JSON file with the channels by which to send new alerts"},
+    "--bytes-per-batch": {"type": int, "default": BYTES_PER_BATCH, "help": "size of the batches of a backlog"},
+    "--salts": {"type": int, "default": live.RECEIPT_SALTS, "help": "tasks over which one alert's receipts spread"},
     "--create": {"action": "store_true", "help": "create the mart tables first"},
     "--output": {"help": "new folder to write all rows to, instead of showing the first ones"},
 }
@@ -244,13 +261,14 @@ def _parser() -> argparse.ArgumentParser:
 
     job = ("input", "warehouse", "--as-of")
     add(_query, "input", "--output", names=list(QUERIES))
-    add(_cycle, *job, "--threshold", "--quarantine", "--stop-after")
+    add(_cycle, *job, "--threshold", "--quarantine", "--stop-after", "--channels")
     add(_test, *job, "--sources")
     for run in (_dashboard, _snapshot, _rebuild, _ports, _archive, _receipts):
         add(run, *job)
     add(_backfill, *job, "first", "last")
     add(_dispatch, *job, "channels")
-    add(_stream, *job, "landing", "--every", "--threshold", names=list(_STREAMS))
+    tuning = ("--every", "--bytes-per-batch", "--salts")
+    add(_stream, *job, "landing", *tuning, "--threshold", "--channels", names=list(_STREAMS))
     add(_exchange, "database", "--as-of", "--create")
     add(_sql, "warehouse", "statement", "--output")
     add(_compact, "warehouse")

@@ -7,9 +7,9 @@ hour numbers, whole hours since the epoch. Text arguments are SQL expressions.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
@@ -82,6 +82,11 @@ def utc_date(timestamp: str) -> Column:
     return F.expr(f"date_from_unix_date(int({_floor_div(f'unix_micros({timestamp})', DAY_US)}))")
 
 
+def distinct_dates(rows: DataFrame, timestamp: str) -> list[date]:
+    """The UTC dates in a column, as literals that let a scan skip other dates' folders. The calendar bounds them."""
+    return [day for (day,) in rows.select(utc_date(timestamp)).distinct().collect()]
+
+
 def utc_hour_of_day(timestamp: str) -> Column:
     """The UTC hour of a timestamp, 0 to 23."""
     return F.expr(f"int(pmod(unix_micros({timestamp}), {DAY_US}) div {HOUR_US})")

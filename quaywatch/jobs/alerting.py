@@ -14,16 +14,6 @@ from quaywatch.sources.channels import Channel, send_all
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
-OUTBOX = {
-    "alert_id": "string",
-    "port_code": "string",
-    "triggered_at": "timestamp",
-    "failed_attempts": "bigint",
-    "email_subject": "string",
-    "email_body": "string",
-    "webhook_body": "string",
-}
-
 
 def import_alert_log(warehouse: Warehouse, log: DataFrame) -> None:
     """Start the stored log as a copy of an existing one, unless it has been started."""
@@ -62,9 +52,8 @@ def mark_delivered(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
 
 def write_outbox(warehouse: Warehouse, log: DataFrame, deliveries: DataFrame, ports: DataFrame) -> DataFrame:
     """Replace the outbox with one JSON line per undelivered alert, for a sender outside Spark; return its rows."""
-    outbox = warehouse.table("outbox", OUTBOX, file_format="json")
-    outbox.replace(alerts.outbox(log, deliveries, ports))
-    return outbox.read()
+    warehouse.outbox.publish(alerts.outbox(log, deliveries, ports))
+    return warehouse.outbox.read()
 
 
 def dispatch_alerts(
@@ -75,9 +64,27 @@ def dispatch_alerts(
     Receipts are stored before the log is marked, and an alert with a successful receipt is never sent
     again. A task that dies between sending and storing does send again: delivery is at least once.
     """
-    deliveries, version = warehouse.alert_deliveries, warehouse.alert_deliveries.version
-    attempts = send_all(alerts.outbox(warehouse.alert_log.read(), deliveries.read(), ports), channels)
-    stamps = {"delivery_id": F.expr(f"xxhash64(alert_id, attempt, {version})"), "attempted_at": F.lit(run_time)}
-    deliveries.append(attempts.withColumns(stamps))
+    deliveries = warehouse.alert_deliveries
+    pending = alerts.outbox(warehouse.alert_log.read(), deliveries.read(), ports)
+    receipts = _send(deliveries, pending, channels, run_time)
     mark_delivered(warehouse, deliveries.read())
-    return deliveries.appended_since(version)
+    return receipts
+
+
+def deliver_new_alerts(warehouse: Warehouse, ports: DataFrame, channels: Sequence[Channel], as_of: datetime) -> None:
+    """`dispatch_alerts` for just the alerts that were raised at `as_of` and have not been tried.
+
+    A run that died after logging them sends them when it is repeated, and a finished one sends nothing.
+    """
+    log, deliveries, this_run = warehouse.alert_log, warehouse.alert_deliveries, F.col("attempted_at") == as_of
+    raised, receipts = alerts.raised_at(log.read(), as_of), deliveries.read().where(this_run)
+    _send(deliveries, alerts.outbox(raised, receipts, ports).where("failed_attempts = 0"), channels, as_of)
+    log.upsert(alerts.newly_delivered(raised, deliveries.read().where(this_run)))
+
+
+def _send(deliveries: Table, outbox: DataFrame, channels: Sequence[Channel], run_time: datetime) -> DataFrame:
+    stamps = {
+        "delivery_id": F.expr(f"xxhash64(alert_id, attempt, {deliveries.version})"),
+        "attempted_at": F.lit(run_time),
+    }
+    return _append(deliveries, send_all(outbox, channels).withColumns(stamps))

@@ -6,7 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quaywatch.operators.quality import run_tests
+from quaywatch.operators.joins import fingerprints
+from quaywatch.operators.merge import DELETED, first_per_key
+from quaywatch.operators.quality import carry_forward, port_list_hash, run_tests
+from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
 
@@ -26,13 +29,49 @@ class QualityReport:
         return self.failed.isEmpty()
 
 
+def _models(warehouse: Warehouse) -> dict[str, Table]:
+    return {
+        "stg_vessel_events": warehouse.staged_events,
+        "vessel_turnaround": warehouse.visits,
+        "congestion_scores": warehouse.scores,
+    }
+
+
+def _tested_state(warehouse: Warehouse, ports: DataFrame) -> dict[str, int]:
+    return {"ports": port_list_hash(ports)} | {name: table.version for name, table in _models(warehouse).items()}
+
+
 def run_data_tests(warehouse: Warehouse, ports: DataFrame, include_sources: bool = False) -> QualityReport:
     """Run all tests of the stored staging, visit and score tables, and of their sources if asked; store the results."""
     sources = {"vessel_events": warehouse.raw_events.read(), "ports": ports} if include_sources else {}
-    models = {
-        "stg_vessel_events": warehouse.staged_events.read(),
-        "vessel_turnaround": warehouse.visits.read(),
-        "congestion_scores": warehouse.scores.read(),
-    }
-    warehouse.test_results.replace(run_tests(sources | models, ports))
+    models = {name: table.read() for name, table in _models(warehouse).items()}
+    state = {} if include_sources else _tested_state(warehouse, ports)
+    warehouse.test_results.replace(run_tests(sources | models, ports), **state)
     return QualityReport(warehouse.test_results.read())
+
+
+def refresh_data_tests(warehouse: Warehouse, ports: DataFrame) -> QualityReport:
+    """Reach the results of `run_data_tests` by testing only the keys that were upserted since the last ones.
+
+    Failures add up over keys, since each model's unique column follows from its key. Where they do not, all
+    is tested again: after a rebuild, a change in the list of ports, or a failure that counts distinct values.
+    """
+    stored, models, tested = warehouse.test_results, _models(warehouse), warehouse.test_results.progress
+    if not tested:
+        return run_data_tests(warehouse, ports)
+    state = _tested_state(warehouse, ports)
+    upserts = {name: table.upserted_since(tested[name]) for name, table in models.items()}
+    if (
+        state["ports"] != tested["ports"]
+        or any(rows is None for rows in upserts.values())
+        or not stored.read().where("test = 'accepted_values' AND NOT passed").isEmpty()
+    ):
+        return run_data_tests(warehouse, ports)
+
+    replaced, written = {}, {}
+    for name, table in models.items():
+        earlier = table.lookup(fingerprints(upserts[name], table.key), table.key, tested[name])
+        replaced[name] = earlier.join(upserts[name], list(table.key), "left_semi")
+        written[name] = first_per_key(upserts[name], table.key, "_version DESC").where(f"NOT {DELETED}")
+    stored.replace(carry_forward(stored.read(), run_tests(replaced, ports), run_tests(written, ports)), **state)
+    return QualityReport(stored.read())

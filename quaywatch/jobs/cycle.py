@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaywatch.jobs import alerting, marts
-from quaywatch.jobs.checks import run_data_tests
-from quaywatch.jobs.ingest import current_ports, ingest_feed
+from quaywatch.jobs.checks import refresh_data_tests
+from quaywatch.jobs.ingest import current_ports, ingest_feed, newest_ingestion
 from quaywatch.jobs.staging import refresh_screened_staging, refresh_staging
 from quaywatch.operators.alerts import DEFAULT_THRESHOLD
-from quaywatch.operators.staging import present_time
+from quaywatch.sources.channels import Channel
 from quaywatch.sources.inputs import Inputs
 from quaywatch.warehouse import Warehouse
 
@@ -39,20 +40,25 @@ def run_cycle(
     threshold: float = DEFAULT_THRESHOLD,
     quarantine: bool = False,
     stop_after: str | None = None,
+    channels: Sequence[Channel] = (),
 ) -> list[Outcome]:
     """Run all stages in order, or those up to `stop_after`, and report on each.
 
     A new warehouse starts from the raw events and the alert log of `inputs`. `as_of` defaults to the
-    newest ingestion. All state is in the warehouse, so calling this again resumes an interrupted run.
+    newest ingestion; if it is given, feed lines received after it wait for a later run. All state is in the
+    warehouse, so calling this again resumes an interrupted run.
 
     Alerts are raised only if all tests of the three models pass. With `quarantine`, events at unknown
     ports and visits of impossible length are set aside first, so that they silence no alerts.
     The models are built in full on the first run and when `quarantine` is switched, and by changes otherwise.
+
+    With `channels`, the run sends the alerts that it has logged, each by the first channel that takes it, and
+    marks those as notified. The others stay pending for `alerting.dispatch_alerts`.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
-    outcomes = []
-    for outcome in _stages(inputs, Warehouse(inputs.spark, warehouse_folder), as_of, threshold, quarantine):
+    warehouse, outcomes = Warehouse(inputs.spark, warehouse_folder), []
+    for outcome in _stages(inputs, warehouse, as_of, threshold, quarantine, channels):
         outcomes.append(outcome)
         if outcome.stage == stop_after:
             break
@@ -60,13 +66,19 @@ def run_cycle(
 
 
 def _stages(
-    inputs: Inputs, warehouse: Warehouse, as_of: datetime | None, threshold: float, quarantine: bool
+    inputs: Inputs,
+    warehouse: Warehouse,
+    as_of: datetime | None,
+    threshold: float,
+    quarantine: bool,
+    channels: Sequence[Channel],
 ) -> Iterator[Outcome]:
     warehouse.raw_events.seed(inputs.path("vessel_events"))
     alerting.import_alert_log(warehouse, inputs.alert_log)
-    yield Outcome("ingest", "done", ingest_feed(warehouse, inputs.event_feed))
+    lines = inputs.event_feed.where(F.col("received_at") <= as_of) if as_of else inputs.event_feed
+    yield Outcome("ingest", "done", ingest_feed(warehouse, lines))
 
-    as_of = as_of or present_time(warehouse.raw_events.read())
+    as_of = as_of or newest_ingestion(warehouse.raw_events)
     ports = current_ports(warehouse, inputs.ports)
     if quarantine:
         refresh_screened_staging(warehouse, ports, as_of)
@@ -80,10 +92,12 @@ def _stages(
     marts.refresh_scores(warehouse, ports, as_of)
     yield Outcome("scores", "done", warehouse.scores.read())
 
-    report = run_data_tests(warehouse, ports)
+    report = refresh_data_tests(warehouse, ports)
     if report.passed():
         yield Outcome("tests", "done", report.failed)
         raised = alerting.raise_alerts(warehouse, marts.stored_scores(warehouse, since=as_of), ports, as_of, threshold)
+        if channels:
+            alerting.deliver_new_alerts(warehouse, ports, channels, as_of)
         yield Outcome("alerts", "done", raised)
     else:
         yield Outcome("tests", "failed", report.failed)

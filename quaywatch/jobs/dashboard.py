@@ -10,9 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from quaywatch.functions import clock
+from quaywatch.jobs.ingest import newest_ingestion
 from quaywatch.jobs.marts import stored_scores
 from quaywatch.operators import panels
-from quaywatch.operators.staging import present_time
 from quaywatch.operators.visits import still_in_port
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
@@ -33,7 +33,7 @@ class DashboardState:
     def of(cls, warehouse: Warehouse, ports: DataFrame, as_of: datetime | None = None) -> DashboardState:
         """The warehouse as it is now. Jobs that write to it afterwards do not change this state."""
         raw = warehouse.raw_events.read()
-        as_of = as_of or present_time(raw)
+        as_of = as_of or newest_ingestion(warehouse.raw_events)
         scores = stored_scores(warehouse, since=as_of - clock.WEEK)
         return cls(as_of, raw, warehouse.visits.read(), scores, ports, warehouse.alert_log.read())
 
@@ -57,7 +57,7 @@ class DashboardState:
 def publish_panels(warehouse: Warehouse, state: DashboardState) -> dict[str, Table]:
     """Replace every panel's table under `dashboard/`. The writes are independent, so they run side by side."""
     rows = state.panels()
-    tables = {name: warehouse.table(f"dashboard/{name}", dict(panel.dtypes)) for name, panel in rows.items()}
+    tables = {name: warehouse.panel(name, dict(panel.dtypes)) for name, panel in rows.items()}
 
     def publish(name: str) -> None:
         tables[name].replace(rows[name], refreshed_at=clock.to_micros(state.as_of))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
 from quaywatch.operators import feed
+from quaywatch.operators.joins import fingerprints, narrow_to
 from quaywatch.operators.ports import refused_updates, seed_dimension, winning_updates
+from quaywatch.operators.staging import present_time
 from quaywatch.sources.scratch import cached
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
@@ -23,6 +25,20 @@ def ingested_by(raw: DataFrame, instant: datetime) -> DataFrame:
     return raw.where(F.col("ingested_at") <= instant)
 
 
+def append_raw(raw: Table, rows: DataFrame, **progress: int) -> None:
+    """Add raw rows, and note the newest ingestion before them, so that it never takes a full scan again."""
+    raw.append(rows, newest_ingestion=clock.to_micros(newest_ingestion(raw)), newest_version=raw.version, **progress)
+
+
+def newest_ingestion(raw: Table) -> datetime:
+    """The warehouse's present: when its newest raw row was stored."""
+    noted = raw.progress
+    appended = raw.appended_since(noted["newest_version"]) if "newest_version" in noted else None
+    if appended is None:
+        return present_time(raw.read())
+    return max(clock.from_micros(noted["newest_ingestion"]), present_time(appended))
+
+
 def unseen_rows(raw: Table, seen: Mapping[str, int], as_of: datetime) -> tuple[DataFrame, dict[str, int]]:
     """The raw rows ingested by `as_of` that are new since the progress `seen`, and the progress to store next.
 
@@ -50,20 +66,31 @@ def ingest_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     version_before = warehouse.raw_events.version
     _follow_ledger(warehouse)
-    line = ["line_id", "received_at"]
-    classified_before = warehouse.feed_ledger.read().join(lines, line, "left_semi")
-    with cached(feed.parse_lines(lines.join(classified_before, line, "left_anti"))) as parsed:
+    with cached(feed.parse_lines(_unclassified(warehouse.feed_ledger, lines))) as parsed:
         warehouse.feed_ledger.append(feed.classify_lines(parsed, warehouse.raw_events.read()))
     _follow_ledger(warehouse)
     return warehouse.raw_events.appended_since(version_before)
 
 
+def _unclassified(ledger: Table, lines: DataFrame) -> DataFrame:
+    """The lines that the ledger lacks. Their times of receipt bound its scan."""
+    if not ledger.version:
+        return lines
+    line = ["line_id", "received_at"]
+    times = lines.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
+    meanwhile = ledger.read().where(F.col("received_at").between(*(clock.from_micros(time or 0) for time in times)))
+    return lines.join(narrow_to(meanwhile, fingerprints(lines, line), line), line, "left_anti")
+
+
 def _follow_ledger(warehouse: Warehouse) -> None:
     ledger, version = warehouse.feed_ledger, warehouse.feed_ledger.version
-    for table, select in ((warehouse.raw_events, feed.accepted_events), (warehouse.refused_lines, feed.refused_lines)):
+    for table, append, select in (
+        (warehouse.raw_events, append_raw, feed.accepted_events),
+        (warehouse.refused_lines, Table.append, feed.refused_lines),
+    ):
         followed = table.progress.get("ledger_version", 0)
         if followed < version:
-            table.append(select(ledger.appended_since(followed)), ledger_version=version)
+            append(table, select(ledger.appended_since(followed)), ledger_version=version)
 
 
 def load_ports(warehouse: Warehouse, seed: DataFrame, updates: DataFrame) -> None:
@@ -89,6 +116,7 @@ def archive_events(warehouse: Warehouse, as_of: datetime) -> None:
     Each date that gains rows is rewritten as a few large files; the other dates are not touched.
     """
     archive = warehouse.archive
+    archive.finish()
     unseen, progress = unseen_rows(warehouse.raw_events, archive.progress, as_of)
     if progress == archive.progress:
         return
@@ -96,4 +124,4 @@ def archive_events(warehouse: Warehouse, as_of: datetime) -> None:
     # The calendar bounds the number of days, and broadcasting them lets Spark skip the other folders.
     days = F.broadcast(added.select("event_day").distinct())
     same_days = archive.read().join(days, "event_day", "left_semi")
-    archive.replace_partitions(added.unionByName(same_days), **progress)
+    archive.publish(added.unionByName(same_days), **progress)

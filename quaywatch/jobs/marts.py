@@ -16,16 +16,18 @@ from quaywatch.functions import clock
 from quaywatch.jobs.staging import is_screened
 from quaywatch.operators.activity import hourly_activity, restated_activity
 from quaywatch.operators.history import snapshot_changes
-from quaywatch.operators.joins import fingerprints, narrow_to
-from quaywatch.operators.merge import REPLACED, differences, weighted, with_replaced
+from quaywatch.operators.joins import fingerprints
+from quaywatch.operators.merge import DELETED, REPLACED, differences, weighted, with_replaced
 from quaywatch.operators.quality import flag_impossible_stays
-from quaywatch.operators.scores import port_hours, score
+from quaywatch.operators.scores import port_hours, port_hours_from_start, score, score_basis, stale_ports, with_new_rate
 from quaywatch.operators.visits import VESSEL_AT_PORT, pair_visits
 from quaywatch.schemas import SCORES, VISITS
 from quaywatch.sources.scratch import cached
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
+_PORT = ["port_code"]
+
 
 def stamp_visits(visits: DataFrame, run_time: datetime) -> DataFrame:
     """Add the id, time of computation and partition date that a stored visit has."""
@@ -75,7 +77,7 @@ def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
         return
     with (
         cached(fingerprints(changed, VESSEL_AT_PORT)) as touched,
-        cached(narrow_to(staged.read(), touched, VESSEL_AT_PORT)) as their_events,
+        cached(staged.lookup(touched, VESSEL_AT_PORT)) as their_events,
     ):
         _store_visits(warehouse, pair_visits(their_events), touched, run_time)
 
@@ -88,7 +90,7 @@ def _store_visits(warehouse: Warehouse, visits: DataFrame, touched: DataFrame |
         if touched is None:
             table.replace(stamp_visits(rows, run_time), staging_version=version)
         else:
-            changes = differences(narrow_to(table.read(), touched, VESSEL_AT_PORT), rows, table.key, VISITS)
+            changes = differences(table.lookup(touched, VESSEL_AT_PORT), rows, table.key, VISITS)
             table.upsert(stamp_visits(changes, run_time), staging_version=version)
 
     if not is_screened(warehouse):
@@ -110,7 +112,10 @@ def refresh_activity(warehouse: Warehouse) -> None:
         table.replace(hourly_activity(staged.read(), visits.read()), **versions)
         return
     with cached(hourly_activity(events, stays)) as change:
-        table.upsert(restated_activity(table.read(), change, visits.read()), **versions)
+        stored = table.lookup(fingerprints(change, table.key), table.key)
+        dates = clock.distinct_dates(change.select(clock.hour_start("hour").alias("start")), "start")
+        arrived = visits.lookup(fingerprints(change, _PORT), _PORT).where(F.col("arrival_date").isin(dates))
+        table.upsert(restated_activity(stored, change, arrived), **versions)
 
 
 def scores_from_activity(
@@ -125,21 +130,61 @@ def scores_from_activity(
 def refresh_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> None:
     """Make the score table equal a full scoring at `as_of`, writing only the hours that differ.
 
-    A port's arrival rate moves with every run and bears on all its past hours. So all hours are
-    scored again, though from the compact activity table and not from the events.
+    The table records the basis and the activity that it was scored from, so only the ports in which those
+    have moved are looked at. All hours are compared if the first one has changed, if time has gone back, or
+    if another job has written scores in between, which resets `basis_version`.
     """
-    table, fresh = warehouse.scores, scores_from_activity(warehouse, ports, as_of)
+    refresh_visits(warehouse, as_of)
+    refresh_activity(warehouse)
+    table, activity, basis = warehouse.scores, warehouse.activity, warehouse.score_basis
+    basis.replace(score_basis(activity.read(), ports, as_of))
+    before, last = table.progress, clock.floor_hour(as_of)
+    first = basis.read().selectExpr(f"least(min(first_hour), {last + 1})").first()[0]
+    progress = {"activity_version": activity.version, "basis_version": basis.version, "first": first, "last": last}
+
+    follows_on = before.get("basis_version") and before["first"] == first and before["last"] <= last
+    restated = activity.upserted_since(before["activity_version"]) if follows_on else None
+    if restated is not None:
+        scored = range(first, before["last"] + 1)
+        stale = stale_ports(basis.read(), basis.read(before["basis_version"]), restated, scored)
+        with cached(stale.where(f"rate_moved OR start <= {last}")) as stale:
+            _rescore(warehouse, stale, before["last"], as_of, progress)
+        return
+    fresh = score(port_hours(activity.read(), ports, as_of))
     if table.version:
-        table.upsert(stamp_scores(differences(table.read(), fresh, table.key, SCORES), as_of))
+        table.upsert(stamp_scores(differences(table.read(), fresh, table.key, SCORES), as_of), **progress)
     else:
-        table.replace(stamp_scores(fresh, as_of))
+        table.replace(stamp_scores(fresh, as_of), **progress)
+
+
+def _rescore(warehouse: Warehouse, stale: DataFrame, last_scored: int, as_of: datetime, progress: dict) -> None:
+    """Score each stale port from its start on. Before that only a new rate matters, in hours with arrivals."""
+    table, activity = warehouse.scores, warehouse.activity
+    touched = fingerprints(stale.where(f"start <= {last_scored}"), _PORT)
+    recent = activity.lookup(touched, _PORT).where(f"hour <= {last_scored}")
+    fresh = score(port_hours_from_start(recent.union(activity.read().where(f"hour > {last_scored}")), stale, as_of))
+    in_doubt = (
+        table.lookup(fingerprints(stale.where(f"rate_moved OR start <= {last_scored}"), _PORT), _PORT)
+        .withColumn("hour", clock.hour_number("score_hour"))
+        .join(stale.drop("berth_capacity"), "port_code")
+        .where("hour >= start OR rate_moved AND arrivals_count > 0")
+    )
+    with cached(in_doubt):
+        values = f"struct({', '.join(name for name in SCORES if name not in table.key)}) AS {REPLACED}"
+        rerated = (
+            with_new_rate(in_doubt.where("hour < start").selectExpr("*", values))
+            .where(f"congestion_score != {REPLACED}.congestion_score")
+            .selectExpr(*SCORES, REPLACED, f"false AS {DELETED}")
+        )
+        changes = differences(in_doubt.where("hour >= start"), fresh, table.key, SCORES).unionByName(rerated)
+        table.upsert(stamp_scores(changes, as_of), **progress)
 
 
 def extend_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> None:
     """Score from the last stored hour, which was still running, through `as_of`'s. Older hours stay as they are.
 
-    This is far cheaper than `refresh_scores`, but old hours drift from the truth as late reports
-    come in; `rebuild_days` puts that right.
+    Unlike with `refresh_scores`, old hours drift from the truth as late reports come in;
+    `rebuild_days` puts that right.
     """
     table = warehouse.scores
     last_stored = table.read().selectExpr("unix_micros(max(score_hour))").first()[0]
@@ -149,7 +194,7 @@ def extend_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> No
     restart = clock.from_micros(last_stored)
     last_hour = stored_scores(warehouse, since=restart).where(F.col("score_hour") == restart)
     fresh = scores_from_activity(warehouse, ports, as_of, since=restart)
-    table.upsert(stamp_scores(with_replaced(fresh, last_hour, table.key), as_of))
+    table.upsert(stamp_scores(with_replaced(fresh, last_hour, table.key), as_of), basis_version=0)
 
 
 def rebuild_days(warehouse: Warehouse, ports: DataFrame, first: date, last: date, as_of: datetime) -> DataFrame:
@@ -158,7 +203,7 @@ def rebuild_days(warehouse: Warehouse, ports: DataFrame, first: date, last: date
     fresh = scores_from_activity(warehouse, ports, as_of, since=datetime.combine(first, time(), UTC))
     stored = table.read().where(F.col("score_date").between(first, last))
     changes = differences(stored, fresh.where(clock.utc_date("score_hour") <= last), table.key, SCORES)
-    table.upsert(stamp_scores(changes, as_of))
+    table.upsert(stamp_scores(changes, as_of), basis_version=0)
     return (
         table.upserted_since(version)
         .selectExpr(

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from quaywatch.jobs.ingest import ingested_by, unseen_rows
 from quaywatch.operators import staging
-from quaywatch.operators.joins import fingerprints, narrow_to
+from quaywatch.operators.joins import fingerprints
 from quaywatch.operators.merge import DELETED, REPLACED, with_replaced
-from quaywatch.operators.quality import flag_unknown_ports
+from quaywatch.operators.quality import flag_unknown_ports, port_list_hash
 from quaywatch.sources.scratch import cached
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
@@ -29,7 +29,7 @@ def _stamped(events: DataFrame, run_time: datetime) -> DataFrame:
 def _staged_against(table: Table, raw: DataFrame) -> Iterator[DataFrame]:
     """The staged events of raw rows, each with the version that the table holds of it."""
     with cached(fingerprints(raw, table.key)) as batch:
-        held = narrow_to(table.read(), batch, table.key).select(*table.key, *table.remembered)
+        held = table.lookup(batch, table.key).select(*table.key, *table.remembered)
         yield with_replaced(staging.stage_events(raw), held, table.key)
 
 
@@ -75,7 +75,7 @@ def is_screened(warehouse: Warehouse) -> bool:
 @contextmanager
 def _screened(warehouse: Warehouse, events: DataFrame, ports: DataFrame) -> Iterator[DataFrame]:
     """Make the events at unknown ports the quarantine, and give all events with those marked as `DELETED`."""
-    with cached(flag_unknown_ports(events, ports)) as flagged:
+    with cached(events), cached(flag_unknown_ports(events, ports)) as flagged:
         warehouse.quarantined_events.replace(flagged.where("failed_test IS NOT NULL"))
         yield flagged.withColumn(DELETED, F.expr("failed_test IS NOT NULL"))
 
@@ -87,7 +87,7 @@ def rebuild_screened_staging(warehouse: Warehouse, ports: DataFrame, as_of: date
     """
     raw, progress = unseen_rows(warehouse.raw_events, {}, as_of)
     with _screened(warehouse, staging.stage_events(raw), ports) as events:
-        progress["quarantine_version"] = warehouse.quarantined_events.version
+        progress |= {"quarantine_version": warehouse.quarantined_events.version, "ports": port_list_hash(ports)}
         write_staging(warehouse, events.where(f"NOT {DELETED}"), as_of, **progress)
 
 
@@ -96,15 +96,16 @@ def refresh_screened_staging(warehouse: Warehouse, ports: DataFrame, as_of: date
 
     Quarantined events are offered again on every run, so they are released once their port is added.
     """
-    table, quarantine = warehouse.staged_events, warehouse.quarantined_events
-    if not is_screened(warehouse) or not table.read().join(ports, "port_code", "left_anti").isEmpty():
+    table, quarantine, listed = warehouse.staged_events, warehouse.quarantined_events, port_list_hash(ports)
+    removed = table.read().select("port_code").distinct().join(ports, "port_code", "left_anti")
+    if not is_screened(warehouse) or (listed != table.progress.get("ports") and not removed.isEmpty()):
         rebuild_screened_staging(warehouse, ports, as_of)
         return
     unseen, progress = unseen_rows(warehouse.raw_events, table.progress, as_of)
     offered = unseen.unionByName(quarantine.read(table.progress["quarantine_version"]), allowMissingColumns=True)
     with _staged_against(table, offered) as staged, _screened(warehouse, staged.where(_IS_NEWER), ports) as events:
         changes = events.where(f"NOT {DELETED} OR {REPLACED} IS NOT NULL")
-        table.upsert(_stamped(changes, as_of), quarantine_version=quarantine.version, **progress)
+        table.upsert(_stamped(changes, as_of), quarantine_version=quarantine.version, ports=listed, **progress)
 
 
 def load_above_high_water_mark(warehouse: Warehouse, raw: DataFrame, run_time: datetime) -> None:

@@ -12,6 +12,7 @@ from quaywatch.functions import clock
 from quaywatch.functions.identifiers import stable_uuid
 from quaywatch.operators.ordered import group_total, total_before, with_ordered
 from quaywatch.schemas import ALERT_LOG, conform
+from quaywatch.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 75.0
 CANDIDATE_THRESHOLDS = tuple(range(50, 101, 5))
@@ -57,9 +58,19 @@ def breaches(scores: DataFrame, ports: DataFrame, threshold: float = DEFAULT_THR
     )
 
 
+def _alert_id(hour_start_us: str) -> Column:
+    return stable_uuid("alert", hour_start_us, "alert_type", "port_code")
+
+
+def raised_at(log: DataFrame, as_of: datetime) -> DataFrame:
+    """The alerts that a check at this instant logged. Their ids tell them from imported ones of the same time."""
+    own_id = _alert_id(str(clock.floor_hour(as_of) * clock.HOUR_US))
+    return log.where((F.col("triggered_at") == as_of) & (F.col("alert_id") == own_id))
+
+
 def _as_log_rows(found: DataFrame, threshold: float, triggered_at: Column) -> DataFrame:
     columns = {
-        "alert_id": stable_uuid("alert", "unix_micros(score_hour)", "alert_type", "port_code"),
+        "alert_id": _alert_id("unix_micros(score_hour)"),
         "threshold_value": F.lit(threshold),
         "message": alert_message(threshold),
         "notified": F.lit(False),
@@ -169,7 +180,7 @@ def delivery_report(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered = "int(latency_us IS NOT NULL)"
     places = {"faster": total_before(delivered), "delivered": group_total(delivered)}
     return (
-        with_ordered(alerts, group, ["latency_us", "alert_id"], places)
+        with_ordered(materialize(alerts), group, ["latency_us", "alert_id"], places)
         .groupBy(*group)
         .agg(
             F.expr("count(*) AS alerts"),

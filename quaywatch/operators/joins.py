@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from quaywatch.session import shuffle_width
 
+# Bounds a broadcast filter at 64 MB of numbers. With 30 million keys it lets 3% of the others pass.
+FILTER_BITS = 22
+
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join with a table of one row per key. `rows` is read twice.
@@ -28,10 +31,18 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
 
 
 def fingerprints(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A hash of each distinct key, for `narrow_to`. At eight bytes each, Spark can broadcast a million."""
-    return rows.select(*key).distinct().select(F.xxhash64(*key).alias("_fingerprint"))
+    """The keys of some rows as a Bloom filter for `narrow_to`: at most 2**FILTER_BITS rows of two numbers."""
+    cell, bits = _filter_place(key)
+    return rows.groupBy(F.expr(f"{cell} AS _cell")).agg(F.expr(f"bit_or({bits}) AS _bits"))
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows of the keys with a wanted fingerprint. A collision can add a key, but never lose one."""
-    return rows.join(wanted, F.xxhash64(*key) == F.col("_fingerprint"), "left_semi")
+    """All rows of the wanted keys, without a shuffle. The filter can add a whole key, but never lose one."""
+    cell, bits = _filter_place(key)
+    return rows.join(F.broadcast(wanted), F.expr(f"{cell} = _cell AND ({bits}) & ~_bits = 0"), "left_semi")
+
+
+def _filter_place(key: Sequence[str]) -> tuple[str, str]:
+    hashed = f"xxhash64({', '.join(key)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    return f"shiftrightunsigned({hashed}, {64 - FILTER_BITS})", bits

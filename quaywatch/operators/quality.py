@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
 from quaywatch.functions.levels import LEVELS
+from quaywatch.operators.joins import fingerprints, join_salted, narrow_to
 from quaywatch.operators.ordered import previous_row, with_ordered
 from quaywatch.schemas import EVENT_LENGTHS, EVENT_POSITIVES, EVENT_VALUES, VESSEL_EVENTS, one_of
+from quaywatch.sources.scratch import materialize
 
 TEST_RESULTS = {
     "model": "string",
@@ -123,6 +125,21 @@ def run_tests(
     )
 
 
+def carry_forward(results: DataFrame, of_replaced: DataFrame, of_written: DataFrame) -> DataFrame:
+    """Earlier results, less the failures of the rows that were replaced since, plus those of their successors."""
+    return (
+        results.unionByName(of_replaced.withColumn("failures", -F.col("failures")))
+        .unionByName(of_written)
+        .groupBy("model", "test", "column_name")
+        .agg(F.expr("sum(failures) AS failures"), F.expr("sum(failures) = 0 AS passed"))
+    )
+
+
+def port_list_hash(ports: DataFrame) -> int:
+    """A number that changes when a port is added or removed."""
+    return ports.select("port_code").distinct().selectExpr("coalesce(bit_xor(xxhash64(port_code)), 0)").first()[0]
+
+
 def repeated_event_ids(raw: DataFrame) -> DataFrame:
     """Each event id with several raw rows, and whether these differ in more than when they came.
 
@@ -151,8 +168,10 @@ def corrections(raw: DataFrame) -> DataFrame:
     fields = [name for name in VESSEL_EVENTS if name not in ("event_id", "source", "ingested_at")]
     changed = ", ".join(f"if({name} <=> earlier.{name}, NULL, {name!r})" for name in fields)
     earlier = {"earlier": previous_row("ingested_at", *fields)}
+    resent = raw.groupBy("event_id").agg(F.expr("min(ingested_at) < max(ingested_at) AS resent")).where("resent")
+    sendings = materialize(narrow_to(raw, fingerprints(resent, ["event_id"]), ["event_id"]).distinct())
     return (
-        with_ordered(raw.distinct(), ["event_id"], ["ingested_at"], earlier, like=raw)
+        with_ordered(sendings, ["event_id"], ["ingested_at"], earlier)
         .where("earlier IS NOT NULL")
         .withColumn("after_s", clock.seconds_between("earlier.ingested_at", "ingested_at"))
         .selectExpr("source", "after_s", f"explode(array({changed})) AS column_name")
@@ -189,8 +208,9 @@ def unknown_ports(rows: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 def flag_unknown_ports(events: DataFrame, ports: DataFrame) -> DataFrame:
-    """Add `failed_test`, which is null unless the row's port is missing from the dimension."""
-    flagged = events.join(ports.selectExpr("port_code", "true AS is_port"), "port_code", "left")
+    """Add `failed_test`, which is null unless the row's port is missing from the dimension. `events` is read twice."""
+    known = ports.selectExpr("port_code", "true AS is_port")
+    flagged = join_salted(events, known, "port_code", spread_by="event_id", how="left")
     return flagged.selectExpr(*events.columns, f"if(is_port, NULL, {KNOWN_PORT.name!r}) AS failed_test")
 
 

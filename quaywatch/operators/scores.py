@@ -44,6 +44,15 @@ _SURGE_PER_BERTH = f"({SURGE_POINTS * _FULL_WAIT} * least(arrivals_count * rate_
 _OF_PORT = ("berth_capacity", "rate_arrivals", "rate_hours")
 _OF_HOUR = ("arrivals_count", "departures_count", "wait_mean", "wait_max")
 
+SCORE_BASIS = {
+    "port_code": "string",
+    "berth_capacity": "int",
+    "rate_arrivals": "bigint",
+    "rate_hours": "bigint",
+    "first_hour": "bigint",
+    "final_occupancy": "bigint",
+}
+
 
 def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: datetime | None = None) -> DataFrame:
     """One row per port and hour, from the first event through `as_of`, with all that a score needs.
@@ -57,15 +66,21 @@ def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: da
         first = last + 1
     if since is not None:
         first = max(first, clock.ceil_hour(since))
+    earlier = f"sum(if(hour < {first}, occupancy_change, 0)) AS occupancy_change"
+    openings = _per_port(activity, ports, as_of, earlier, f"{first} AS hour")
+    return _all_hours(activity.where(f"hour >= {first}"), openings, last)
+
 
+def _all_hours(activity: DataFrame, openings: DataFrame, last: int) -> DataFrame:
+    """The hours of each port from its opening row, which has its capacity, rate and the vessels already in it."""
     # A port's opening row sorts first. Unknown ports have none, and so no capacity.
     in_order = "PARTITION BY port_code ORDER BY hour, berth_capacity NULLS LAST"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     eventful = (
         activity.withColumn("wait_mean", exact.rounded_quotient("wait_total", "wait_count"))
         .withColumnsRenamed({"arrivals": "arrivals_count", "departures": "departures_count"})
-        .unionByName(_openings(activity, ports, first, as_of), allowMissingColumns=True)
-        .where(f"hour BETWEEN {first} AND {last}")
+        .unionByName(openings.where("berth_capacity IS NOT NULL"), allowMissingColumns=True)
+        .where(f"hour <= {last}")
         # The rows multiply after this shuffle, so Spark must not merge its partitions by their size before.
         .repartition(shuffle_width(activity.sparkSession), "port_code")
         .selectExpr(
@@ -91,23 +106,62 @@ def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: da
     )
 
 
-def _openings(activity: DataFrame, ports: DataFrame, first: int, as_of: datetime) -> DataFrame:
-    """One row per port, in hour `first`, with its capacity, its rate and the vessels that earlier hours left in it."""
+def _per_port(activity: DataFrame, ports: DataFrame, as_of: datetime, *measures: str) -> DataFrame:
+    """One row per port, known or not, with its capacity, its rate and further measures of its activity."""
     in_rate = f"hour >= {clock.ceil_hour(as_of) - RATE_WINDOW_HOURS} AND arrivals + departures > 0"
     return _with_rate_floor(
         activity.unionByName(ports.selectExpr("port_code", "int(berth_count) AS berths"), allowMissingColumns=True)
         .groupBy("port_code")
         .agg(
             F.expr("max(berths) AS berth_capacity"),
-            F.expr(f"sum(if(hour < {first}, occupancy_change, 0)) AS occupancy_change"),
             F.expr(f"sum(if({in_rate}, arrivals, 0)) AS rate_arrivals"),
             F.expr(f"count_if({in_rate}) AS rate_hours"),
+            *map(F.expr, measures),
         )
-        .where("berth_capacity IS NOT NULL")
-        .withColumn("hour", F.lit(first))
     )
 
 
+def score_basis(activity: DataFrame, ports: DataFrame, as_of: datetime) -> DataFrame:
+    """What all of a port's scores rest on. Comparing it between two runs tells which of them can have moved."""
+    first_hour = "min(hour) FILTER (WHERE arrivals + departures > 0) AS first_hour"
+    return _per_port(activity, ports, as_of, first_hour, "coalesce(sum(occupancy_change), 0) AS final_occupancy")
+
+
+def stale_ports(basis: DataFrame, earlier_basis: DataFrame, restated: DataFrame, scored: range) -> DataFrame:
+    """Add to each port's basis whether its `rate_moved`, and the `start` hour from which to score it again.
+
+    `scored` are the hours that have scores, and `restated` is the activity that has changed since. A port
+    that has come, gone or changed its capacity starts over. One with no news starts after the scored hours.
+    """
+    earlier = earlier_basis.selectExpr("port_code", f"struct({', '.join(_OF_PORT)}) AS earlier")
+    touched = restated.groupBy("port_code").agg(F.expr(f"greatest(min(hour), {scored.start}) AS touched"))
+    return (
+        basis.join(earlier, "port_code", "full")
+        .join(touched, "port_code", "left")
+        .selectExpr(
+            *basis.columns,
+            "rate_arrivals * earlier.rate_hours != earlier.rate_arrivals * rate_hours AS rate_moved",
+            f"if(berth_capacity <=> earlier.berth_capacity, least(touched, {scored.stop}), {scored.start}) AS start",
+        )
+    )
+
+
+def port_hours_from_start(activity: DataFrame, stale: DataFrame, as_of: datetime) -> DataFrame:
+    """`port_hours` from each stale port's start. Occupancy is counted back from the end, which needs no history."""
+    recent = activity.join(stale.select("port_code", "start"), "port_code").where("hour >= start").drop("start")
+    still_to_come = recent.groupBy("port_code").agg(F.expr("sum(occupancy_change) AS to_come"))
+    openings = stale.join(still_to_come, "port_code", "left").selectExpr(
+        "port_code", "start AS hour", *_OF_PORT, "final_occupancy - coalesce(to_come, 0) AS occupancy_change"
+    )
+    return _all_hours(recent, openings, clock.floor_hour(as_of))
+
+
+def with_new_rate(scores: DataFrame) -> DataFrame:
+    """Score rows of the score table again, given their `hour` and their port's present rate."""
+    waits = {"wait_mean": "bigint(avg_wait_hours * 100)", "wait_max": "bigint(max_wait_hours * 100)"}
+    return with_score(scores.withColumns({name: F.expr(value) for name, value in waits.items()}))
+
+
 def _with_rate_floor(hours: DataFrame) -> DataFrame:
     names = ("rate_arrivals", "rate_hours")
     return hours.withColumns({name: F.expr(f"if(rate_arrivals > rate_hours, {name}, 1)") for name in names})

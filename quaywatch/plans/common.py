@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaywatch.derived import Derived
 from quaywatch.jobs.alerting import import_alert_log
@@ -33,6 +35,27 @@ def warehouse_with_log(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
+def per_port(rows: DataFrame, *measures: str) -> DataFrame:
+    """Aggregates by `port_code`."""
+    return rows.groupBy("port_code").agg(*map(F.expr, measures))
+
+
+def side_by_side(*by_port: DataFrame) -> DataFrame:
+    """The ports of the first table with the columns of all. Numbers that a port lacks are 0."""
+    return result(reduce(lambda left, right: left.join(right, "port_code", "left"), by_port)).fillna(0)
+
+
+def stored_totals(warehouse: Warehouse, ports: DataFrame) -> DataFrame:
+    """Each port's rows in the raw table and the three models."""
+    return side_by_side(
+        ports.select("port_code"),
+        per_port(warehouse.raw_events.read(), "count(*) AS raw_rows"),
+        per_port(warehouse.staged_events.read(), "count(*) AS staged_events"),
+        per_port(warehouse.visits.read(), "count(*) AS visits", "count_if(departed_at IS NULL) AS open_visits"),
+        per_port(warehouse.scores.read(), "count(*) AS score_rows", "sum(congestion_score) AS score_sum"),
+    )
+
+
 def result(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """The given columns, or all, in types that every client reads: decimals as doubles, smallints as ints."""
     kinds = dict(rows.dtypes)

@@ -5,22 +5,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaywatch.jobs.cycle import run_cycle
-from quaywatch.plans.common import result
+from quaywatch.plans.common import per_port, side_by_side, stored_totals
 from quaywatch.sources.inputs import Inputs
 from quaywatch.warehouse import Warehouse
 
 
-def _per_port(rows: DataFrame, *measures: str) -> DataFrame:
-    return rows.groupBy("port_code").agg(*map(F.expr, measures))
-
-
-def _side_by_side(*per_port: DataFrame) -> DataFrame:
-    return result(reduce(lambda left, right: left.join(right, "port_code", "left"), per_port)).fillna(0)
-
-
 def scheduled_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The status and row count of each of the job's six stages."""
     outcomes = run_cycle(Inputs(spark, folder), Warehouse.scratch(spark).folder)
@@ -36,14 +27,8 @@ def scheduled_cycle_resume(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     run_cycle(inputs, warehouse.folder, stop_after="staging")
     run_cycle(inputs, warehouse.folder)
-    return _side_by_side(
-        inputs.ports.select("port_code"),
-        _per_port(warehouse.raw_events.read(), "count(*) AS raw_rows"),
-        _per_port(warehouse.staged_events.read(), "count(*) AS staged_events"),
-        _per_port(warehouse.visits.read(), "count(*) AS visits", "count_if(departed_at IS NULL) AS open_visits"),
-        _per_port(warehouse.scores.read(), "count(*) AS score_rows", "sum(congestion_score) AS score_sum"),
-        _per_port(warehouse.alert_log.read(), "count(*) AS alerts"),
-    )
+    alerts = per_port(warehouse.alert_log.read(), "count(*) AS alerts")
+    return side_by_side(stored_totals(warehouse, inputs.ports), alerts)
 
 
 def scheduled_cycle_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +36,9 @@ def scheduled_cycle_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     *_, alerts = run_cycle(Inputs(spark, folder), warehouse.folder, quarantine=True)
     scores = ("sum(congestion_score) AS score_sum", "max_by(congestion_score, score_hour) AS congestion_score")
-    return _side_by_side(
-        _per_port(warehouse.scores.read(), *scores),
-        _per_port(warehouse.visits.read(), "count(*) AS kept_visits"),
-        _per_port(warehouse.quarantined_visits.read(), "count(*) AS quarantined_visits"),
+    return side_by_side(
+        per_port(warehouse.scores.read(), *scores),
+        per_port(warehouse.visits.read(), "count(*) AS kept_visits"),
+        per_port(warehouse.quarantined_visits.read(), "count(*) AS quarantined_visits"),
         alerts.rows.select("port_code", "alert_type"),
     ).select("port_code", "kept_visits", "quarantined_visits", "score_sum", "congestion_score", "alert_type")

@@ -1,5 +1,3 @@
--- The usable reports that came within six hours of their hour's end, and are dated at most four hours ahead.
+-- The usable reports that came within six hours of their hour's end.
 -- uses: usable as all_usable
-SELECT * FROM all_usable
-WHERE ingested_at < date_trunc('hour', event_timestamp) + INTERVAL 7 HOUR
-  AND event_timestamp <= ingested_at + INTERVAL 4 HOUR
+SELECT * FROM all_usable WHERE ingested_at < date_trunc('hour', event_timestamp) + INTERVAL 7 HOUR

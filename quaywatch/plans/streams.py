@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.functions import clock
-from quaywatch.jobs.marts import scores_from_activity
+from quaywatch.jobs.alerting import import_alert_log
+from quaywatch.jobs.ingest import newest_ingestion
+from quaywatch.jobs.marts import scores_from_activity, stored_scores
 from quaywatch.operators.alerts import breaches
 from quaywatch.operators.panels import since
-from quaywatch.plans.common import result, seeded_warehouse, warehouse_with_log
-from quaywatch.schemas import SCORES, STAGED_EVENTS, VISITS
+from quaywatch.plans.common import per_port, result, seeded_warehouse, side_by_side, stored_totals, warehouse_with_log
+from quaywatch.schemas import CONFIRMED_DELIVERIES, HOURLY_COUNTS, SCORES, STAGED_EVENTS, VISITS
 from quaywatch.sources.inputs import Inputs
 from quaywatch.streaming import live, models
 from quaywatch.streaming.replay import Replay, play
@@ -58,7 +60,7 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     version = warehouse.alert_log.version
     play(partial(models.start_alerts, warehouse=warehouse, ports=ports), _raw_events(spark, folder))
 
-    as_of = models.stream_time(warehouse)
+    as_of = newest_ingestion(warehouse.raw_events)
     hour = clock.truncate(as_of, clock.HOUR)
     key = ["port_code", "alert_type"]
     final = breaches(scores_from_activity(warehouse, ports, as_of, hour), ports)
@@ -70,11 +72,32 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_feed_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each port's rows, panel figures and standing alert in a warehouse that one stream of messages keeps live."""
+    inputs = Inputs(spark, folder)
+    warehouse, ports = seeded_warehouse(inputs), inputs.ports
+    import_alert_log(warehouse, inputs.alert_log)
+    version, lines = warehouse.alert_log.version, Replay(inputs.event_feed, "received_at")
+    play(partial(models.start_live_warehouse, warehouse=warehouse, ports=ports), lines)
+
+    hour, key = clock.truncate(newest_ingestion(warehouse.raw_events), clock.HOUR), ["port_code", "alert_type"]
+    final = breaches(since(stored_scores(warehouse, hour), "score_hour", hour), ports).select(*key)
+    standing = final.join(since(warehouse.alert_log.appended_since(version), "triggered_at", hour), key, "left_semi")
+    live_feed = warehouse.panel("live_event_feed", {"port_code": "string"}).read()
+    current = warehouse.panel("current_scores", {name: SCORES[name] for name in ("port_code", "congestion_score")})
+    return result(
+        side_by_side(stored_totals(warehouse, ports), per_port(live_feed, "count(*) AS live_feed_rows"))
+        .drop("score_rows")
+        .join(current.read().withColumnRenamed("congestion_score", "current_score"), "port_code", "left")
+        .join(standing, "port_code", "left")
+    )
+
+
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The live arrival and departure counts per port and hour once the stream has ended."""
     warehouse = Warehouse.scratch(spark)
     play(partial(live.start_hourly_counts, warehouse=warehouse), _raw_events(spark, folder))
-    return warehouse.hourly_counts.read()
+    return result(warehouse.hourly_counts.read(), HOURLY_COUNTS)
 
 
 def stream_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,4 +119,4 @@ def stream_alert_receipts(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     replays = Replay(inputs.alert_log, "triggered_at"), Replay(inputs.alert_deliveries, "attempted_at")
     play(partial(live.start_receipt_matching, warehouse=warehouse), *replays)
-    return warehouse.confirmed_deliveries.read()
+    return result(warehouse.confirmed_deliveries.read(), CONFIRMED_DELIVERIES)

@@ -84,6 +84,16 @@ ALERT_DELIVERIES = {
     "detail": "string",
 }
 
+OUTBOX = {
+    "alert_id": "string",
+    "port_code": "string",
+    "triggered_at": "timestamp",
+    "failed_attempts": "bigint",
+    "email_subject": "string",
+    "email_body": "string",
+    "webhook_body": "string",
+}
+
 STAGED_EVENTS = {
     "event_id": "string",
     "vessel_name": "string",
@@ -145,6 +155,9 @@ LEVEL_HISTORY = {
     "active_vessels": "bigint",
 }
 
+# Reports equal in these columns are one movement.
+MOVEMENT = {name: VESSEL_EVENTS[name] for name in ("event_id", "port_code", "event_type", "event_timestamp")}
+
 HOURLY_COUNTS = {"port_code": "string", "event_hour_start": "timestamp", "arrivals": "bigint", "departures": "bigint"}
 
 VESSEL_STATUS = {

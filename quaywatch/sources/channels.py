@@ -7,6 +7,7 @@ import ssl
 import sys
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, suppress
 from dataclasses import dataclass, field
 from email.message import EmailMessage
 from http.client import HTTPException
@@ -22,7 +23,7 @@ TIMEOUT_SECONDS = 10
 
 ATTEMPTS = {"alert_id": "string", "attempt": "int", "channel": "string", "delivered": "boolean", "detail": "string"}
 
-# This is the only module that runs on executors. It travels with the task, so they need not install it.
+# This module travels with the task, so executors need not install it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -32,7 +33,10 @@ class Channel(Protocol):
     name: str
 
     def send(self, alert: Mapping[str, str]) -> None:
-        """Deliver one alert, or raise `OSError` or `HTTPException`."""
+        """Deliver one alert, or raise `OSError`, `HTTPException` or, for one that cannot be sent, `ValueError`."""
+
+    def close(self) -> None:
+        """Release what was kept open between alerts."""
 
 
 @dataclass(frozen=True)
@@ -49,10 +53,13 @@ class Webhook:
         request = urllib.request.Request(self.url, alert["webhook_body"].encode(), headers)
         self.open_url(request, timeout=TIMEOUT_SECONDS).close()
 
+    def close(self) -> None:
+        """Nothing is kept open."""
 
-@dataclass(frozen=True)
+
+@dataclass
 class Email:
-    """Hands the message to a mail relay. With a `login` of user and password, the link is encrypted."""
+    """Hands messages to a mail relay over one connection, which is encrypted if there is a `login`."""
 
     host: str
     sender: str
@@ -61,6 +68,7 @@ class Email:
     login: tuple[str, str] | None = field(default=None, repr=False)
     connect: Callable = smtplib.SMTP
     name: str = "email"
+    _relay: smtplib.SMTP | None = field(default=None, init=False, repr=False)
 
     def send(self, alert: Mapping[str, str]) -> None:
         """Mail one alert."""
@@ -68,18 +76,30 @@ class Email:
         mail["From"], mail["To"] = self.sender, self.recipient
         mail["Subject"] = " ".join(alert["email_subject"].splitlines())
         mail.set_content(alert["email_body"], cte="quoted-printable")
-        with self.connect(self.host, self.port, timeout=TIMEOUT_SECONDS) as relay:
-            if self.login:
-                relay.starttls(context=ssl.create_default_context())
-                relay.login(*self.login)
-            relay.send_message(mail)
+        try:
+            if self._relay is None:
+                self._relay = self.connect(self.host, self.port, timeout=TIMEOUT_SECONDS)
+                if self.login:
+                    self._relay.starttls(context=ssl.create_default_context())
+                    self._relay.login(*self.login)
+            self._relay.send_message(mail)
+        except Exception:
+            self.close()
+            raise
+
+    def close(self) -> None:
+        """Hang up. The next alert connects and logs in again."""
+        relay, self._relay = self._relay, None
+        if relay is not None:
+            with closing(relay), suppress(OSError):
+                relay.quit()
 
 
 def _attempts(alert: Mapping[str, str], channels: Sequence[Channel]) -> Iterator[tuple]:
     for attempt, channel in enumerate(channels, start=1):
         try:
             channel.send(alert)
-        except (OSError, HTTPException) as error:
+        except (OSError, HTTPException, ValueError) as error:
             yield alert["alert_id"], attempt, channel.name, False, str(error)
         else:
             yield alert["alert_id"], attempt, channel.name, True, None
@@ -94,10 +114,12 @@ def send_all(outbox: DataFrame, channels: Sequence[Channel], senders: int | None
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            attempts = [row for alert in batch.to_dict("records") for row in _attempts(alert, channels)]
-            yield pd.DataFrame(attempts, columns=list(ATTEMPTS))
+        with ExitStack() as task:
+            opened = [task.enter_context(closing(channel)) for channel in channels]
+            for batch in batches:
+                attempts = [row for alert in batch.to_dict("records") for row in _attempts(alert, opened)]
+                yield pd.DataFrame(attempts, columns=list(ATTEMPTS))
 
     senders = senders or outbox.sparkSession.sparkContext.defaultParallelism
-    messages = outbox.select("alert_id", "email_subject", "email_body", "webhook_body")
+    messages = outbox.select("alert_id", "port_code", "email_subject", "email_body", "webhook_body")
     return messages.repartition(senders, "alert_id").mapInPandas(send, ddl(ATTEMPTS))

@@ -51,6 +51,12 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a subfolder a name that is not in use."""
+        self._files.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"cannot rename {self.path}/{name} to {new_name}")
+
     def make(self, name: str) -> str:
         """Create a subfolder unless it exists, and return its path."""
         self._files.mkdirs(self._at(name))

@@ -14,22 +14,19 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import chain
+from functools import cached_property, partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywatch.operators.joins import narrow_to
 from quaywatch.operators.merge import DELETED, REPLACED, upsert
 from quaywatch.schemas import Columns, conform, ddl, empty
 from quaywatch.sources.folders import Folder
 
-# Upserts are applied on reading until this many are pending: a day of 15-minute runs.
-MAX_PENDING_UPSERTS = 96
-
 # By default JSON would keep only milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
 
@@ -73,7 +70,7 @@ class Table:
         self.key = key
         self.partition = partition
         self.remembered = remembered
-        self._format = {"format": file_format, **_FORMAT_OPTIONS.get(file_format, {})}
+        self.options = {"format": file_format, **_FORMAT_OPTIONS.get(file_format, {})}
         self._known = _Commit()
 
     @property
@@ -86,17 +83,28 @@ class Table:
         """The markers stored since the table was last replaced."""
         return dict(self._latest().progress)
 
+    @property
+    def folders(self) -> Sequence[str]:
+        """The subfolders with the rows that were not written by upserts."""
+        return self._latest().folders
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at a version. Later writes do not affect the result."""
-        commit = self._latest() if version is None else self._load(_commit_name(version))
-        rows = self._scan(commit.folders, self.columns, partitioned=bool(self.partition))
-        if commit.seed:
-            rows = self.spark.read.schema(ddl(self.columns)).parquet(commit.seed).select(*self.columns).union(rows)
+        commit = self._state(version)
         if not commit.upserts:
-            return rows
-        changes = self._scan(commit.upserts, self._upsert_columns)
-        merged = upsert(rows, changes, self.key, order="_version DESC" if len(commit.upserts) > 1 else None)
-        return merged.where(f"{DELETED} IS NOT TRUE").selectExpr(*self.columns)
+            return self._base(commit)
+        return self._merged(commit, self._base(commit), self._scan(commit.upserts, self._upsert_columns))
+
+    def lookup(self, wanted: DataFrame, key: Sequence[str], version: int | None = None) -> DataFrame:
+        """`read`, narrowed to the `fingerprints` of some values of `key`. Rows that are not wanted are only scanned."""
+        commit, narrow = self._state(version), partial(narrow_to, wanted=wanted, key=key)
+        if not commit.upserts:
+            return narrow(self._base(commit))
+        rows, changes = narrow(self._base(commit)), self._scan(commit.upserts, self._upsert_columns)
+        if set(key) <= set(self.key):
+            return self._merged(commit, rows, narrow(changes))
+        # An upsert may have moved a row away from a wanted value, so all of them have to be applied.
+        return narrow(self._merged(commit, rows, changes))
 
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows appended after a version; None if the table has also changed in another way."""
@@ -126,7 +134,7 @@ class Table:
         """Insert or replace one row per key, or remove the key if its row is marked in `DELETED`.
 
         Only these rows are written. Late reports touch almost every date, so rewriting the touched
-        partitions would mean rewriting the table on every run.
+        partitions would mean rewriting the table on every run. Reads apply them until `compact` is called.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
@@ -136,25 +144,15 @@ class Table:
         if self.remembered:
             marks[REPLACED] = F.expr(f"struct({', '.join(f'{REPLACED}.{name}' for name in self.remembered)})")
         marked = rows.withColumns(marks)
-        conform(marked, self._upsert_columns).write.save(f"{self.path}/{folder}", **self._format)
+        conform(marked, self._upsert_columns).write.save(f"{self.path}/{folder}", **self.options)
         self._commit("upsert", before, progress, upserts=[*before.upserts, folder])
-        if len(before.upserts) + 1 >= MAX_PENDING_UPSERTS:
-            self.compact()
-
-    def replace_partitions(self, rows: DataFrame, **progress: int) -> None:
-        """Replace the partitions that `rows` holds, and leave the others' files alone."""
-        if self.key:
-            raise ValueError(f"{self.path} has a key, so it is changed by upserts")
-        before, fresh = self._latest(), self._partitions([self._write(rows)])
-        folders = self._partitions(before.folders) | fresh
-        self._commit("replace_partitions", before, progress, folders=list(chain(*folders.values())))
 
     def compact(self) -> None:
         """Rewrite the same rows as one folder, if upserts are pending or several appends have piled up."""
         before = self._latest()
         if before.upserts:
             self._commit("compact", before, {}, seed=None, folders=[self._write(self.read())], upserts=[])
-        elif sum("/" not in folder for folder in before.folders) > 1:
+        elif len(before.folders) > 1:
             appended = self._scan(before.folders, self.columns, bool(self.partition))
             self._commit("compact", before, {}, folders=[self._write(appended)])
 
@@ -164,7 +162,7 @@ class Table:
         A retention job may drop them while no job is running, once the tables downstream have caught up.
         """
         commit = self._latest()
-        live = {name.split("/")[0] for name in (*commit.folders, *commit.upserts)}
+        live = {*commit.folders, *commit.upserts}
         return [f"{self.path}/{name}" for name in self._folder.names("{write=,upsert-}*") if name not in live]
 
     @cached_property
@@ -186,6 +184,24 @@ class Table:
             self._known = self._load(self._folder.last_name("_commit.*.json"))
         return self._known
 
+    def _state(self, version: int | None) -> _Commit:
+        """The last commit with a version's rows. A compaction may have superseded that version's own folders."""
+        if version is None:
+            return self._latest()
+        commits = (self._load(_commit_name(number)) for number in range(version + 1, self.version + 1))
+        compactions = list(takewhile(lambda commit: commit.operation == "compact", commits))
+        return compactions[-1] if compactions else self._load(_commit_name(version)) if version else _Commit()
+
+    def _base(self, commit: _Commit) -> DataFrame:
+        rows = self._scan(commit.folders, self.columns, partitioned=bool(self.partition))
+        if not commit.seed:
+            return rows
+        return self.spark.read.schema(ddl(self.columns)).parquet(commit.seed).select(*self.columns).union(rows)
+
+    def _merged(self, commit: _Commit, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        merged = upsert(rows, changes, self.key, order="_version DESC" if len(commit.upserts) > 1 else None)
+        return merged.where(f"{DELETED} IS NOT TRUE").selectExpr(*self.columns)
+
     def _written_since(self, version: int, operation: str) -> list[str] | None:
         commits = (self._load(_commit_name(number)) for number in range(version + 1, self.version + 1))
         changes = [commit for commit in commits if commit.operation != "compact"]
@@ -206,23 +222,14 @@ class Table:
         if self.partition:
             # Rebalancing gathers each partition into few files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", self.partition)
-        rows.write.save(f"{self.path}/{folder}", partitionBy=self.partition, **self._format)
+        rows.write.save(f"{self.path}/{folder}", partitionBy=self.partition, **self.options)
         return folder
 
-    def _partitions(self, folders: Iterable[str]) -> dict[str, list[str]]:
-        """The folders of each partition, given folders of whole writes or of single partitions."""
-        found = defaultdict(list)
-        for folder in folders:
-            write, _, partition = folder.partition("/")
-            for name in [partition] if partition else self._folder.names(f"{write}/{self.partition}=*"):
-                found[name].append(f"{write}/{name}")
-        return found
-
     def _scan(self, folders: Sequence[str], columns: Columns, partitioned: bool = False) -> DataFrame:
         if not folders:
             return empty(self.spark, columns)
         reader = self.spark.read.schema(ddl(columns))
         paths = [f"{self.path}/{folder}" for folder in folders]
         if partitioned:
-            return reader.load(paths, basePath=self.path, **self._format).selectExpr(*columns)
-        return reader.load(paths, **self._format)
+            return reader.load(paths, basePath=self.path, **self.options).selectExpr(*columns)
+        return reader.load(paths, **self.options)

@@ -6,24 +6,23 @@ send every copy of a much repeated row to the same task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywatch.functions import clock
+from quaywatch.operators.joins import fingerprints
 from quaywatch.operators.staging import usable_reports
 from quaywatch.operators.visits import due_at
-from quaywatch.schemas import UNNUMBERED_VESSEL
+from quaywatch.schemas import MOVEMENT, UNNUMBERED_VESSEL
 from quaywatch.sources.scratch import cached
 from quaywatch.sources.table import Table
 from quaywatch.streaming.runner import discard, is_new_batch, start
 from quaywatch.warehouse import Warehouse
 
-# Reports equal in these columns are one movement.
-MOVEMENT = ("event_id", "port_code", "event_type", "event_timestamp")
-
 # Most hand-kept logs come in within six hours, and senders' clocks run up to a few hours fast.
 ALLOWED_LATENESS = timedelta(hours=6)
 ALLOWED_EARLINESS = timedelta(hours=4)
@@ -31,11 +30,18 @@ ALLOWED_EARLINESS = timedelta(hours=4)
 RECEIPT_SALTS = 8
 
 
-def _counts_by_type() -> list[Column]:
-    return [
+def _hourly_counts(movements: DataFrame) -> DataFrame:
+    hour = clock.round_down("event_timestamp", clock.HOUR_US).alias("event_hour_start")
+    return movements.groupBy("port_code", hour, clock.utc_date("event_timestamp").alias("utc_date")).agg(
         F.expr("count_if(event_type = 'ARRIVAL') AS arrivals"),
         F.expr("count_if(event_type = 'DEPARTURE') AS departures"),
-    ]
+    )
+
+
+def stored_like(table: Table, batch: DataFrame, key: Sequence[str], timestamp: str) -> DataFrame:
+    """The rows of a table by `utc_date` that may share a key with a batch. Only the batch's dates are read."""
+    on_its_dates = F.col("utc_date").isin(clock.distinct_dates(batch, timestamp))
+    return table.lookup(fingerprints(batch, key), key).where(on_its_dates)
 
 
 def start_hourly_counts(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -49,10 +55,10 @@ def start_hourly_counts(raw: DataFrame, warehouse: Warehouse, every: str | None
         if not is_new_batch(table, batch_id):
             discard(batch)
             return
-        hour = clock.round_down("event_timestamp", clock.HOUR_US).alias("event_hour_start")
-        with cached(batch.where("is_new").groupBy("port_code", hour).agg(*_counts_by_type())) as added:
+        with cached(_hourly_counts(batch.where("is_new"))) as added:
+            stored = stored_like(table, added, table.key, "event_hour_start")
             totals = (
-                added.unionByName(table.read().join(added, list(table.key), "left_semi"))
+                added.unionByName(stored.join(added, list(table.key), "left_semi"))
                 .groupBy(*table.key)
                 .agg(F.expr("sum(arrivals) AS arrivals"), F.expr("sum(departures) AS departures"))
             )
@@ -70,11 +76,11 @@ def start_closed_hours(
 ) -> StreamingQuery:
     """Append each port-hour's final counts once, and forget the hour, which keeps the state bounded.
 
-    A report is set aside as 'late' if it was ingested `lateness` or more after its hour ended, and
-    as 'early' if it is dated over `earliness` after its ingestion: one wrong year would otherwise
-    close every hour to come. The watermark trails by both allowances together, so while reports are read
-    in the order of their ingestion, the counts do not depend on the batches. A report that is read
-    out of order, after its hour has closed, is set aside as 'late' too.
+    A report is set aside as 'late' if it was ingested `lateness` or more after its hour ended, or is read
+    out of order after its hour has closed. One dated over `earliness` after its ingestion must not move the
+    watermark, or one wrong year would close every hour to come. It waits in a table instead, and counts when
+    its hour closes. The watermark trails by both allowances together, so while reports are read in the
+    order of their ingestion, the counts do not depend on the batches.
     """
     late_us, early_us = (allowance // timedelta(seconds=1) * 1_000_000 for allowance in (lateness, earliness))
     reason = f"""CASE WHEN unix_micros(ingested_at) >= hour_end_us + {late_us} THEN 'late'
@@ -86,41 +92,43 @@ def start_closed_hours(
     )
     closed = (
         reports.where("reason IS NULL")
-        .selectExpr("event_timestamp", "port_code", "event_type", f"struct({', '.join(MOVEMENT)}) AS movement")
+        .selectExpr("event_timestamp", f"struct({', '.join(MOVEMENT)}) AS closed")
         .withWatermark("event_timestamp", f"{late_us + early_us} microseconds")
-        .groupBy(F.window("event_timestamp", "1 hour"), "port_code", "event_type", "movement")
+        .groupBy(F.window("event_timestamp", "1 hour"), "closed")
         .count()
-        .groupBy("window", "port_code")
-        .agg(*_counts_by_type())
-        .selectExpr("port_code", "window.start AS event_hour_start", "arrivals", "departures")
+        .select("closed")
     )
 
-    def write_both(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            counts, read = batch.where("event_id IS NULL"), batch.where("event_id IS NOT NULL")
-            if is_new_batch(warehouse.closed_hours, batch_id):
-                warehouse.closed_hours.append(counts, batch_id=batch_id)
             if is_new_batch(warehouse.untimely_reports, batch_id):
-                _set_aside(warehouse.untimely_reports, read, batch_id, delay_us=late_us + early_us)
+                _close_hours(warehouse, batch, batch_id, delay_us=late_us + early_us)
 
-    return start(closed.unionByName(reports, allowMissingColumns=True), warehouse, "closed_hours", write_both, every)
+    return start(closed.unionByName(reports, allowMissingColumns=True), warehouse, "closed_hours", on_batch, every)
 
 
-def _set_aside(table: Table, reports: DataFrame, batch_id: int, delay_us: int) -> None:
-    """Append the reports of a batch that the closed hours will never count.
+def _close_hours(warehouse: Warehouse, batch: DataFrame, batch_id: int, delay_us: int) -> None:
+    """Store a batch's early reports, the counts of the hours that it closes, and last its late reports.
 
-    Spark drops rows behind its watermark without handing them over, so the table's progress follows
+    Spark drops rows behind its watermark without handing them over, so the last table's progress follows
     that watermark: a batch closes hours by the event times of the batches before it, and the rows of
     those hours are dropped from the next batch on.
     """
-    progress = table.progress
-    closed_through, newest = progress.get("closed_through", 0), progress.get("newest_event", 0)
-    newest_here = reports.where("reason IS NULL").selectExpr("max(unix_micros(event_timestamp))").first()[0]
-    reason = F.expr(f"coalesce(reason, if(hour_end_us <= {closed_through}, 'late', NULL))")
-    table.append(
-        reports.withColumn("reason", reason).where("reason IS NOT NULL"),
+    early, counts, late = warehouse.early_reports, warehouse.closed_hours, warehouse.untimely_reports
+    closed_before, newest = late.progress.get("closed_through", 0), late.progress.get("newest_event", 0)
+    closed_now = max(0, newest - delay_us)
+    reports = batch.withColumn("reason", F.expr(f"if(hour_end_us <= {closed_before}, 'late', reason)"))
+    if is_new_batch(early, batch_id):
+        early.append(reports.where("reason = 'early'"), batch_id=batch_id)
+    if is_new_batch(counts, batch_id):
+        due = early.read().where(f"hour_end_us > {closed_before} AND hour_end_us <= {closed_now}").select(*MOVEMENT)
+        movements = batch.where("closed IS NOT NULL").select("closed.*").union(due).distinct()
+        counts.append(_hourly_counts(movements), batch_id=batch_id)
+    newest_here = batch.where("reason IS NULL").selectExpr("max(unix_micros(event_timestamp))").first()[0]
+    late.append(
+        reports.where("reason = 'late'"),
         batch_id=batch_id,
-        closed_through=max(0, newest - delay_us),
+        closed_through=closed_now,
         newest_event=max(newest, newest_here or 0),
     )
 
@@ -172,6 +180,8 @@ def start_receipt_matching(
     )
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        table.append(batch.distinct().join(table.read(), "delivery_id", "left_anti"))
+        with cached(batch.distinct().withColumn("utc_date", clock.utc_date("attempted_at"))) as matched:
+            stored = stored_like(table, matched, ["delivery_id"], "attempted_at")
+            table.append(matched.join(stored, "delivery_id", "left_anti"))
 
     return start(matches, warehouse, "receipt_matching", append_unseen, every)

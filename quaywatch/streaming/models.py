@@ -6,7 +6,7 @@ row is ever too late, and a batch that is offered twice changes nothing the seco
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,33 +14,60 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaywatch.functions import clock
 from quaywatch.jobs import alerting, marts
-from quaywatch.jobs.ingest import ingest_feed
-from quaywatch.jobs.staging import merge_into_staging
+from quaywatch.jobs.dashboard import DashboardState, publish_panels
+from quaywatch.jobs.ingest import append_raw, ingest_feed, newest_ingestion
+from quaywatch.jobs.staging import refresh_staging
 from quaywatch.operators.alerts import DEFAULT_THRESHOLD
-from quaywatch.operators.staging import present_time
-from quaywatch.streaming.runner import start
+from quaywatch.sources.channels import Channel
+from quaywatch.streaming.runner import is_new_batch, start
 from quaywatch.warehouse import Warehouse
 
 
-def stream_time(warehouse: Warehouse) -> datetime:
-    """The newest ingestion among the raw rows that the stream has read, usable or not."""
-    return clock.from_micros(warehouse.staged_events.progress.get("streamed_through", 0))
-
-
 def start_feed_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each new event of a stream of feed lines to the raw table once, and quarantine the other lines."""
     return start(lines, warehouse, "feed_ingest", lambda batch, _: ingest_feed(warehouse, batch), every)
 
 
+def start_live_warehouse(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    ports: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    channels: Sequence[Channel] = (),
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep everything current from a stream of feed lines: the raw table, the models, the alerts and the panels.
+
+    No data test holds anything back. With `channels`, each batch also sends the alerts that it has logged.
+    """
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        ingest_feed(warehouse, batch)
+        as_of = _stage_raw_events(warehouse)
+        marts.refresh_scores(warehouse, ports, as_of)
+        alerting.raise_alerts(warehouse, marts.stored_scores(warehouse, since=as_of), ports, as_of, threshold)
+        if channels:
+            alerting.deliver_new_alerts(warehouse, ports, channels, as_of)
+        publish_panels(warehouse, DashboardState.of(warehouse, ports, as_of))
+
+    return start(lines, warehouse, "live_warehouse", on_batch, every)
+
+
+def _stage_raw_events(warehouse: Warehouse) -> datetime:
+    as_of = newest_ingestion(warehouse.raw_events)
+    refresh_staging(warehouse, as_of)
+    return as_of
+
+
 def _start_staged(
     raw: DataFrame, warehouse: Warehouse, name: str, then: Callable[[datetime], None], every: str | None
 ) -> StreamingQuery:
-    """Merge each batch into staging and go on from there. Only one such stream may run per warehouse."""
+    """Append each batch to the raw table, stage it and go on from there. Only one such stream may run per warehouse."""
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        as_of = max(present_time(batch), stream_time(warehouse))
-        merge_into_staging(warehouse, batch, as_of, streamed_through=clock.to_micros(as_of))
-        then(as_of)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if is_new_batch(warehouse.raw_events, batch_id):
+            append_raw(warehouse.raw_events, batch, batch_id=batch_id)
+        then(_stage_raw_events(warehouse))
 
     return start(raw, warehouse, name, on_batch, every)
 

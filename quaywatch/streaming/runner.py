@@ -12,6 +12,8 @@ from quaywatch.session import default_settings, is_local
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
+BYTES_PER_BATCH = 1 << 30
+
 # Some streams remember every movement. Spark's default store would hold all of that on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,7 +23,9 @@ STATE_SETTINGS = {
 }
 
 
-def read_landing(spark: SparkSession, folder: str, columns: Columns, bytes_per_batch: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, columns: Columns, bytes_per_batch: int | None = BYTES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder. `bytes_per_batch` paces the work on a backlog."""
     reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
     if bytes_per_batch:

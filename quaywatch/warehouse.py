@@ -10,13 +10,18 @@ from quaywatch.operators.activity import ACTIVITY, STAY_COLUMNS
 from quaywatch.operators.feed import CLASSIFIED_LINES, REFUSED_LINES
 from quaywatch.operators.ports import PORT_DIMENSION
 from quaywatch.operators.quality import TEST_RESULTS
+from quaywatch.operators.scores import SCORE_BASIS
 from quaywatch.operators.staging import REMEMBERED_OF_EVENT
+from quaywatch.sources.folders import Folder
+from quaywatch.sources.published import PublishedFolder
 from quaywatch.sources.scratch import scratch_folder
 from quaywatch.sources.table import Table
 
 _STORED_EVENTS = {**schemas.STAGED_EVENTS, "updated_at": "timestamp"}
 _STORED_VISITS = {"turnaround_id": "string", **schemas.VISITS, "computed_at": "timestamp", "arrival_date": "date"}
 _STORED_SCORES = {"score_id": "string", **schemas.SCORES, "computed_at": "timestamp", "score_date": "date"}
+_STORED_COUNTS = {**schemas.HOURLY_COUNTS, "utc_date": "date"}
+_STORED_DELIVERIES = {**schemas.CONFIRMED_DELIVERIES, "utc_date": "date"}
 _ARCHIVED_EVENTS = {**schemas.VESSEL_EVENTS, "event_day": "string"}
 _FAILED_TEST = {"failed_test": "string"}
 _REJECTED_REPORTS = {
@@ -38,7 +43,7 @@ class Warehouse:
 
         self.feed_ledger = table("raw/feed_ledger", CLASSIFIED_LINES)
         self.raw_events = table("raw/vessel_events", schemas.VESSEL_EVENTS)
-        self.archive = table("raw/archive", _ARCHIVED_EVENTS, partition="event_day")
+        self.archive = PublishedFolder(spark, f"{self.folder}/raw/archive", _ARCHIVED_EVENTS, partition="event_day")
         self.ports = table("raw/ports", PORT_DIMENSION, "port_code")
         self.alert_deliveries = table("raw/alert_deliveries", schemas.ALERT_DELIVERIES)
 
@@ -62,15 +67,20 @@ class Warehouse:
             partition="score_date",
             remembered=("congestion_score", "congestion_level", "active_vessels"),
         )
+        self.score_basis = table("marts/score_basis", SCORE_BASIS)
         self.alert_log = table("marts/alert_log", schemas.ALERT_LOG, "alert_id")
         self.test_results = table("marts/test_results", TEST_RESULTS)
+        self.outbox = PublishedFolder(spark, f"{self.folder}/outbox", schemas.OUTBOX, file_format="json")
 
         self.level_history = table("snapshots/congestion_levels", schemas.LEVEL_HISTORY, "port_code", "valid_from")
 
-        self.hourly_counts = table("live/hourly_counts", schemas.HOURLY_COUNTS, "port_code", "event_hour_start")
+        self.hourly_counts = table(
+            "live/hourly_counts", _STORED_COUNTS, "port_code", "event_hour_start", "utc_date", partition="utc_date"
+        )
+        self.early_reports = table("live/early_reports", {**schemas.MOVEMENT, "hour_end_us": "bigint"})
         self.closed_hours = table("live/closed_hours", schemas.HOURLY_COUNTS)
         self.vessel_status = table("live/vessel_status", schemas.VESSEL_STATUS, "imo_number")
-        self.confirmed_deliveries = table("live/confirmed_deliveries", schemas.CONFIRMED_DELIVERIES)
+        self.confirmed_deliveries = table("live/confirmed_deliveries", _STORED_DELIVERIES, partition="utc_date")
 
         self.refused_lines = table("quarantine/feed_lines", REFUSED_LINES)
         self.refused_updates = table("quarantine/port_updates", {**schemas.PORT_UPDATES, "failed_rule": "string"})
@@ -88,9 +98,24 @@ class Warehouse:
         """The table at a path inside the warehouse. `layout` goes to `Table`."""
         return Table(self.spark, f"{self.folder}/{name}", columns, key, **layout)
 
-    def tables(self) -> dict[str, Table]:
+    def panel(self, name: str, columns: schemas.Columns) -> Table:
+        """The table of one of the dashboard's panels."""
+        return self.table(f"dashboard/{name}", columns)
+
+    def tables(self) -> dict[str, Table | PublishedFolder]:
         """The tables above, by the names of their attributes."""
-        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table | PublishedFolder)}
+
+    def compact(self) -> None:
+        """Fold together the upserts and appends of every table."""
+        for table in self.tables().values():
+            if isinstance(table, Table):
+                table.compact()
+
+    def superseded_folders(self) -> list[str]:
+        """All folders that no table or panel uses any more."""
+        panels = [self.panel(name, {}) for name in Folder(self.spark, self.folder).names("dashboard/*")]
+        return [folder for table in (*self.tables().values(), *panels) for folder in table.superseded_folders()]
 
     def register_views(self) -> None:
         """Expose every table as it is now to Spark SQL, and `score_to_level` with them."""

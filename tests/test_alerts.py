@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from http.client import HTTPConnection
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -10,8 +11,8 @@ from unittest.mock import MagicMock
 import pytest
 
 from quaywatch.jobs import alerting
-from quaywatch.schemas import ALERT_DELIVERIES, ALERT_LOG, SCORES
-from quaywatch.sources.channels import Email, Webhook
+from quaywatch.schemas import ALERT_DELIVERIES, ALERT_LOG, OUTBOX, SCORES
+from quaywatch.sources.channels import Email, Webhook, send_all
 from tests.rows import alert, at, event_id, frame, port, ports_frame, receipt, values
 
 OUTGOING = {"alert_id": "1", "email_subject": "Port\r\nBcc: x", "email_body": "🔴 full", "webhook_body": '{"text":"🔴"}'}
@@ -64,12 +65,17 @@ def test_receipts_mark_pending_alerts_at_their_first_success(spark, warehouse):
 
 
 def test_the_outbox_is_json_lines_whose_body_decodes_to_the_message(spark, warehouse, ports):
+    def entries() -> list[bytes]:
+        files = Path(warehouse.folder, "outbox").rglob("*.json")
+        return [entry for file in files for entry in file.read_bytes().splitlines()]
+
     text, no_receipts = 'two "lines"\n\\ 🔴 \x01', frame(spark, ALERT_DELIVERIES)
     alerting.write_outbox(warehouse, frame(spark, ALERT_LOG, alert(1)), no_receipts, ports)
-    outbox = alerting.write_outbox(warehouse, frame(spark, ALERT_LOG, alert(2, message=text)), no_receipts, ports)
-    files = [Path(name.removeprefix("file:")) for name in outbox.inputFiles()]
-    (entry,) = (entry for file in files for entry in file.read_bytes().splitlines())
+    alerting.write_outbox(warehouse, frame(spark, ALERT_LOG, alert(2, message=text)), no_receipts, ports)
+    (entry,) = entries()
     assert json.loads(json.loads(entry)["webhook_body"]) == {"text": text}
+    assert alerting.write_outbox(warehouse, frame(spark, ALERT_LOG), no_receipts, ports).isEmpty()
+    assert entries() == []
 
 
 def test_dispatch_falls_back_marks_and_retries_only_the_undelivered(spark, warehouse, ports):
@@ -78,7 +84,7 @@ def test_dispatch_falls_back_marks_and_retries_only_the_undelivered(spark, wareh
             if outgoing["email_body"] not in takes:
                 raise TimeoutError("timed out")
 
-        return SimpleNamespace(name=name, send=send)
+        return SimpleNamespace(name=name, send=send, close=lambda: None)
 
     alerting.import_alert_log(warehouse, frame(spark, ALERT_LOG, alert(1), alert(2), alert(3), alert(4, notified=True)))
     channels = [channel("webhook", "alert 1"), channel("email", "alert 1", "alert 2")]
@@ -106,7 +112,43 @@ def test_mail_logs_in_only_over_tls_and_a_port_name_cannot_add_headers():
     connect = MagicMock()
     email = Email("mail.invalid", "a@ports.invalid", "b@ports.invalid", login=("user", "made-up"), connect=connect)
     email.send(OUTGOING)
-    relay = connect.return_value.__enter__.return_value
+    relay = connect.return_value
     assert [call[0] for call in relay.method_calls] == ["starttls", "login", "send_message"]
     (mail,) = relay.send_message.call_args.args
     assert (mail["Subject"], mail["Bcc"], mail.get_content()) == ("Port Bcc: x", None, "🔴 full\n")
+
+
+def test_an_alert_that_makes_no_legal_request_is_a_failed_attempt(spark, warehouse, ports):
+    def check_headers(request, timeout) -> HTTPConnection:
+        unopened = HTTPConnection(request.host)
+        unopened.putrequest("POST", "/")
+        for name, value in request.header_items():
+            unopened.putheader(name, value)
+        return unopened
+
+    alerting.import_alert_log(warehouse, frame(spark, ALERT_LOG, alert(1), alert(2, alert_id="two\nlines")))
+    receipts = alerting.dispatch_alerts(warehouse, ports, [Webhook("https://hooks.invalid/a", check_headers)], at(1))
+    assert values(receipts, "alert_id", "delivered") == [(event_id(1), True), ("two\nlines", False)]
+
+
+def test_a_task_sends_its_mail_over_one_connection_and_hangs_up(spark, tmp_path):
+    def connect(host, port, timeout) -> SimpleNamespace:
+        mails = []
+        return SimpleNamespace(
+            send_message=mails.append, quit=lambda: (tmp_path / f"{len(mails)} mails").touch(), close=lambda: None
+        )
+
+    email = Email("mail.invalid", "a@ports.invalid", "b@ports.invalid", connect=connect)
+    assert values(send_all(frame(spark, OUTBOX, *[OUTGOING] * 3), [email], senders=1), "delivered") == [True] * 3
+    assert [path.name for path in tmp_path.iterdir()] == ["3 mails"]
+
+
+def test_mail_connects_again_after_a_failure():
+    connect = MagicMock()
+    connect.return_value.send_message.side_effect = [ConnectionResetError(), None, None]
+    email = Email("mail.invalid", "a@ports.invalid", "b@ports.invalid", connect=connect)
+    with pytest.raises(OSError):
+        email.send(OUTGOING)
+    email.send(OUTGOING)
+    email.send(OUTGOING)
+    assert connect.call_count == 2

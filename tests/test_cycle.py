@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
 from quaywatch.cli import main
@@ -23,8 +25,8 @@ def inputs(spark, tmp_path):
     """Inputs whose feed fills the second of two berths, which gives a score of 82.5."""
 
     def write(name="input", faulty=(), feed=FEED, **more) -> Inputs:
-        tables = {"vessel_events": [arrival(1, 0.5), *faulty], "event_feed": feed, "ports": [port()], **more}
-        return Inputs(spark, write_inputs(tmp_path / name, alert_log=[alert(1, 1)], **tables))
+        tables = {"vessel_events": [arrival(1, 0.5), *faulty], "event_feed": feed, "ports": [port()]}
+        return Inputs(spark, write_inputs(tmp_path / name, **tables | {"alert_log": [alert(1, 1)]} | more))
 
     return write
 
@@ -33,6 +35,38 @@ def report(outcomes) -> list[tuple[str, int]]:
     return [(status, rows.count()) for _, status, rows in outcomes]
 
 
+def channel(name: str, sent_to=None) -> SimpleNamespace:
+    """A stand-in that notes each alert in a file, or fails if it has none."""
+
+    def send(outgoing) -> None:
+        if sent_to is None:
+            raise TimeoutError("timed out")
+        with sent_to.open("a") as file:
+            print(outgoing["port_code"], file=file)
+
+    return SimpleNamespace(name=name, send=send, close=lambda: None)
+
+
+def test_a_run_sends_and_marks_its_own_alerts_once_even_if_it_dies_after_logging_them(inputs, warehouse, tmp_path):
+    source, sent = inputs(alert_log=[alert(1, 2.3, alert_type="BERTH_FULL")]), tmp_path / "sent"
+    working = [channel("webhook"), channel("email", sent)]
+    run_cycle(source, warehouse.folder, at(1), threshold=20, channels=[channel("webhook")])
+    assert warehouse.raw_events.read().count() == 1
+    run_cycle(source, warehouse.folder, at(1), threshold=20, channels=working)
+    assert not sent.exists()
+
+    with pytest.raises(Exception, match="has no attribute"):
+        run_cycle(source, warehouse.folder, channels=[SimpleNamespace(name="broken")])
+    for _ in range(2):
+        run_cycle(source, warehouse.folder, channels=working)
+    assert sent.read_text() == "AAA\n"
+    assert values(warehouse.alert_log.read(), "alert_type", "notified", "notified_at") == [
+        ("BERTH_FULL", False, None),
+        ("CONGESTION_CRITICAL", True, at(2.3)),
+        ("CONGESTION_LOW", False, None),
+    ]
+
+
 def test_a_clean_run_alerts_once_and_the_next_run_builds_on_it(inputs, warehouse):
     first = inputs()
     assert report(run_cycle(first, warehouse.folder)) == [("done", count) for count in (1, 2, 2, 3, 0, 1)]
@@ -45,8 +79,10 @@ def test_a_clean_run_alerts_once_and_the_next_run_builds_on_it(inputs, warehouse
     assert alerts == [(at(1), None, None), (at(2.3), 82.5, 75), (at(4), 20, 20)]
 
 
-def test_a_failed_test_stops_the_alerts_but_not_the_models(inputs, warehouse):
-    outcomes = report(run_cycle(inputs(faulty=FAULTY), warehouse.folder))
+def test_a_failed_test_stops_the_alerts_but_not_the_models(inputs, warehouse, tmp_path):
+    channels = [channel("webhook", tmp_path / "sent")]
+    outcomes = report(run_cycle(inputs(faulty=FAULTY), warehouse.folder, channels=channels))
+    assert not (tmp_path / "sent").exists()
     assert outcomes == [("done", 1), ("done", 5), ("done", 4), ("done", 3), ("failed", 3), ("skipped", 0)]
     assert warehouse.alert_log.read().count() == 1
 
@@ -89,6 +125,7 @@ def test_panels_show_the_state_they_were_given_and_a_refresh_replaces_them(input
     assert values(panels["current_scores"].read(), "congestion_score", "band") == [(82.5, "red")]
     panels = publish_panels(warehouse, DashboardState.of(warehouse, source.ports))
     assert values(panels["current_scores"].read(), "congestion_score", "band") == [(20, "green")]
+    assert sum("/dashboard/" in folder for folder in warehouse.superseded_folders()) == len(panels)
 
 
 def test_the_commands_run_a_warehouse_from_end_to_end(inputs, warehouse, capsys):

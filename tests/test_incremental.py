@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from quaywatch.derived import Derived
 from quaywatch.jobs import marts, staging
+from quaywatch.jobs.checks import refresh_data_tests
 from quaywatch.jobs.ingest import ingested_by
 from quaywatch.operators.activity import hourly_activity
+from quaywatch.operators.quality import run_tests
 from quaywatch.operators.scores import port_hours, score
 from quaywatch.schemas import SCORES, STAGED_EVENTS, VISITS
 from tests.awkward import BERTHS, awkward_events
@@ -20,8 +22,7 @@ from tests.crashes import run_with_a_crash_at_every_table
 from tests.rows import arrival, at, departure, event_id, frame, port, ports_frame, raw_frame, values
 
 
-def test_every_refresh_leaves_the_tables_as_a_full_build_would(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("quaywatch.sources.table.MAX_PENDING_UPSERTS", 2)
+def test_every_refresh_leaves_the_tables_as_a_full_build_would(spark, warehouse):
     events = awkward_events(random.Random(2), 200)
     ports = ports_frame(spark, *(port(code, berths) for code, berths in BERTHS.items()))
     for load, as_of in enumerate([at(100), at(150), at(151), at(216)]):
@@ -29,6 +30,8 @@ def test_every_refresh_leaves_the_tables_as_a_full_build_would(spark, warehouse,
         staging.refresh_staging(warehouse, as_of)
         if load == 1:
             continue
+        if load == 2:
+            warehouse.compact()
         marts.refresh_scores(warehouse, ports, as_of)
 
         full = Derived(ingested_by(warehouse.raw_events.read(), as_of), ports, as_of)
@@ -37,6 +40,23 @@ def test_every_refresh_leaves_the_tables_as_a_full_build_would(spark, warehouse,
         assert_same_table(warehouse.scores.read().select(*SCORES), full.scores())
 
 
+def test_scores_and_test_results_are_carried_forward_through_every_kind_of_change(spark, warehouse, monkeypatch):
+    first_event = arrival(10_000, -300, imo_number="IMO9")
+    warehouse.raw_events.append(raw_frame(spark, first_event, *awkward_events(random.Random(4), 300)))
+    runs = [(120, {"AAA": 2, "BIG": 9}), (120.75, {"AAA": 3, "BIG": 9}), (216, {"AAA": 3, "BIG": 9}), (330, {"NEW": 1})]
+    for hours, berths in runs:
+        ports = ports_frame(spark, port("VRAX", 40), *(port(code, count) for code, count in berths.items()))
+        staging.refresh_staging(warehouse, at(hours))
+        marts.refresh_scores(warehouse, ports, at(hours))
+        results = refresh_data_tests(warehouse, ports).results
+        monkeypatch.setattr(marts, "port_hours", None)
+
+        events, visits, scores = warehouse.staged_events.read(), warehouse.visits.read(), warehouse.scores.read()
+        assert_same_table(scores.select(*SCORES), score(port_hours(hourly_activity(events, visits), ports, at(hours))))
+        models = {"stg_vessel_events": events, "vessel_turnaround": visits, "congestion_scores": scores}
+        assert_same_table(results, run_tests(models, ports))
+
+
 def test_screened_refreshes_follow_corrections_and_ports_that_come_and_go(spark, warehouse):
     warehouse.raw_events.append(raw_frame(spark, *awkward_events(random.Random(3), 300)))
     for as_of, codes in [(at(100), ["VRAX", "BIG"]), (at(160), ["VRAX", "BIG", "AAA"]), (at(216), ["VRAX", "AAA"])]:

@@ -6,9 +6,10 @@ import pytest
 
 from quaywatch.jobs.ingest import archive_events, ingest_feed, load_ports
 from quaywatch.operators.feed import parse_lines
+from quaywatch.plans import loading, streams
 from quaywatch.schemas import EVENT_FEED, PORT_UPDATES, VESSEL_EVENTS
 from tests.comparison import assert_same_table
-from tests.rows import arrival, at, event_id, frame, line, message, port, ports_frame, raw_frame, values
+from tests.rows import arrival, at, event_id, frame, line, message, port, ports_frame, raw_frame, values, write_inputs
 
 GOOD = message(arrival(1))
 
@@ -16,6 +17,7 @@ MALFORMED = [
     *(None, "", " ", "null", "7", '"text"', "[]", "link down"),
     *(GOOD[:-1], GOOD + "x", GOOD + GOOD, f"{GOOD},{GOOD}", f"[{GOOD}]", GOOD + "]", GOOD + ',{"seal":0}]'),
     *(GOOD.replace('"', "'"), GOOD.replace("5.5", "NaN"), GOOD[:-1] + ",}", GOOD.replace("MV ", "MV\n")),
+    *(f'{GOOD[:-1]},"source":{value}}}' for value in ("[NaN]", "[1}", "[[1]", '{"a"}', "[01]", "[" * 2000)),
 ]
 
 INVALID = {
@@ -28,7 +30,7 @@ INVALID = {
     "cargo_type": [""],
     "shipping_line": ["x" * 81, 7],
     "gross_tonnage": [0, 2**31, "n/a", 1e300],
-    "draft_meters": [0, 1000, 5.55, "5.5"],
+    "draft_meters": [0, 1000, 0.04, 999.95, "5.5"],
     "expected_duration_hrs": [-1, 10000, []],
     "event_timestamp": [
         *("2025-03-03T00:00:00", "2025-03-03", 1741000000),
@@ -70,6 +72,37 @@ def test_unusual_but_valid_messages_pass(strict_spark):
     assert values(parse(strict_spark, payloads), "reason", "event_timestamp") == [(None, at(0))] * len(payloads)
 
 
+def test_drafts_and_plans_round_halves_away_from_zero(spark):
+    numbers = {"0.05": 0.1, "6.45": 6.5, "645e-2": 6.5, "6.44" + "9" * 40: 6.4, "999.94": 999.9}
+    payloads = [GOOD.replace(": 5.5", f": {number}").replace(": 12", f": {number}") for number in numbers]
+    found = values(parse(spark, payloads), "line_id", "reason", "draft_meters", "expected_duration_hrs")
+    assert found == [(number, None, rounded, rounded) for number, rounded in enumerate(numbers.values())]
+
+
+def test_no_limit_of_the_json_reader_decides_a_lines_fate(spark, tmp_path):
+    faulty_field = {
+        '"shipping_line": {"a":1,"a":2}': "shipping_line",
+        '"\\u0073ource": {"a":1,"a":2}': "source",
+        '"vessel_name": {"x":{"a":1,"a":2},"y":1}': "vessel_name",
+        '"berth_id": 1.00000000000000000001': "berth_id",
+        '"berth_id": 1.000000000000000001': "berth_id",
+        '"berth_id": 1e-400': "berth_id",
+        f'"gross_tonnage": 1e{"9" * 30}': "gross_tonnage",
+        f'"extra": {"9" * 5000}': None,
+        f'"extra": {"[" * 50_000}{"]" * 50_000}': None,
+        f'"{"x" * 60_000}": "]}}"': None,
+        '"extra": {"a":1,"a":2}': None,
+        '"seal": {"a":1,"a":2}': None,
+        f'"berth_id": 1.{"0" * 50}': None,
+    }
+    lines = [line(number, f"{message(arrival(number))[:-1]}, {more}}}") for number, more in enumerate(faulty_field)]
+    folder, fields = write_inputs(tmp_path, event_feed=lines), list(enumerate(faulty_field.values()))
+    refused = values(loading.feed_rejects(spark, folder), "line_id", "reason", "field")
+    assert refused == [(number, "invalid", field) for number, field in fields if field]
+    for query in (loading.ingest_event_feed, streams.stream_ingest_feed):
+        assert values(query(spark, folder), "event_id") == [event_id(number) for number, field in fields if not field]
+
+
 def test_each_line_is_appended_or_quarantined_once(spark, warehouse):
     warehouse.raw_events.append(raw_frame(spark, arrival(10)))
     lines = frame(
@@ -118,6 +151,6 @@ def test_the_archive_rewrites_only_the_dates_that_gain_rows(spark, warehouse):
     warehouse.raw_events.append(raw_frame(spark, arrival(4, 5, event_timestamp=None)))
     for as_of in (at(60), at(60), at(30)):
         archive_events(warehouse, as_of)
-    assert_same_table(warehouse.archive.read().select(*VESSEL_EVENTS), warehouse.raw_events.read())
+    assert_same_table(spark.read.parquet(warehouse.archive.path).select(*VESSEL_EVENTS), warehouse.raw_events.read())
     assert files("2025-03-04") == untouched
     assert len(files("2025-03-03")) == len(files("undated")) == 1

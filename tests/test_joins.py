@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.operators.joins import fingerprints, join_salted, narrow_to
+from quaywatch.operators.quality import flag_unknown_ports
 from tests.comparison import assert_same_table
 
 ROWS = 90_000
@@ -34,10 +35,17 @@ def test_a_salted_join_has_the_rows_of_a_plain_one_but_no_large_task(rows, how):
     assert largest_task(salted.where(in_use)) < ROWS / 10 < ROWS / 3 <= largest_task(plain.where(in_use))
 
 
-def test_narrowing_keeps_whole_keys_and_lets_spark_split_a_large_one(rows):
-    rows.sparkSession.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    rows.sparkSession.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+def test_narrowing_keeps_whole_keys_and_leaves_a_large_one_spread(rows):
     narrowed = narrow_to(rows, fingerprints(rows.where("id < 20"), ["key"]), ["key"])
     assert_same_table(narrowed, rows.where("key IN (-2, 0, 1)"))
     tasks = narrowed.withColumn("task", F.spark_partition_id()).toPandas().task
     assert tasks.value_counts().max() < ROWS / 10
+
+
+def test_a_hub_is_spread_over_tasks_when_its_port_is_looked_up(rows):
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    events = rows.selectExpr("string(key) AS port_code", "string(id) AS event_id")
+    flagged = flag_unknown_ports(events, events.select("port_code").distinct().where("port_code != '5'"))
+    tasks = flagged.withColumn("task", F.spark_partition_id()).toPandas()
+    assert tasks.failed_test.count() == 14
+    assert tasks.task.value_counts().max() < ROWS / 10

@@ -7,9 +7,17 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from quaywatch.jobs.staging import merge_into_staging
 from quaywatch.operators import history, panels
 from quaywatch.operators.activity import activity_of_pairs
+from quaywatch.operators.joins import fingerprints
+from quaywatch.operators.ordered import MIN_CUT_ROWS_SETTING
+from quaywatch.operators.visits import VESSEL_AT_PORT
 from quaywatch.plans.common import derive
+from quaywatch.sources.scratch import materialize
+from quaywatch.streaming.live import stored_like
+from quaywatch.warehouse import Warehouse
+from tests.rows import arrival, at, frame, raw_frame
 
 
 @pytest.fixture
@@ -45,6 +53,41 @@ def test_activity_takes_one_narrow_scan_three_shuffles_and_no_join(plan, models)
     assert "GreaterThan(gross_tonnage,0)" in text
 
 
+def test_cutting_a_large_vessel_leaves_the_others_one_shuffle_after_staging(spark, awkward_data, capsys):
+    session = spark.newSession()
+    session.conf.set(MIN_CUT_ROWS_SETTING, "3")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    activity_of_pairs(derive(session, awkward_data).pairs).explain()
+    above, _, branches = capsys.readouterr().out.partition("Union")
+    small, _, large = branches.partition("FileScan")
+    assert (above + small).count("Exchange hashpartitioning") == 3 and "_slice" not in small
+    assert re.search(r"ReusedExchange .* hashpartitioning\(event_id", large)
+
+
+@pytest.mark.parametrize("key", [["event_id"], VESSEL_AT_PORT])
+def test_a_lookup_drops_unwanted_stored_rows_before_any_shuffle(models, tmp_path, capsys, key):
+    session = models.raw.sparkSession
+    warehouse = Warehouse(session, tmp_path)
+    for number in range(2):
+        merge_into_staging(warehouse, raw_frame(session, arrival(number)), at(1))
+    wanted = materialize(fingerprints(raw_frame(session, arrival(0)), key))
+    warehouse.staged_events.lookup(wanted, key).explain()
+    above_stored_rows = capsys.readouterr().out.partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_stored_rows.rpartition("Exchange")[2])
+
+
+@pytest.mark.parametrize(
+    "name, time", [("hourly_counts", "event_hour_start"), ("confirmed_deliveries", "attempted_at")]
+)
+def test_live_tables_are_read_only_on_the_dates_of_a_batch(plan, spark, warehouse, name, time):
+    table = warehouse.tables()[name]
+    days = [{"port_code": "AAA", time: at(hours), "utc_date": at(hours).date()} for hours in (0, 24)]
+    table.append(frame(spark, table.columns, *days))
+    found = stored_like(table, frame(spark, table.columns, days[1]), ["port_code"], time)
+    assert re.search(r"PartitionFilters: .*utc_date.* = 2025-03-04", plan(found))
+    assert found.count() == 1
+
+
 def test_history_reuses_the_partitioning_of_the_scores(plan, models):
     scores = models.scores()
     assert steps(plan(history.level_history(scores))).count("Exchange") == steps(plan(scores)).count("Exchange")

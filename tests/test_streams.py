@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from quaywatch.cli import main
+from quaywatch.jobs.alerting import import_alert_log
+from quaywatch.jobs.dashboard import DashboardState, publish_panels
 from quaywatch.plans import streams
 from quaywatch.plans.common import result
 from quaywatch.schemas import SCORES, STAGED_EVENTS, VISITS
@@ -17,7 +19,7 @@ from quaywatch.streaming import live, models
 from quaywatch.streaming.runner import is_new_batch, read_landing
 from tests.comparison import assert_same_table, defined_rows
 from tests.crashes import run_with_a_crash_at_every_table
-from tests.rows import INPUT_TABLES, arrival, arrow_table, at, departure, port, ports_frame, values
+from tests.rows import INPUT_TABLES, arrival, arrow_table, at, departure, line, message, port, ports_frame, values
 
 
 class Landing:
@@ -64,6 +66,22 @@ def test_the_models_do_not_depend_on_order_or_crashes(spark, play_roughly, wareh
     assert_same_table(result(warehouse.visits.read(), VISITS), defined_rows(awkward_data, "vessel_turnaround"))
     assert_same_table(result(warehouse.scores.read(), SCORES), defined_rows(awkward_data, "congestion_scores"))
 
+    import_alert_log(warehouse, Inputs(spark, awkward_data).alert_log)
+    panels = publish_panels(warehouse, DashboardState.of(warehouse, ports))
+    assert len(panels) == 11
+    for name, panel in panels.items():
+        assert_same_table(result(panel.read()), defined_rows(awkward_data, name))
+
+
+def test_one_stream_goes_from_the_feed_to_alerts_and_panels_across_crashes(spark, tmp_path, warehouse):
+    landing, ports = Landing(spark, tmp_path, "event_feed"), ports_frame(spark, port("AAA", 1))
+    landing.deliver(line(1, message(arrival(1, 0.1, expected_duration_hrs=24)), 0.2), line(2, "link down"))
+    start = partial(models.start_live_warehouse, landing.stream, warehouse, ports)
+    run_with_a_crash_at_every_table(lambda: start().awaitTermination())
+    assert values(warehouse.refused_lines.read(), "payload") == ["link down"]
+    assert values(warehouse.alert_log.read(), "triggered_at", "congestion_score") == [(at(0.2), 100)]
+    assert values(warehouse.panel("kpi_tiles_today", {"total_movements": "bigint"}).read(), "total_movements") == [1]
+
 
 @pytest.mark.parametrize(
     "start, tables, stored, query",
@@ -82,7 +100,7 @@ def test_live_tables_do_not_depend_on_order_or_crashes(
     play_roughly, warehouse, awkward_data, start, tables, stored, query
 ):
     play_roughly(partial(start, warehouse=warehouse), *tables)
-    assert_same_table(result(warehouse.tables()[stored].read()), defined_rows(awkward_data, query))
+    assert_same_table(result(warehouse.tables()[stored].read().drop("utc_date")), defined_rows(awkward_data, query))
 
 
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_path, warehouse, monkeypatch):
@@ -124,10 +142,24 @@ def test_hours_close_once_state_stays_small_and_untimely_reports_are_set_aside(s
         query.awaitTermination()
         assert values(warehouse.closed_hours.read(), "event_hour_start", "arrivals", "departures") == closed
     set_aside = values(warehouse.untimely_reports.read(), "event_timestamp", "reason")
-    assert set_aside == [(at(0.5), "late"), (at(9000), "early")]
+    assert set_aside == [(at(0.5), "late")]
+    assert values(warehouse.early_reports.read(), "event_timestamp") == [at(9000)]
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
 
 
+def test_an_early_report_closes_no_hour_but_counts_once_when_its_own_closes(spark, tmp_path, warehouse):
+    landing = Landing(spark, tmp_path, "vessel_events")
+    early = [report | {"ingested_at": at(1)} for report in (arrival(1, 30.5), departure(2, 30.6), arrival(3, 40))]
+    deliveries = [
+        ([arrival(4, 0.5), *early, *early], []),
+        ([arrival(1, 30.5), arrival(5, 51)], [(at(0), 1, 0), (at(30), 1, 1), (at(40), 1, 0)]),
+    ]
+    for rows, closed in deliveries:
+        landing.deliver(*rows)
+        live.start_closed_hours(landing.stream, warehouse).awaitTermination()
+        assert values(warehouse.closed_hours.read(), "event_hour_start", "arrivals", "departures") == closed
+
+
 def test_every_report_is_counted_or_set_aside_even_when_read_out_of_order(spark, tmp_path, warehouse):
     landing, chance = Landing(spark, tmp_path, "vessel_events", bytes_per_batch=1), random.Random(0)
     for batch in range(4):

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
+from quaywatch.operators.joins import fingerprints
 from quaywatch.operators.merge import differences, weighted
 from quaywatch.sources import scratch
 from quaywatch.sources.folders import Folder
+from quaywatch.sources.published import PublishedFolder
 from quaywatch.sources.table import Table
 from tests.rows import frame, values
 
@@ -52,10 +54,11 @@ def test_a_write_that_fails_leaves_rows_and_progress_as_they_were(spark, table,
     assert (content(table), table.progress) == ([(1, "a", 1)], {"batch_id": 0})
 
 
-def test_upserted_differences_lead_to_each_new_state_and_add_up_to_the_change(table, rows, monkeypatch):
-    monkeypatch.setattr("quaywatch.sources.table.MAX_PENDING_UPSERTS", 3)
+def test_upserted_differences_lead_to_each_new_state_and_add_up_to_the_change(table, rows):
     chance = random.Random(0)
-    for _ in range(5):
+    for step in range(5):
+        if step == 3:
+            table.compact()
         state = sorted((key, chance.choice("ab"), chance.choice([None, 1, 2])) for key in chance.sample(range(12), 8))
         table.upsert(differences(table.read(), rows(*state), table.key, COLUMNS))
         assert content(table) == state
@@ -64,15 +67,37 @@ def test_upserted_differences_lead_to_each_new_state_and_add_up_to_the_change(ta
     assert differences(table.read(), rows(*state), table.key, COLUMNS).isEmpty()
 
 
-def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path, rows):
-    table = Table(spark, tmp_path, COLUMNS, partition="day")
-    table.replace(rows((1, "a", 1), (2, "b", 2)))
-    table.append(rows((3, "b", 3)))
-    kept = [name for name in table.read().inputFiles() if "day=a" in name]
-    table.replace_partitions(rows((4, "b", 4), (5, "d", 5)))
-    table.replace_partitions(rows((6, "d", 6)))
-    assert content(table) == [(1, "a", 1), (4, "b", 4), (6, "d", 6)]
-    assert kept and set(kept) <= set(table.read().inputFiles())
+def test_a_lookup_follows_upserts_that_move_rows_to_and_from_a_value(table, rows):
+    table.replace(rows((1, "a", 1), (2, "b", 2), (3, "a", 3)))
+    table.upsert(differences(table.read(), rows((1, "b", 1), (2, "a", 2), (3, "a", 3)), table.key, COLUMNS))
+    by_day, by_id = (fingerprints(rows((1, "a", 0)), [key]) for key in ("day", "id"))
+    assert values(table.lookup(by_day, ["day"]), "id") == [2, 3]
+    assert values(table.lookup(by_day, ["day"], version=1), "id") == [1, 3]
+    assert values(table.lookup(by_id, ["id"]), "day") == ["b"]
+
+
+@pytest.mark.parametrize("renames_before_crash", [0, 1, 2])
+def test_published_partitions_replace_their_own_files_only_even_after_a_crash(
+    spark, tmp_path, rows, renames_before_crash
+):
+    def published() -> PublishedFolder:
+        return PublishedFolder(spark, tmp_path / "shown", COLUMNS, partition="day")
+
+    def rename_or_crash(folder: Folder, name: str, new_name: str) -> None:
+        if next(renames, None) is None:
+            raise OSError("staged crash")
+        rename(folder, name, new_name)
+
+    rename, renames = Folder.rename, iter(range(renames_before_crash))
+    published().publish(rows((1, "a", 1), (2, "b", 2), (3, "b", 3)))
+    kept = {name for name in published().read().inputFiles() if "day=a" in name}
+    with patch.object(Folder, "rename", rename_or_crash), pytest.raises(OSError, match="staged crash"):
+        published().publish(rows((4, "b", 4), (5, "d", 5)))
+    published().publish(rows((6, "d", 6)))
+    plain = spark.read.parquet(str(tmp_path / "shown"))
+    assert values(plain, *COLUMNS) == [(1, "a", 1), (4, "b", 4), (6, "d", 6)]
+    assert kept and kept <= set(plain.inputFiles())
+    assert sorted(path.name for path in (tmp_path / "shown").iterdir()) == ["day=a", "day=b", "day=d"]
 
 
 def test_followers_learn_when_changes_do_not_tell_the_whole_story(table, rows):
