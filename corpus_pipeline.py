@@ -35,9 +35,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and bring `n_chars` up to date where there is such a column."""
-    redacted = redact_personal_data(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    """Replace personal data by its kind, and move `n_chars`, if there is such a column, by as much as the text."""
+    if "n_chars" not in docs.columns:
+        return redact_personal_data(docs)
+    length = F.expr("coalesce(length(text), 0)")
+    redacted = redact_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
