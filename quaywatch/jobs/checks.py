@@ -55,23 +55,26 @@ def refresh_data_tests(warehouse: Warehouse, ports: DataFrame) -> QualityReport:
 
     Failures add up over keys, since each model's unique column follows from its key. Where they do not, all
     is tested again: after a rebuild, a change in the list of ports, or a failure that counts distinct values.
+    A model that had no failures has none to take back, so its older rows are not even read.
     """
     stored, models, tested = warehouse.test_results, _models(warehouse), warehouse.test_results.progress
     if not tested:
         return run_data_tests(warehouse, ports)
     state = _tested_state(warehouse, ports)
     upserts = {name: table.upserted_since(tested[name]) for name, table in models.items()}
+    failed = QualityReport(stored.read()).failed.collect()
     if (
         state["ports"] != tested["ports"]
         or any(rows is None for rows in upserts.values())
-        or not stored.read().where("test = 'accepted_values' AND NOT passed").isEmpty()
+        or any(result.test == "accepted_values" for result in failed)
     ):
         return run_data_tests(warehouse, ports)
 
     replaced, written = {}, {}
     for name, table in models.items():
-        earlier = table.lookup(fingerprints(upserts[name], table.key), table.key, tested[name])
-        replaced[name] = earlier.join(upserts[name], list(table.key), "left_semi")
         written[name] = first_per_key(upserts[name], table.key, "_version DESC").where(f"NOT {DELETED}")
-    stored.replace(carry_forward(stored.read(), run_tests(replaced, ports), run_tests(written, ports)), **state)
+        if any(result.model == name for result in failed):
+            earlier = table.lookup(fingerprints(upserts[name], table.key), table.key, tested[name])
+            replaced[name] = earlier.join(upserts[name], list(table.key), "left_semi")
+    stored.replace(carry_forward(stored.read(), replaced, written, ports), **state)
     return QualityReport(stored.read())

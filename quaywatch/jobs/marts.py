@@ -19,7 +19,15 @@ from quaywatch.operators.history import snapshot_changes
 from quaywatch.operators.joins import fingerprints
 from quaywatch.operators.merge import DELETED, REPLACED, differences, weighted, with_replaced
 from quaywatch.operators.quality import flag_impossible_stays
-from quaywatch.operators.scores import port_hours, port_hours_from_start, score, score_basis, stale_ports, with_new_rate
+from quaywatch.operators.scores import (
+    port_hours,
+    port_hours_from,
+    score,
+    score_basis,
+    stale_hours,
+    stale_ports,
+    with_new_rate,
+)
 from quaywatch.operators.visits import VESSEL_AT_PORT, pair_visits
 from quaywatch.schemas import SCORES, VISITS
 from quaywatch.sources.scratch import cached
@@ -150,7 +158,7 @@ def refresh_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> N
         with cached(stale.where(f"rate_moved OR start <= {last}")) as stale:
             _rescore(warehouse, stale, before["last"], as_of, progress)
         return
-    fresh = score(port_hours(activity.read(), ports, as_of))
+    fresh = score(port_hours_from(activity.read(), ports, as_of, first))
     if table.version:
         table.upsert(stamp_scores(differences(table.read(), fresh, table.key, SCORES), as_of), **progress)
     else:
@@ -162,7 +170,7 @@ def _rescore(warehouse: Warehouse, stale: DataFrame, last_scored: int, as_of: da
     table, activity = warehouse.scores, warehouse.activity
     touched = fingerprints(stale.where(f"start <= {last_scored}"), _PORT)
     recent = activity.lookup(touched, _PORT).where(f"hour <= {last_scored}")
-    fresh = score(port_hours_from_start(recent.union(activity.read().where(f"hour > {last_scored}")), stale, as_of))
+    fresh = score(stale_hours(recent.union(activity.read().where(f"hour > {last_scored}")), stale, as_of))
     in_doubt = (
         table.lookup(fingerprints(stale.where(f"rate_moved OR start <= {last_scored}"), _PORT), _PORT)
         .withColumn("hour", clock.hour_number("score_hour"))

@@ -125,13 +125,15 @@ def run_tests(
     )
 
 
-def carry_forward(results: DataFrame, of_replaced: DataFrame, of_written: DataFrame) -> DataFrame:
-    """Earlier results, less the failures of the rows that were replaced since, plus those of their successors."""
-    return (
-        results.unionByName(of_replaced.withColumn("failures", -F.col("failures")))
-        .unionByName(of_written)
-        .groupBy("model", "test", "column_name")
-        .agg(F.expr("sum(failures) AS failures"), F.expr("sum(failures) = 0 AS passed"))
+def carry_forward(
+    results: DataFrame, replaced: Mapping[str, DataFrame], written: Mapping[str, DataFrame], ports: DataFrame
+) -> DataFrame:
+    """Earlier results, plus the failures of each model's rows written since, less those of the rows replaced."""
+    results = results.unionByName(run_tests(written, ports))
+    if replaced:
+        results = results.unionByName(run_tests(replaced, ports).withColumn("failures", -F.col("failures")))
+    return results.groupBy("model", "test", "column_name").agg(
+        F.expr("sum(failures) AS failures"), F.expr("sum(failures) = 0 AS passed")
     )
 
 

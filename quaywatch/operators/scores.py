@@ -61,14 +61,19 @@ def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: da
     port's usual number of arrivals is the fraction `rate_arrivals / rate_hours`: the mean over its
     hours with any event from a week before `as_of` on, and at least 1. Waits are in hundredths.
     """
-    first, last = first_event_hour(activity), clock.floor_hour(as_of)
+    first = first_event_hour(activity)
     if first is None:
-        first = last + 1
+        first = clock.floor_hour(as_of) + 1
     if since is not None:
         first = max(first, clock.ceil_hour(since))
+    return port_hours_from(activity, ports, as_of, first)
+
+
+def port_hours_from(activity: DataFrame, ports: DataFrame, as_of: datetime, first: int) -> DataFrame:
+    """`port_hours` from a numbered hour on."""
     earlier = f"sum(if(hour < {first}, occupancy_change, 0)) AS occupancy_change"
     openings = _per_port(activity, ports, as_of, earlier, f"{first} AS hour")
-    return _all_hours(activity.where(f"hour >= {first}"), openings, last)
+    return _all_hours(activity.where(f"hour >= {first}"), openings, clock.floor_hour(as_of))
 
 
 def _all_hours(activity: DataFrame, openings: DataFrame, last: int) -> DataFrame:
@@ -146,7 +151,7 @@ def stale_ports(basis: DataFrame, earlier_basis: DataFrame, restated: DataFrame,
     )
 
 
-def port_hours_from_start(activity: DataFrame, stale: DataFrame, as_of: datetime) -> DataFrame:
+def stale_hours(activity: DataFrame, stale: DataFrame, as_of: datetime) -> DataFrame:
     """`port_hours` from each stale port's start. Occupancy is counted back from the end, which needs no history."""
     recent = activity.join(stale.select("port_code", "start"), "port_code").where("hour >= start").drop("start")
     still_to_come = recent.groupBy("port_code").agg(F.expr("sum(occupancy_change) AS to_come"))

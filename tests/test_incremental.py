@@ -49,7 +49,8 @@ def test_scores_and_test_results_are_carried_forward_through_every_kind_of_chang
         staging.refresh_staging(warehouse, at(hours))
         marts.refresh_scores(warehouse, ports, at(hours))
         results = refresh_data_tests(warehouse, ports).results
-        monkeypatch.setattr(marts, "port_hours", None)
+        # From the second run on, scoring all hours would fail.
+        monkeypatch.setattr(marts, "port_hours_from", None)
 
         events, visits, scores = warehouse.staged_events.read(), warehouse.visits.read(), warehouse.scores.read()
         assert_same_table(scores.select(*SCORES), score(port_hours(hourly_activity(events, visits), ports, at(hours))))
