@@ -41,11 +41,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """`publish_bytes` for UTF-8 text."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file so that readers see either all of it or nothing."""
         draft = self._at(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._at(name)):

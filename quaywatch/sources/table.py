@@ -27,6 +27,8 @@ from quaywatch.operators.merge import DELETED, REPLACED, upsert
 from quaywatch.schemas import Columns, conform, ddl, empty
 from quaywatch.sources.folders import Folder
 
+_KEEP_THE_ROWS = ("compact", "progress")
+
 # By default JSON would keep only milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
 
@@ -128,7 +130,10 @@ class Table:
     def append(self, rows: DataFrame, **progress: int) -> None:
         """Add rows. If the table has a key, they must bring only keys it has never held."""
         before, folder = self._latest(), self._write(rows)
-        self._commit("append", before, progress, folders=[*before.folders, folder])
+        if self._holds_rows(folder):
+            self._commit("append", before, progress, folders=[*before.folders, folder])
+        else:
+            self._commit("progress", before, progress)
 
     def upsert(self, rows: DataFrame, **progress: int) -> None:
         """Insert or replace one row per key, or remove the key if its row is marked in `DELETED`.
@@ -145,7 +150,10 @@ class Table:
             marks[REPLACED] = F.expr(f"struct({', '.join(f'{REPLACED}.{name}' for name in self.remembered)})")
         marked = rows.withColumns(marks)
         conform(marked, self._upsert_columns).write.save(f"{self.path}/{folder}", **self.options)
-        self._commit("upsert", before, progress, upserts=[*before.upserts, folder])
+        if self._holds_rows(folder):
+            self._commit("upsert", before, progress, upserts=[*before.upserts, folder])
+        else:
+            self._commit("progress", before, progress)
 
     def compact(self) -> None:
         """Rewrite the same rows as one folder, if upserts are pending or several appends have piled up."""
@@ -189,8 +197,9 @@ class Table:
         if version is None:
             return self._latest()
         commits = (self._load(_commit_name(number)) for number in range(version + 1, self.version + 1))
-        compactions = list(takewhile(lambda commit: commit.operation == "compact", commits))
-        return compactions[-1] if compactions else self._load(_commit_name(version)) if version else _Commit()
+        if alike := list(takewhile(lambda commit: commit.operation in _KEEP_THE_ROWS, commits)):
+            return alike[-1]
+        return self._load(_commit_name(version)) if version else _Commit()
 
     def _base(self, commit: _Commit) -> DataFrame:
         rows = self._scan(commit.folders, self.columns, partitioned=bool(self.partition))
@@ -204,7 +213,7 @@ class Table:
 
     def _written_since(self, version: int, operation: str) -> list[str] | None:
         commits = (self._load(_commit_name(number)) for number in range(version + 1, self.version + 1))
-        changes = [commit for commit in commits if commit.operation != "compact"]
+        changes = [commit for commit in commits if commit.operation not in _KEEP_THE_ROWS]
         if any(commit.operation != operation for commit in changes):
             return None
         return [(commit.upserts if operation == "upsert" else commit.folders)[-1] for commit in changes]
@@ -225,6 +234,10 @@ class Table:
         rows.write.save(f"{self.path}/{folder}", partitionBy=self.partition, **self.options)
         return folder
 
+    def _holds_rows(self, folder: str) -> bool:
+        """Spark writes at most one file for no rows, so only then does the folder have to be read."""
+        return len(self._folder.names(f"{folder}/[^_.]*")) > 1 or not self._scan([folder], self.columns).isEmpty()
+
     def _scan(self, folders: Sequence[str], columns: Columns, partitioned: bool = False) -> DataFrame:
         if not folders:
             return empty(self.spark, columns)

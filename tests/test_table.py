@@ -67,6 +67,15 @@ def test_upserted_differences_lead_to_each_new_state_and_add_up_to_the_change(ta
     assert differences(table.read(), rows(*state), table.key, COLUMNS).isEmpty()
 
 
+def test_writes_without_rows_move_the_progress_but_add_nothing_to_read(table, rows):
+    table.append(rows((1, "a", 1)))
+    files = table.read().inputFiles()
+    table.append(rows(), batch_id=1)
+    table.upsert(differences(rows(), rows(), table.key, COLUMNS), batch_id=2)
+    assert (table.read().inputFiles(), len(table.folders), table.progress) == (files, 1, {"batch_id": 2})
+    assert table.appended_since(1).isEmpty() and table.upserted_since(1).isEmpty()
+
+
 def test_a_lookup_follows_upserts_that_move_rows_to_and_from_a_value(table, rows):
     table.replace(rows((1, "a", 1), (2, "b", 2), (3, "a", 3)))
     table.upsert(differences(table.read(), rows((1, "b", 1), (2, "a", 2), (3, "a", 3)), table.key, COLUMNS))
