@@ -83,7 +83,8 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: in
         return []
     sample = texts(docs).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     clock = "bigint(reflect('java.lang.System', 'nanoTime'))"
-    trials = ", ".join(f"array({clock}, if({rule.rejects}, 1L, 0L), {clock})" for rule in rules)
+    # Binding the text anew for each rule keeps Spark from computing their common parts off the clock.
+    trials = ", ".join(let(f"array({clock}, if({rule.rejects}, 1L, 0L), {clock})", text="text") for rule in rules)
     spent = ", ".join(f"sum(trials[{place}][2] - trials[{place}][0])" for place in range(len(rules)))
     outcomes = (
         sample.selectExpr(f"array({trials}) AS trials")

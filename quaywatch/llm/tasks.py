@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quaywatch.llm import files
 from quaywatch.llm.rows import TEXT
+from quaywatch.sources.folders import Folder
 from quaywatch.sources.scratch import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -81,9 +82,10 @@ def _supply_package(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
         return
-    path = f"{scratch_folder(spark, 'code')}/{package.name}-source.zip"
-    with files.create(path) as stream, zipfile.ZipFile(stream, "w") as archive:
+    folder, name, content = Folder(spark, scratch_folder(spark, "code")), f"{package.name}-source.zip", io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(path)
+    folder.publish_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
     _supplied.add(spark.sparkContext)

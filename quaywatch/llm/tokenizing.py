@@ -50,7 +50,7 @@ def shared_encoder(spark: SparkSession, path: str, end_id: int) -> Broadcast[Enc
 
 
 class Encoder:
-    """Encodes texts without special tokens and appends `end_id` to each."""
+    """Encodes texts and appends `end_id` to each. It adds no special token, but one spelled out keeps its id."""
 
     def __init__(self, definition: str, end_id: int):
         self._definition = definition
