@@ -72,9 +72,12 @@ def refresh_data_tests(warehouse: Warehouse, ports: DataFrame) -> QualityReport:
 
     replaced, written = {}, {}
     for name, table in models.items():
+        if not upserts[name].inputFiles():
+            continue
         written[name] = first_per_key(upserts[name], table.key, "_version DESC").where(f"NOT {DELETED}")
         if any(result.model == name for result in failed):
             earlier = table.lookup(fingerprints(upserts[name], table.key), table.key, tested[name])
             replaced[name] = earlier.join(upserts[name], list(table.key), "left_semi")
-    stored.replace(carry_forward(stored.read(), replaced, written, ports), **state)
+    if written:
+        stored.replace(carry_forward(stored.read(), replaced, written, ports), **state)
     return QualityReport(stored.read())

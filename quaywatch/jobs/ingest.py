@@ -67,7 +67,8 @@ def ingest_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     version_before = warehouse.raw_events.version
     _follow_ledger(warehouse)
     with cached(feed.parse_lines(_unclassified(warehouse.feed_ledger, lines))) as parsed:
-        warehouse.feed_ledger.append(feed.classify_lines(parsed, warehouse.raw_events.read()))
+        if not parsed.isEmpty():
+            warehouse.feed_ledger.append(feed.classify_lines(parsed, warehouse.raw_events.read()))
     _follow_ledger(warehouse)
     return warehouse.raw_events.appended_since(version_before)
 

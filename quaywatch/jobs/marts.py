@@ -83,6 +83,9 @@ def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
     if changed is None:
         _store_visits(warehouse, pair_visits(staged.read()), None, run_time)
         return
+    if changed.isEmpty():
+        warehouse.visits.record(staging_version=staged.version)
+        return
     with (
         cached(fingerprints(changed, VESSEL_AT_PORT)) as touched,
         cached(staged.lookup(touched, VESSEL_AT_PORT)) as their_events,
@@ -119,6 +122,9 @@ def refresh_activity(warehouse: Warehouse) -> None:
     if events is None or stays is None:
         table.replace(hourly_activity(staged.read(), visits.read()), **versions)
         return
+    if events.isEmpty() and stays.isEmpty():
+        table.record(**versions)
+        return
     with cached(hourly_activity(events, stays)) as change:
         stored = table.lookup(fingerprints(change, table.key), table.key)
         dates = clock.distinct_dates(change.select(clock.hour_start("hour").alias("start")), "start")
@@ -156,7 +162,10 @@ def refresh_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> N
         scored = range(first, before["last"] + 1)
         stale = stale_ports(basis.read(), basis.read(before["basis_version"]), restated, scored)
         with cached(stale.where(f"rate_moved OR start <= {last}")) as stale:
-            _rescore(warehouse, stale, before["last"], as_of, progress)
+            if stale.isEmpty():
+                table.record(**progress)
+            else:
+                _rescore(warehouse, stale, before["last"], as_of, progress)
         return
     fresh = score(port_hours_from(activity.read(), ports, as_of, first))
     if table.version:

@@ -133,7 +133,7 @@ class Table:
         if self._holds_rows(folder):
             self._commit("append", before, progress, folders=[*before.folders, folder])
         else:
-            self._commit("progress", before, progress)
+            self.record(**progress)
 
     def upsert(self, rows: DataFrame, **progress: int) -> None:
         """Insert or replace one row per key, or remove the key if its row is marked in `DELETED`.
@@ -153,7 +153,11 @@ class Table:
         if self._holds_rows(folder):
             self._commit("upsert", before, progress, upserts=[*before.upserts, folder])
         else:
-            self._commit("progress", before, progress)
+            self.record(**progress)
+
+    def record(self, **progress: int) -> None:
+        """Store progress without changing a row."""
+        self._commit("progress", self._latest(), progress)
 
     def compact(self) -> None:
         """Rewrite the same rows as one folder, if upserts are pending or several appends have piled up."""

@@ -16,7 +16,9 @@ from tests.awkward import write_awkward_inputs
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    # Small pages spare each task on a few rows from clearing tens of megabytes.
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.buffer.pageSize": "1m"}
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
