@@ -24,7 +24,7 @@ MAX_REPEAT_PERCENT = 20
 
 
 class Rule(NamedTuple):
-    """A name, and a SQL condition on `text` that holds for the documents to reject. Null rejects nothing."""
+    """A name, and a SQL condition on `text` and its statistics for the documents to reject. Null rejects nothing."""
 
     name: str
     rejects: str
@@ -46,13 +46,10 @@ def _characters(members: str) -> str:
     return f"(length(text) - length(regexp_replace(text, r'[{members}]+', '')))"
 
 
-_WORDS = f"regexp_count(text, {WORD})"
 _LINES = rf"filter(split(text, r'\n'), line -> line RLIKE {WORD})"
 _SYMBOLS = _characters("#*$%&|<>")
-_LETTERS = _characters(r"\p{L}\p{M}")
-_WORD_CHARACTERS = _characters(r"^\x20\x09-\x0D")
-_BROKEN_CHARACTERS = _characters(r"\x{FFFD}\x00-\x08\x0E-\x1F")
-_CAPITALS = _characters(r"\p{Lu}")
+_NON_LETTERS = _characters(r"^\x20\x09-\x0D\p{L}\p{M}")
+_BROKEN_CHARACTERS = _count(r"[\x{FFFD}\x00-\x08\x0E-\x1F]")
 
 
 def _many(count: str, share: float, total: str) -> str:
@@ -63,11 +60,11 @@ def _many(count: str, share: float, total: str) -> str:
 RULES = (
     Rule("placeholder", "text RLIKE '(?i)lorem ipsum'"),
     Rule("broken_characters", _many(_BROKEN_CHARACTERS, 0.01, "length(text)")),
-    Rule("symbols", _many(_SYMBOLS, 0.2, _WORDS)),
-    Rule("few_letters", f"2L * {_LETTERS} < {_WORD_CHARACTERS}"),
-    Rule("capitals", _many(_CAPITALS, 0.45, "length(text)")),
-    Rule("word_length", let("mean NOT BETWEEN 2 AND 20", mean=f"try_divide({_WORD_CHARACTERS}, {_WORDS})")),
-    Rule("repeated_lines", let(_many("size(found) - size(array_distinct(found))", 0.5, "size(found)"), found=_LINES)),
+    Rule("symbols", _many("n_symbols", 0.2, "n_words")),
+    Rule("few_letters", f"2L * {_NON_LETTERS} > word_chars"),
+    Rule("capitals", _many(_count(r"\p{Lu}"), 0.45, "length(text)")),
+    Rule("word_length", "word_chars NOT BETWEEN 2 * n_words AND 20 * n_words"),
+    Rule("repeated_lines", _many("n_dup_lines", 0.5, f"size({_LINES})")),
     Rule("bullet_lines", _many(_count(r"(?md)^\h*+[-*•‣▪]"), 0.9, f"size({_LINES})")),
     Rule("trailing_off", _many(_count(r"(?m)(?:\.\.\.|…)\h*+$"), 0.3, f"size({_LINES})")),
 )
@@ -81,7 +78,7 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: in
     """
     if not rules:
         return []
-    sample = texts(docs).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    sample = _measured(docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0))
     clock = "bigint(reflect('java.lang.System', 'nanoTime'))"
     # Binding the text anew for each rule keeps Spark from computing their common parts off the clock.
     trials = ", ".join(let(f"array({clock}, if({rule.rejects}, 1L, 0L), {clock})", text="text") for rule in rules)
@@ -122,7 +119,8 @@ def _repeated_words() -> str:
     return f"if(size(words) <= {REPEAT_WINDOW}, 0, {counted})"
 
 
-def _statistics() -> str:
+def _measured(docs: DataFrame) -> DataFrame:
+    """Each row's id, text and statistics."""
     figures = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
@@ -131,7 +129,8 @@ def _statistics() -> str:
         "n_repeat_words": _repeated_words(),
     }
     fields = ", ".join(f"'{name}', bigint({value})" for name, value in figures.items())
-    return let(f"named_struct({fields})", words=f"regexp_extract_all(text, {WORD}, 0)")
+    statistics = let(f"named_struct({fields})", words=f"regexp_extract_all(text, {WORD}, 0)")
+    return texts(docs).selectExpr("doc_id", "text", f"inline(array({statistics}))")
 
 
 def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -147,8 +146,7 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_r
         cascade = cascade.when(F.expr(estimate.rule.rejects), estimate.rule.name)
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return (
-        texts(docs)
-        .selectExpr("doc_id", "text", f"inline(array({_statistics()}))")
+        _measured(docs)
         .selectExpr("*", f"{base_failed} AS base_failed")
         .withColumn("verdict", cascade)
         .selectExpr("* EXCEPT (text, verdict)", "verdict IS NULL AS kept", "verdict AS rejected_by")
