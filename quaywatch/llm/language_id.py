@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.llm.arrays import Words, bounds_of, folded_words, lists, spread
+from quaywatch.llm.arrays import Words, folded_words, lists, spread
 from quaywatch.llm.chain_crf import forward_backward
 from quaywatch.llm.descent import descend
 from quaywatch.llm.rows import TEXT, texts
