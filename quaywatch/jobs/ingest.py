@@ -26,8 +26,9 @@ def ingested_by(raw: DataFrame, instant: datetime) -> DataFrame:
 
 
 def append_raw(raw: Table, rows: DataFrame, **progress: int) -> None:
-    """Add raw rows, and note the newest ingestion before them, so that it never takes a full scan again."""
-    raw.append(rows, newest_ingestion=clock.to_micros(newest_ingestion(raw)), newest_version=raw.version, **progress)
+    """Add raw rows, and note the newest ingestion, so that it never takes a full scan again."""
+    raw.append(rows, **progress)
+    raw.record(newest_ingestion=clock.to_micros(newest_ingestion(raw)), newest_version=raw.version)
 
 
 def newest_ingestion(raw: Table) -> datetime:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quaywatch.jobs.ingest import archive_events, ingest_feed, load_ports
+from quaywatch.jobs.ingest import append_raw, archive_events, ingest_feed, load_ports, newest_ingestion
 from quaywatch.operators.feed import parse_lines
 from quaywatch.plans import loading, streams
 from quaywatch.schemas import EVENT_FEED, PORT_UPDATES, VESSEL_EVENTS
@@ -125,6 +125,17 @@ def test_each_line_is_appended_or_quarantined_once(spark, warehouse):
     assert refused.select(*EVENT_FEED).exceptAll(lines).isEmpty()
 
 
+def test_the_newest_ingestion_is_known_without_the_folders_that_compaction_supersedes(spark, warehouse):
+    raw = warehouse.raw_events
+    for hours in (5, 3):
+        append_raw(raw, raw_frame(spark, arrival(hours, hours)))
+    raw.compact()
+    assert raw.appended_since(raw.progress["newest_version"]).inputFiles() == []
+    assert newest_ingestion(raw) == at(5)
+    raw.append(raw_frame(spark, arrival(7, 7)))
+    assert newest_ingestion(raw) == at(7)
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_port_updates_merge_in_any_order_and_any_number_of_times(spark, warehouse, order):
     seed = ports_frame(spark, port("AAA", 1), port("BBB", 1))
