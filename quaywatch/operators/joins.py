@@ -24,12 +24,22 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     The rows of a key are spread over all tasks by a hash of `spread_by`, a column in which they
     differ. A lookup row is copied only to the tasks that got rows of its key, so rare keys cost no copies.
     """
-    salts = 4 * shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    salted = _salted(rows, spread_by)
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def with_group_value(rows: DataFrame, key: str, aggregate: str, spread_by: str) -> DataFrame:
+    """Add an aggregate over each row's key, salted as in `join_salted`. The aggregation also finds the salts."""
+    salted = _salted(rows, spread_by)
+    values = salted.groupBy(key).agg(F.expr(aggregate), F.expr("collect_set(_salt) AS _salt"))
+    return salted.join(values.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {4 * shuffle_width(rows.sparkSession)})"))
+
+
 def fingerprints(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of some rows as a Bloom filter for `narrow_to`: at most 2**FILTER_BITS rows of two numbers."""
     cell, bits = _filter_place(key)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
-from quaywatch.operators.joins import join_salted
+from quaywatch.operators.joins import join_salted, with_group_value
 from quaywatch.operators.ordered import next_row, with_ordered
 from quaywatch.operators.visits import MOVEMENT_ORDER
 from quaywatch.schemas import UNNUMBERED_VESSEL
@@ -136,8 +136,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def with_smallest_neighbour(links: DataFrame) -> DataFrame:
-        smallest = links.groupBy("node").agg(F.expr("min(least(node, other)) AS smallest"))
-        return join_salted(links, smallest, "node", spread_by="other")
+        return with_group_value(links, "node", "min(least(node, other)) AS smallest", spread_by="other")
 
     while True:
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
