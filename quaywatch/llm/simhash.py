@@ -20,7 +20,7 @@ from quaywatch.llm import vantage_tree
 from quaywatch.llm.arrays import bounds_of, spread
 from quaywatch.llm.rows import WORD, keep_rows, keyed_texts, let
 from quaywatch.llm.tasks import Batches, Columns, map_partitions
-from quaywatch.operators.joins import join_salted
+from quaywatch.operators.joins import join_salted, with_group_value
 from quaywatch.operators.network import connected_components
 from quaywatch.sources.scratch import materialize
 
@@ -76,30 +76,34 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Link fingerprints that differ in at most `max_distance` bits, and name each group by its smallest id.
 
-    Returns a row per input row: `doc_id`, `row_key`, `fingerprint`, `component_id` and `is_first`, which
-    marks the row that stands for its group, and any rows equal to it in id and text. Null and empty texts
+    Returns a row per input row: `doc_id`, `row_key`, `fingerprint` and `component_id`. Null and empty texts
     have fingerprint 0 and link like any other. Rows are linked by text alone, not by a shared id. A row
     without an id links too, but sorts last; `component_id` is null if its whole group has no id.
     `shard_fingerprints` bounds a task's memory and never changes the result.
     """
     rows = materialize(fingerprints(docs, shingle_words))
-    first = F.expr("min(named_struct('last', doc_id IS NULL, 'doc_id', doc_id, 'row_key', row_key)) AS first")
-    distinct = materialize(rows.groupBy("fingerprint").agg(first))
-    links = materialize(link_fingerprints(distinct.select("fingerprint"), max_distance, shard_fingerprints))
-    members = distinct.join(connected_components(links).toDF("fingerprint", "root"), "fingerprint", "left")
-    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = members.groupBy("root").agg(F.min("first").alias("first"))
-    named = join_salted(members.drop("first"), firsts, "root", spread_by="fingerprint")
+    members = materialize(_members(rows, max_distance, shard_fingerprints))
+    named = with_group_value(members, "root", "min(first_copy) AS first", spread_by="fingerprint")
     return join_salted(rows, named, "fingerprint", spread_by="row_key").selectExpr(
-        "doc_id", "row_key", "fingerprint", "first.doc_id AS component_id", "row_key = first.row_key AS is_first"
+        "doc_id", "row_key", "fingerprint", "first.doc_id AS component_id"
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one whole row of each group: that with the smallest id."""
-    return keep_rows(docs, near_duplicate_groups(docs, shingle_words, max_distance).where("is_first"))
+    """Exactly one whole row of each group of `near_duplicate_groups`: one with the smallest id."""
+    members = _members(fingerprints(docs, shingle_words), max_distance, SHARD_FINGERPRINTS)
+    return keep_rows(docs, members.groupBy("root").agg(F.expr("min(first_copy).row_key AS row_key")))
+
+
+def _members(rows: DataFrame, max_distance: int, shard_fingerprints: int) -> DataFrame:
+    """Each distinct fingerprint with the first row that has it, and the `root` fingerprint of its group."""
+    first = F.expr("min(named_struct('last', doc_id IS NULL, 'doc_id', doc_id, 'row_key', row_key)) AS first_copy")
+    distinct = materialize(rows.groupBy("fingerprint").agg(first))
+    links = materialize(link_fingerprints(distinct.select("fingerprint"), max_distance, shard_fingerprints))
+    members = distinct.join(connected_components(links).toDF("fingerprint", "root"), "fingerprint", "left")
+    return members.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, shard_fingerprints: int) -> DataFrame:
