@@ -10,6 +10,7 @@ import json
 import os
 from array import array
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,8 @@ _LOCAL_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+_BYTE_LEVEL_BLANK = "Ġ"
+_UNITS_PER_CALL = 128
 _BLANKS = b" \n"
 _MARKS = b"!#$%&*,.:;?"
 _MAY_CUT = bytes(byte in _BLANKS + _MARKS for byte in range(256))
@@ -82,16 +85,50 @@ class Encoder:
             for _ in range(len(self._known) - MAX_KNOWN_UNITS * 7 // 8):
                 self._known.popitem()
         coded = list(map(self._known.get, units))
-        missing = [place for place, ids in enumerate(coded) if ids is None]
-        for first in range(0, len(missing), 1024):
-            places = missing[first : first + 1024]
-            encodings = self._tokenizer.encode_batch_fast([units[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                coded[place] = array("I", encoding.ids).tobytes()
-                if len(units[place]) <= MAX_KNOWN_LENGTH:
-                    self._known[units[place]] = coded[place]
+        words, others = [], []
+        for place in [place for place, ids in enumerate(coded) if ids is None]:
+            is_word = self._by_unit and units[place][0] == " " and units[place][1:].isalpha()
+            (words if is_word else others).append(place)
+        for places, encode in ((words, self._encode_joined), (others, self._encode_each)):
+            new = [units[place] for place in places]
+            for place, unit, ids in zip(places, new, chain.from_iterable(map(encode, _groups(new)))):
+                coded[place] = ids
+                if len(unit) <= MAX_KNOWN_LENGTH:
+                    self._known[unit] = ids
         return coded
 
+    def _encode_each(self, units: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(units, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _encode_joined(self, words: list[str]) -> list[bytes]:
+        """One text costs the library half of what its words do. If each shows just one edge, those part them again."""
+        (joined,) = self._encode_each(["".join(words)])
+        edges = np.flatnonzero(self._is_word_edge[np.frombuffer(joined, ID)]) * ID.itemsize
+        if len(edges) != len(words):
+            return self._encode_each(words)
+        cuts = [0, *(edges + ID.itemsize).tolist()] if self._word_end else [*edges.tolist(), len(joined)]
+        return [joined[start:end] for start, end in pairwise(cuts)]
+
+    @cached_property
+    def _word_end(self) -> str | None:
+        return getattr(self._tokenizer.model, "end_of_word_suffix", None)
+
+    @cached_property
+    def _is_word_edge(self) -> np.ndarray:
+        """By id: whether a token ends a word or, in a vocabulary without such marks, starts with a blank."""
+        vocabulary = self._tokenizer.get_vocab()
+        edges = np.zeros(max(vocabulary.values()) + 1, np.bool_)
+        edges[list(vocabulary.values())] = [
+            token.endswith(self._word_end) if self._word_end else token.startswith(_BYTE_LEVEL_BLANK)
+            for token in vocabulary
+        ]
+        return edges
+
+
+def _groups(units: list[str]) -> list[list[str]]:
+    return [units[first : first + _UNITS_PER_CALL] for first in range(0, len(units), _UNITS_PER_CALL)]
+
 
 def _stops_at_word_ends(definition: dict) -> bool:
     """Whether every step of a tokenizer is known to treat the two sides of a cut independently."""
