@@ -20,6 +20,7 @@ ROWS_WITHOUT_TRAFFIC = {
     "port_trade_groups": 1,
     "scheduled_cycle": 6,
     "scheduled_cycle_resume": 1,
+    "stream_feed_to_dashboard": 1,
     "traffic_by_local_hour": 24,
     "unresolved_alerts": 1,
 }
