@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from quaywatch.llm.arrays import bounds_of, cut_bytes, spread
 from quaywatch.llm.rows import texts
 from quaywatch.llm.tasks import Columns, map_texts
-from quaywatch.llm.tokenizing import ID, SLICE_BYTES, shared_encoder
+from quaywatch.llm.tokenizing import SLICE_BYTES, shared_encoder
+from quaywatch.llm.unit_cache import ID
 from quaywatch.session import shuffle_width
 from quaywatch.sources.scratch import materialize
 

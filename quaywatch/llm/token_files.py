@@ -24,7 +24,8 @@ from quaywatch.llm import files, range_coder
 from quaywatch.llm.arrays import bounds_of, cut_bytes
 from quaywatch.llm.rows import texts
 from quaywatch.llm.tasks import Batches, Columns, each_row, map_partitions, text_slices
-from quaywatch.llm.tokenizing import ID, SLICE_BYTES, Encoder, shared_encoder
+from quaywatch.llm.tokenizing import SLICE_BYTES, Encoder, shared_encoder
+from quaywatch.llm.unit_cache import ID
 from quaywatch.operators.ordered import total_before, with_ordered
 from quaywatch.session import shuffle_width
 from quaywatch.sources.scratch import materialize

@@ -20,14 +20,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from quaywatch.llm.arrays import cut_bytes, flat_bytes
+from quaywatch.llm.unit_cache import ID, UnitCache
 
-ID = np.dtype("<u4")
 SLICE_BYTES = 1 << 22
 
-# What one Python worker remembers: about 90 MB.
-MAX_KNOWN_UNITS = 600_000
-MAX_KNOWN_LENGTH = 32
-
 # Besides the byte-level default, the one split pattern for which the cuts are known to change nothing.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LOCAL_NORMALIZERS = [
@@ -59,7 +55,6 @@ class Encoder:
         self._definition = definition
         self._end_id = end_id
         self._by_unit = _stops_at_word_ends(json.loads(definition))
-        self._known: dict[str, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -74,27 +69,23 @@ class Encoder:
         data, bounds = flat_bytes(texts)
         cuts = _unit_bounds(data, bounds) if self._by_unit else np.unique(bounds)
         units = cut_bytes(data, cuts, pa.string()).dictionary_encode()
-        coded = self._ids_of(units.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, unit_bounds = flat_bytes(pa.array(coded, pa.large_binary()).take(units.indices))
+        id_bytes, unit_bounds = flat_bytes(self._known.ids_of(units.dictionary, self._encode_new).take(units.indices))
         id_bounds = unit_bounds[np.searchsorted(cuts, bounds)] // ID.itemsize
         return np.insert(id_bytes.view(ID), id_bounds[1:], self._end_id), id_bounds + np.arange(len(bounds))
 
-    def _ids_of(self, units: list[str]) -> list[bytes]:
-        # The units seen first are mostly the common ones, so the newest make room.
-        if len(self._known) > MAX_KNOWN_UNITS:
-            for _ in range(len(self._known) - MAX_KNOWN_UNITS * 7 // 8):
-                self._known.popitem()
-        coded = list(map(self._known.get, units))
-        words, others = [], []
-        for place in [place for place, ids in enumerate(coded) if ids is None]:
-            is_word = self._by_unit and units[place][0] == " " and units[place][1:].isalpha()
+    @cached_property
+    def _known(self) -> UnitCache:
+        return UnitCache(largest_id=len(self._is_word_edge) - 1)
+
+    def _encode_new(self, units: list[str]) -> list[bytes]:
+        coded, words, others = [b""] * len(units), [], []
+        for place, unit in enumerate(units):
+            is_word = self._by_unit and unit[0] == " " and unit[1:].isalpha()
             (words if is_word else others).append(place)
         for places, encode in ((words, self._encode_joined), (others, self._encode_each)):
-            new = [units[place] for place in places]
-            for place, unit, ids in zip(places, new, chain.from_iterable(map(encode, _groups(new)))):
+            groups = _groups([units[place] for place in places])
+            for place, ids in zip(places, chain.from_iterable(map(encode, groups))):
                 coded[place] = ids
-                if len(unit) <= MAX_KNOWN_LENGTH:
-                    self._known[unit] = ids
         return coded
 
     def _encode_each(self, units: list[str]) -> list[bytes]:
