@@ -1,7 +1,7 @@
 """An FM-index over the passages of one shard, searched for many queries at once.
 
-The index keeps neither the text nor its suffix array. It holds the Burrows-Wheeler transform in a wavelet
-tree, and per suffix its owner and the prefix it shares with its neighbour. Matching statistics follow
+The index keeps neither the text nor its suffix array. It holds the Burrows-Wheeler transform in a compressed
+wavelet tree, and per suffix its owner and the prefix it shares with its neighbour. Matching statistics follow
 Ohlebusch, Gog and Kügel, "Computing Matching Statistics and Maximal Exact Matches on Compressed Full-Text
 Indexes" (2010): extend a match to the left by backward search, and shorten it on the right when that fails.
 """
@@ -14,28 +14,74 @@ SEPARATOR = 0
 
 
 class WaveletTree:
-    """A sequence as one bit vector per bit of its symbols, each level's nodes side by side (a wavelet matrix)."""
+    """A sequence as one bit vector per bit of its symbols' Huffman codes: under a bit a symbol above its entropy.
+
+    Each level's nodes lie side by side, and the codes that end there come last, so the next level just leaves
+    them off. Frequent words thus take less room and fewer steps.
+    """
 
     def __init__(self, symbols: np.ndarray, alphabet: int):
+        self._lengths = _huffman_lengths(np.bincount(symbols, minlength=alphabet))
+        self._codes = _codes_ending_last(self._lengths)
         self._levels: list[tuple[np.ndarray, np.ndarray, int]] = []
-        for bit in range(alphabet.bit_length()):
-            ones = (symbols >> bit & 1).astype(np.bool_)
-            words = np.packbits(np.pad(ones, (0, 64 - len(ones) % 64)), bitorder="little").view("<u8")
+        codes = self._codes[symbols]
+        for bit, size in enumerate(_longer_than_each(self._lengths[symbols])):
+            codes = codes[:size]
+            ones = (codes >> bit & 1).astype(np.bool_)
+            words = np.packbits(np.pad(ones, (0, 64 - size % 64)), bitorder="little").view("<u8")
             counts = np.bitwise_count(words).astype(np.int32)
-            self._levels.append((words, np.cumsum(counts, dtype=np.int32) - counts, len(ones) - int(counts.sum())))
-            symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
+            self._levels.append((words, np.cumsum(counts, dtype=np.int32) - counts, size - int(counts.sum())))
+            codes = np.concatenate([codes.compress(~ones), codes.compress(ones)])
         self._leaf_starts = self._descend(np.arange(alphabet), np.zeros(alphabet, np.int64))
 
+    @property
+    def bits(self) -> int:
+        """The size of the bit vectors."""
+        return sum(64 * len(words) for words, _, _ in self._levels)
+
     def rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs before its place."""
+        """How often each symbol occurs before its place. `places` may have several rows."""
         return self._descend(symbols, places) - self._leaf_starts[symbols]
 
     def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        for bit, (words, ones_before, zeros) in enumerate(self._levels):
-            word = places >> 6
-            ones = ones_before[word] + np.bitwise_count(words[word] & ((1 << (places & 63)) - 1).view(np.uint64))
-            places = np.where(symbols >> bit & 1, zeros + ones, places - ones)
-        return places
+        lengths = self._lengths[symbols]
+        longest_first = np.argsort(-lengths, kind="stable")
+        codes, places = self._codes[symbols[longest_first]], places.take(longest_first, axis=-1)
+        for bit, ((words, ones_before, zeros), count) in enumerate(zip(self._levels, _longer_than_each(lengths))):
+            going = places[..., :count]
+            word = going >> 6
+            ones = ones_before[word] + np.bitwise_count(words[word] & ((1 << (going & 63)) - 1).view(np.uint64))
+            going[...] = np.where(codes[:count] >> bit & 1, zeros + ones, going - ones)
+        reached = np.empty_like(places)
+        reached[..., longest_first] = places
+        return reached
+
+
+def _huffman_lengths(counts: np.ndarray) -> np.ndarray:
+    """The bits of each symbol's code. A pass pairs all subtrees that weigh no more than the lightest two together."""
+    weights, subtrees, lengths = counts, np.arange(len(counts)), np.zeros(len(counts), np.int8)
+    while len(weights) > 1:
+        order = np.argsort(weights, kind="stable")
+        weights, subtrees = weights[order], np.argsort(order)[subtrees]
+        paired = np.searchsorted(weights, weights[0] + weights[1], "right") // 2 * 2
+        lengths += subtrees < paired
+        subtrees = np.where(subtrees < paired, subtrees // 2, subtrees - paired // 2)
+        weights = np.concatenate([weights[:paired:2] + weights[1:paired:2], weights[paired:]])
+    return lengths
+
+
+def _codes_ending_last(lengths: np.ndarray) -> np.ndarray:
+    """Codes of these lengths, read from the lowest bit up, whose leaves are the last nodes of their levels."""
+    codes, nodes = np.zeros(len(lengths), np.int64), np.zeros(1, np.int64)
+    for bit in range(lengths.max()):
+        ending = lengths == bit + 1
+        nodes, codes[ending] = np.split(np.concatenate([nodes, nodes | 1 << bit]), [2 * len(nodes) - ending.sum()])
+    return codes
+
+
+def _longer_than_each(lengths: np.ndarray) -> list[int]:
+    """How many of the lengths exceed 0, 1 and so on, up to the greatest."""
+    return (len(lengths) - np.cumsum(np.bincount(lengths))).tolist()
 
 
 class FmIndex:
@@ -121,19 +167,19 @@ def _halving_minima(values: np.ndarray) -> list[np.ndarray]:
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array by prefix doubling, and the length of the prefix that each two neighbours in it share.
 
-    Every separator counts as a symbol of its own, so the rounds depend on the longest passage only.
+    Every separator counts as a symbol of its own, so the passes depend on the longest passage only.
     """
     size, separators = len(text), np.cumsum(text == SEPARATOR)
-    keys, rounds = np.where(text == SEPARATOR, separators, text + separators[-1]), []
+    keys, passes = np.where(text == SEPARATOR, separators, text + separators[-1]), []
     while True:
         suffixes = np.argsort(keys)
         ranks = np.zeros(size, np.int32)
         ranks[suffixes[1:]] = np.cumsum(np.diff(keys[suffixes]) != 0)
         if ranks[suffixes[-1]] == size - 1:
             break
-        keys = ranks.astype(np.int64) * size + np.roll(ranks, -(1 << len(rounds)))
-        rounds.append(ranks)
+        keys = ranks.astype(np.int64) * size + np.roll(ranks, -(1 << len(passes)))
+        passes.append(ranks)
     shared = np.zeros(size - 1, np.int64)
-    for power, ranks in reversed(list(enumerate(rounds))):
+    for power, ranks in reversed(list(enumerate(passes))):
         shared += (ranks[suffixes[:-1] + shared] == ranks[suffixes[1:] + shared]) * (1 << power)
     return suffixes, shared

@@ -45,6 +45,19 @@ def test_wavelet_ranks_equal_counting(size):
     assert WaveletTree(symbols, 11).rank(asked, places).tolist() == expected
 
 
+@pytest.mark.parametrize("alphabet", [1, 2, 40, 5000])
+def test_a_skewed_sequence_is_stored_near_its_entropy_and_keeps_its_ranks(alphabet):
+    chance = np.random.default_rng(alphabet)
+    symbols = chance.zipf(1.5, size=20_000) % alphabet
+    tree = WaveletTree(symbols, alphabet)
+    shares = np.unique(symbols, return_counts=True)[1] / len(symbols)
+    assert tree.bits / len(symbols) < -(shares * np.log2(shares)).sum() + 0.2
+
+    asked, places = chance.integers(alphabet, size=500), chance.integers(len(symbols) + 1, size=(2, 500))
+    expected = [[np.count_nonzero(symbols[:place] == symbol) for symbol, place in zip(asked, row)] for row in places]
+    assert tree.rank(asked, places).tolist() == expected
+
+
 def test_matching_statistics_equal_a_search_of_the_earlier_passages():
     def joined(passages):
         return np.array([symbol for passage in passages for symbol in (*passage, SEPARATOR)])
