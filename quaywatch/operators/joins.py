@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.session import shuffle_width
 
-# Bounds a broadcast filter at 64 MB of numbers. With 30 million keys it lets 3% of the others pass.
-FILTER_BITS = 22
+# A broadcast costs far more memory per row than per number, so a filter has few rows of many numbers: 6 MB at most.
+# With 5 million keys it lets about 3% of the others pass. More keys make it less selective, but never larger.
+FILTER_ROWS = 45_000
+FILTER_WORDS = 16
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -41,18 +43,33 @@ def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
 
 
 def fingerprints(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of some rows as a Bloom filter for `narrow_to`: at most 2**FILTER_BITS rows of two numbers."""
-    cell, bits = _filter_place(key)
-    return rows.groupBy(F.expr(f"{cell} AS _cell")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    """The keys of some rows as a Bloom filter for `narrow_to`: at most FILTER_ROWS rows of FILTER_WORDS numbers."""
+    return _filter_of(rows.selectExpr(f"{_hash(key)} AS _hash"))
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows of the wanted keys, without a shuffle. The filter can add a whole key, but never lose one."""
-    cell, bits = _filter_place(key)
-    return rows.join(F.broadcast(wanted), F.expr(f"{cell} = _cell AND ({bits}) & ~_bits = 0"), "left_semi")
+    return rows.join(F.broadcast(wanted), _passes(key), "left_semi")
 
 
-def _filter_place(key: Sequence[str]) -> tuple[str, str]:
-    hashed = f"xxhash64({', '.join(key)})"
+def _hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+def _filter_of(hashes: DataFrame) -> DataFrame:
+    block, word, bits = _filter_place("_hash")
+    words = ", ".join(f"bit_or(if(_word = {place}, _bits, 0L))" for place in range(FILTER_WORDS))
+    places = hashes.selectExpr(f"{block} AS _block", f"{word} AS _word", f"{bits} AS _bits")
+    return places.groupBy("_block").agg(F.expr(f"array({words}) AS _words"))
+
+
+def _passes(key: Sequence[str]) -> Column:
+    block, word, bits = _filter_place(_hash(key))
+    return F.expr(f"{block} = _block AND ({bits}) & ~_words[{word}] = 0")
+
+
+def _filter_place(hashed: str) -> tuple[str, str, str]:
+    block = f"shiftright(shiftrightunsigned({hashed}, 32) * {FILTER_ROWS}, 32)"
+    word = f"int(shiftright({hashed}, 18) & {FILTER_WORDS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
-    return f"shiftrightunsigned({hashed}, {64 - FILTER_BITS})", bits
+    return block, word, bits

@@ -49,3 +49,13 @@ def test_a_hub_is_spread_over_tasks_when_its_port_is_looked_up(rows):
     tasks = flagged.withColumn("task", F.spark_partition_id()).toPandas()
     assert tasks.failed_test.count() == 14
     assert tasks.task.value_counts().max() < ROWS / 10
+
+
+def test_a_filter_of_a_million_keys_is_small_enough_to_broadcast_and_still_selective(spark):
+    keys = 1_000_000
+    wanted = fingerprints(spark.range(keys), ["id"])
+    stored = wanted.toArrow()
+    assert stored.num_rows < 50_000 and stored.nbytes < 8_000_000
+    passed = narrow_to(spark.range(2 * keys), wanted, ["id"])
+    own, others = passed.selectExpr(f"count_if(id < {keys})", f"count_if(id >= {keys})").first()
+    assert own == keys and others < keys / 100
