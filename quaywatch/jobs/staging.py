@@ -11,20 +11,41 @@ from pyspark.sql import functions as F
 
 from quaywatch.jobs.ingest import ingested_by, unseen_rows
 from quaywatch.operators import staging
-from quaywatch.operators.joins import fingerprints
+from quaywatch.operators.joins import fingerprints, repeated_fingerprints, split_by
 from quaywatch.operators.merge import DELETED, REPLACED, with_replaced
 from quaywatch.operators.quality import flag_unknown_ports, port_list_hash
-from quaywatch.sources.scratch import cached
+from quaywatch.sources.scratch import cached, materialize
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
 _IS_NEWER = f"{REPLACED} IS NULL OR ingested_at > {REPLACED}.ingested_at"
+_EVENT = ["event_id"]
+
+# From this many raw rows on, it pays to find out first which of them need a shuffle at all.
+MIN_BULK_ROWS = 50_000
 
 
 def _stamped(events: DataFrame, run_time: datetime) -> DataFrame:
     return events.withColumn("updated_at", F.lit(run_time))
 
 
+def _is_bulk(raw: DataFrame) -> bool:
+    return raw.count() >= MIN_BULK_ROWS
+
+
+def _staged_in_full(table: Table, raw: DataFrame) -> tuple[DataFrame, bool]:
+    """The staged events of raw rows, and whether they still have to be gathered by date before they are stored.
+
+    Most events are reported once, and those of a bulk load stay in the task that read them.
+    """
+    if not _is_bulk(raw):
+        return staging.stage_events(raw), True
+    resent, single = split_by(raw, materialize(repeated_fingerprints(staging.usable_reports(raw), _EVENT)), _EVENT)
+    events, newest = staging.stage_single_reports(single), staging.stage_events(resent)
+    gather = table.is_scattered(events)
+    return events.union(newest if gather else newest.hint("rebalance", table.partition)), gather
+
+
 @contextmanager
 def _staged_against(table: Table, raw: DataFrame) -> Iterator[DataFrame]:
     """The staged events of raw rows, each with the version that the table holds of it."""
@@ -33,16 +54,23 @@ def _staged_against(table: Table, raw: DataFrame) -> Iterator[DataFrame]:
         yield with_replaced(staging.stage_events(raw), held, table.key)
 
 
-def write_staging(warehouse: Warehouse, events: DataFrame, run_time: datetime, **progress: int) -> None:
-    """Replace the staging table with staged events."""
-    warehouse.staged_events.replace(_stamped(events, run_time), **progress)
+def write_staging(
+    warehouse: Warehouse, events: DataFrame, run_time: datetime, *, gather: bool = True, **progress: int
+) -> None:
+    """Replace the staging table with staged events. `gather` goes to `Table.replace`."""
+    warehouse.staged_events.replace(_stamped(events, run_time), gather=gather, **progress)
+
+
+def _build_staging(warehouse: Warehouse, raw: DataFrame, run_time: datetime, **progress: int) -> None:
+    events, gather = _staged_in_full(warehouse.staged_events, raw)
+    write_staging(warehouse, events, run_time, gather=gather, **progress)
 
 
 def merge_into_staging(warehouse: Warehouse, raw: DataFrame, run_time: datetime, **progress: int) -> None:
     """Stage raw rows and store those that are new or newer. Neither their order nor their lateness matters."""
     table = warehouse.staged_events
     if not table.version:
-        write_staging(warehouse, staging.stage_events(raw), run_time, **progress)
+        _build_staging(warehouse, raw, run_time, **progress)
         return
     with _staged_against(table, raw) as events:
         table.upsert(_stamped(events.where(_IS_NEWER), run_time), **progress)
@@ -51,7 +79,7 @@ def merge_into_staging(warehouse: Warehouse, raw: DataFrame, run_time: datetime,
 def rebuild_staging(warehouse: Warehouse, as_of: datetime) -> None:
     """Stage the raw table up to `as_of` from scratch. The tables downstream follow on their next refresh."""
     raw, progress = unseen_rows(warehouse.raw_events, {}, as_of)
-    write_staging(warehouse, staging.stage_events(raw), as_of, **progress)
+    _build_staging(warehouse, raw, as_of, **progress)
     for quarantine in (warehouse.quarantined_events, warehouse.quarantined_visits):
         if quarantine.version:
             quarantine.replace(quarantine.read().where("false"))
@@ -86,9 +114,10 @@ def rebuild_screened_staging(warehouse: Warehouse, ports: DataFrame, as_of: date
     The staging table records which version of the quarantine goes with it, in case a run dies between the two.
     """
     raw, progress = unseen_rows(warehouse.raw_events, {}, as_of)
-    with _screened(warehouse, staging.stage_events(raw), ports) as events:
+    staged, gather = _staged_in_full(warehouse.staged_events, raw)
+    with _screened(warehouse, staged, ports) as events:
         progress |= {"quarantine_version": warehouse.quarantined_events.version, "ports": port_list_hash(ports)}
-        write_staging(warehouse, events.where(f"NOT {DELETED}"), as_of, **progress)
+        write_staging(warehouse, events.where(f"NOT {DELETED}"), as_of, gather=gather, **progress)
 
 
 def refresh_screened_staging(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> None:
@@ -117,7 +146,7 @@ def load_above_high_water_mark(warehouse: Warehouse, raw: DataFrame, run_time: d
     table = warehouse.staged_events
     above = ingested_by(raw, run_time).where(F.col("event_timestamp") > staging.latest(table.read(), "event_timestamp"))
     if not table.version:
-        write_staging(warehouse, staging.stage_events(above), run_time)
+        _build_staging(warehouse, above, run_time)
         return
     with _staged_against(table, above) as events:
         table.upsert(_stamped(events, run_time))

@@ -47,11 +47,21 @@ def fingerprints(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _filter_of(rows.selectExpr(f"{_hash(key)} AS _hash"))
 
 
+def repeated_fingerprints(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `fingerprints` of the keys that occur more than once. Only their hashes are shuffled to find them."""
+    return _filter_of(rows.groupBy(F.expr(f"{_hash(key)} AS _hash")).count().where("count > 1"))
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows of the wanted keys, without a shuffle. The filter can add a whole key, but never lose one."""
     return rows.join(F.broadcast(wanted), _passes(key), "left_semi")
 
 
+def split_by(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that `narrow_to` keeps, and the rest, whose keys are certainly not wanted."""
+    return narrow_to(rows, wanted, key), rows.join(F.broadcast(wanted), _passes(key), "left_anti")
+
+
 def _hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
 

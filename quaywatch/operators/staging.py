@@ -64,6 +64,11 @@ def stage_events(raw: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     return with_local_time(newest, zone).selectExpr(*STAGED_EVENTS)
 
 
+def stage_single_reports(raw: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
+    """`stage_events` without a shuffle, for raw rows among which no event passes the gate twice."""
+    return with_local_time(usable_reports(raw), zone).selectExpr(*STAGED_EVENTS)
+
+
 def rejected_reports(raw: DataFrame) -> DataFrame:
     """Each distinct raw row that fails the gate: why, how often it came, and whether its event got in."""
     rejected = (

@@ -29,6 +29,9 @@ from quaywatch.sources.folders import Folder
 
 _KEEP_THE_ROWS = ("compact", "progress")
 
+# Files with fewer rows than this, on average, are worth a shuffle that merges them.
+MIN_FILE_ROWS = 10_000
+
 # By default JSON would keep only milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
 
@@ -123,9 +126,14 @@ class Table:
         if not self.version:
             self._commit("seed", _Commit(), {}, seed=Folder(self.spark, path).path)
 
-    def replace(self, rows: DataFrame, **progress: int) -> None:
-        """Make `rows` the whole table, and forget earlier progress."""
-        self._commit("replace", _Commit(self.version), progress, folders=[self._write(rows)])
+    def replace(self, rows: DataFrame, *, gather: bool = True, **progress: int) -> None:
+        """Make `rows` the whole table, and forget earlier progress. Without `gather`, each task writes its own rows."""
+        self._commit("replace", _Commit(self.version), progress, folders=[self._write(rows, gather)])
+
+    def is_scattered(self, rows: DataFrame) -> bool:
+        """Whether these rows would give small files unless they are gathered by partition. This reads them once."""
+        files = rows.select(F.spark_partition_id().alias("_task"), self.partition).groupBy("_task", self.partition)
+        return (files.count().selectExpr("avg(count)").first()[0] or 0) < MIN_FILE_ROWS
 
     def append(self, rows: DataFrame, **progress: int) -> None:
         """Add rows. If the table has a key, they must bring only keys it has never held."""
@@ -229,10 +237,10 @@ class Table:
         self._folder.publish_text(_commit_name(commit.version), json.dumps(dataclasses.asdict(commit)))
         self._known = commit
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, gather: bool = True) -> str:
         folder = f"write={uuid.uuid4()}"
         rows = conform(rows, self.columns)
-        if self.partition:
+        if self.partition and gather:
             # Rebalancing gathers each partition into few files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", self.partition)
         rows.write.save(f"{self.path}/{folder}", partitionBy=self.partition, **self.options)
