@@ -7,7 +7,9 @@ on its next run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from quaywatch.functions import clock
 from quaywatch.jobs.staging import is_screened
 from quaywatch.operators.activity import hourly_activity, restated_activity
 from quaywatch.operators.history import snapshot_changes
-from quaywatch.operators.joins import fingerprints
+from quaywatch.operators.joins import fingerprints, wanted_or
 from quaywatch.operators.merge import DELETED, REPLACED, differences, weighted, with_replaced
 from quaywatch.operators.quality import flag_impossible_stays
 from quaywatch.operators.scores import (
@@ -36,6 +38,12 @@ from quaywatch.warehouse import Warehouse
 
 _PORT = ["port_code"]
 
+# From this many changed events on, settled visits are set aside before the comparison with the stored ones.
+MIN_BULK_CHANGES = 20_000
+
+# The earliest changes of a batch, this share of them, count as late. It affects only how much is set aside.
+_LATE_SHARE = 0.05
+
 
 def stamp_visits(visits: DataFrame, run_time: datetime) -> DataFrame:
     """Add the id, time of computation and partition date that a stored visit has."""
@@ -83,25 +91,51 @@ def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
     if changed is None:
         _store_visits(warehouse, pair_visits(staged.read()), None, run_time)
         return
-    if changed.isEmpty():
+    early = f"percentile_approx(unix_micros(event_timestamp), {_LATE_SHARE}, 1000)"
+    count, cut = changed.selectExpr("count(*)", early).first()
+    if not count:
         warehouse.visits.record(staging_version=staged.version)
         return
     with (
         cached(fingerprints(changed, VESSEL_AT_PORT)) as touched,
         cached(staged.lookup(touched, VESSEL_AT_PORT)) as their_events,
     ):
-        _store_visits(warehouse, pair_visits(their_events), touched, run_time)
+        in_doubt = partial(_unsettled, changed=changed, cut=cut) if count >= MIN_BULK_CHANGES else None
+        _store_visits(warehouse, pair_visits(their_events), touched, run_time, in_doubt)
+
+
+def _unsettled(visits: DataFrame, changed: DataFrame, cut: int) -> DataFrame:
+    """The visits that changed events can have altered, given any instant in microseconds.
+
+    If a vessel and port have no change before the cut, their events before it keep their ranks. So a visit
+    that began and ended by then is the same in the stored table and in the new pairing.
+    """
+    late = fingerprints(changed.where(f"unix_micros(event_timestamp) < {cut}"), VESSEL_AT_PORT)
+    reaches_cut = F.expr(f"departed_at IS NULL OR unix_micros(greatest(arrived_at, departed_at)) >= {cut}")
+    return wanted_or(visits, late, VESSEL_AT_PORT, reaches_cut)
 
 
-def _store_visits(warehouse: Warehouse, visits: DataFrame, touched: DataFrame | None, run_time: datetime) -> None:
-    """Store visits in place of those of the touched vessels and ports, or of all if that is None."""
+def _store_visits(
+    warehouse: Warehouse,
+    visits: DataFrame,
+    touched: DataFrame | None,
+    run_time: datetime,
+    in_doubt: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Store visits in place of those of the touched vessels and ports, or of all if that is None.
+
+    `in_doubt` picks, from both the stored and the new visits, those that have to be compared.
+    """
 
     def store(table: Table, rows: DataFrame) -> None:
         version = warehouse.staged_events.version
         if touched is None:
             table.replace(stamp_visits(rows, run_time), staging_version=version)
         else:
-            changes = differences(table.lookup(touched, VESSEL_AT_PORT), rows, table.key, VISITS)
+            stored = table.lookup(touched, VESSEL_AT_PORT)
+            if in_doubt:
+                stored, rows = in_doubt(stored), in_doubt(rows)
+            changes = differences(stored, rows, table.key, VISITS)
             table.upsert(stamp_visits(changes, run_time), staging_version=version)
 
     if not is_screened(warehouse):

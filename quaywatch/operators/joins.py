@@ -62,6 +62,12 @@ def split_by(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[Da
     return narrow_to(rows, wanted, key), rows.join(F.broadcast(wanted), _passes(key), "left_anti")
 
 
+def wanted_or(rows: DataFrame, wanted: DataFrame, key: Sequence[str], condition: Column) -> DataFrame:
+    """The rows that `narrow_to` keeps and those that meet a condition, in one pass."""
+    marked = rows.join(F.broadcast(wanted), _passes(key), "left")
+    return marked.where(F.col("_block").isNotNull() | condition).select(*rows.columns)
+
+
 def _hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
 

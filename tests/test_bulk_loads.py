@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.jobs import staging
+from quaywatch.jobs import marts, staging
 from quaywatch.operators.staging import stage_events
-from quaywatch.schemas import STAGED_EVENTS
+from quaywatch.operators.visits import pair_visits
+from quaywatch.schemas import STAGED_EVENTS, VISITS
 from quaywatch.sources.scratch import materialize
 from tests.comparison import assert_same_table
-from tests.rows import arrival, at, raw_frame
+from tests.rows import arrival, at, departure, event_id, raw_frame, values
 
 EVENTS = 60_000
 
@@ -50,3 +52,17 @@ def test_a_first_load_shuffles_only_the_events_that_were_sent_again(spark, wareh
 def test_a_scattered_load_is_still_gathered_into_few_files(warehouse, reports):
     staging.merge_into_staging(warehouse, reports.repartition(16), at(40))
     assert len(warehouse.staged_events.read().inputFiles()) == 2
+
+
+def test_settled_visits_are_not_compared_but_those_behind_a_late_event_are(spark, warehouse, monkeypatch):
+    other = {"imo_number": "IMO2000002"}
+    history = [arrival(1, 1), departure(2, 2), arrival(3, 3), arrival(4, 1, **other), departure(5, 2, **other)]
+    news = [arrival(6, 0, **other), departure(7, 9), *(arrival(100 + n, 9, imo_number=f"IMO{n}") for n in range(60))]
+    staging.merge_into_staging(warehouse, raw_frame(spark, *history), at(4))
+    marts.refresh_visits(warehouse, at(4))
+    staging.merge_into_staging(warehouse, raw_frame(spark, *news), at(10))
+    monkeypatch.setattr(marts, "MIN_BULK_CHANGES", 1)
+    with patch.object(marts, "differences", wraps=marts.differences) as compare:
+        marts.refresh_visits(warehouse, at(10))
+    assert values(compare.call_args.args[0], "arrival_event_id") == [event_id(3), event_id(4)]
+    assert_same_table(warehouse.visits.read().select(*VISITS), pair_visits(warehouse.staged_events.read()))
