@@ -18,6 +18,7 @@ from quaywatch.session import shuffle_width
 # With 5 million keys it lets about 3% of the others pass. More keys make it less selective, but never larger.
 FILTER_ROWS = 45_000
 FILTER_WORDS = 16
+FILTER = {"_block": "bigint", "_words": "array<bigint>"}
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

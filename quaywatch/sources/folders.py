@@ -32,6 +32,10 @@ class Folder:
         found = self._files.globStatus(self._at(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def size(self, name: str) -> int:
+        """The bytes in all files under a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))

@@ -17,12 +17,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from itertools import takewhile
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.operators.joins import narrow_to
+from quaywatch.operators.joins import FILTER, fingerprints, narrow_to, split_by
 from quaywatch.operators.merge import DELETED, REPLACED, upsert
 from quaywatch.schemas import Columns, conform, ddl, empty
 from quaywatch.sources.folders import Folder
@@ -32,6 +32,15 @@ _KEEP_THE_ROWS = ("compact", "progress")
 # Files with fewer rows than this, on average, are worth a shuffle that merges them.
 MIN_FILE_ROWS = 10_000
 
+# From this size on, a read sets the rows that no upsert has replaced aside, so that they need no shuffle.
+MIN_SPLIT_BYTES = 2 << 20
+
+# Marks an upserted row whose key the table did not hold. It is null or false where that is not known.
+_INSERTED = "_inserted"
+
+# A subfolder of an upsert. Its underscore hides it from scans of the upsert's rows.
+_REPLACED_KEYS = "_replaced/keys"
+
 # By default JSON would keep only milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
 
@@ -148,18 +157,24 @@ class Table:
 
         Only these rows are written. Late reports touch almost every date, so rewriting the touched
         partitions would mean rewriting the table on every run. Reads apply them until `compact` is called.
+
+        If the rows have the column `REPLACED`, it may be null only for keys that the table does not hold.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
         before, folder = self._latest(), f"upsert-{uuid.uuid4().hex}"
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         marks = {DELETED: deleted, "_version": F.lit(before.version + 1)}
+        is_new = " AND ".join([f"{REPLACED} IS NULL", *(f"{name} IS NOT NULL" for name in self.key)])
+        marks[_INSERTED] = F.expr(is_new) & ~deleted if REPLACED in rows.columns else F.lit(False)
         if self.remembered:
             marks[REPLACED] = F.expr(f"struct({', '.join(f'{REPLACED}.{name}' for name in self.remembered)})")
         marked = rows.withColumns(marks)
         conform(marked, self._upsert_columns).write.save(f"{self.path}/{folder}", **self.options)
         if self._holds_rows(folder):
-            self._commit("upsert", before, progress, upserts=[*before.upserts, folder])
+            upserts = [*before.upserts, folder]
+            self._note_replaced_keys(before.folders, upserts)
+            self._commit("upsert", before, progress, upserts=upserts)
         else:
             self.record(**progress)
 
@@ -191,7 +206,7 @@ class Table:
 
     @cached_property
     def _upsert_columns(self) -> Columns:
-        columns = {**self.columns, DELETED: "boolean", "_version": "bigint"}
+        columns = {**self.columns, DELETED: "boolean", _INSERTED: "boolean", "_version": "bigint"}
         if self.remembered:
             columns[REPLACED] = f"struct<{ddl({name: self.columns[name] for name in self.remembered})}>"
         return columns
@@ -220,6 +235,20 @@ class Table:
         return self.spark.read.schema(ddl(self.columns)).parquet(commit.seed).select(*self.columns).union(rows)
 
     def _merged(self, commit: _Commit, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        noted = f"{commit.upserts[-1]}/{_REPLACED_KEYS}"
+        if not self._folder.exists(noted):
+            return self._applied(commit, rows, changes)
+        split = partial(split_by, wanted=self._scan([noted], FILTER), key=self.key)
+        (rows, untouched), (changes, inserted) = split(rows), split(changes)
+        return self._applied(commit, rows, changes).union(untouched).union(inserted.selectExpr(*self.columns))
+
+    def _note_replaced_keys(self, folders: Sequence[str], upserts: Sequence[str]) -> None:
+        """Store, with a large table's newest upsert, the fingerprints of all keys that pending upserts replace."""
+        if any(size >= MIN_SPLIT_BYTES for size in accumulate(map(self._folder.size, (*upserts, *folders)))):
+            replacing = self._scan(upserts, self._upsert_columns).where(f"{_INSERTED} IS NOT TRUE")
+            fingerprints(replacing, self.key).write.save(f"{self.path}/{upserts[-1]}/{_REPLACED_KEYS}", **self.options)
+
+    def _applied(self, commit: _Commit, rows: DataFrame, changes: DataFrame) -> DataFrame:
         merged = upsert(rows, changes, self.key, order="_version DESC" if len(commit.upserts) > 1 else None)
         return merged.where(f"{DELETED} IS NOT TRUE").selectExpr(*self.columns)
 

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.jobs import marts, staging
+from quaywatch.operators.joins import fingerprints
+from quaywatch.operators.merge import differences
 from quaywatch.operators.staging import stage_events
 from quaywatch.operators.visits import pair_visits
 from quaywatch.schemas import STAGED_EVENTS, VISITS
 from quaywatch.sources.scratch import materialize
+from quaywatch.sources.table import Table
 from tests.comparison import assert_same_table
 from tests.rows import arrival, at, departure, event_id, raw_frame, values
 
@@ -66,3 +69,22 @@ def test_settled_visits_are_not_compared_but_those_behind_a_late_event_are(spark
         marts.refresh_visits(warehouse, at(10))
     assert values(compare.call_args.args[0], "arrival_event_id") == [event_id(3), event_id(4)]
     assert_same_table(warehouse.visits.read().select(*VISITS), pair_visits(warehouse.staged_events.read()))
+
+
+def test_reading_a_large_table_shuffles_only_the_keys_that_were_replaced(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = Table(session, tmp_path, {"name": "string", "amount": "bigint"}, ["name"], remembered=["amount"])
+
+    def state(step: int) -> DataFrame:
+        """Each step adds keys, changes some, removes some and brings back those that the step before removed."""
+        rows = session.range(EVENTS * (step + 1)).where(f"id % 500 != {step}")
+        return rows.selectExpr("md5(string(id)) AS name", f"if(id % 500 = 9, {step}, id % 7) AS amount")
+
+    table.replace(state(0))
+    for step in (1, 2):
+        table.upsert(differences(table.read(), state(step), table.key, table.columns))
+    assert 0 < shuffled_bytes(session, lambda: assert_same_table(table.read(), state(2))) < ID_BYTES
+    ones = state(2).where("amount = 1")
+    assert_same_table(table.lookup(fingerprints(ones, ["amount"]), ["amount"]), ones)
+    assert_same_table(table.read(2), state(1))
