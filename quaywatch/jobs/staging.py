@@ -20,6 +20,7 @@ from quaywatch.warehouse import Warehouse
 
 _IS_NEWER = f"{REPLACED} IS NULL OR ingested_at > {REPLACED}.ingested_at"
 _EVENT = ["event_id"]
+_PORT = ["port_code"]
 
 # From this many raw rows on, it pays to find out first which of them need a shuffle at all.
 MIN_BULK_ROWS = 50_000
@@ -101,11 +102,17 @@ def is_screened(warehouse: Warehouse) -> bool:
 
 
 @contextmanager
-def _screened(warehouse: Warehouse, events: DataFrame, ports: DataFrame) -> Iterator[DataFrame]:
-    """Make the events at unknown ports the quarantine, and give all events with those marked as `DELETED`."""
-    with cached(events), cached(flag_unknown_ports(events, ports)) as flagged:
-        warehouse.quarantined_events.replace(flagged.where("failed_test IS NOT NULL"))
-        yield flagged.withColumn(DELETED, F.expr("failed_test IS NOT NULL"))
+def _screened(warehouse: Warehouse, raw: DataFrame, events: DataFrame, ports: DataFrame) -> Iterator[DataFrame]:
+    """Make the events at unknown ports the quarantine, and give all events with those marked as `DELETED`.
+
+    The raw rows behind the events tell which codes are unknown, so that the other events need no join.
+    """
+    with cached(fingerprints(raw.select(*_PORT).distinct().join(ports, _PORT, "left_anti"), _PORT)) as unknown:
+        suspects, cleared = split_by(events, unknown, _PORT)
+        with cached(flag_unknown_ports(materialize(suspects), ports)) as flagged:
+            warehouse.quarantined_events.replace(flagged.where("failed_test IS NOT NULL"))
+            screened = flagged.unionByName(cleared, allowMissingColumns=True)
+            yield screened.withColumn(DELETED, F.expr("failed_test IS NOT NULL"))
 
 
 def rebuild_screened_staging(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> None:
@@ -115,7 +122,7 @@ def rebuild_screened_staging(warehouse: Warehouse, ports: DataFrame, as_of: date
     """
     raw, progress = unseen_rows(warehouse.raw_events, {}, as_of)
     staged, gather = _staged_in_full(warehouse.staged_events, raw)
-    with _screened(warehouse, staged, ports) as events:
+    with _screened(warehouse, raw, staged, ports) as events:
         progress |= {"quarantine_version": warehouse.quarantined_events.version, "ports": port_list_hash(ports)}
         write_staging(warehouse, events.where(f"NOT {DELETED}"), as_of, gather=gather, **progress)
 
@@ -132,7 +139,11 @@ def refresh_screened_staging(warehouse: Warehouse, ports: DataFrame, as_of: date
         return
     unseen, progress = unseen_rows(warehouse.raw_events, table.progress, as_of)
     offered = unseen.unionByName(quarantine.read(table.progress["quarantine_version"]), allowMissingColumns=True)
-    with _staged_against(table, offered) as staged, _screened(warehouse, staged.where(_IS_NEWER), ports) as events:
+    with (
+        _staged_against(table, offered) as staged,
+        cached(staged.where(_IS_NEWER)) as newer,
+        _screened(warehouse, offered, newer, ports) as events,
+    ):
         changes = events.where(f"NOT {DELETED} OR {REPLACED} IS NOT NULL")
         table.upsert(_stamped(changes, as_of), quarantine_version=quarantine.version, ports=listed, **progress)
 

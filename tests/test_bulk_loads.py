@@ -18,7 +18,7 @@ from quaywatch.schemas import STAGED_EVENTS, VISITS
 from quaywatch.sources.scratch import materialize
 from quaywatch.sources.table import Table
 from tests.comparison import assert_same_table
-from tests.rows import arrival, at, departure, event_id, raw_frame, values
+from tests.rows import arrival, at, departure, event_id, port, ports_frame, raw_frame, values
 
 EVENTS = 60_000
 
@@ -88,3 +88,11 @@ def test_reading_a_large_table_shuffles_only_the_keys_that_were_replaced(spark,
     ones = state(2).where("amount = 1")
     assert_same_table(table.lookup(fingerprints(ones, ["amount"]), ["amount"]), ones)
     assert_same_table(table.read(2), state(1))
+
+
+def test_screening_shuffles_only_the_events_at_unknown_ports(spark, warehouse, reports):
+    warehouse.raw_events.append(reports)
+    ports, events = ports_frame(spark, port()), stage_events(reports)
+    assert 0 < shuffled_bytes(spark, lambda: staging.rebuild_screened_staging(warehouse, ports, at(40))) < ID_BYTES
+    for table, code in ((warehouse.staged_events, "AAA"), (warehouse.quarantined_events, "ZZZ")):
+        assert_same_table(table.read().select(*STAGED_EVENTS), events.where(F.col("port_code") == code))
