@@ -41,8 +41,14 @@ _INSERTED = "_inserted"
 # A subfolder of an upsert. Its underscore hides it from scans of the upsert's rows.
 _REPLACED_KEYS = "_replaced/keys"
 
-# By default JSON would keep only milliseconds.
-_FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
+# Hexadecimal ids are most of a stored row. Zstandard halves them, whereas Snappy leaves them as they are.
+COMPRESSION = "zstd"
+
+_FORMAT_OPTIONS = {
+    # By default JSON would keep only milliseconds.
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+    "parquet": {"compression": COMPRESSION},
+}
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywatch.sources.scratch import scratch_folder
+from quaywatch.sources.table import COMPRESSION
 from quaywatch.streaming.runner import read_landing
 
 DELIVERIES = 3
@@ -30,7 +31,8 @@ class Replay:
         ends = self._rows.selectExpr(f"percentile_approx({self._instant}, array({fractions}), 100)").first()[0]
         reached = [f"({self._instant} <= {end}) IS TRUE" for end in (ends or [0] * self._deliveries)[:-1]]
         for number, (earlier, by_now) in enumerate(pairwise(["false", *reached, "true"])):
-            self._rows.where(f"{by_now} AND NOT ({earlier})").write.parquet(f"{self._landing}/{number}")
+            delivery = self._rows.where(f"{by_now} AND NOT ({earlier})")
+            delivery.write.parquet(f"{self._landing}/{number}", compression=COMPRESSION)
             yield number
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -96,3 +97,8 @@ def test_screening_shuffles_only_the_events_at_unknown_ports(spark, warehouse, r
     assert 0 < shuffled_bytes(spark, lambda: staging.rebuild_screened_staging(warehouse, ports, at(40))) < ID_BYTES
     for table, code in ((warehouse.staged_events, "AAA"), (warehouse.quarantined_events, "ZZZ")):
         assert_same_table(table.read().select(*STAGED_EVENTS), events.where(F.col("port_code") == code))
+
+
+def test_stored_events_take_less_room_than_the_text_of_their_ids(warehouse, reports):
+    warehouse.raw_events.append(reports)
+    assert sum(file.stat().st_size for file in Path(warehouse.raw_events.path).rglob("*.parquet")) < 0.7 * ID_BYTES
