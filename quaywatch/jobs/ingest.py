@@ -19,6 +19,9 @@ from quaywatch.warehouse import Warehouse
 
 UNDATED = "undated"
 
+# From this many lines on, it pays to find out first which of them share their event with another.
+MIN_BULK_LINES = 20_000
+
 
 def ingested_by(raw: DataFrame, instant: datetime) -> DataFrame:
     """The raw rows that had been stored at an instant."""
@@ -68,8 +71,9 @@ def ingest_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     version_before = warehouse.raw_events.version
     _follow_ledger(warehouse)
     with cached(feed.parse_lines(_unclassified(warehouse.feed_ledger, lines))) as parsed:
-        if not parsed.isEmpty():
-            warehouse.feed_ledger.append(feed.classify_lines(parsed, warehouse.raw_events.read()))
+        if count := parsed.count():
+            stored = warehouse.raw_events.read()
+            warehouse.feed_ledger.append(feed.classify_lines(parsed, stored, bulk=count >= MIN_BULK_LINES))
     _follow_ledger(warehouse)
     return warehouse.raw_events.appended_since(version_before)
 

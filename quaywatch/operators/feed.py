@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.messages import EXACT_NUMBER, is_plain, made_plain
 from quaywatch.operators import rules
-from quaywatch.operators.joins import fingerprints, join_salted, narrow_to
+from quaywatch.operators.joins import fingerprints, join_salted, narrow_to, split_by
 from quaywatch.schemas import EVENT_FEED, EVENT_LENGTHS, EVENT_POSITIVES, EVENT_VALUES, VESSEL_EVENTS, one_of
 from quaywatch.session import shuffle_width
+from quaywatch.sources.scratch import materialize
 
 MESSAGE_FIELDS = {name: kind for name, kind in VESSEL_EVENTS.items() if name != "ingested_at"}
 OPTIONAL_FIELDS = ("shipping_line", "source")
@@ -88,10 +89,11 @@ def _field_rules() -> rules.Rules:
     return checks
 
 
-def classify_lines(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+def classify_lines(parsed: DataFrame, stored: DataFrame, bulk: bool = False) -> DataFrame:
     """Refuse the valid lines whose event is 'already_stored' or 'repeated' from an earlier line.
 
     Accepted lines lose their payload. `parsed` is read more than once, so callers cache or store it.
+    With `bulk`, the contested events are stored first, so that only their lines go through the join.
     """
     firsts = (
         parsed.where("reason IS NULL")
@@ -104,9 +106,15 @@ def classify_lines(parsed: DataFrame, stored: DataFrame) -> DataFrame:
                      WHEN is_stored THEN 'already_stored'
                      WHEN first_line < struct(received_at, line_id) THEN 'repeated' END"""
     contested = firsts.join(known, "event_id", "left").where("lines > 1 OR is_stored")
+    if bulk:
+        contested = materialize(contested)
+        suspects, cleared = split_by(parsed, fingerprints(contested, ["event_id"]), ["event_id"])
+        joined = join_salted(suspects, contested, "event_id", spread_by="line_id", how="left")
+        joined = joined.unionByName(cleared, allowMissingColumns=True)
+    else:
+        joined = join_salted(parsed, contested, "event_id", spread_by="line_id", how="left")
     return (
-        join_salted(parsed, contested, "event_id", spread_by="line_id", how="left")
-        .withColumn("reason", F.expr(reason))
+        joined.withColumn("reason", F.expr(reason))
         .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
         .selectExpr(*CLASSIFIED_LINES)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.jobs import marts, staging
+from quaywatch.operators.feed import classify_lines
 from quaywatch.operators.joins import fingerprints
 from quaywatch.operators.merge import differences
 from quaywatch.operators.staging import stage_events
@@ -102,3 +103,16 @@ def test_screening_shuffles_only_the_events_at_unknown_ports(spark, warehouse, r
 def test_stored_events_take_less_room_than_the_text_of_their_ids(warehouse, reports):
     warehouse.raw_events.append(reports)
     assert sum(file.stat().st_size for file in Path(warehouse.raw_events.path).rglob("*.parquet")) < 0.7 * ID_BYTES
+
+
+def test_only_feed_lines_of_contested_events_are_shuffled_with_their_payload(spark, reports):
+    line = ["unix_seconds(ingested_at) AS line_id", "ingested_at AS received_at", "sha2(event_id, 512) AS payload"]
+    parsed = reports.selectExpr("*", *line, "string(NULL) AS reason", "string(NULL) AS field").hint("merge")
+    stored, found = reports.where("event_id LIKE '00%'"), {}
+
+    def classify(bulk: bool) -> int:
+        return shuffled_bytes(spark, lambda: found.update({bulk: classify_lines(parsed, stored, bulk).toArrow()}))
+
+    assert classify(True) < classify(False) / 2
+    assert_same_table(found[True], found[False])
+    assert set(found[True]["reason"].to_pylist()) == {None, "repeated", "already_stored"}
