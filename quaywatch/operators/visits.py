@@ -59,6 +59,9 @@ def pair_by_rank(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
     ]
     departure = F.expr("max(event_timestamp) FILTER (WHERE event_type = 'DEPARTURE') AS departed_at")
     visit = [*VESSEL_AT_PORT, "visit_rank"]
+    # A visit takes only the time from its departure, so a departure's other columns are left out of the shuffle.
+    details = (name for name, source in _FROM_ARRIVAL.items() if name == source)
+    events = events.withColumns({name: F.expr(f"if(event_type = 'ARRIVAL', {name}, NULL)") for name in details})
     pairs = rank_movements(events, like, then=lambda ranked: ranked.groupBy(*visit).agg(*arrival, departure))
     return with_stay(pairs).selectExpr(*VISITS)
 

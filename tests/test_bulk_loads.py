@@ -116,3 +116,11 @@ def test_only_feed_lines_of_contested_events_are_shuffled_with_their_payload(spa
     assert classify(True) < classify(False) / 2
     assert_same_table(found[True], found[False])
     assert set(found[True]["reason"].to_pylist()) == {None, "repeated", "already_stored"}
+
+
+def test_pairing_leaves_the_details_of_departures_out_of_its_shuffle(spark, reports):
+    def pairing_bytes(name: str) -> int:
+        events = reports.withColumns({"event_type": F.lit("DEPARTURE"), "vessel_name": F.expr(name)})
+        return shuffled_bytes(spark, pair_visits(materialize(events)).toArrow)
+
+    assert 0 < pairing_bytes("sha2(event_id, 256)") < pairing_bytes("'MV Example'") + ID_BYTES / 10
