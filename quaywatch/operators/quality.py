@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import clock
 from quaywatch.functions.levels import LEVELS
-from quaywatch.operators.joins import fingerprints, join_salted, narrow_to
+from quaywatch.operators.joins import fingerprints, join_salted, narrow_to, repeated_fingerprints
 from quaywatch.operators.ordered import previous_row, with_ordered
 from quaywatch.schemas import EVENT_LENGTHS, EVENT_POSITIVES, EVENT_VALUES, VESSEL_EVENTS, one_of
 from quaywatch.sources.scratch import materialize
@@ -95,12 +95,22 @@ def _suspects(rows: DataFrame, tests: Mapping[int, DataTest]) -> DataFrame:
 def run_tests(
     models: Mapping[str, DataFrame], ports: DataFrame, tests: Mapping[str, Sequence[DataTest]] = DATA_TESTS
 ) -> DataFrame:
-    """One row per test of the given models. Each model is scanned once, and all share one shuffle."""
+    """One row per test of the given models, which all share the same shuffles.
+
+    Columns that should be unique are first counted by their hashes. Only values that may repeat are then
+    counted exactly, so the others never enter a shuffle as text.
+    """
     numbered = dict(enumerate((model, test) for model in models for test in tests[model]))
-    suspects = (
-        _suspects(rows, {number: test for number, (owner, test) in numbered.items() if owner == model})
-        for model, rows in models.items()
-    )
+    suspects, keys = [], []
+    for model, rows in models.items():
+        own = {number: test for number, (owner, test) in numbered.items() if owner == model}
+        if of_keys := {number: test for number, test in own.items() if test.kind == "unique"}:
+            keys.append(_suspects(rows, of_keys))
+        if others := {number: test for number, test in own.items() if test.kind != "unique"}:
+            suspects.append(_suspects(rows, others))
+    if keys:
+        values, identity = reduce(DataFrame.union, keys), ["number", "value"]
+        suspects.append(narrow_to(values, repeated_fingerprints(values, identity), identity))
     declared = ", ".join(
         f"struct({model!r} AS model, {test.kind!r} AS test, {test.column!r} AS column_name)"
         for model, test in numbered.values()

@@ -14,6 +14,7 @@ from quaywatch.jobs import marts, staging
 from quaywatch.operators.feed import classify_lines
 from quaywatch.operators.joins import fingerprints
 from quaywatch.operators.merge import differences
+from quaywatch.operators.quality import run_tests
 from quaywatch.operators.staging import stage_events
 from quaywatch.operators.visits import pair_visits
 from quaywatch.schemas import STAGED_EVENTS, VISITS
@@ -124,3 +125,9 @@ def test_pairing_leaves_the_details_of_departures_out_of_its_shuffle(spark, repo
         return shuffled_bytes(spark, pair_visits(materialize(events)).toArrow)
 
     assert 0 < pairing_bytes("sha2(event_id, 256)") < pairing_bytes("'MV Example'") + ID_BYTES / 10
+
+
+def test_uniqueness_is_tested_without_shuffling_every_id(spark, reports):
+    failed, found = run_tests({"vessel_events": reports}, ports_frame(spark, port())).where("NOT passed"), []
+    assert 0 < shuffled_bytes(spark, lambda: found.extend(values(failed, "test", "failures"))) < ID_BYTES
+    assert found == [("relationships", EVENTS // 100), ("unique", EVENTS // 100)]
