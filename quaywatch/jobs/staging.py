@@ -49,10 +49,23 @@ def _staged_in_full(table: Table, raw: DataFrame) -> tuple[DataFrame, bool]:
 
 @contextmanager
 def _staged_against(table: Table, raw: DataFrame) -> Iterator[DataFrame]:
-    """The staged events of raw rows, each with the version that the table holds of it."""
-    with cached(fingerprints(raw, table.key)) as batch:
-        held = table.lookup(batch, table.key).select(*table.key, *table.remembered)
-        yield with_replaced(staging.stage_events(raw), held, table.key)
+    """The staged events of raw rows, each with the version that the table holds of it.
+
+    Of a bulk load, only the events that come twice or are already stored go through a shuffle.
+    """
+
+    def compared(reports: DataFrame, wanted: DataFrame) -> DataFrame:
+        held = table.lookup(wanted, _EVENT).select(*_EVENT, *table.remembered)
+        return with_replaced(staging.stage_events(reports), held, _EVENT)
+
+    with cached(fingerprints(raw, _EVENT)) as batch:
+        if not _is_bulk(raw):
+            yield compared(raw, batch)
+            return
+        ids = staging.usable_reports(raw).select(*_EVENT).union(table.lookup(batch, _EVENT).select(*_EVENT))
+        repeated = materialize(repeated_fingerprints(ids, _EVENT))
+    resent, single = split_by(raw, repeated, _EVENT)
+    yield compared(resent, repeated).unionByName(staging.stage_single_reports(single), allowMissingColumns=True)
 
 
 def write_staging(

@@ -131,3 +131,11 @@ def test_uniqueness_is_tested_without_shuffling_every_id(spark, reports):
     failed, found = run_tests({"vessel_events": reports}, ports_frame(spark, port())).where("NOT passed"), []
     assert 0 < shuffled_bytes(spark, lambda: found.extend(values(failed, "test", "failures"))) < ID_BYTES
     assert found == [("relationships", EVENTS // 100), ("unique", EVENTS // 100)]
+
+
+def test_a_large_merge_shuffles_only_the_events_that_come_twice_or_are_stored(spark, warehouse, reports):
+    early = F.expr("xxhash64(event_id, ingested_at) % 10 = 0")
+    staging.merge_into_staging(warehouse, reports.where(early), at(40))
+    rest = reports.where(~early)
+    assert 0 < shuffled_bytes(spark, lambda: staging.merge_into_staging(warehouse, rest, at(41))) < ID_BYTES
+    assert_same_table(warehouse.staged_events.read().select(*STAGED_EVENTS), stage_events(reports))
