@@ -22,6 +22,7 @@ from quaywatch.operators.joins import fingerprints, wanted_or
 from quaywatch.operators.merge import DELETED, REPLACED, differences, weighted, with_replaced
 from quaywatch.operators.quality import flag_impossible_stays
 from quaywatch.operators.scores import (
+    from_start,
     port_hours,
     port_hours_from,
     score,
@@ -32,7 +33,7 @@ from quaywatch.operators.scores import (
 )
 from quaywatch.operators.visits import VESSEL_AT_PORT, pair_visits
 from quaywatch.schemas import SCORES, VISITS
-from quaywatch.sources.scratch import cached
+from quaywatch.sources.scratch import cached, materialized
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
@@ -97,7 +98,7 @@ def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
         warehouse.visits.record(staging_version=staged.version)
         return
     with (
-        cached(fingerprints(changed, VESSEL_AT_PORT)) as touched,
+        materialized(fingerprints(changed, VESSEL_AT_PORT)) as touched,
         cached(staged.lookup(touched, VESSEL_AT_PORT)) as their_events,
     ):
         in_doubt = partial(_unsettled, changed=changed, cut=cut) if count >= MIN_BULK_CHANGES else None
@@ -159,10 +160,14 @@ def refresh_activity(warehouse: Warehouse) -> None:
     if events.isEmpty() and stays.isEmpty():
         table.record(**versions)
         return
-    with cached(hourly_activity(events, stays)) as change:
-        stored = table.lookup(fingerprints(change, table.key), table.key)
+    with (
+        materialized(hourly_activity(events, stays)) as change,
+        materialized(fingerprints(change, table.key)) as its_hours,
+        materialized(fingerprints(change, _PORT)) as its_ports,
+    ):
+        stored = table.lookup(its_hours, table.key)
         dates = clock.distinct_dates(change.select(clock.hour_start("hour").alias("start")), "start")
-        arrived = visits.lookup(fingerprints(change, _PORT), _PORT).where(F.col("arrival_date").isin(dates))
+        arrived = visits.lookup(its_ports, _PORT).where(F.col("arrival_date").isin(dates))
         table.upsert(restated_activity(stored, change, arrived), **versions)
 
 
@@ -195,7 +200,7 @@ def refresh_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> N
     if restated is not None:
         scored = range(first, before["last"] + 1)
         stale = stale_ports(basis.read(), basis.read(before["basis_version"]), restated, scored)
-        with cached(stale.where(f"rate_moved OR start <= {last}")) as stale:
+        with materialized(stale.where(f"rate_moved OR start <= {last}")) as stale:
             if stale.isEmpty():
                 table.record(**progress)
             else:
@@ -208,19 +213,32 @@ def refresh_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> N
         table.replace(stamp_scores(fresh, as_of), **progress)
 
 
-def _rescore(warehouse: Warehouse, stale: DataFrame, last_scored: int, as_of: datetime, progress: dict) -> None:
-    """Score each stale port from its start on. Before that only a new rate matters, in hours with arrivals."""
-    table, activity = warehouse.scores, warehouse.activity
-    touched = fingerprints(stale.where(f"start <= {last_scored}"), _PORT)
-    recent = activity.lookup(touched, _PORT).where(f"hour <= {last_scored}")
-    fresh = score(stale_hours(recent.union(activity.read().where(f"hour > {last_scored}")), stale, as_of))
-    in_doubt = (
-        table.lookup(fingerprints(stale.where(f"rate_moved OR start <= {last_scored}"), _PORT), _PORT)
-        .withColumn("hour", clock.hour_number("score_hour"))
+def _stale_activity(activity: Table, stale: DataFrame, touched: DataFrame, last_scored: int) -> DataFrame:
+    """The activity of each stale port from its start on. Only the `touched` ports start in an hour that is scored."""
+    scored = activity.lookup(touched, _PORT).where(f"hour <= {last_scored}")
+    return from_start(scored.union(activity.read().where(f"hour > {last_scored}")), stale)
+
+
+def _scores_in_doubt(scores: Table, stale: DataFrame, affected: DataFrame) -> DataFrame:
+    """The stored scores that may have moved, each with its port's present basis."""
+    return (
+        scores.lookup(affected, _PORT)
+        .select(*SCORES, clock.hour_number("score_hour").alias("hour"))
         .join(stale.drop("berth_capacity"), "port_code")
         .where("hour >= start OR rate_moved AND arrivals_count > 0")
     )
-    with cached(in_doubt):
+
+
+def _rescore(warehouse: Warehouse, stale: DataFrame, last_scored: int, as_of: datetime, progress: dict) -> None:
+    """Score each stale port from its start on. Before that only a new rate matters, in hours with arrivals."""
+    table = warehouse.scores
+    with (
+        materialized(fingerprints(stale.where(f"start <= {last_scored}"), _PORT)) as touched,
+        materialized(fingerprints(stale.where(f"rate_moved OR start <= {last_scored}"), _PORT)) as affected,
+        materialized(_stale_activity(warehouse.activity, stale, touched, last_scored)) as recent,
+        cached(_scores_in_doubt(table, stale, affected)) as in_doubt,
+    ):
+        fresh = score(stale_hours(recent, stale, as_of))
         values = f"struct({', '.join(name for name in SCORES if name not in table.key)}) AS {REPLACED}"
         rerated = (
             with_new_rate(in_doubt.where("hour < start").selectExpr("*", values))

@@ -14,7 +14,7 @@ from quaywatch.operators import staging
 from quaywatch.operators.joins import fingerprints, repeated_fingerprints, split_by
 from quaywatch.operators.merge import DELETED, REPLACED, with_replaced
 from quaywatch.operators.quality import flag_unknown_ports, port_list_hash
-from quaywatch.sources.scratch import cached, materialize
+from quaywatch.sources.scratch import cached, materialize, materialized
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
@@ -58,7 +58,7 @@ def _staged_against(table: Table, raw: DataFrame) -> Iterator[DataFrame]:
         held = table.lookup(wanted, _EVENT).select(*_EVENT, *table.remembered)
         return with_replaced(staging.stage_events(reports), held, _EVENT)
 
-    with cached(fingerprints(raw, _EVENT)) as batch:
+    with materialized(fingerprints(raw, _EVENT)) as batch:
         if not _is_bulk(raw):
             yield compared(raw, batch)
             return

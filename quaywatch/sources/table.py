@@ -246,7 +246,9 @@ class Table:
             return self._applied(commit, rows, changes)
         split = partial(split_by, wanted=self._scan([noted], FILTER), key=self.key)
         (rows, untouched), (changes, inserted) = split(rows), split(changes)
-        return self._applied(commit, rows, changes).union(untouched).union(inserted.selectExpr(*self.columns))
+        # Keys can compress to almost nothing, so by the size of their files Spark would broadcast millions of them.
+        merged = self._applied(commit, rows.hint("merge"), changes)
+        return merged.union(untouched).union(inserted.selectExpr(*self.columns))
 
     def _note_replaced_keys(self, folders: Sequence[str], upserts: Sequence[str]) -> None:
         """Store, with a large table's newest upsert, the fingerprints of all keys that pending upserts replace."""
