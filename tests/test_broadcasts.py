@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from quaywatch.jobs import marts, staging
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
-from tests.rows import arrival, at, departure, raw_frame
+from tests.rows import arrival, at, departure, port, ports_frame, raw_frame
 
 
 @pytest.fixture
@@ -60,3 +60,18 @@ def test_a_later_batch_broadcasts_two_filters_for_each_table_that_it_looks_into(
         marts.refresh_visits(warehouse, at(4 + step))
         marts.refresh_activity(warehouse)
     assert (events[-1], activity[-1]) == (2, 4)
+
+
+def test_rescoring_holds_only_the_filters_of_the_score_table(warehouse, broadcasts):
+    scores, ports = counted_upserts(warehouse.scores, broadcasts), ports_frame(warehouse.spark, port())
+    for step in range(3):
+        stage_batch(warehouse, step)
+        marts.refresh_scores(warehouse, ports, at(4 + step))
+    assert scores[-1] == 2
+
+
+def test_replaced_keys_are_not_broadcast_however_small_their_files_are(spark, tmp_path, broadcasts):
+    table = Table(spark, tmp_path, {"id": "bigint", "amount": "int"}, ["id"])
+    table.replace(spark.range(100).selectExpr("id", "1 AS amount"))
+    table.upsert(spark.range(50).selectExpr("id", "2 AS amount"))
+    assert broadcasts(table.read()) == 1
