@@ -13,7 +13,7 @@ from quaywatch.operators import feed
 from quaywatch.operators.joins import fingerprints, narrow_to
 from quaywatch.operators.ports import refused_updates, seed_dimension, winning_updates
 from quaywatch.operators.staging import present_time
-from quaywatch.sources.scratch import cached
+from quaywatch.sources.scratch import cached, materialize
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
 
@@ -79,13 +79,22 @@ def ingest_feed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def _unclassified(ledger: Table, lines: DataFrame) -> DataFrame:
-    """The lines that the ledger lacks. Their times of receipt bound its scan."""
+    """The lines that the ledger lacks. Their times of receipt bound its scan.
+
+    A restart offers all lines again. Many lines are therefore compared by their keys first, so that the
+    payloads of those that are known stay out of the shuffle.
+    """
     if not ledger.version:
         return lines
     line = ["line_id", "received_at"]
-    times = lines.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
+    span = ("unix_micros(min(received_at))", "unix_micros(max(received_at))")
+    count, *times = lines.selectExpr("count(*)", *span).first()
     meanwhile = ledger.read().where(F.col("received_at").between(*(clock.from_micros(time or 0) for time in times)))
-    return lines.join(narrow_to(meanwhile, fingerprints(lines, line), line), line, "left_anti")
+    known = narrow_to(meanwhile, fingerprints(lines, line), line)
+    if count >= MIN_BULK_LINES and not meanwhile.isEmpty():
+        missing = materialize(fingerprints(lines.select(*line).join(known, line, "left_anti"), line))
+        lines, known = narrow_to(lines, missing, line), narrow_to(meanwhile, missing, line)
+    return lines.join(known, line, "left_anti")
 
 
 def _follow_ledger(warehouse: Warehouse) -> None:

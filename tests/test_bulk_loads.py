@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.jobs import marts, staging
+from quaywatch.jobs import ingest, marts, staging
 from quaywatch.operators.feed import classify_lines
 from quaywatch.operators.joins import fingerprints
 from quaywatch.operators.merge import differences
@@ -20,6 +20,7 @@ from quaywatch.operators.visits import pair_visits
 from quaywatch.schemas import STAGED_EVENTS, VISITS
 from quaywatch.sources.scratch import materialize
 from quaywatch.sources.table import Table
+from quaywatch.warehouse import Warehouse
 from tests.comparison import assert_same_table
 from tests.rows import arrival, at, departure, event_id, port, ports_frame, raw_frame, values
 
@@ -139,3 +140,15 @@ def test_a_large_merge_shuffles_only_the_events_that_come_twice_or_are_stored(sp
     rest = reports.where(~early)
     assert 0 < shuffled_bytes(spark, lambda: staging.merge_into_staging(warehouse, rest, at(41))) < ID_BYTES
     assert_same_table(warehouse.staged_events.read().select(*STAGED_EVENTS), stage_events(reports))
+
+
+def test_lines_that_are_offered_again_are_not_shuffled_with_their_payload(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse, count = Warehouse(session, tmp_path), ingest.MIN_BULK_LINES
+    # Made-up payloads of 128 characters that neither compress nor parse.
+    line = ["id AS line_id", "timestamp_seconds(id) AS received_at", "sha2(string(id), 512) AS payload"]
+    lines = materialize(session.range(count).selectExpr(*line))
+    ingest.ingest_feed(warehouse, lines.where("line_id % 100 != 7"))
+    assert 0 < shuffled_bytes(session, lambda: ingest.ingest_feed(warehouse, lines)) < 128 * count
+    assert values(warehouse.refused_lines.read(), "line_id") == values(lines, "line_id")
