@@ -34,7 +34,7 @@ from quaywatch.operators.scores import (
 from quaywatch.operators.visits import VESSEL_AT_PORT, pair_visits
 from quaywatch.schemas import SCORES, VISITS
 from quaywatch.sources.scratch import cached, materialized
-from quaywatch.sources.table import Table
+from quaywatch.sources.table import Table, direct_writers
 from quaywatch.warehouse import Warehouse
 
 _PORT = ["port_code"]
@@ -45,6 +45,9 @@ MIN_BULK_CHANGES = 20_000
 # The earliest changes of a batch, this share of them, count as late. It affects only how much is set aside.
 _LATE_SHARE = 0.05
 
+# In a large first build, a task sorts this many rows by date as it writes them: about 100 MB.
+VISITS_PER_TASK = 400_000
+
 
 def stamp_visits(visits: DataFrame, run_time: datetime) -> DataFrame:
     """Add the id, time of computation and partition date that a stored visit has."""
@@ -90,7 +93,8 @@ def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
         return
     changed = _changes(staged, followed)
     if changed is None:
-        _store_visits(warehouse, pair_visits(staged.read()), None, run_time)
+        tasks = _visit_writers(staged)
+        _store_visits(warehouse, pair_visits(staged.read(), tasks=tasks), None, run_time, gather=not tasks)
         return
     early = f"percentile_approx(unix_micros(event_timestamp), {_LATE_SHARE}, 1000)"
     count, cut = changed.selectExpr("count(*)", early).first()
@@ -105,6 +109,13 @@ def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
         _store_visits(warehouse, pair_visits(their_events), touched, run_time, in_doubt)
 
 
+def _visit_writers(staged: Table) -> int | None:
+    """The `direct_writers` of all visits. Dates count by their share of the arrivals, so stray ones change little."""
+    per_date = staged.read().where("event_type = 'ARRIVAL'").groupBy(staged.partition).count()
+    visits, dates = per_date.selectExpr("sum(count)", "pow(sum(count), 2) / sum(pow(count, 2))").first()
+    return direct_writers(staged.spark, visits, dates, VISITS_PER_TASK) if visits else None
+
+
 def _unsettled(visits: DataFrame, changed: DataFrame, cut: int) -> DataFrame:
     """The visits that changed events can have altered, given any instant in microseconds.
 
@@ -122,16 +133,18 @@ def _store_visits(
     touched: DataFrame | None,
     run_time: datetime,
     in_doubt: Callable[[DataFrame], DataFrame] | None = None,
+    gather: bool = True,
 ) -> None:
     """Store visits in place of those of the touched vessels and ports, or of all if that is None.
 
     `in_doubt` picks, from both the stored and the new visits, those that have to be compared.
+    Without `gather`, the tasks that paired all visits also write them.
     """
 
     def store(table: Table, rows: DataFrame) -> None:
         version = warehouse.staged_events.version
         if touched is None:
-            table.replace(stamp_visits(rows, run_time), staging_version=version)
+            table.replace(stamp_visits(rows, run_time), gather=gather, staging_version=version)
         else:
             stored = table.lookup(touched, VESSEL_AT_PORT)
             if in_doubt:

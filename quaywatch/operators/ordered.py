@@ -86,6 +86,7 @@ def with_ordered(
     lookups: Mapping[str, Lookup],
     like: DataFrame | None = None,
     then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add a column per lookup, over the groups of `keys` sorted ascending by `order`.
 
@@ -93,11 +94,17 @@ def with_ordered(
     `like` a cheap table with the same key and order columns and a similar spread of them.
 
     `then` is a further step that treats each group by itself. It is applied to the small and the large
-    groups separately, so that the small ones keep the partitioning of their window.
+    groups separately, so that the small ones keep the partitioning of their window. `tasks` fixes the
+    number of those partitions, which is otherwise left to Spark.
     """
+
+    def uncut(groups: DataFrame) -> DataFrame:
+        spread = groups.repartition(tasks, *keys) if tasks else groups
+        return then(spread.selectExpr("*", *_windows(lookups, keys, order)))
+
     cuts, most_cuts = _find_cuts(rows if like is None else like, keys, order)
     if cuts is None:
-        return then(rows.selectExpr("*", *_windows(lookups, keys, order)))
+        return uncut(rows)
 
     small = rows.join(F.broadcast(cuts), list(keys), "left_anti").select(*rows.columns)
     sliced = _with_slice(rows.join(F.broadcast(cuts), list(keys)), order, most_cuts)
@@ -106,7 +113,7 @@ def with_ordered(
     outside = _inherited(sliced, keys, order, lookups)
     merged = {name: F.expr(lookup.merge.format(inside=name, outside=f"_{name}")) for name, lookup in lookups.items()}
     large = inside.join(F.broadcast(outside), slice_keys, "left").withColumns(merged).select(*rows.columns, *lookups)
-    return then(small.selectExpr("*", *_windows(lookups, keys, order))).union(then(large))
+    return uncut(small).union(then(large))
 
 
 def _spec(keys: Sequence[str], order: Sequence[str]) -> str:

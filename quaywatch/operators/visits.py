@@ -1,7 +1,7 @@
 """From arrivals and departures to visits.
 
 Functions that sort a vessel's events take `like`, a cheaper stand-in for the events that is used to
-find oversized groups; see `quaywatch.operators.ordered`.
+find oversized groups. Some also take the number of `tasks` to sort in; see `quaywatch.operators.ordered`.
 """
 
 from __future__ import annotations
@@ -33,7 +33,10 @@ _FROM_ARRIVAL = {
 
 
 def rank_movements(
-    events: DataFrame, like: DataFrame | None = None, then: Callable[[DataFrame], DataFrame] = lambda ranked: ranked
+    events: DataFrame,
+    like: DataFrame | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda ranked: ranked,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `visit_rank`, which numbers a vessel's arrivals at a port from 1, and likewise its departures."""
     earlier = {
@@ -45,10 +48,10 @@ def rank_movements(
         rank = F.expr("1 + if(event_type = 'ARRIVAL', earlier_arrivals, earlier_departures)")
         return then(counted.withColumn("visit_rank", rank).drop(*earlier))
 
-    return with_ordered(events, VESSEL_AT_PORT, ["event_timestamp", "event_id"], earlier, like, ranked)
+    return with_ordered(events, VESSEL_AT_PORT, ["event_timestamp", "event_id"], earlier, like, ranked, tasks)
 
 
-def pair_by_rank(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def pair_by_rank(events: DataFrame, like: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """One row for each n-th arrival and n-th departure of a vessel at a port; either may be missing.
 
     Folding the two into one row needs no join, and reuses the shuffle that ranked them.
@@ -62,7 +65,7 @@ def pair_by_rank(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
     # A visit takes only the time from its departure, so a departure's other columns are left out of the shuffle.
     details = (name for name, source in _FROM_ARRIVAL.items() if name == source)
     events = events.withColumns({name: F.expr(f"if(event_type = 'ARRIVAL', {name}, NULL)") for name in details})
-    pairs = rank_movements(events, like, then=lambda ranked: ranked.groupBy(*visit).agg(*arrival, departure))
+    pairs = rank_movements(events, like, lambda ranked: ranked.groupBy(*visit).agg(*arrival, departure), tasks)
     return with_stay(pairs).selectExpr(*VISITS)
 
 
@@ -88,9 +91,9 @@ def visits_of_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.where("arrived_at IS NOT NULL")
 
 
-def pair_visits(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def pair_visits(events: DataFrame, like: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """One visit per arrival, closed by the departure of the same rank, even if that one is earlier."""
-    return visits_of_pairs(pair_by_rank(events, like))
+    return visits_of_pairs(pair_by_rank(events, like, tasks))
 
 
 def plausible_stays(visits: DataFrame) -> DataFrame:

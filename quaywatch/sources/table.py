@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -67,6 +68,18 @@ def _commit_name(version: int) -> str:
     return f"_commit.{version:010d}.json"
 
 
+def direct_writers(spark: SparkSession, rows: int, partitions: float, task_rows: int) -> int | None:
+    """How many tasks should compute rows so that each can write its own; None if they are better gathered.
+
+    A task takes at most `task_rows` and writes a file into each partition, so too many partitions would give
+    small files. Rather than leave cores idle, the rows are spread over up to four times as many tasks.
+    """
+    if rows < task_rows or task_rows < partitions * MIN_FILE_ROWS:
+        return None
+    needed = math.ceil(rows / task_rows)
+    return max(needed, min(spark.sparkContext.defaultParallelism, 4 * needed))
+
+
 class Table:
     """A stored table with declared columns, an optional unique key and an optional partition column.
 

@@ -19,7 +19,7 @@ from quaywatch.operators.staging import stage_events
 from quaywatch.operators.visits import pair_visits
 from quaywatch.schemas import STAGED_EVENTS, VISITS
 from quaywatch.sources.scratch import materialize
-from quaywatch.sources.table import Table
+from quaywatch.sources.table import Table, direct_writers
 from quaywatch.warehouse import Warehouse
 from tests.comparison import assert_same_table
 from tests.rows import arrival, at, departure, event_id, port, ports_frame, raw_frame, values
@@ -152,3 +152,18 @@ def test_lines_that_are_offered_again_are_not_shuffled_with_their_payload(spark,
     ingest.ingest_feed(warehouse, lines.where("line_id % 100 != 7"))
     assert 0 < shuffled_bytes(session, lambda: ingest.ingest_feed(warehouse, lines)) < 128 * count
     assert values(warehouse.refused_lines.read(), "line_id") == values(lines, "line_id")
+
+
+def test_a_large_first_build_writes_visits_from_the_tasks_that_paired_them(spark, warehouse, reports, monkeypatch):
+    monkeypatch.setattr(marts, "VISITS_PER_TASK", EVENTS // 2, raising=False)
+    staging.merge_into_staging(warehouse, reports.withColumn("imo_number", F.expr("left(event_id, 3)")), at(40))
+    paired = pair_visits(warehouse.staged_events.read())
+    pairing = shuffled_bytes(spark, paired.toArrow)
+    assert 0 < shuffled_bytes(spark, lambda: marts.refresh_visits(warehouse, at(40))) < pairing + ID_BYTES / 2
+    assert_same_table(warehouse.visits.read().select(*VISITS), paired)
+
+
+def test_few_rows_and_long_histories_are_still_gathered_by_date(spark):
+    assert direct_writers(spark, 1000, 1, 400_000) is None
+    assert direct_writers(spark, 4 * 10**9, 365, 400_000) is None
+    assert direct_writers(spark, 4 * 10**9, 30, 400_000) == 10_000
