@@ -65,6 +65,8 @@ def pair_by_rank(events: DataFrame, like: DataFrame | None = None, tasks: int |
     # A visit takes only the time from its departure, so a departure's other columns are left out of the shuffle.
     details = (name for name, source in _FROM_ARRIVAL.items() if name == source)
     events = events.withColumns({name: F.expr(f"if(event_type = 'ARRIVAL', {name}, NULL)") for name in details})
+    # Departures of one instant are interchangeable. The start of their ids is enough to cut a large group by.
+    events = events.withColumn("event_id", F.expr("if(event_type = 'DEPARTURE', left(event_id, 2), event_id)"))
     pairs = rank_movements(events, like, lambda ranked: ranked.groupBy(*visit).agg(*arrival, departure), tasks)
     return with_stay(pairs).selectExpr(*VISITS)
 

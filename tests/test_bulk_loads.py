@@ -167,3 +167,15 @@ def test_few_rows_and_long_histories_are_still_gathered_by_date(spark):
     assert direct_writers(spark, 1000, 1, 400_000) is None
     assert direct_writers(spark, 4 * 10**9, 365, 400_000) is None
     assert direct_writers(spark, 4 * 10**9, 30, 400_000) == 10_000
+
+
+def test_pairing_does_not_shuffle_the_ids_of_departures(spark, reports):
+    departures = materialize(reports.withColumn("event_type", F.lit("DEPARTURE")))
+    assert 0 < shuffled_bytes(spark, pair_visits(departures).toArrow) < ID_BYTES / 2
+
+
+def test_departures_of_one_instant_each_close_a_visit(strict_spark):
+    arrivals = [arrival(number, number) for number in range(1, 10)]
+    departures = [*(departure(number, 12) for number in range(11, 18)), departure(10, 13)]
+    visits = pair_visits(raw_frame(strict_spark, *arrivals, *departures))
+    assert values(visits, "visit_rank", "departed_at") == list(enumerate([*[at(12)] * 7, at(13), None], start=1))
