@@ -45,8 +45,9 @@ MIN_BULK_CHANGES = 20_000
 # The earliest changes of a batch, this share of them, count as late. It affects only how much is set aside.
 _LATE_SHARE = 0.05
 
-# In a large first build, a task sorts this many rows by date as it writes them: about 100 MB.
+# In a large first build, a task sorts this many rows by date as it writes them: 100 to 200 MB.
 VISITS_PER_TASK = 400_000
+SCORES_PER_TASK = 1_000_000
 
 
 def stamp_visits(visits: DataFrame, run_time: datetime) -> DataFrame:
@@ -205,7 +206,7 @@ def refresh_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> N
     table, activity, basis = warehouse.scores, warehouse.activity, warehouse.score_basis
     basis.replace(score_basis(activity.read(), ports, as_of))
     before, last = table.progress, clock.floor_hour(as_of)
-    first = basis.read().selectExpr(f"least(min(first_hour), {last + 1})").first()[0]
+    first, port_count = basis.read().selectExpr(f"least(min(first_hour), {last + 1})", "count(berth_capacity)").first()
     progress = {"activity_version": activity.version, "basis_version": basis.version, "first": first, "last": last}
 
     follows_on = before.get("basis_version") and before["first"] == first and before["last"] <= last
@@ -219,11 +220,13 @@ def refresh_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> N
             else:
                 _rescore(warehouse, stale, before["last"], as_of, progress)
         return
-    fresh = score(port_hours_from(activity.read(), ports, as_of, first))
+    hours = last + 1 - first
+    tasks = None if table.version else direct_writers(warehouse.spark, port_count * hours, hours / 24, SCORES_PER_TASK)
+    fresh = score(port_hours_from(activity.read(), ports, as_of, first, tasks))
     if table.version:
         table.upsert(stamp_scores(differences(table.read(), fresh, table.key, SCORES), as_of), **progress)
     else:
-        table.replace(stamp_scores(fresh, as_of), **progress)
+        table.replace(stamp_scores(fresh, as_of), gather=not tasks, **progress)
 
 
 def _stale_activity(activity: Table, stale: DataFrame, touched: DataFrame, last_scored: int) -> DataFrame:

@@ -69,14 +69,16 @@ def port_hours(activity: DataFrame, ports: DataFrame, as_of: datetime, since: da
     return port_hours_from(activity, ports, as_of, first)
 
 
-def port_hours_from(activity: DataFrame, ports: DataFrame, as_of: datetime, first: int) -> DataFrame:
-    """`port_hours` from a numbered hour on."""
+def port_hours_from(
+    activity: DataFrame, ports: DataFrame, as_of: datetime, first: int, tasks: int | None = None
+) -> DataFrame:
+    """`port_hours` from a numbered hour on, in as many partitions as `tasks` or else as a shuffle has."""
     earlier = f"sum(if(hour < {first}, occupancy_change, 0)) AS occupancy_change"
     openings = _per_port(activity, ports, as_of, earlier, f"{first} AS hour")
-    return _all_hours(activity.where(f"hour >= {first}"), openings, clock.floor_hour(as_of))
+    return _all_hours(activity.where(f"hour >= {first}"), openings, clock.floor_hour(as_of), tasks)
 
 
-def _all_hours(activity: DataFrame, openings: DataFrame, last: int) -> DataFrame:
+def _all_hours(activity: DataFrame, openings: DataFrame, last: int, tasks: int | None = None) -> DataFrame:
     """The hours of each port from its opening row, which has its capacity, rate and the vessels already in it."""
     # A port's opening row sorts first. Unknown ports have none, and so no capacity.
     in_order = "PARTITION BY port_code ORDER BY hour, berth_capacity NULLS LAST"
@@ -87,7 +89,7 @@ def _all_hours(activity: DataFrame, openings: DataFrame, last: int) -> DataFrame
         .unionByName(openings.where("berth_capacity IS NOT NULL"), allowMissingColumns=True)
         .where(f"hour <= {last}")
         # The rows multiply after this shuffle, so Spark must not merge its partitions by their size before.
-        .repartition(shuffle_width(activity.sparkSession), "port_code")
+        .repartition(tasks or shuffle_width(activity.sparkSession), "port_code")
         .selectExpr(
             "port_code",
             "hour AS eventful_hour",

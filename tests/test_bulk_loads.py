@@ -17,7 +17,7 @@ from quaywatch.operators.merge import differences
 from quaywatch.operators.quality import run_tests
 from quaywatch.operators.staging import stage_events
 from quaywatch.operators.visits import pair_visits
-from quaywatch.schemas import STAGED_EVENTS, VISITS
+from quaywatch.schemas import SCORES, STAGED_EVENTS, VISITS
 from quaywatch.sources.scratch import materialize
 from quaywatch.sources.table import Table, direct_writers
 from quaywatch.warehouse import Warehouse
@@ -179,3 +179,13 @@ def test_departures_of_one_instant_each_close_a_visit(strict_spark):
     departures = [*(departure(number, 12) for number in range(11, 18)), departure(10, 13)]
     visits = pair_visits(raw_frame(strict_spark, *arrivals, *departures))
     assert values(visits, "visit_rank", "departed_at") == list(enumerate([*[at(12)] * 7, at(13), None], start=1))
+
+
+def test_a_large_first_build_writes_scores_without_shuffling_them(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(marts, "SCORES_PER_TASK", EVENTS // 2, raising=False)
+    ports = ports_frame(spark, port(), *(port(f"P{number}") for number in range(1, EVENTS // 60)))
+    staging.merge_into_staging(warehouse, raw_frame(spark, arrival(1, 0), departure(2, 30)), at(59))
+    expected = marts.scores_from_activity(warehouse, ports, at(59))
+    assert 0 < shuffled_bytes(spark, lambda: marts.refresh_scores(warehouse, ports, at(59))) < 4 * EVENTS
+    assert warehouse.scores.read().count() == EVENTS
+    assert_same_table(warehouse.scores.read().select(*SCORES), expected)
