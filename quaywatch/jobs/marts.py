@@ -8,6 +8,7 @@ on its next run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import UTC, date, datetime, time
 from functools import partial
 
@@ -33,7 +34,7 @@ from quaywatch.operators.scores import (
 )
 from quaywatch.operators.visits import VESSEL_AT_PORT, pair_visits
 from quaywatch.schemas import SCORES, VISITS
-from quaywatch.sources.scratch import cached, materialized
+from quaywatch.sources.scratch import cached, materialize, materialized
 from quaywatch.sources.table import Table, direct_writers
 from quaywatch.warehouse import Warehouse
 
@@ -102,11 +103,13 @@ def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
     if not count:
         warehouse.visits.record(staging_version=staged.version)
         return
+    is_bulk, vessels = count >= MIN_BULK_CHANGES, fingerprints(changed, VESSEL_AT_PORT)
     with (
-        materialized(fingerprints(changed, VESSEL_AT_PORT)) as touched,
+        # As in staging, the filter of a bulk load lasts as long as the application.
+        nullcontext(materialize(vessels)) if is_bulk else materialized(vessels) as touched,
         cached(staged.lookup(touched, VESSEL_AT_PORT)) as their_events,
     ):
-        in_doubt = partial(_unsettled, changed=changed, cut=cut) if count >= MIN_BULK_CHANGES else None
+        in_doubt = partial(_unsettled, changed=changed, cut=cut) if is_bulk else None
         _store_visits(warehouse, pair_visits(their_events), touched, run_time, in_doubt)
 
 
