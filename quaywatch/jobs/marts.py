@@ -8,7 +8,7 @@ on its next run.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, date, datetime, time
 from functools import partial
 
@@ -46,6 +46,14 @@ MIN_BULK_CHANGES = 20_000
 # The earliest changes of a batch, this share of them, count as late. It affects only how much is set aside.
 _LATE_SHARE = 0.05
 
+# A change of this many rows and this share of a table reaches the vessels and ports of most stored rows. A filter of
+# those would cost a broadcast of megabytes in every query and hold back next to nothing, so none is built.
+MIN_SWEEP_ROWS = 1_000
+_SWEEP_SHARE = 0.2
+
+# The same share where the rows are the ports themselves.
+_SWEEP_SHARE_OF_PORTS = 0.75
+
 # In a large first build, a task sorts this many rows by date as it writes them: 100 to 200 MB.
 VISITS_PER_TASK = 400_000
 SCORES_PER_TASK = 1_000_000
@@ -84,11 +92,21 @@ def _changes(source: Table, followed: int | None) -> DataFrame | None:
     return None if upserts is None else weighted(upserts, source.remembered)
 
 
+def _sweeps(changed: int, table: Table, share: float = _SWEEP_SHARE) -> bool:
+    """Whether so many rows have changed that reading the whole table is work in proportion to them."""
+    return changed >= MIN_SWEEP_ROWS and changed >= share * table.unmerged().count()
+
+
+def _ports_of(changed: DataFrame, table: Table, share: float) -> AbstractContextManager[DataFrame | None]:
+    """The filter of the ports with changes to a table, for the length of a block; None if the changes sweep it."""
+    return nullcontext() if _sweeps(changed.count(), table, share) else materialized(fingerprints(changed, _PORT))
+
+
 def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
     """Make the visit table equal a full pairing of the staging table, writing only what differs.
 
     One late event renumbers all later visits of its vessel at its port, so every vessel and port
-    that gained or lost an event is paired again from its first event on.
+    that gained or lost an event is paired again from its first event on. After a sweeping change, all are.
     """
     staged, followed = warehouse.staged_events, warehouse.visits.progress.get("staging_version")
     if followed == staged.version:
@@ -96,20 +114,24 @@ def refresh_visits(warehouse: Warehouse, run_time: datetime) -> None:
     changed = _changes(staged, followed)
     if changed is None:
         tasks = _visit_writers(staged)
-        _store_visits(warehouse, pair_visits(staged.read(), tasks=tasks), None, run_time, gather=not tasks)
+        _store_visits(warehouse, pair_visits(staged.read(), tasks=tasks), None, run_time, replace=True, gather=not tasks)
         return
     early = f"percentile_approx(unix_micros(event_timestamp), {_LATE_SHARE}, 1000)"
     count, cut = changed.selectExpr("count(*)", early).first()
     if not count:
         warehouse.visits.record(staging_version=staged.version)
         return
-    is_bulk, vessels = count >= MIN_BULK_CHANGES, fingerprints(changed, VESSEL_AT_PORT)
+    is_bulk = count >= MIN_BULK_CHANGES
+    in_doubt = partial(_unsettled, changed=changed, cut=cut) if is_bulk else None
+    if _sweeps(count, staged):
+        _store_visits(warehouse, pair_visits(staged.read(), like=staged.unmerged()), None, run_time, in_doubt)
+        return
+    vessels = fingerprints(changed, VESSEL_AT_PORT)
     with (
         # As in staging, the filter of a bulk load lasts as long as the application.
         nullcontext(materialize(vessels)) if is_bulk else materialized(vessels) as touched,
         cached(staged.lookup(touched, VESSEL_AT_PORT)) as their_events,
     ):
-        in_doubt = partial(_unsettled, changed=changed, cut=cut) if is_bulk else None
         _store_visits(warehouse, pair_visits(their_events), touched, run_time, in_doubt)
 
 
@@ -137,17 +159,19 @@ def _store_visits(
     touched: DataFrame | None,
     run_time: datetime,
     in_doubt: Callable[[DataFrame], DataFrame] | None = None,
+    *,
+    replace: bool = False,
     gather: bool = True,
 ) -> None:
     """Store visits in place of those of the touched vessels and ports, or of all if that is None.
 
-    `in_doubt` picks, from both the stored and the new visits, those that have to be compared.
-    Without `gather`, the tasks that paired all visits also write them.
+    `in_doubt` picks, from both the stored and the new visits, those that have to be compared. With `replace`,
+    none are, and the table is written anew; without `gather`, the tasks that paired all visits also write them.
     """
 
     def store(table: Table, rows: DataFrame) -> None:
         version = warehouse.staged_events.version
-        if touched is None:
+        if replace:
             table.replace(stamp_visits(rows, run_time), gather=gather, staging_version=version)
         else:
             stored = table.lookup(touched, VESSEL_AT_PORT)
@@ -180,7 +204,7 @@ def refresh_activity(warehouse: Warehouse) -> None:
     with (
         materialized(hourly_activity(events, stays)) as change,
         materialized(fingerprints(change, table.key)) as its_hours,
-        materialized(fingerprints(change, _PORT)) as its_ports,
+        _ports_of(change, table, _SWEEP_SHARE) as its_ports,
     ):
         stored = table.lookup(its_hours, table.key)
         dates = clock.distinct_dates(change.select(clock.hour_start("hour").alias("start")), "start")
@@ -232,13 +256,15 @@ def refresh_scores(warehouse: Warehouse, ports: DataFrame, as_of: datetime) -> N
         table.replace(stamp_scores(fresh, as_of), gather=not tasks, **progress)
 
 
-def _stale_activity(activity: Table, stale: DataFrame, touched: DataFrame, last_scored: int) -> DataFrame:
+def _stale_activity(activity: Table, stale: DataFrame, touched: DataFrame | None, last_scored: int) -> DataFrame:
     """The activity of each stale port from its start on. Only the `touched` ports start in an hour that is scored."""
+    if touched is None:
+        return from_start(activity.read(), stale)
     scored = activity.lookup(touched, _PORT).where(f"hour <= {last_scored}")
     return from_start(scored.union(activity.read().where(f"hour > {last_scored}")), stale)
 
 
-def _scores_in_doubt(scores: Table, stale: DataFrame, affected: DataFrame) -> DataFrame:
+def _scores_in_doubt(scores: Table, stale: DataFrame, affected: DataFrame | None) -> DataFrame:
     """The stored scores that may have moved, each with its port's present basis."""
     return (
         scores.lookup(affected, _PORT)
@@ -250,10 +276,10 @@ def _scores_in_doubt(scores: Table, stale: DataFrame, affected: DataFrame) -> Da
 
 def _rescore(warehouse: Warehouse, stale: DataFrame, last_scored: int, as_of: datetime, progress: dict) -> None:
     """Score each stale port from its start on. Before that only a new rate matters, in hours with arrivals."""
-    table = warehouse.scores
+    table, basis, restarts = warehouse.scores, warehouse.score_basis, f"start <= {last_scored}"
     with (
-        materialized(fingerprints(stale.where(f"start <= {last_scored}"), _PORT)) as touched,
-        materialized(fingerprints(stale.where(f"rate_moved OR start <= {last_scored}"), _PORT)) as affected,
+        _ports_of(stale.where(restarts), basis, _SWEEP_SHARE_OF_PORTS) as touched,
+        _ports_of(stale.where(f"rate_moved OR {restarts}"), basis, _SWEEP_SHARE_OF_PORTS) as affected,
         materialized(_stale_activity(warehouse.activity, stale, touched, last_scored)) as recent,
         cached(_scores_in_doubt(table, stale, affected)) as in_doubt,
     ):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 # Results depend on none of these: the jobs also run in a session that was built elsewhere.
@@ -46,6 +47,23 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def release_memory(spark: SparkSession) -> None:
+    """Free what finished queries have left in the application's process. Whatever is still in use stays.
+
+    Spark drops a query's broadcasts and shuffle files only when a garbage collection finds them unused, and it
+    starts one just every half hour. Until then the process grows with each large step, though little of it is alive.
+    """
+    java = spark._jvm.java
+    java.lang.System.gc()
+    # This is `jcmd System.trim_native_heap`, which does the same outside the heap. Not every JVM offers it.
+    with suppress(Py4JError):
+        commands = spark._jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        trim = java.util.ArrayList([commands, "systemTrimNativeHeap", None, None]).toArray()
+        methods = java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+        run = next(method for method in methods if method.getName() == "invoke")
+        run.invoke(java.lang.management.ManagementFactory.getPlatformMBeanServer(), trim)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quaywatch.operators.joins import FILTER, fingerprints, narrow_to, split_by
 from quaywatch.operators.merge import DELETED, REPLACED, upsert
 from quaywatch.schemas import Columns, conform, ddl, empty
+from quaywatch.session import release_memory
 from quaywatch.sources.folders import Folder
 
 _KEEP_THE_ROWS = ("compact", "progress")
@@ -36,6 +37,9 @@ MIN_FILE_ROWS = 10_000
 # From this size on, a read sets the rows that no upsert has replaced aside, so that they need no shuffle.
 MIN_SPLIT_BYTES = 2 << 20
 
+# After a write of this size, freeing what its queries left behind takes a small share of the time that they took.
+MIN_RELEASE_BYTES = 8 << 20
+
 # Marks an upserted row whose key the table did not hold. It is null or false where that is not known.
 _INSERTED = "_inserted"
 
@@ -128,8 +132,15 @@ class Table:
             return self._base(commit)
         return self._merged(commit, self._base(commit), self._scan(commit.upserts, self._upsert_columns))
 
-    def lookup(self, wanted: DataFrame, key: Sequence[str], version: int | None = None) -> DataFrame:
-        """`read`, narrowed to the `fingerprints` of some values of `key`. Rows that are not wanted are only scanned."""
+    def unmerged(self) -> DataFrame:
+        """The rows in the table's files, replaced ones included: a cheap stand-in for `read` to estimate sizes on."""
+        commit = self._latest()
+        return self._base(commit).union(self._scan(commit.upserts, self.columns))
+
+    def lookup(self, wanted: DataFrame | None, key: Sequence[str], version: int | None = None) -> DataFrame:
+        """`read`, narrowed to the `fingerprints` of some values of `key`, if given. Other rows are only scanned."""
+        if wanted is None:
+            return self.read(version)
         commit, narrow = self._state(version), partial(narrow_to, wanted=wanted, key=key)
         if not commit.upserts:
             return narrow(self._base(commit))
@@ -189,7 +200,7 @@ class Table:
         if self.remembered:
             marks[REPLACED] = F.expr(f"struct({', '.join(f'{REPLACED}.{name}' for name in self.remembered)})")
         marked = rows.withColumns(marks)
-        conform(marked, self._upsert_columns).write.save(f"{self.path}/{folder}", **self.options)
+        self._save(conform(marked, self._upsert_columns), folder)
         if self._holds_rows(folder):
             upserts = [*before.upserts, folder]
             self._note_replaced_keys(before.folders, upserts)
@@ -293,9 +304,14 @@ class Table:
         if self.partition and gather:
             # Rebalancing gathers each partition into few files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", self.partition)
-        rows.write.save(f"{self.path}/{folder}", partitionBy=self.partition, **self.options)
+        self._save(rows, folder, self.partition)
         return folder
 
+    def _save(self, rows: DataFrame, folder: str, partition: str | None = None) -> None:
+        rows.write.save(f"{self.path}/{folder}", partitionBy=partition, **self.options)
+        if self._folder.size(folder) >= MIN_RELEASE_BYTES:
+            release_memory(self.spark)
+
     def _holds_rows(self, folder: str) -> bool:
         """Spark writes at most one file for no rows, so only then does the folder have to be read."""
         return len(self._folder.names(f"{folder}/[^_.]*")) > 1 or not self._scan([folder], self.columns).isEmpty()

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
+from quaywatch.derived import Derived
 from quaywatch.jobs import marts, staging
+from quaywatch.schemas import SCORES, VISITS
 from quaywatch.sources.table import Table
 from quaywatch.warehouse import Warehouse
+from tests.comparison import assert_same_table
 from tests.rows import arrival, at, departure, port, ports_frame, raw_frame
 
 
@@ -75,3 +79,32 @@ def test_replaced_keys_are_not_broadcast_however_small_their_files_are(spark, tm
     table.replace(spark.range(100).selectExpr("id", "1 AS amount"))
     table.upsert(spark.range(50).selectExpr("id", "2 AS amount"))
     assert broadcasts(table.read()) == 1
+
+
+def test_a_batch_that_reaches_most_ports_needs_no_filter_of_vessels_or_ports(warehouse):
+    spark, calls = warehouse.spark, {n: {"port_code": f"P{n}", "imo_number": f"IMO{n}"} for n in range(1200)}
+    ports = ports_frame(spark, *(port(call["port_code"]) for call in calls.values()))
+    history = [arrival(n, 1, **call) for n, call in calls.items()]
+    moved = arrival(1199, 1, ingested_at=at(4), **calls[0])
+    news = [moved, *(departure(2000 + n, 3, **calls[n]) for n in range(1100))]
+    staging.merge_into_staging(warehouse, raw_frame(spark, *history), at(2))
+    marts.refresh_scores(warehouse, ports, at(2))
+    staging.merge_into_staging(warehouse, raw_frame(spark, *news), at(4))
+    with patch.object(marts, "fingerprints", wraps=marts.fingerprints) as built:
+        marts.refresh_scores(warehouse, ports, at(4))
+    assert [call.args[1] for call in built.call_args_list] == [warehouse.activity.key]
+    assert warehouse.visits.upserted_since(1).count() == len(news)
+    in_full = Derived(raw_frame(spark, *history, *news), ports, at(4))
+    assert_same_table(warehouse.visits.read().select(*VISITS), in_full.visits.select(*VISITS))
+    assert_same_table(warehouse.scores.read().select(*SCORES), in_full.scores())
+
+
+def test_a_large_write_frees_what_earlier_queries_left_behind(spark, tmp_path):
+    java, table = spark._jvm.java, Table(spark, tmp_path, {"name": "string"}, ["name"])
+    held = java.lang.Object()
+    left_behind = java.lang.ref.WeakReference(held)
+    # This ages the object as a long query ages its broadcasts, so that the routine collections pass it over.
+    java.lang.System.gc()
+    spark.sparkContext._gateway.detach(held)
+    table.upsert(spark.range(1_000_000).selectExpr("sha2(string(id), 256) AS name"))
+    assert left_behind.get() is None
