@@ -9,7 +9,10 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, suppress
 from dataclasses import dataclass, field
+from email.headerregistry import BaseHeader, HeaderRegistry
 from email.message import EmailMessage
+from email.policy import EmailPolicy
+from functools import lru_cache
 from http.client import HTTPException
 from typing import Protocol
 
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame
 from quaywatch.schemas import ddl
 
 TIMEOUT_SECONDS = 10
+REMEMBERED_HEADERS = 32
 
 ATTEMPTS = {"alert_id": "string", "attempt": "int", "channel": "string", "delivered": "boolean", "detail": "string"}
 
@@ -57,6 +61,25 @@ class Webhook:
         """Nothing is kept open."""
 
 
+class _RememberedHeaders(HeaderRegistry):
+    """Parses the headers that mails share only once. Parsing is most of the work of building a mail."""
+
+    def __init__(self):
+        super().__init__()
+        self._kind = lru_cache(REMEMBERED_HEADERS)(super().__getitem__)
+        self._parsed = lru_cache(REMEMBERED_HEADERS)(super().__call__)
+
+    def __getitem__(self, name: str) -> type[BaseHeader]:
+        return self._kind(name)
+
+    def __call__(self, name: str, value: str) -> BaseHeader:
+        return self._parsed(name, value)
+
+    def __reduce__(self) -> tuple:
+        """The caches cannot be pickled, so each task starts with empty ones."""
+        return type(self), ()
+
+
 @dataclass
 class Email:
     """Hands messages to a mail relay over one connection, which is encrypted if there is a `login`."""
@@ -70,9 +93,12 @@ class Email:
     name: str = "email"
     _relay: smtplib.SMTP | None = field(default=None, init=False, repr=False)
 
+    def __post_init__(self) -> None:
+        self._policy = EmailPolicy(header_factory=_RememberedHeaders())
+
     def send(self, alert: Mapping[str, str]) -> None:
         """Mail one alert."""
-        mail = EmailMessage()
+        mail = EmailMessage(self._policy)
         mail["From"], mail["To"] = self.sender, self.recipient
         mail["Subject"] = " ".join(alert["email_subject"].splitlines())
         mail.set_content(alert["email_body"], cte="quoted-printable")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+from email.headerregistry import AddressHeader
+from email.message import EmailMessage
 from http.client import HTTPConnection
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 
@@ -152,3 +154,17 @@ def test_mail_connects_again_after_a_failure():
     email.send(OUTGOING)
     email.send(OUTGOING)
     assert connect.call_count == 2
+
+
+def test_mails_share_their_parsed_addresses_and_equal_those_built_one_by_one():
+    connect, subjects = MagicMock(), [f"Écume {number}" for number in range(100)]
+    email = Email("mail.invalid", "Quai É <a@ports.invalid>", "b@ports.invalid, c@ports.invalid", connect=connect)
+    with patch.object(AddressHeader, "value_parser", wraps=AddressHeader.value_parser) as parse:
+        for subject in subjects:
+            email.send({"email_subject": subject, "email_body": f"🔴 {subject}"})
+    assert parse.call_count == 2
+    for subject, sent in zip(subjects, connect.return_value.send_message.call_args_list, strict=True):
+        alone = EmailMessage()
+        alone["From"], alone["To"], alone["Subject"] = email.sender, email.recipient, subject
+        alone.set_content(f"🔴 {subject}", cte="quoted-printable")
+        assert sent.args[0].as_bytes() == alone.as_bytes()
